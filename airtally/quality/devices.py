@@ -1,0 +1,72 @@
+"""Devices that distort the figures: silent ones, and addresses that several boxes share."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from airtally.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, period_of
+from airtally.functions.geo import coordinates, distance_km, is_position
+from airtally.functions.viewing import is_standby
+from airtally.operators.events import latest_event, viewer_events
+from airtally.operators.neighbours import with_previous
+from airtally.sources.tables import read_events
+from airtally.workspace import materialize
+
+SILENCE_SECONDS = 6 * SECONDS_PER_HOUR
+
+# No single box moves more than JUMP_KM within JUMP_SECONDS.
+JUMP_KM = 50
+JUMP_SECONDS = 600
+SHARED_FROM_JUMPS = 10
+
+
+def device_silences(events: DataFrame, longer_than: int = SILENCE_SECONDS) -> DataFrame:
+    """Gaps of more than ``longer_than`` seconds after an event, and the state they began in.
+
+    After a device's last event, the gap is measured to the end of the data. No such gap fits
+    inside a clock period of its own length, so only each period's two outer events are kept.
+    """
+    periods = materialize(
+        viewer_events(events)
+        .groupBy("mac", period_of("second", longer_than).alias("period"))
+        .agg(F.min("second").alias("first_second"), latest_event("code").alias("last"))
+        .select("mac", "first_second", "last.second", "last.channel", "last.code")
+    )
+    end_of_data = periods.agg(F.max("second")).scalar()
+    resumed = F.lead("first_second").over(Window.partitionBy("mac").orderBy("second"))
+    return periods.select(
+        "mac",
+        F.timestamp_seconds("second").alias("silent_from"),
+        F.timestamp_seconds(resumed).alias("silent_until"),
+        (F.coalesce(resumed, end_of_data) - F.col("second")).alias("silent_seconds"),
+        "channel",
+        "code",
+        is_standby().alias("after_standby"),
+    ).where(F.col("silent_seconds") > longer_than)
+
+
+def shared_addresses(events: DataFrame) -> DataFrame:
+    """Per address: its position fixes, the impossible jumps between them, and the verdict.
+
+    A shared address has any number of fixes in a second, so they are linked minute by minute.
+    """
+    fix = ("second", "latitude", "longitude")
+    fixes = viewer_events(events).select("mac", "second", coordinates()).where(is_position())
+    linked = with_previous(fixes.distinct(), fix, order=fix, block_seconds=SECONDS_PER_MINUTE)
+    before = F.col("previous")
+    moved = distance_km(before.latitude, before.longitude, F.col("latitude"), F.col("longitude"))
+    is_jump = (F.col("second") - before.second <= JUMP_SECONDS) & (moved > JUMP_KM)
+    return (
+        linked.groupBy("mac")
+        .agg(F.count("*").alias("fixes"), F.count_if(is_jump).alias("jumps"))
+        .withColumn("is_shared", F.col("jumps") >= SHARED_FROM_JUMPS)
+    )
+
+
+def run_device_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than six hours, and whether they follow a standby."""
+    return device_silences(read_events(spark, data_dir))
+
+
+def run_shared_mac_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that several boxes share, found from jumps between their positions."""
+    return shared_addresses(read_events(spark, data_dir))
