@@ -1,0 +1,56 @@
+"""A daily metrics table that always equals the batch figures of all events applied so far."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airtally.functions.clock import MINUTES_PER_HOUR, calendar_date, day_date
+from airtally.functions.viewing import earned_minutes, has_channel, has_mac, span_minutes
+from airtally.incremental.device_tally import DeviceTally
+from airtally.incremental.span_store import SpanStore
+from airtally.metrics.daily import rank_channels
+from airtally.operators.spans import day_segments
+from airtally.sinks.parquet import read_table, replace_dates
+
+DAILY_METRICS_SCHEMA = (
+    "channel string, date date, total_viewership_hours double, rank int, trp long, viewers long"
+)
+
+
+class DailyMetricsStore:
+    """Keeps ``<folder>/daily_metrics``: hours, rank, TRP and viewers per channel and date."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._path = f"{folder}/daily_metrics"
+        self.spans = SpanStore(spark, f"{folder}/spans", "channel", "code")
+        self._tally = DeviceTally(
+            spark, f"{folder}/device_days", {"channel": "string"}, ["filled", "earned", "trp"]
+        )
+
+    def apply(self, version: int, timed: DataFrame) -> None:
+        """Merge timed events and rewrite the dates that they change. Safe to repeat."""
+        self.spans.merge(version, timed)
+        sign = F.col("sign")
+        amounts = {
+            "filled": sign * span_minutes(),
+            "earned": sign * earned_minutes(),
+            "trp": F.when(has_mac(), sign * span_minutes()).otherwise(0),
+        }
+        segments = day_segments(self.spans.log.changes(version).where(has_channel()))
+        self._tally.add(version, segments.withColumns(amounts))
+        days = self._tally.log.changed_days(version)
+        replace_dates(self.figures(days=days), self._path, [calendar_date(day) for day in days])
+
+    def figures(self, through: int | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """What the table holds, or held as of an earlier version, on all or some epoch days."""
+        hours = (F.col("earned") / MINUTES_PER_HOUR).alias("total_viewership_hours")
+        totals = self._tally.totals(through, days).select(
+            "channel", day_date().alias("date"), hours, "trp", F.col("devices").alias("viewers")
+        )
+        return rank_channels(totals)
+
+    def read(self) -> DataFrame:
+        """The stored table."""
+        return read_table(self._spark, self._path, DAILY_METRICS_SCHEMA)

@@ -1,0 +1,63 @@
+"""Flattening event files as they land, each exactly once."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from airtally.schemas import EVENT_COLUMNS
+from airtally.sinks.parquet import read_table
+from airtally.sources.event_files import file_events, parse_event_files
+from airtally.sources.landing import EVENT_FILES, stream_landed_files
+from airtally.streaming.live_table import LiveTable
+from airtally.workspace import output_folder
+
+_COLUMNS = ("file_name", *EVENT_COLUMNS, "body", "outcome")
+
+
+class LiveIngest(LiveTable):
+    """Appends events, and quarantined files, to two partitions of ``<folder>/ingested``.
+
+    With one sink for both, a file is parsed once and its outcome is committed in one step.
+    """
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        invalid = F.col("content").isNull()
+        rows = (
+            parse_event_files(stream)
+            .select(
+                "file_name",
+                file_events().alias("events"),
+                F.when(invalid, F.col("body")).alias("body"),
+                F.when(invalid, "quarantined").otherwise("accepted").alias("outcome"),
+            )
+            .withColumn("event", F.explode_outer("events"))
+            .where(F.col("event").isNotNull() | (F.col("outcome") == "quarantined"))
+            .select("file_name", "event.*", "body", "outcome")
+        )
+        writer = rows.writeStream.format("parquet").partitionBy("outcome")
+        return writer.option("path", f"{self.folder}/ingested")
+
+    def read(self) -> DataFrame:
+        return self._with_outcome("accepted").select(*EVENT_COLUMNS, "file_name")
+
+    def quarantined(self) -> DataFrame:
+        """Names and bodies of the files that are not a valid JSON object."""
+        return self._with_outcome("quarantined").select("file_name", "body")
+
+    def _with_outcome(self, outcome: str) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in _COLUMNS)
+        rows = read_table(self.spark, f"{self.folder}/ingested", schema)
+        return rows.where(F.col("outcome") == outcome)
+
+
+def run_stream_ingest_event_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest landed event files as a stream; return what each file gave, by event date."""
+    table = LiveIngest(spark, output_folder(spark, output_dir))
+    events = table.catch_up(stream_landed_files(spark, data_dir, EVENT_FILES))
+    return events.groupBy("file_name", "eventdate").agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("mac").alias("devices"),
+        F.count("program_id").alias("with_program"),
+    )
