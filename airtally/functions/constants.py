@@ -1,0 +1,12 @@
+"""Small results of one step as constants of the next."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant_array(values: Sequence, element_type: str = "double") -> Column:
+    """An array constant passed in one piece; ``lit`` builds an expression for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

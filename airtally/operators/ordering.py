@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.constants import constant_array
 from airtally.operators.joins import join_on_values
 from airtally.workspace import materialize
 
@@ -26,7 +27,8 @@ def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int
     sizes = dict(numbered.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     offsets = list(itertools.accumulate(in_order, initial=0))
-    position = F.get(F.lit(offsets), partition) + F.col("id") % (1 << _ROW_BITS) + 1
+    offset = F.get(constant_array(offsets, "long"), partition)
+    position = offset + F.col("id") % (1 << _ROW_BITS) + 1
     return numbered.withColumn("position", position).drop("id"), offsets[-1]
 
 
