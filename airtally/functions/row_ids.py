@@ -1,0 +1,16 @@
+"""The two parts of an id from ``monotonically_increasing_id``."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_ROW_BITS = 33
+
+
+def partition_of(row_id: Column) -> Column:
+    """The number of the partition in which the id was given."""
+    return F.shiftright(row_id, _ROW_BITS).cast("int")
+
+
+def row_in_partition(row_id: Column) -> Column:
+    """The number of the row within that partition, from 0."""
+    return row_id % (1 << _ROW_BITS)

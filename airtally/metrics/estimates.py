@@ -79,8 +79,8 @@ def frequent_programs(events: DataFrame, share: float = FREQUENT_SHARE) -> DataF
         .select("program_id", (F.spark_partition_id() % _SKETCH_MERGE_TASKS).alias("merger"))
         .groupBy("merger")
         .agg(accumulate.alias("sketch"), F.count("*").alias("events"))
+        .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), F.sum("events").alias("events"))
-        .where(F.col("events") > 0)
         .select("events", F.inline(leaders))
         .where(F.col("count") >= F.col("events") * share)
         .select(F.col("item").alias("program_id"), F.col("count").alias("approx_events"))

@@ -1,4 +1,4 @@
-"""Cleaned views of the events, from enriched raw rows to the central minute table."""
+"""Cleaned views of the events, from enriched raw rows to each device's spans."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from airtally.functions.clock import (
 from airtally.functions.geo import coordinates
 from airtally.functions.viewing import HEARTBEAT_MINUTES, is_standby, span_minutes
 from airtally.operators.events import (
-    STATE_COLUMNS,
     latest_event,
     latest_per,
     minute_winners,
@@ -23,11 +22,10 @@ from airtally.operators.events import (
     viewer_events,
 )
 from airtally.operators.programs import with_program
-from airtally.operators.spans import along_timeline, day_segments, each_minute, event_spans
+from airtally.operators.spans import along_timeline, day_segments, event_spans
 from airtally.schemas import EVENT_COLUMNS
-from airtally.sinks.tsv import write_tsv
 from airtally.sources.tables import read_events, read_programs
-from airtally.workspace import materialize, output_folder
+from airtally.workspace import materialize
 
 
 def enriched_events(events: DataFrame, programs: DataFrame) -> DataFrame:
@@ -82,35 +80,6 @@ def viewing_spans(events: DataFrame) -> DataFrame:
     )
 
 
-def minute_table(segments: DataFrame, programs: DataFrame, *extra: Column) -> DataFrame:
-    """Write day segments with all state columns out as one row per device and minute.
-
-    Programs are joined and coordinates parsed first, so once per segment and not per minute.
-    ``extra`` columns, such as a partition column, are appended to the twelve of the table.
-    """
-    enriched = with_program(segments, programs).select("*", coordinates())
-    return each_minute(enriched).select(
-        F.col("mac").alias("MAC_ID"),
-        minute_timestamp("minute").alias("datetime"),
-        "channel",
-        "program_id",
-        "latitude",
-        "longitude",
-        "code",
-        "sat",
-        "ts",
-        "indextime",
-        "program_name",
-        "genre",
-        *extra,
-    )
-
-
-def publish_minute_table(segments: DataFrame, programs: DataFrame, output_dir: str) -> None:
-    """Write the minute table as a tab-separated folder; compressed, as its rows repeat."""
-    write_tsv(minute_table(segments, programs), f"{output_dir}/minute_level_viewership", "gzip")
-
-
 def duration_rule(cap: int | None = HEARTBEAT_MINUTES) -> Column:
     """Minutes earned by a row of a timeline that has at most one row per ``mac`` and ``minute``.
 
@@ -171,16 +140,6 @@ def run_viewing_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return viewing_spans(read_events(spark, data_dir))
 
 
-def run_minute_level_viewership(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish the central table: the state of every device in every minute."""
-    programs = read_programs(spark, data_dir)
-    segments = materialize(day_segments(event_spans(read_events(spark, data_dir), *STATE_COLUMNS)))
-    publish_minute_table(segments, programs, output_folder(spark, output_dir))
-    return minute_table(segments, programs)
-
-
 def run_sparse_event_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durations of unfilled events, with and without the ten-minute cap."""
     return sparse_event_durations(read_events(spark, data_dir))

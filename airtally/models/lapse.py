@@ -3,8 +3,8 @@
 import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day, period_of
@@ -25,7 +25,7 @@ def device_histories(events: DataFrame, first_day: int, last_day: int) -> DataFr
     """
     active, day = F.col("active_day"), F.col("day")
 
-    def before(name: str):
+    def before(name: str) -> Column:
         return F.when(active < day, F.col(name))
 
     known_days = day - F.min(before("active_day"))
@@ -62,15 +62,19 @@ def device_lapse_risk(events: DataFrame, target_date: datetime.date) -> DataFram
     one outcome, a device's own smoothed share of silent days stands in.
     """
     target = epoch_day(target_date)
-    histories = materialize(device_histories(events, target - TRAINING_DAYS, target)).withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("lapsed").cast("double")}
-    )
+    histories = materialize(device_histories(events, target - TRAINING_DAYS, target))
     past, present = histories.where(F.col("day") < target), histories.where(F.col("day") == target)
     if past.select("lapsed").distinct().count() < 2:
         return present.select("mac", F.col("silent_share").alias("risk"), "lapsed")
-    model = LogisticRegression(regParam=REGULARISATION, tol=1e-5).fit(past)
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(present).select("mac", risk, "lapsed")
+
+    examples = past.select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("lapsed").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=REGULARISATION).fit(examples)
+    terms = (F.col("features")[at] * float(slope) for at, slope in enumerate(model.coefficients))
+    risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return present.select("mac", risk.alias("risk"), "lapsed")
 
 
 def run_device_lapse_risk(

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.constants import constant_array
+from airtally.functions.row_ids import partition_of, row_in_partition
 from airtally.operators.joins import join_on_values
 from airtally.workspace import materialize
 
-# monotonically_increasing_id holds the partition above, and the row number in, this many bits.
-_ROW_BITS = 33
 # Values that agree in this many leading binary digits share a histogram bucket.
 _BUCKET_DIGITS = 12
 
@@ -23,12 +22,12 @@ def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int
     gathered, to shift those numbers into place.
     """
     numbered = materialize(rows.orderBy(*order).withColumn("id", F.monotonically_increasing_id()))
-    partition = F.shiftright("id", _ROW_BITS).cast("int")
+    partition = partition_of(F.col("id"))
     sizes = dict(numbered.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     offsets = list(itertools.accumulate(in_order, initial=0))
     offset = F.get(constant_array(offsets, "long"), partition)
-    position = offset + F.col("id") % (1 << _ROW_BITS) + 1
+    position = offset + row_in_partition(F.col("id")) + 1
     return numbered.withColumn("position", position).drop("id"), offsets[-1]
 
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.metrics import daily
-from airtally.metrics.timeline import publish_minute_table
-from airtally.operators.events import STATE_COLUMNS
-from airtally.operators.spans import day_segments, event_spans
+from airtally.metrics.minute_table import full_segments, publish_minute_table
 from airtally.plans.ingest import ingest_event_files
 from airtally.sinks.published import AVERAGE_DURATION, REACH_AND_TRP, TOP_CHANNELS, TOTAL_HOURS
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
@@ -58,7 +56,7 @@ def run_audience_batch_job(
         lambda: ingest_event_files(event_files, folder),
         lambda: materialize_for_join(newest_programs(program_files)),
     )
-    segments = materialize(day_segments(event_spans(events, *STATE_COLUMNS)))
+    segments = materialize(full_segments(events))
     side_by_side(
         spark,
         lambda: publish_daily_metrics(segments, folder),

@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import day_date
 from airtally.functions.viewing import WAREHOUSE_RULES, CountingRules, earned_minutes
 from airtally.metrics.daily import top_channels, total_hours
-from airtally.metrics.timeline import minute_table
-from airtally.operators.events import STATE_COLUMNS
-from airtally.operators.spans import day_segments, event_spans
+from airtally.metrics.minute_table import MINUTE_TABLE, dated_minute_table, full_segments
 from airtally.sinks.parquet import store_table
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import output_folder
 
 
-def dated_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
-    """The minute table plus ``date``, arranged so that each task writes to few date folders."""
-    return minute_table(segments.hint("rebalance", "day"), programs, day_date().alias("date"))
-
-
 def hours_of_minute_table(minutes: DataFrame, rules: CountingRules) -> DataFrame:
     """Viewing hours from a stored minute table with a ``date`` column.
 
@@ -50,13 +42,8 @@ def run_warehouse_script_chain(
 ) -> DataFrame:
     """Store the minute and hours tables, and rank channels under the warehouse's rules."""
     folder = output_folder(spark, output_dir)
-    segments = day_segments(event_spans(read_events(spark, data_dir), *STATE_COLUMNS))
-    minutes = store_table(
-        dated_minute_table(segments, read_programs(spark, data_dir)),
-        f"{folder}/minute_level_viewership",
-        "date",
-    )
-    hours = store_table(
-        hours_of_minute_table(minutes, WAREHOUSE_RULES), f"{folder}/total_viewership_hours"
-    )
-    return top_channels(hours)
+    segments = full_segments(read_events(spark, data_dir))
+    minutes = dated_minute_table(segments, read_programs(spark, data_dir))
+    stored_minutes = store_table(minutes, f"{folder}/{MINUTE_TABLE}", "date")
+    hours = hours_of_minute_table(stored_minutes, WAREHOUSE_RULES)
+    return top_channels(store_table(hours, f"{folder}/total_viewership_hours"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import calendar_date
 from airtally.incremental.change_log import ChangeLog, net_changes
 from airtally.incremental.span_store import SpanStore
+from airtally.metrics.minute_table import MINUTE_COLUMNS, MINUTE_TABLE, dated_minute_table
 from airtally.operators.events import STATE_COLUMNS, timed_events
 from airtally.operators.programs import with_program
 from airtally.operators.spans import day_segments
-from airtally.plans.warehouse_chain import dated_minute_table
 from airtally.sinks.parquet import read_table, replace_dates
 from airtally.sources.event_files import flatten_events, parse_event_files
 from airtally.sources.landing import EVENT_FILES, read_landed_files, spread_files
@@ -24,11 +24,7 @@ log = logging.getLogger(__name__)
 
 RETRIES = 3
 RETRY_DELAY_SECONDS = 10.0
-MINUTE_TABLE_SCHEMA = (
-    "MAC_ID string, datetime timestamp, channel string, program_id string, latitude double, "
-    "longitude double, code string, sat string, ts string, indextime string, "
-    "program_name string, genre string, date date"
-)
+MINUTE_TABLE_SCHEMA = ", ".join(map(" ".join, {**MINUTE_COLUMNS, "date": "date"}.items()))
 
 
 class WarehouseLoad:
@@ -41,8 +37,8 @@ class WarehouseLoad:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
-        self.export_path = f"{output_dir}/export/minute_level_viewership"
-        self.table_path = f"{output_dir}/warehouse/minute_level_viewership"
+        self.export_path = f"{output_dir}/export/{MINUTE_TABLE}"
+        self.table_path = f"{output_dir}/warehouse/{MINUTE_TABLE}"
         self._spans = SpanStore(spark, f"{output_dir}/state/spans", *STATE_COLUMNS)
         self._merged_files = ChangeLog(spark, f"{output_dir}/state/files", "file_name string")
         self._loaded_days = ChangeLog(

@@ -3,10 +3,12 @@
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.sources.filesystem import exists
+from airtally.sources.filesystem import child_names, exists
+
+_LANES_PER_DAY = 8
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -22,6 +24,16 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
+def gather_days(rows: DataFrame, day: str, *spread_by: str) -> DataFrame:
+    """Shuffle rows so that a task holds few days, and a write by day makes few, full files.
+
+    A day is spread over several tasks by the ``spread_by`` columns, and Spark splits it further
+    by size, so neither a short period nor one huge day ends up in a single task.
+    """
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*spread_by), _LANES_PER_DAY))
+    return laned.hint("rebalance", day, "lane").drop("lane")
+
+
 def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -35,9 +47,12 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[datetime.date])
     Other dates stay as they are. Spark stages the new files and swaps them in only when all are
     written, so repeating the call after a stop leaves no day partial or doubled.
     """
-    written = Observation()
-    observed = rows.observe(written, F.collect_set("date").alias("dates"))
-    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = rows.sparkSession
+    folders = (f"{path}/date={date}" for date in dates)
+    old_files = {folder: child_names(spark, folder) for folder in folders}
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("date").parquet(path)
-    for emptied in set(dates) - set(written.get["dates"]):
-        rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/date={emptied}")
+    # Spark leaves a date alone when there are no rows for it, but its old rows must go too.
+    for folder, files in old_files.items():
+        if files and files == child_names(spark, folder):
+            rows.drop("date").limit(0).write.mode("overwrite").parquet(folder)
