@@ -18,28 +18,21 @@ HOURS_PER_DAY = 24
 
 _EPOCH = datetime.date(1970, 1, 1)
 
-# The only accepted forms: yyyy-MM-dd and HH:mm:ss.
-_DATE_FORM = r"^(?!0000)\d{4}-(?:0[1-9]|1[0-2])-[0-3]\d\z"
-_TIME_FORM = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# The only accepted form of a moment: yyyy-MM-dd HH:mm:ss.
+_MOMENT_FORM = r"^(?!0000)\d{4}-[01]\d-[0-3]\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _MILLISECONDS_FORM = r"^\d{1,18}\z"
 
 
-def has_valid_time() -> Column:
-    """Whether ``eventdate`` and ``eventtime`` name a real moment; never null."""
-    return (
-        F.col("eventdate").isNotNull()
-        & F.col("eventtime").isNotNull()
-        & F.col("eventdate").rlike(_DATE_FORM)
-        & F.col("eventtime").rlike(_TIME_FORM)
-        & F.col("eventdate").try_cast("date").isNotNull()
-    )
+def event_second() -> Column:
+    """Epoch second of ``eventdate`` and ``eventtime``; null unless they name a real moment."""
+    text = F.concat("eventdate", F.lit(" "), "eventtime")
+    since_epoch = text.try_cast("timestamp_ntz") - F.lit(str(_EPOCH)).cast("timestamp_ntz")
+    return F.when(text.rlike(_MOMENT_FORM), since_epoch.cast("long"))
 
 
-def event_second() -> Column:
-    """Epoch second of an event; meaningful only where :func:`has_valid_time` holds."""
-    day = F.unix_date(F.col("eventdate").try_cast("date")).cast("long")
-    hour, minute, second = (F.substring("eventtime", at, 2).try_cast("int") for at in (1, 4, 7))
-    return day * SECONDS_PER_DAY + hour * SECONDS_PER_HOUR + minute * SECONDS_PER_MINUTE + second
+def has_valid_time() -> Column:
+    """Whether an event can be put on the clock."""
+    return event_second().isNotNull()
 
 
 def indexed_millisecond() -> Column:

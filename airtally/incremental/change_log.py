@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.sinks.parquet import gather_days, no_rows
+from airtally.sinks.parquet import gather_days, no_rows, write_table
 from airtally.sources.filesystem import child_names, exists
 
 # Every ten versions are folded into one folder, every ten of those again, and so on. Folders
@@ -108,10 +108,8 @@ class ChangeLog:
         return reader.parquet(*(self._folder(*versions) for versions in cover)).drop("versions")
 
     def _write(self, first: int, last: int, rows: DataFrame) -> None:
-        writer = rows.write
-        if self._day_column:
-            gathered = gather_days(rows, self._day_column, *rows.columns)
-            writer = gathered.write.partitionBy(self._day_column)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(first, last), mode="overwrite")
+        folder, day = self._folder(first, last), self._day_column
+        if day:
+            write_table(gather_days(rows, day, *rows.columns), folder, day)
+        else:
+            write_table(rows, folder)

@@ -1,20 +1,18 @@
 """The central table: one row per device and minute, carrying the last known state forward.
 
-It has some thirty rows per event. So all that is the same throughout a span, from the program's
-name to the text of the output line, is worked out before the span is expanded into minutes.
+It has some thirty rows per event. So every join, shuffle and sort is done on the spans, and these
+are expanded into minutes only in the task that writes them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, day_date, minute_timestamp
-from airtally.functions.constants import constant_array
+from airtally.functions.clock import day_date, minute_timestamp
 from airtally.functions.geo import coordinates
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import day_segments, each_minute, event_spans
-from airtally.sinks.parquet import gather_days
-from airtally.sinks.tsv import tsv_fields, write_tsv_lines
+from airtally.sinks.tsv import write_tsv
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import materialize, output_folder
 
@@ -42,46 +40,36 @@ def full_segments(events: DataFrame) -> DataFrame:
 
 def minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
     """The minute table of day segments."""
-    return _minutes(segments, programs).select(*MINUTE_COLUMNS)
+    return _minutes(with_program(segments, programs)).select(*MINUTE_COLUMNS)
 
 
 def dated_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
-    """The minute table plus ``date``, arranged for writing one folder per date."""
-    arranged = gather_days(segments, "day", "mac").sortWithinPartitions("day", "mac", "minute")
-    return _minutes(arranged, programs).select(*MINUTE_COLUMNS, day_date().alias("date"))
-
-
-def publish_minute_table(segments: DataFrame, programs: DataFrame, output_dir: str) -> None:
-    """Write the minute table as a compressed tab-separated folder with a header."""
-    device, _, *state = MINUTE_COLUMNS
-    parts = _enriched(segments, programs).select(
-        "start_minute",
-        "end_minute",
-        F.concat_ws("\t", tsv_fields(device), day_date().cast("string")).alias("before"),
-        tsv_fields(*state).alias("after"),
+    """The minute table plus ``date``, arranged so that a task writes to one or two date folders."""
+    # With the number given, Spark does not merge partitions that are small only until expanded.
+    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = (
+        with_program(segments, programs)
+        .repartitionByRange(tasks, "day", "mac")
+        .sortWithinPartitions("day", "mac", "minute")
     )
-    clock = (divmod(minute, MINUTES_PER_HOUR) for minute in range(MINUTES_PER_DAY))
-    times = constant_array([f"T{hour:02}:{minute:02}:00.000Z\t" for hour, minute in clock], "string")
-    time = F.get(times, F.pmod("minute", MINUTES_PER_DAY).cast("int"))
-    lines = each_minute(parts).select(F.concat("before", time, "after").alias("line"))
-    write_tsv_lines(lines, list(MINUTE_COLUMNS), f"{output_dir}/{MINUTE_TABLE}")
+    return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"))
 
 
-def _enriched(segments: DataFrame, programs: DataFrame) -> DataFrame:
-    named = with_program(segments, programs).withColumnRenamed("mac", "MAC_ID")
-    return named.select("*", coordinates())
+def publish_minute_table(minutes: DataFrame, output_dir: str) -> None:
+    """Write the minute table as a tab-separated folder; gzip shrinks it some twentyfold."""
+    write_tsv(minutes, f"{output_dir}/{MINUTE_TABLE}", compress=True)
 
 
-def _minutes(segments: DataFrame, programs: DataFrame) -> DataFrame:
-    minutes = each_minute(_enriched(segments, programs))
-    return minutes.withColumn("datetime", minute_timestamp("minute"))
+def _minutes(segments: DataFrame) -> DataFrame:
+    placed = segments.select("*", F.col("mac").alias("MAC_ID"), coordinates())
+    return each_minute(placed).withColumn("datetime", minute_timestamp("minute"))
 
 
 def run_minute_level_viewership(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the central table: the state of every device in every minute."""
-    programs = read_programs(spark, data_dir)
     segments = materialize(full_segments(read_events(spark, data_dir)))
-    publish_minute_table(segments, programs, output_folder(spark, output_dir))
-    return minute_table(segments, programs)
+    minutes = minute_table(segments, read_programs(spark, data_dir))
+    publish_minute_table(minutes, output_folder(spark, output_dir))
+    return minutes

@@ -8,7 +8,6 @@ from airtally.functions.clock import (
     SECONDS_PER_MINUTE,
     day_date,
     event_second,
-    has_valid_time,
     minute_timestamp,
     period_of,
 )
@@ -21,6 +20,7 @@ from airtally.operators.events import (
     timed_events,
     viewer_events,
 )
+from airtally.operators.joins import look_up
 from airtally.operators.programs import with_program
 from airtally.operators.spans import along_timeline, day_segments, event_spans
 from airtally.schemas import EVENT_COLUMNS
@@ -34,11 +34,11 @@ def enriched_events(events: DataFrame, programs: DataFrame) -> DataFrame:
     This view is for inspection and hides nothing: events with an invalid time stay, and an id
     that the program map repeats gives one row per entry.
     """
-    moment = F.when(has_valid_time(), F.timestamp_seconds(event_second()))
-    return (
-        events.select("*", coordinates(), moment.alias("eventdatetime"))
-        .join(programs, "program_id", "left")
-        .select(*EVENT_COLUMNS, "latitude", "longitude", "program_name", "eventdatetime")
+    return look_up(events, programs, "program_id", how="left").select(
+        *EVENT_COLUMNS,
+        coordinates(),
+        "program_name",
+        F.timestamp_seconds(event_second()).alias("eventdatetime"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTES_PER_HOUR, SECONDS_PER_MINUTE, day_date, period_of
-from airtally.functions.constants import constant_array
+from airtally.functions.expressions import constant_array
 from airtally.functions.viewing import (
     CHANNEL_CHANGE,
     STANDBY,

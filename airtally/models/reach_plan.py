@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOURS_PER_DAY, MINUTES_PER_HOUR, period_of
-from airtally.functions.constants import constant_array
+from airtally.functions.expressions import constant_array
 from airtally.functions.viewing import has_channel
 from airtally.operators.spans import viewer_spans
 from airtally.sources.tables import read_events

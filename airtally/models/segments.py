@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.constants import constant_array
+from airtally.functions.expressions import constant_array
 from airtally.functions.viewing import has_mac
 from airtally.operators.programs import with_program
 from airtally.sinks.parquet import store_table

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import SECONDS_PER_MINUTE, event_second, has_valid_time, period_of
+from airtally.functions.clock import SECONDS_PER_MINUTE, event_second, period_of
+from airtally.functions.expressions import evaluated_once
 from airtally.functions.viewing import has_mac
 
 # What an event says about its box, in the order in which these columns break ties.
@@ -15,9 +16,9 @@ STATE_COLUMNS = ("indextime", "channel", "program_id", "geo_location", "code", "
 def timed_events(events: DataFrame) -> DataFrame:
     """Keep the events with a valid time, as ``mac``, epoch ``second`` and the state columns."""
     return (
-        events.where(has_valid_time())
-        .withColumnRenamed("chname", "channel")
-        .select("mac", event_second().alias("second"), *STATE_COLUMNS)
+        events.withColumnRenamed("chname", "channel")
+        .select("mac", evaluated_once(event_second()).alias("second"), *STATE_COLUMNS)
+        .where(F.col("second").isNotNull())
     )
 
 

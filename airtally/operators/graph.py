@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.constants import constant_array
+from airtally.functions.expressions import constant_array
 from airtally.workspace import cached, materialize
 
 MAX_NODES = 1_000_000

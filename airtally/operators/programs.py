@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import look_up
+
 
 def unique_programs(programs: DataFrame, *within: str) -> DataFrame:
     """One row per program id (and ``within`` columns): its greatest name, then genre."""
@@ -15,9 +17,5 @@ def unique_programs(programs: DataFrame, *within: str) -> DataFrame:
 
 
 def with_program(rows: DataFrame, programs: DataFrame) -> DataFrame:
-    """Add ``program_name`` and ``genre``, null for unknown ids, without multiplying rows.
-
-    There is no broadcast hint on purpose. Spark broadcasts the map while its size is under the
-    session's threshold, and beyond that shuffles it and splits the partitions of popular ids.
-    """
-    return rows.join(unique_programs(programs), "program_id", "left")
+    """Add ``program_name`` and ``genre``, null for unknown ids, without multiplying rows."""
+    return look_up(rows, unique_programs(programs), "program_id", how="left")

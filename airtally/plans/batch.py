@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.metrics import daily
-from airtally.metrics.minute_table import full_segments, publish_minute_table
+from airtally.metrics.minute_table import full_segments, minute_table, publish_minute_table
 from airtally.plans.ingest import ingest_event_files
 from airtally.sinks.published import AVERAGE_DURATION, REACH_AND_TRP, TOP_CHANNELS, TOTAL_HOURS
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
@@ -60,6 +60,6 @@ def run_audience_batch_job(
     side_by_side(
         spark,
         lambda: publish_daily_metrics(segments, folder),
-        lambda: publish_minute_table(segments, programs, folder),
+        lambda: publish_minute_table(minute_table(segments, programs), folder),
     )
     return published_overview(spark, folder)

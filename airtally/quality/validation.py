@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import event_second, has_valid_time, indexed_millisecond
 from airtally.functions.geo import coordinates, is_position
+from airtally.operators.joins import look_up
 from airtally.schemas import EVENT_COLUMNS
 from airtally.sinks.parquet import store_table
 from airtally.sources.tables import read_events, read_programs
@@ -22,9 +23,7 @@ def count_faults(events: DataFrame, programs: DataFrame) -> DataFrame:
     failed["repeated_row"] = copies - 1
     totals = {**failed, "total_rows": copies}
     return (
-        events.groupBy(*EVENT_COLUMNS)
-        .count()
-        .join(known, "program_id", "left")
+        look_up(events.groupBy(*EVENT_COLUMNS).count(), known, "program_id", how="left")
         .select("*", coordinates())
         .agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in totals.items()))
         .unpivot("total_rows", list(failed), "rule", "failed_rows")
@@ -55,11 +54,10 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def unmapped_programs(events: DataFrame, programs: DataFrame) -> DataFrame:
     """Program ids that the map lacks, with where and when they were seen, to help repair it."""
-    seen = F.when(has_valid_time(), F.timestamp_seconds(event_second()))
+    reported = events.where(F.col("program_id").isNotNull())
     return (
-        events.where(F.col("program_id").isNotNull())
-        .join(programs.select("program_id").distinct(), "program_id", "left_anti")
-        .withColumn("seen", seen)
+        look_up(reported, programs.select("program_id").distinct(), "program_id", how="left_anti")
+        .withColumn("seen", F.timestamp_seconds(event_second()))
         .groupBy("program_id")
         .agg(
             F.count("*").alias("event_count"),

@@ -1,16 +1,20 @@
-"""Spark session for the command line. Library functions work with any session."""
+"""Session settings. Library functions work with any session and in any time zone."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# JSON allows a name to occur twice in an object; the last one counts.
+REPEATED_JSON_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# The partition of a hot join key is split even where that costs a later step its partitioning.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# A task writes to several date folders at once instead of first sorting its rows by date.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
+_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a task write a month of date folders at once instead of sorting its rows by date.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -26,4 +30,11 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply runtime settings that a step relies on, unless the session has its own values."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -3,9 +3,10 @@
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.session import UNSORTED_WRITES, prefer
 from airtally.sources.filesystem import child_names, exists
 
 _LANES_PER_DAY = 8
@@ -34,10 +35,15 @@ def gather_days(rows: DataFrame, day: str, *spread_by: str) -> DataFrame:
     return laned.hint("rebalance", day, "lane").drop("lane")
 
 
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the table at ``path``; Spark marks it with ``_SUCCESS`` once it is complete."""
+    writer = _overwriting(rows, "static").partitionBy(*partition_by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+
 def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    write_table(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -50,9 +56,13 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[datetime.date])
     spark = rows.sparkSession
     folders = (f"{path}/date={date}" for date in dates)
     old_files = {folder: child_names(spark, folder) for folder in folders}
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("date").parquet(path)
+    _overwriting(rows, "dynamic").partitionBy("date").parquet(path)
     # Spark leaves a date alone when there are no rows for it, but its old rows must go too.
     for folder, files in old_files.items():
         if files and files == child_names(spark, folder):
-            rows.drop("date").limit(0).write.mode("overwrite").parquet(folder)
+            write_table(rows.drop("date").limit(0), folder)
+
+
+def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:
+    prefer(rows.sparkSession, UNSORTED_WRITES)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)

@@ -5,14 +5,10 @@ tabs, quotes or line ends are quoted.
 """
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airtally.functions.row_ids import row_in_partition
-
 _DIALECT = {
     "sep": "\t",
     "lineSep": "\n",
@@ -22,11 +18,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_tsv(rows: DataFrame, path: str) -> None:
+def write_tsv(rows: DataFrame, path: str, compress: bool = False) -> None:
     """Replace the folder at ``path``. Sorted rows stay in order across the part files."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT, **(_FAST_GZIP if compress else {})).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -37,23 +34,3 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(
         path, multiLine=True, nullValue=unused_marker, enforceSchema=False, mode="FAILFAST"
     )
-
-
-def tsv_fields(*names: str) -> Column:
-    """Text or number columns as part of a line, in the form that :func:`write_tsv` gives them."""
-
-    def field(name: str) -> Column:
-        text = F.col(name).cast("string")
-        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(r'\A\z|["\t\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
-
-    return F.concat_ws("\t", *map(field, names))
-
-
-def write_tsv_lines(lines: DataFrame, header: Sequence[str], path: str) -> None:
-    """Replace the folder at ``path`` by gzip files of ``header`` and the finished column ``line``."""
-    opens_file = row_in_partition(F.monotonically_increasing_id()) == 0
-    heading = F.when(opens_file, "\t".join(header) + "\n").otherwise("")
-    writer = lines.select(F.concat(heading, "line")).write.mode("overwrite")
-    writer.option("maxRecordsPerFile", 0).option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip", lineSep="\n")

@@ -7,7 +7,9 @@ inference. A value or element of the wrong shape becomes null and spoils nothing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.expressions import evaluated_once
 from airtally.schemas import EVENT_SCHEMA
+from airtally.session import REPEATED_JSON_NAMES, prefer
 
 _CONTENT_TYPE = f"map<string, array<{EVENT_SCHEMA.simpleString()}>>"
 # Spark's limit on the size of one variant value.
@@ -15,11 +17,8 @@ MAX_FILE_BYTES = 128 * 1024**2
 
 
 def parse_event_files(files: DataFrame) -> DataFrame:
-    """Add ``content``, the map from keys to events; null unless the body is one JSON object.
-
-    Allows repeated names in the session's variant values, since JSON does; the last one counts.
-    """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``content``, the map from keys to events; null unless the body is one JSON object."""
+    prefer(files.sparkSession, REPEATED_JSON_NAMES)
     # The parser stops after the first value and would accept anything behind it. So the body is
     # read as the first of two array elements; the second is a seal made of its own hash.
     seal = F.xxhash64("body").cast("string")
@@ -30,8 +29,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
     content = F.when(intact, F.get("values", 0)).when(
         F.octet_length("body") > MAX_FILE_BYTES, F.raise_error(too_large)
     )
-    # Behind a one-row generator, the parse is not repeated in filters that Spark pushes down.
-    parsed = files.withColumn("values", F.explode(F.array(values)))
+    parsed = files.withColumn("values", evaluated_once(values))
     return parsed.withColumn("content", content).drop("values")
 
 

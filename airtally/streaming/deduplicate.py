@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import SECONDS_PER_DAY, event_second, has_valid_time, period_of
+from airtally.functions.clock import SECONDS_PER_DAY, event_second, period_of
 from airtally.incremental.change_log import ChangeLog
 from airtally.operators.joins import join_on_values
 from airtally.schemas import EVENT_COLUMNS
@@ -30,8 +30,8 @@ class LiveDistinctEvents(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Append the events of a micro-batch that the table lacks."""
-        day = F.when(has_valid_time(), period_of(event_second(), SECONDS_PER_DAY))
-        events = batch.dropDuplicates(IDENTITY_COLUMNS).withColumn("day", day.otherwise(_NO_DAY))
+        day = F.coalesce(period_of(event_second(), SECONDS_PER_DAY), F.lit(_NO_DAY))
+        events = batch.dropDuplicates(IDENTITY_COLUMNS).withColumn("day", day)
         if batch_id == 0:
             self._events.append(batch_id, events)
             return
