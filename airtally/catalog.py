@@ -34,7 +34,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def sql_definition(name: str) -> str | None:
     """A job's definition as one statement over the input tables, or None if it has none."""
     text = _sql_files(JOB_PACKAGES).get(name)
-    return text and string.Template(text).substitute(_sql_files(_SHARED_SQL_PACKAGES))
+    return text and with_shared_terms(text)
+
+
+def with_shared_terms(sql: str) -> str:
+    """``sql`` with every ``$name`` replaced by the shared terms of that name."""
+    return string.Template(sql).substitute(_sql_files(_SHARED_SQL_PACKAGES))
 
 
 def _sql_files(package_names: Iterable[str]) -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Two helpers that keep expressions cheap."""
+"""General helpers for column expressions."""
 
 import json
 from collections.abc import Sequence
@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An id from monotonically_increasing_id is the partition's number followed by this many bits.
+_ROW_BITS = 33
+
 
 def evaluated_once(value: Column) -> Column:
     """``value`` as a select-list item that later filters use instead of computing it again.
@@ -19,3 +22,8 @@ def evaluated_once(value: Column) -> Column:
 def constant_array(values: Sequence, element_type: str = "double") -> Column:
     """An array constant passed in one piece; ``lit`` builds an expression for every element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def row_in_partition() -> Column:
+    """The number of a row within its partition, from 0."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)

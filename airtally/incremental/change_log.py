@@ -22,7 +22,7 @@ def net_changes(changes: DataFrame, *amounts: str) -> DataFrame:
     """Add up ``amounts`` over rows that are otherwise equal, and drop those that cancel out."""
     keys = [name for name in changes.columns if name not in amounts]
     totals = changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    return totals.where(sum(F.abs(name) for name in amounts) > 0)
+    return totals.where(sum(F.abs(name) for name in amounts) > 0).select(changes.columns)
 
 
 class ChangeLog:
@@ -61,8 +61,7 @@ class ChangeLog:
         self._write(version, version, changes)
         size = FOLD_SIZE
         while (version + 1) % size == 0:
-            first = version + 1 - size
-            self._write(first, version, self._combine(self._load(self._cover(first, version))))
+            self._fold(version + 1 - size, version)
             size *= FOLD_SIZE
 
     def changes(self, version: int) -> DataFrame:
@@ -107,9 +106,12 @@ class ChangeLog:
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*(self._folder(*versions) for versions in cover)).drop("versions")
 
+    def _fold(self, first: int, last: int) -> None:
+        rows = self._combine(self._load(self._cover(first, last)))
+        if self._day_column:
+            rows = gather_days(rows, self._day_column, *rows.columns)
+        self._write(first, last, rows)
+
     def _write(self, first: int, last: int, rows: DataFrame) -> None:
-        folder, day = self._folder(first, last), self._day_column
-        if day:
-            write_table(gather_days(rows, day, *rows.columns), folder, day)
-        else:
-            write_table(rows, folder)
+        partition_by = [self._day_column] if self._day_column else []
+        write_table(rows, self._folder(first, last), *partition_by)

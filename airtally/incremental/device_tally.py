@@ -49,11 +49,9 @@ class DeviceTally:
             )
             self._append(version, join_on_values(net, held, member, "left"), F.zeroifnull("held"))
 
-    def totals(self, through: int | None = None, days: Collection[int] | None = None) -> DataFrame:
-        """Amounts and ``devices`` of the groups that are not empty as of a version."""
-        rows = self.log.history(through)
-        if days is not None:
-            rows = rows.where(F.col("day").isin(list(days)))
+    def totals(self, days: Collection[int]) -> DataFrame:
+        """Amounts and ``devices`` of the groups on the given epoch days that are not empty."""
+        rows = self.log.history().where(F.col("day").isin(list(days)))
         return net_changes(rows.drop("mac"), *self._sums)
 
     def _append(self, version: int, net: DataFrame, held: Column) -> None:

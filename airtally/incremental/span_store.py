@@ -59,7 +59,7 @@ class SpanStore:
         self.log.append(version, changes.withColumns(columns))
 
     def _spans_around(self, winners: DataFrame) -> DataFrame:
-        """Per device, the unbroken stretch of stored spans that new winners fall in or next to."""
+        """Per device, the logged changes of the stretch that new winners fall in or next to."""
         earliest = winners.agg(F.min("minute")).first()[0]
         first_day = _STILL_OPEN if earliest is None else earliest // MINUTES_PER_DAY
         recent = self.log.history().where(F.col("closing_day") >= first_day)
@@ -68,8 +68,7 @@ class SpanStore:
         )
         not_before = (F.col("end_minute") > F.col("earliest")) | F.col("is_last")
         not_after = (F.col("minute") <= F.col("latest")) | F.col("is_first")
-        around = join_on_values(recent, bounds, ["mac"], "left_semi", not_before & not_after)
-        return net_changes(around.repartition("mac"), "sign")
+        return join_on_values(recent, bounds, ["mac"], "left_semi", not_before & not_after)
 
     def _relink(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
         """The signed changes that put ``winners`` in among the ``stored`` spans."""
@@ -88,8 +87,9 @@ class SpanStore:
         )
         wins_minute = ~following.eqNullSafe(minute)
         signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
+        rivals = stored.unionByName(winners.withColumn("sign", F.lit(1)), allowMissingColumns=True)
         return (
-            stored.unionByName(winners, allowMissingColumns=True)
+            net_changes(rivals.repartition("mac"), "sign")
             .withColumn("before", F.when(was_stored, F.struct(*_EXTENT)))
             .withColumn("after", F.when(wins_minute, extent))
             .where(~F.col("before").eqNullSafe(F.col("after")))

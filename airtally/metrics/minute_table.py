@@ -7,12 +7,14 @@ are expanded into minutes only in the task that writes them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import day_date, minute_timestamp
+from airtally.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, day_date, minute_timestamp
+from airtally.functions.expressions import constant_array
 from airtally.functions.geo import coordinates
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import day_segments, each_minute, event_spans
-from airtally.sinks.tsv import write_tsv
+from airtally.sinks.parquet import gather_days
+from airtally.sinks.tsv import tsv_fields, write_tsv_lines
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import materialize, output_folder
 
@@ -31,6 +33,9 @@ MINUTE_COLUMNS = {
     "program_name": "string",
     "genre": "string",
 }
+# A written datetime is its date, the text of its minute of the day, and a fixed ending.
+_CLOCK_TEXTS = ["T{:02}:{:02}".format(*divmod(m, MINUTES_PER_HOUR)) for m in range(MINUTES_PER_DAY)]
+_DATETIME_ENDING = ":00.000Z"
 
 
 def full_segments(events: DataFrame) -> DataFrame:
@@ -40,36 +45,42 @@ def full_segments(events: DataFrame) -> DataFrame:
 
 def minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
     """The minute table of day segments."""
-    return _minutes(with_program(segments, programs)).select(*MINUTE_COLUMNS)
+    return _minutes(_enriched(segments, programs)).select(*MINUTE_COLUMNS)
 
 
 def dated_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
-    """The minute table plus ``date``, arranged so that a task writes to one or two date folders."""
-    # With the number given, Spark does not merge partitions that are small only until expanded.
-    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arranged = (
-        with_program(segments, programs)
-        .repartitionByRange(tasks, "day", "mac")
-        .sortWithinPartitions("day", "mac", "minute")
-    )
+    """The minute table plus ``date``, arranged for writing one folder per date."""
+    by_day = gather_days(_enriched(segments, programs), "day", "mac")
+    arranged = by_day.sortWithinPartitions("day", "mac", "minute")
     return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"))
 
 
-def publish_minute_table(minutes: DataFrame, output_dir: str) -> None:
-    """Write the minute table as a tab-separated folder; gzip shrinks it some twentyfold."""
-    write_tsv(minutes, f"{output_dir}/{MINUTE_TABLE}", compress=True)
+def publish_minute_table(segments: DataFrame, programs: DataFrame, output_dir: str) -> None:
+    """Write the minute table as a tab-separated folder; gzip shrinks it some twentyfold.
+
+    The lines of a segment differ only in the time of day, so the rest is formatted just once.
+    """
+    device, _, *state = MINUTE_COLUMNS
+    before, after = tsv_fields(device, day_date()), tsv_fields(F.lit(_DATETIME_ENDING), *state)
+    formatted = _enriched(segments, programs).withColumns({"before": before, "after": after})
+    of_day = F.pmod("minute", MINUTES_PER_DAY).cast("int")
+    line = F.concat("before", F.get(constant_array(_CLOCK_TEXTS, "string"), of_day), "after")
+    write_tsv_lines(each_minute(formatted), line, MINUTE_COLUMNS, f"{output_dir}/{MINUTE_TABLE}")
+
+
+def _enriched(segments: DataFrame, programs: DataFrame) -> DataFrame:
+    return with_program(segments, programs).select("*", F.col("mac").alias("MAC_ID"), coordinates())
 
 
 def _minutes(segments: DataFrame) -> DataFrame:
-    placed = segments.select("*", F.col("mac").alias("MAC_ID"), coordinates())
-    return each_minute(placed).withColumn("datetime", minute_timestamp("minute"))
+    return each_minute(segments).withColumn("datetime", minute_timestamp("minute"))
 
 
 def run_minute_level_viewership(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the central table: the state of every device in every minute."""
+    programs = read_programs(spark, data_dir)
     segments = materialize(full_segments(read_events(spark, data_dir)))
-    minutes = minute_table(segments, read_programs(spark, data_dir))
-    publish_minute_table(minutes, output_folder(spark, output_dir))
-    return minutes
+    publish_minute_table(segments, programs, output_folder(spark, output_dir))
+    return minute_table(segments, programs)

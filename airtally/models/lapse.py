@@ -15,6 +15,8 @@ from airtally.workspace import materialize
 
 TRAINING_DAYS = 7
 REGULARISATION = 0.03
+# The last digits of a fit depend on the order of its sums; without them, reruns agree exactly.
+_MODEL_DECIMALS = 5
 
 
 def device_histories(events: DataFrame, first_day: int, last_day: int) -> DataFrame:
@@ -72,8 +74,10 @@ def device_lapse_risk(events: DataFrame, target_date: datetime.date) -> DataFram
         F.col("lapsed").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=REGULARISATION).fit(examples)
-    terms = (F.col("features")[at] * float(slope) for at, slope in enumerate(model.coefficients))
-    risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *slopes = (round(float(value), _MODEL_DECIMALS) for value in fitted)
+    terms = (F.col("features")[at] * slope for at, slope in enumerate(slopes))
+    risk = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
     return present.select("mac", risk.alias("risk"), "lapsed")
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ITEM_COLUMNS = ("a", "b", "c")
+# A batch with more different items than this is halved, which bounds the size of its matrices.
+_ITEMS_PER_BATCH = 2048
 
 
 def count_itemsets(baskets: DataFrame, items: str, with_triples: bool = False) -> DataFrame:
@@ -50,6 +52,11 @@ def incidence_matrix(baskets: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
 
 
 def _count_batch(baskets: pa.ListArray, with_triples: bool) -> Iterator[pa.RecordBatch]:
+    if len(baskets) > 1 and len(baskets.flatten().unique()) > _ITEMS_PER_BATCH:
+        middle = len(baskets) // 2
+        yield from _count_batch(baskets[:middle], with_triples)
+        yield from _count_batch(baskets[middle:], with_triples)
+        return
     matrix, names = incidence_matrix(baskets)
 
     def counted(counts: np.ndarray, *members: np.ndarray) -> pa.RecordBatch:
@@ -62,8 +69,9 @@ def _count_batch(baskets: pa.ListArray, with_triples: bool) -> Iterator[pa.Recor
     yield counted(*_pair_counts(matrix))
     if with_triples:
         for first in range(len(names) - 2):
-            counts, second, third = _pair_counts(matrix[matrix[:, first] > 0, first + 1 :])
-            yield counted(counts, np.full(len(counts), first), second + first + 1, third + first + 1)
+            rest = first + 1
+            counts, second, third = _pair_counts(matrix[matrix[:, first] > 0, rest:])
+            yield counted(counts, np.full(len(counts), first), second + rest, third + rest)
 
 
 def _pair_counts(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,12 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.expressions import constant_array
+from airtally.functions.expressions import constant_array, row_in_partition
 from airtally.operators.joins import join_on_values
 from airtally.workspace import materialize
 
-# An id from monotonically_increasing_id is the partition's number followed by this many bits.
-_ROW_BITS = 33
 # Values that agree in this many leading binary digits share a histogram bucket.
 _BUCKET_DIGITS = 12
 
@@ -22,14 +20,13 @@ def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int
     Each partition of a range sort numbers its own rows. Only the sizes of the partitions are
     gathered, to shift those numbers into place.
     """
-    numbered = materialize(rows.orderBy(*order).withColumn("id", F.monotonically_increasing_id()))
-    partition = F.shiftright("id", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
+    places = {"partition": F.spark_partition_id(), "position": row_in_partition() + 1}
+    numbered = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = dict(numbered.groupBy("partition").count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     offsets = list(itertools.accumulate(in_order, initial=0))
-    offset = F.get(constant_array(offsets, "long"), partition)
-    position = offset + F.col("id") % (1 << _ROW_BITS) + 1
-    return numbered.withColumn("position", position).drop("id"), offsets[-1]
+    position = F.get(constant_array(offsets, "long"), "partition") + F.col("position")
+    return numbered.withColumn("position", position).drop("partition"), offsets[-1]
 
 
 def equal_group(position: Column, total: int, groups: int) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import minute_timestamp
-from airtally.incremental.change_log import net_changes
-from airtally.incremental.daily_metrics import DailyMetricsStore
+from airtally.incremental.daily_totals import DailyTotalsStore
 from airtally.incremental.span_store import SpanStore
 from airtally.operators.events import timed_events
 from airtally.operators.joins import join_on_values
@@ -21,20 +20,18 @@ SPAN_STATE = ("channel", "program_id", "code")
 
 def spans_with_changes(store: SpanStore, version: int) -> DataFrame:
     """The spans as of ``version``, each marked as inserted, updated or left unchanged by it."""
-    key = ["mac", "minute"]
-    shown = [*key, "end_minute", *SPAN_STATE, "sign"]
-    changed = (
-        net_changes(store.log.changes(version).select(*shown), "sign")
-        .groupBy(*key)
-        .agg(F.when(F.min("sign") < 0, "updated").otherwise("inserted").alias("change"))
-    )
-    spans = net_changes(store.log.history(version).select(*shown), "sign")
-    return join_on_values(spans, changed, key, "left").select(
+    key, span = ["mac", "minute"], F.struct("end_minute", *SPAN_STATE)
+    changes = store.log.changes(version)
+    removed = changes.where(F.col("sign") < 0).select(*key, span.alias("before"))
+    added = join_on_values(changes.where(F.col("sign") > 0), removed, key, "left")
+    kept = join_on_values(store.read(version - 1), removed, key, "left_anti")
+    change = F.when(F.col("before").isNull(), "inserted").when(span != F.col("before"), "updated")
+    return added.unionByName(kept.withColumn("before", span), allowMissingColumns=True).select(
         "mac",
         minute_timestamp("minute").alias("span_start"),
         minute_timestamp("end_minute").alias("span_end"),
         *SPAN_STATE,
-        F.coalesce("change", F.lit("unchanged")).alias("change"),
+        change.otherwise("unchanged").alias("change"),
     )
 
 
@@ -58,7 +55,8 @@ def run_merge_daily_delivery(
 ) -> DataFrame:
     """Merge the next delivery into the stored span table and show what it changed."""
     store = SpanStore(spark, f"{output_folder(spark, output_dir)}/spans", *SPAN_STATE)
-    store.merge(0, timed_events(read_events(spark, data_dir)))
+    if delivery_number == 1:
+        store.merge(0, timed_events(read_events(spark, data_dir)))
     store.merge(delivery_number, timed_events(read_delivery(spark, data_dir)))
     return spans_with_changes(store, delivery_number)
 
@@ -67,8 +65,8 @@ def run_restate_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_number: int = 1
 ) -> DataFrame:
     """Restate the stored daily metrics after the next delivery; show old and new figures."""
-    store = DailyMetricsStore(spark, output_folder(spark, output_dir))
+    store = DailyTotalsStore(spark, output_folder(spark, output_dir))
     if delivery_number == 1:
         store.apply(0, timed_events(read_events(spark, data_dir)))
     store.apply(delivery_number, timed_events(read_delivery(spark, data_dir)))
-    return compare_figures(store.figures(through=delivery_number - 1), store.read())
+    return compare_figures(store.figures(through=delivery_number - 1), store.table.read())

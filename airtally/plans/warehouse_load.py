@@ -13,7 +13,7 @@ from airtally.metrics.minute_table import MINUTE_COLUMNS, MINUTE_TABLE, dated_mi
 from airtally.operators.events import STATE_COLUMNS, timed_events
 from airtally.operators.programs import with_program
 from airtally.operators.spans import day_segments
-from airtally.sinks.parquet import read_table, replace_dates
+from airtally.sinks.parquet import DatedTable
 from airtally.sources.event_files import flatten_events, parse_event_files
 from airtally.sources.landing import EVENT_FILES, read_landed_files, spread_files
 from airtally.sources.tables import read_programs
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 RETRIES = 3
 RETRY_DELAY_SECONDS = 10.0
-MINUTE_TABLE_SCHEMA = ", ".join(map(" ".join, {**MINUTE_COLUMNS, "date": "date"}.items()))
+_TABLE_SCHEMA = ", ".join(map(" ".join, {**MINUTE_COLUMNS, "date": "date"}.items()))
 
 
 class WarehouseLoad:
@@ -36,19 +36,14 @@ class WarehouseLoad:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._spark = spark
-        self.export_path = f"{output_dir}/export/{MINUTE_TABLE}"
-        self.table_path = f"{output_dir}/warehouse/{MINUTE_TABLE}"
+        self.exported = DatedTable(spark, f"{output_dir}/export/{MINUTE_TABLE}", _TABLE_SCHEMA)
+        self.table = DatedTable(spark, f"{output_dir}/warehouse/{MINUTE_TABLE}", _TABLE_SCHEMA)
         self._spans = SpanStore(spark, f"{output_dir}/state/spans", *STATE_COLUMNS)
         self._merged_files = ChangeLog(spark, f"{output_dir}/state/files", "file_name string")
         self._loaded_days = ChangeLog(
             spark, f"{output_dir}/state/days", "day long, checksum decimal(38, 0)", _net_checksums
         )
 
-    def read(self) -> DataFrame:
-        """The warehouse table."""
-        return read_table(self._spark, self.table_path, MINUTE_TABLE_SCHEMA)
-
     def merge_files(self, files: DataFrame) -> None:
         """Merge the events of files that are not merged yet into the stored timelines."""
         new = materialize(files.drop("body").join(self._merged_files.read(), "file_name", "anti"))
@@ -78,14 +73,11 @@ class WarehouseLoad:
         """Write the minutes of the given epoch days to the export, one folder per date."""
         spans = self._spans.log.read().where(F.col("closing_day") >= min(days))
         segments = day_segments(spans).where(F.col("day").isin(days))
-        dates = [calendar_date(day) for day in days]
-        replace_dates(dated_minute_table(segments, programs), self.export_path, dates)
+        self.exported.replace_days(dated_minute_table(segments, programs), days)
 
     def load(self, days: list[int], stale: DataFrame) -> None:
         """Replace the given days of the table by their export, and record them as loaded."""
-        dates = [calendar_date(day) for day in days]
-        exported = read_table(self._spark, self.export_path, MINUTE_TABLE_SCHEMA)
-        replace_dates(exported.where(F.col("date").isin(dates)), self.table_path, dates)
+        self.table.replace_days(self.exported.read(days), days)
         self._loaded_days.append(self._loaded_days.next_version(), stale)
 
 
@@ -149,4 +141,4 @@ def run_daily_warehouse_load(
         run_dates = [newest - datetime.timedelta(days=1), newest] if newest else []
     for date in run_dates:
         load_warehouse(spark, date, data_dir, folder)
-    return device_day_coverage(WarehouseLoad(spark, folder).read())
+    return device_day_coverage(WarehouseLoad(spark, folder).table.read())

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from airtally.operators.joins import look_up
 from airtally.sinks.parquet import store_table
 from airtally.sources.event_files import describe_files, parse_event_files
 from airtally.sources.landing import EVENT_FILES, read_landed_files, spread_files
@@ -18,7 +20,7 @@ def audit_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed once and compared by SHA-256, so they are never shuffled to find copies.
     """
     examined = materialize(
-        describe_files(parse_event_files(files)).select(
+        describe_files(parse_event_files(files, fields=StructType())).select(
             "file_name",
             *_FINDINGS,
             F.sha2("body", 256).alias("digest"),
@@ -26,7 +28,7 @@ def audit_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     originals = examined.groupBy("digest").agg(F.min("file_name").alias("original"))
-    audit = examined.join(originals, "digest").select(
+    audit = look_up(examined, originals, "digest").select(
         "file_name", *_FINDINGS, F.nullif("original", "file_name").alias("copy_of")
     )
     return audit, examined.where(F.col("status") == "invalid").select("file_name", "body")

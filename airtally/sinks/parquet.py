@@ -1,15 +1,16 @@
 """Plain Parquet tables, replaced as a whole or day by day."""
 
-import datetime
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import calendar_date
 from airtally.session import UNSORTED_WRITES, prefer
 from airtally.sources.filesystem import child_names, exists
 
-_LANES_PER_DAY = 8
+_LANES_PER_DAY = 256
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -28,7 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def gather_days(rows: DataFrame, day: str, *spread_by: str) -> DataFrame:
     """Shuffle rows so that a task holds few days, and a write by day makes few, full files.
 
-    A day is spread over several tasks by the ``spread_by`` columns, and Spark splits it further
+    A day is spread over lanes by the ``spread_by`` columns, and Spark splits it further
     by size, so neither a short period nor one huge day ends up in a single task.
     """
     laned = rows.withColumn("lane", F.pmod(F.xxhash64(*spread_by), _LANES_PER_DAY))
@@ -47,20 +48,34 @@ def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_dates(rows: DataFrame, path: str, dates: Collection[datetime.date]) -> None:
-    """Make ``rows`` the content of ``dates`` in a table with one folder per ``date``.
-
-    Other dates stay as they are. Spark stages the new files and swaps them in only when all are
-    written, so repeating the call after a stop leaves no day partial or doubled.
-    """
-    spark = rows.sparkSession
-    folders = (f"{path}/date={date}" for date in dates)
-    old_files = {folder: child_names(spark, folder) for folder in folders}
-    _overwriting(rows, "dynamic").partitionBy("date").parquet(path)
-    # Spark leaves a date alone when there are no rows for it, but its old rows must go too.
-    for folder, files in old_files.items():
-        if files and files == child_names(spark, folder):
-            write_table(rows.drop("date").limit(0), folder)
+@dataclass(frozen=True)
+class DatedTable:
+    """A table with one folder per ``date``, of which a job replaces only the days that change."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given epoch days, by default of all."""
+        rows = read_table(self.spark, self.path, self.schema)
+        if days is None:
+            return rows
+        return rows.where(F.col("date").isin([calendar_date(day) for day in days]))
+
+    def replace_days(self, rows: DataFrame, days: Collection[int]) -> None:
+        """Make ``rows`` the content of the given epoch days and leave the others as they are.
+
+        Spark stages the new files and swaps them in only when all are written, so repeating the
+        call after a stop leaves no day partial or doubled.
+        """
+        folders = (f"{self.path}/date={calendar_date(day)}" for day in days)
+        old_files = {folder: child_names(self.spark, folder) for folder in folders}
+        _overwriting(rows, "dynamic").partitionBy("date").parquet(self.path)
+        # Spark leaves a date alone when there are no rows for it, but its old rows must go too.
+        for folder, files in old_files.items():
+            if files and files == child_names(self.spark, folder):
+                write_table(rows.drop("date").limit(0), folder)
 
 
 def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:

@@ -5,32 +5,46 @@ tabs, quotes or line ends are quoted.
 """
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.functions.expressions import row_in_partition
+
 _DIALECT = {
     "sep": "\t",
     "lineSep": "\n",
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_tsv(rows: DataFrame, path: str, compress: bool = False) -> None:
+def write_tsv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path``. Sorted rows stay in order across the part files."""
-    rows.write.mode("overwrite").options(**_DIALECT, **(_FAST_GZIP if compress else {})).csv(path)
+    rows.write.options(**_DIALECT).csv(path, mode="overwrite", header=True)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a folder made by :func:`write_tsv`; fail if its header or values do not fit."""
+    """Read a folder made by this module; fail if its header or values do not fit."""
     # With the default marker for null, which is the empty string, Spark reads "" as null too.
     unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(
-        path, multiLine=True, nullValue=unused_marker, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=unused_marker)
+    return reader.csv(path, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def tsv_fields(*fields: Column | str) -> Column:
+    """Neighbouring fields of a line, as :func:`write_tsv` would write them."""
+    return F.to_csv(F.struct(*fields), _DIALECT)
+
+
+def write_tsv_lines(rows: DataFrame, line: Column, header: Iterable[str], path: str) -> None:
+    """Replace the folder at ``path`` by gzip files of ``header`` and each row's finished ``line``."""
+    heading = F.when(row_in_partition() == 0, "\t".join(header) + "\n").otherwise("")
+    writer = rows.select(F.concat(heading, line)).write.mode("overwrite")
+    # A partition has one header, so it must not be split into several files.
+    writer.options(**_FAST_GZIP, maxRecordsPerFile=0).text(path, lineSep="\n")

@@ -6,24 +6,28 @@ inference. A value or element of the wrong shape becomes null and spoils nothing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.functions.expressions import evaluated_once
 from airtally.schemas import EVENT_SCHEMA
 from airtally.session import REPEATED_JSON_NAMES, prefer
 
-_CONTENT_TYPE = f"map<string, array<{EVENT_SCHEMA.simpleString()}>>"
 # Spark's limit on the size of one variant value.
 MAX_FILE_BYTES = 128 * 1024**2
 
 
-def parse_event_files(files: DataFrame) -> DataFrame:
-    """Add ``content``, the map from keys to events; null unless the body is one JSON object."""
+def parse_event_files(files: DataFrame, fields: StructType = EVENT_SCHEMA) -> DataFrame:
+    """Add ``content``, the map from keys to events; null unless the body is one JSON object.
+
+    Converting the events' ``fields`` is most of the work, so ask for none to only count events.
+    """
     prefer(files.sparkSession, REPEATED_JSON_NAMES)
     # The parser stops after the first value and would accept anything behind it. So the body is
     # read as the first of two array elements; the second is a seal made of its own hash.
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), "body", F.lit(',{"'), seal, F.lit('":0}]'))
-    values = F.try_variant_get(F.try_parse_json(sealed), "$", f"array<{_CONTENT_TYPE}>")
+    content_type = f"map<string, array<{fields.simpleString()}>>"
+    values = F.try_variant_get(F.try_parse_json(sealed), "$", f"array<{content_type}>")
     intact = (F.array_size("values") == 2) & F.map_contains_key(F.get("values", 1), seal)
     too_large = F.concat("file_name", F.lit(f" is over {MAX_FILE_BYTES} bytes; split it"))
     content = F.when(intact, F.get("values", 0)).when(

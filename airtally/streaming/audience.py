@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import calendar_date, day_date, minute_timestamp
+from airtally.functions.clock import day_date, minute_timestamp
 from airtally.functions.viewing import has_channel
 from airtally.incremental.change_log import ChangeLog, net_changes
-from airtally.incremental.daily_metrics import DailyMetricsStore
+from airtally.incremental.daily_totals import MINUTE_AMOUNTS, daily_figures, signed_minutes
+from airtally.incremental.device_tally import DeviceTally
 from airtally.incremental.span_store import SpanStore
+from airtally.metrics.daily import rank_channels
 from airtally.operators.audience_curve import audience_levels, audience_steps
 from airtally.operators.events import timed_events, viewer_events
 from airtally.operators.spans import day_segments, each_minute
-from airtally.sinks.parquet import read_table, replace_dates
+from airtally.sinks.parquet import DatedTable
 from airtally.sources.tables import stream_events
 from airtally.streaming.live_table import LiveTable
 from airtally.workspace import output_folder
 
 _STEPS_SCHEMA = "channel string, minute long, viewers long, day long"
 _RATINGS_SCHEMA = "channel string, datetime timestamp, viewers long, date date"
+_LEADERBOARD_SCHEMA = (
+    "channel string, date date, total_viewership_hours double, rank int, trp long, viewers long"
+)
 
 
 class LiveMinuteRatings(LiveTable):
@@ -30,7 +35,7 @@ class LiveMinuteRatings(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._path = f"{folder}/minute_ratings"
+        self._table = DatedTable(spark, f"{folder}/minute_ratings", _RATINGS_SCHEMA)
         self._spans = SpanStore(spark, f"{folder}/spans", "channel")
         self._steps = ChangeLog(spark, f"{folder}/steps", _STEPS_SCHEMA, _net_steps, "day")
 
@@ -46,17 +51,18 @@ class LiveMinuteRatings(LiveTable):
         self._steps.append(batch_id, steps.where(F.col("viewers") != 0))
 
         days = self._steps.changed_days(batch_id)
-        levels = audience_levels(self._steps.read().where(F.col("day").isin(days)), "day", "channel")
+        all_steps = self._steps.read().where(F.col("day").isin(days))
+        levels = audience_levels(all_steps, "day", "channel")
         ratings = each_minute(levels.where(F.col("viewers") > 0)).select(
             "channel",
             minute_timestamp("minute").alias("datetime"),
             "viewers",
             day_date().alias("date"),
         )
-        replace_dates(ratings, self._path, [calendar_date(day) for day in days])
+        self._table.replace_days(ratings, days)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self._path, _RATINGS_SCHEMA).drop("date")
+        return self._table.read().drop("date")
 
 
 def _net_steps(steps: DataFrame) -> DataFrame:
@@ -64,22 +70,30 @@ def _net_steps(steps: DataFrame) -> DataFrame:
 
 
 class LiveDailyMetrics(LiveTable):
-    """Keeps ``<folder>/daily_metrics``: a leaderboard of channels for every date."""
+    """Keeps ``<folder>/leaderboard``: hours, rank, TRP and viewers per channel and date."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._store = DailyMetricsStore(spark, folder)
+        self._table = DatedTable(spark, f"{folder}/leaderboard", _LEADERBOARD_SCHEMA)
+        self._spans = SpanStore(spark, f"{folder}/spans", "channel", "code")
+        keys = {"channel": "string"}
+        self._tally = DeviceTally(spark, f"{folder}/device_days", keys, MINUTE_AMOUNTS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        timed = timed_events(stream).select("mac", "second", *self._store.spans.state)
+        timed = timed_events(stream).select("mac", "second", *self._spans.state)
         return timed.writeStream.foreachBatch(self.update)
 
     def update(self, timed: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch of timed events and rewrite the dates whose figures change."""
-        self._store.apply(batch_id, timed)
+        self._spans.merge(batch_id, timed)
+        self._tally.add(batch_id, signed_minutes(self._spans.log.changes(batch_id)))
+
+        days = self._tally.log.changed_days(batch_id)
+        figures = self._tally.totals(days).select(*daily_figures(), F.col("devices").alias("viewers"))
+        self._table.replace_days(rank_channels(figures), days)
 
     def read(self) -> DataFrame:
-        return self._store.read()
+        return self._table.read()
 
 
 def run_stream_minute_ratings(

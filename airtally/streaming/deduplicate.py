@@ -30,8 +30,13 @@ class LiveDistinctEvents(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Append the events of a micro-batch that the table lacks."""
-        day = F.coalesce(period_of(event_second(), SECONDS_PER_DAY), F.lit(_NO_DAY))
-        events = batch.dropDuplicates(IDENTITY_COLUMNS).withColumn("day", day)
+        day = F.coalesce(period_of("second", SECONDS_PER_DAY), F.lit(_NO_DAY))
+        # The time adds nothing to the identity, but the feed is nearly sorted by it already.
+        events = (
+            batch.withColumn("second", event_second())
+            .dropDuplicates(["second", *IDENTITY_COLUMNS])
+            .select(*EVENT_COLUMNS, day.alias("day"))
+        )
         if batch_id == 0:
             self._events.append(batch_id, events)
             return

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import SECONDS_PER_DAY, calendar_date, day_date, period_of
+from airtally.functions.clock import SECONDS_PER_DAY, day_date, period_of
 from airtally.incremental.device_tally import DeviceTally
 from airtally.operators.events import timed_events
 from airtally.operators.programs import with_program
-from airtally.sinks.parquet import read_table, replace_dates
+from airtally.sinks.parquet import DatedTable
 from airtally.sources.tables import read_programs, stream_events
 from airtally.streaming.live_table import LiveTable
 from airtally.workspace import output_folder
@@ -23,7 +23,7 @@ class LiveGenreWindows(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, programs: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._path = f"{folder}/genre_windows"
+        self._table = DatedTable(spark, f"{folder}/genre_windows", _WINDOWS_SCHEMA)
         self._programs = programs
         keys = {"window_start": "timestamp", "genre": "string"}
         self._tally = DeviceTally(spark, f"{folder}/device_windows", keys, ["event_count"])
@@ -44,11 +44,11 @@ class LiveGenreWindows(LiveTable):
         self._tally.add(batch_id, counts)
 
         days = self._tally.log.changed_days(batch_id)
-        windows = self._tally.totals(days=days).withColumn("date", day_date()).drop("day")
-        replace_dates(windows, self._path, [calendar_date(day) for day in days])
+        windows = self._tally.totals(days).withColumn("date", day_date()).drop("day")
+        self._table.replace_days(windows, days)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self._path, _WINDOWS_SCHEMA).drop("date")
+        return self._table.read().drop("date")
 
 
 def run_stream_genre_windows(

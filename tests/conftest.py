@@ -38,6 +38,24 @@ def sample_dir(samples) -> str:
     return str(samples / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_dir(samples) -> str:
+    """Sample tables with over 100 devices."""
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples) -> str:
+    """Sample tables with over 1,000 devices."""
+    return str(samples / "sf0.1")
+
+
+@pytest.fixture
+def data_dir(request) -> str:
+    """The data folder whose fixture a test names through :func:`tests.support.on_tables`."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

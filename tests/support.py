@@ -1,14 +1,17 @@
 """Building small inputs and comparing results."""
 
 import datetime
+import gzip
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.catalog import sql_definition, with_shared_terms
 from airtally.schemas import EVENT_COLUMNS, PROGRAM_COLUMNS
 
 EVENTS = pa.schema([(name, pa.string()) for name in EVENT_COLUMNS])
@@ -23,6 +26,11 @@ TABLES = {
 }
 
 
+def on_tables(*folders: str) -> pytest.MarkDecorator:
+    """Run a test once for each of the named data folders, passed as ``data_dir``."""
+    return pytest.mark.parametrize("data_dir", folders, indirect=True)
+
+
 def event(mac, moment, chname=None, code="SCHANGE", **fields) -> dict:
     """A raw event at ``moment``, a datetime or text such as ``"2024-01-01 10:00:00"``."""
     eventdate, _, eventtime = str(moment).partition(" ")
@@ -74,3 +82,32 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with connect(data_dir) as connection:
         return comparable(connection.execute(sql).fetchall())
+
+
+def defined_rows(data_dir: str, job: str) -> list[tuple]:
+    """What the SQL definition of ``job`` gives on a data folder."""
+    return sql_rows(data_dir, sql_definition(job))
+
+
+def timeline_rows(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query over the shared timeline terms, such as ``timed`` or ``watched``."""
+    terms = with_shared_terms("WITH events AS (FROM raw_viewership_data), $timeline, $programs")
+    return sql_rows(data_dir, f"{terms} {query}")
+
+
+def land_files(folder: Path, files: Iterable[tuple]) -> str:
+    """Write (name, date, body) rows as files whose names carry their date."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, date, body in files:
+        (folder / f"{date:%Y%m%d}_{name}").write_bytes(body.encode())
+    return str(folder)
+
+
+def written_lines(folder: Path) -> list[list[str]]:
+    """The lines of each part file of a text folder, in the order of the parts."""
+
+    def text(part: Path) -> str:
+        content = part.read_bytes()
+        return (gzip.decompress(content) if part.suffix == ".gz" else content).decode()
+
+    return [text(part).split("\n")[:-1] for part in sorted(folder.glob("part-*"))]
