@@ -34,8 +34,8 @@ def grid_cell(cells_per_degree: int) -> dict[str, Column]:
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Great-circle distance between two points given in degrees (haversine formula)."""
+    """Great-circle distance between two points in degrees; null if a coordinate is null."""
     north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
     east = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
     haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))

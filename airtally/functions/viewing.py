@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTES_PER_DAY
 
-# Event codes of the boxes: standby, switched on, channel change, volume key.
+# Event codes of the boxes: standby, switched on, channel change, volume key, no signal.
 STANDBY = "SSTAND"
 WAKE = "SWAKE"
 CHANNEL_CHANGE = "SCHANGE"
 VOLUME = "SVOL"
+NO_SIGNAL = "SNOSIG"
 
 # A box that is on reports at least this often.
 HEARTBEAT_MINUTES = 10

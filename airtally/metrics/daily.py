@@ -7,7 +7,7 @@ so equal viewing gives exactly equal hours and ties in a ranking are real ties.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTES_PER_HOUR, day_date
+from airtally.functions.clock import MINUTES_PER_HOUR, SECONDS_PER_DAY, day_date, period_of
 from airtally.functions.viewing import (
     PUBLISHED_RULES,
     WAREHOUSE_RULES,
@@ -108,6 +108,30 @@ def daily_audiences(events: DataFrame) -> DataFrame:
     return channel_days(day_segments(event_spans(events, "channel")), *audience_measures())
 
 
+def channel_days_of_minutes(minutes: DataFrame, rules: CountingRules = PUBLISHED_RULES) -> DataFrame:
+    """Channel-days for all four figures, from a stored minute table instead of raw events.
+
+    The table has no gaps, so the duration rule only needs each device's first and last minute.
+    Minutes are counted where they are read and never shuffled.
+    """
+    device, second = Window.partitionBy("mac"), F.unix_seconds("datetime")
+    day = period_of(second, SECONDS_PER_DAY).alias("day")
+    opens_day = has_mac() & (F.col("is_first") | (F.col("first") % SECONDS_PER_DAY == 0))
+    pieces = (
+        minutes.groupBy(F.col("MAC_ID").alias("mac"), day, "channel", "code")
+        .agg(F.count("*").alias("filled"), F.min(second).alias("first"), F.max(second).alias("last"))
+        .withColumn("is_first", F.col("first") == F.min("first").over(device))
+        .withColumn("is_last", F.col("last") == F.max("last").over(device))
+    )
+    return channel_days(
+        pieces,
+        F.sum(earned_minutes(rules, F.col("filled"))).alias("earned_minutes"),
+        F.sum(F.when(has_mac(), F.col("filled")).otherwise(0)).alias("trp"),
+        distinct_viewers(),
+        F.count_if(opens_day).alias("day_openers"),
+    )
+
+
 def run_total_viewership_hours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -33,6 +33,7 @@ MINUTE_COLUMNS = {
     "program_name": "string",
     "genre": "string",
 }
+MINUTE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MINUTE_COLUMNS.items())
 # A written datetime is its date, the text of its minute of the day, and a fixed ending.
 _CLOCK_TEXTS = ["T{:02}:{:02}".format(*divmod(m, MINUTES_PER_HOUR)) for m in range(MINUTES_PER_DAY)]
 _DATETIME_ENDING = ":00.000Z"

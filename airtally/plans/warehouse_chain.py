@@ -1,42 +1,15 @@
 """The warehouse's chain of stored tables: minutes, then hours, then the daily top ten."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.viewing import WAREHOUSE_RULES, CountingRules, earned_minutes
-from airtally.metrics.daily import top_channels, total_hours
+from airtally.functions.viewing import WAREHOUSE_RULES
+from airtally.metrics.daily import channel_days_of_minutes, top_channels, total_hours
 from airtally.metrics.minute_table import MINUTE_TABLE, dated_minute_table, full_segments
 from airtally.sinks.parquet import store_table
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import output_folder
 
 
-def hours_of_minute_table(minutes: DataFrame, rules: CountingRules) -> DataFrame:
-    """Viewing hours from a stored minute table with a ``date`` column.
-
-    The table has no gaps, so the duration rule only needs each device's first and last minute.
-    Minutes are counted where they are read and never shuffled.
-    """
-    device = Window.partitionBy("MAC_ID")
-    days = (
-        minutes.groupBy("MAC_ID", "date", "channel", "code")
-        .agg(
-            F.count("*").alias("filled"),
-            F.min("datetime").alias("first"),
-            F.max("datetime").alias("last"),
-        )
-        .withColumns(
-            {
-                "is_first": F.col("first") == F.min("first").over(device),
-                "is_last": F.col("last") == F.max("last").over(device),
-            }
-        )
-        .groupBy("channel", "date")
-        .agg(F.sum(earned_minutes(rules, F.col("filled"))).alias("earned_minutes"))
-    )
-    return total_hours(days, rules)
-
-
 def run_warehouse_script_chain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -45,5 +18,5 @@ def run_warehouse_script_chain(
     segments = full_segments(read_events(spark, data_dir))
     minutes = dated_minute_table(segments, read_programs(spark, data_dir))
     stored_minutes = store_table(minutes, f"{folder}/{MINUTE_TABLE}", "date")
-    hours = hours_of_minute_table(stored_minutes, WAREHOUSE_RULES)
+    hours = total_hours(channel_days_of_minutes(stored_minutes, WAREHOUSE_RULES), WAREHOUSE_RULES)
     return top_channels(store_table(hours, f"{folder}/total_viewership_hours"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import calendar_date
 from airtally.incremental.change_log import ChangeLog, net_changes
 from airtally.incremental.span_store import SpanStore
-from airtally.metrics.minute_table import MINUTE_COLUMNS, MINUTE_TABLE, dated_minute_table
+from airtally.metrics.minute_table import MINUTE_SCHEMA, MINUTE_TABLE, dated_minute_table
 from airtally.operators.events import STATE_COLUMNS, timed_events
 from airtally.operators.programs import with_program
 from airtally.operators.spans import day_segments
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 RETRIES = 3
 RETRY_DELAY_SECONDS = 10.0
-_TABLE_SCHEMA = ", ".join(map(" ".join, {**MINUTE_COLUMNS, "date": "date"}.items()))
+_TABLE_SCHEMA = f"{MINUTE_SCHEMA}, date date"
 
 
 class WarehouseLoad:

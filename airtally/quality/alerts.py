@@ -1,17 +1,25 @@
-"""Signs of an outage in the audience figures."""
+"""Outages, as the audience figures show them and as the boxes report them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import minute_timestamp
-from airtally.functions.viewing import has_channel
-from airtally.operators.audience_curve import trailing_audience
+from airtally.functions.viewing import (
+    HEARTBEAT_MINUTES,
+    NO_SIGNAL,
+    has_channel,
+    is_standby,
+    span_minutes,
+)
+from airtally.operators.audience_curve import audience_levels, audience_steps, trailing_audience
 from airtally.operators.spans import each_minute, viewer_spans
 from airtally.sources.tables import read_events
 from airtally.workspace import materialize
 
 BASELINE_MINUTES = 10
 MIN_BASELINE = 2
+# A single box without signal points to its dish, not to the satellite.
+OUTAGE_MIN_DEVICES = 2
 
 
 def audience_drop_alerts(
@@ -41,6 +49,41 @@ def audience_drop_alerts(
     )
 
 
+def satellite_outages(events: DataFrame, min_devices: int = OUTAGE_MIN_DEVICES) -> DataFrame:
+    """Runs of minutes in which at least half of a satellite's active boxes have no signal.
+
+    A box is active for one heartbeat interval after an event other than standby, so those that
+    went off silently neither hide an outage nor prolong it.
+    """
+    active = (
+        viewer_spans(events, "code", "sat")
+        .where(~is_standby() & (F.col("sat") != ""))
+        .withColumn("end_minute", F.least("end_minute", F.col("minute") + HEARTBEAT_MINUTES))
+    )
+    steps = audience_steps(active, "sat", active=F.lit(1), lost=F.col("code").eqNullSafe(NO_SIGNAL))
+    lost = F.col("lost")
+    is_out = (lost >= min_devices) & (2 * lost >= F.col("active"))
+    in_time = Window.partitionBy("sat").orderBy("start_minute")
+    return (
+        audience_levels(steps, "sat")
+        .withColumn("outage", F.count_if(~is_out).over(in_time))
+        .where(is_out)
+        .groupBy("sat", "outage")
+        .agg(
+            minute_timestamp(F.min("start_minute")).alias("outage_start"),
+            F.sum(span_minutes()).alias("outage_minutes"),
+            F.max("lost").alias("peak_devices"),
+            F.sum(lost * span_minutes()).alias("lost_viewer_minutes"),
+        )
+        .drop("outage")
+    )
+
+
 def run_audience_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a channel suddenly loses half its audience."""
     return audience_drop_alerts(read_events(spark, data_dir))
+
+
+def run_satellite_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each satellite was out, and how much viewing that cost."""
+    return satellite_outages(read_events(spark, data_dir))

@@ -1,11 +1,18 @@
-"""Devices that distort the figures: silent ones, and addresses that several boxes share."""
+"""Devices that distort the figures: silent ones, moved ones, and shared addresses."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, period_of
-from airtally.functions.geo import coordinates, distance_km, is_position
+from airtally.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    SECONDS_PER_MINUTE,
+    day_date,
+    period_of,
+)
+from airtally.functions.geo import coordinates, distance_km, grid_cell, is_position
 from airtally.functions.viewing import is_standby
+from airtally.operators.audience import share_per
 from airtally.operators.events import latest_event, viewer_events
 from airtally.operators.neighbours import with_previous
 from airtally.sources.tables import read_events
@@ -18,6 +25,9 @@ JUMP_KM = 50
 JUMP_SECONDS = 600
 SHARED_FROM_JUMPS = 10
 
+HOME_CELLS_PER_DEGREE = 8
+HOME_MIN_EVENTS = 3
+
 
 def device_silences(events: DataFrame, longer_than: int = SILENCE_SECONDS) -> DataFrame:
     """Gaps of more than ``longer_than`` seconds after an event, and the state they began in.
@@ -62,6 +72,34 @@ def shared_addresses(events: DataFrame) -> DataFrame:
     )
 
 
+def device_relocations(events: DataFrame, farther_than_km: float = JUMP_KM) -> DataFrame:
+    """Dates on which a device is at home far from its previous home, and so changes its region.
+
+    A day's home is the centre of the grid cell that most of its positions lie in. It takes a
+    majority and several events, so that a stray position is no move.
+    """
+    centre = {
+        f"to_{axis}": (F.col(cell) + 0.5) / HOME_CELLS_PER_DEGREE
+        for axis, cell in (("latitude", "cell_lat"), ("longitude", "cell_lon"))
+    }
+    homes = (
+        viewer_events(events)
+        .select("mac", day_date(period_of("second", SECONDS_PER_DAY)).alias("date"), coordinates())
+        .where(is_position())
+        .withColumns(grid_cell(HOME_CELLS_PER_DEGREE))
+        .groupBy("mac", "date", "cell_lat", "cell_lon")
+        .count()
+        .withColumn("share", share_per("count", "mac", "date"))
+        .where((F.col("share") > 0.5) & (F.col("count") >= HOME_MIN_EVENTS))
+        .withColumns(centre)
+    )
+    by_date = Window.partitionBy("mac").orderBy("date")
+    origin = [F.lag(name).over(by_date).alias(name.replace("to_", "from_")) for name in centre]
+    moves = homes.select("mac", "date", *origin, *centre)
+    distance = distance_km(*map(F.col, ("from_latitude", "from_longitude", *centre)))
+    return moves.withColumn("distance_km", F.round(distance)).where(distance > farther_than_km)
+
+
 def run_device_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of more than six hours, and whether they follow a standby."""
     return device_silences(read_events(spark, data_dir))
@@ -70,3 +108,8 @@ def run_device_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_shared_mac_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that several boxes share, found from jumps between their positions."""
     return shared_addresses(read_events(spark, data_dir))
+
+
+def run_device_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that have moved to another area, and when."""
+    return device_relocations(read_events(spark, data_dir))

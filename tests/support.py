@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import datetime
 import gzip
+import io
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -79,6 +81,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return comparable(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with connect(data_dir) as connection:
         return comparable(connection.execute(sql).fetchall())

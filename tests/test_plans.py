@@ -6,7 +6,7 @@ import json
 import pytest
 
 from airtally.metrics import daily
-from airtally.metrics.minute_table import MINUTE_COLUMNS, MINUTE_TABLE
+from airtally.metrics.minute_table import MINUTE_SCHEMA, MINUTE_TABLE, run_minute_level_viewership
 from airtally.plans import deliveries, program_map, report, warehouse_chain, warehouse_load
 from airtally.plans.batch import run_audience_batch_job
 from airtally.plans.ingest import run_ingest_event_files
@@ -25,8 +25,6 @@ from tests.support import (
     written_lines,
 )
 
-MINUTE_SCHEMA = ", ".join(map(" ".join, MINUTE_COLUMNS.items()))
-
 
 def march(day: int) -> datetime.date:
     return datetime.date(2024, 3, day)
@@ -83,6 +81,14 @@ def test_rerun_of_the_warehouse_chain_replaces_both_tables(spark, odd_dir, sampl
     assert rows_of(hours) == defined_rows(odd_dir, "warehouse_total_hours")
 
 
+def test_all_daily_figures_can_be_made_from_a_stored_minute_table(spark, odd_dir, tmp_path):
+    run_minute_level_viewership(spark, odd_dir, str(tmp_path))
+    days = daily.channel_days_of_minutes(read_tsv(spark, f"{tmp_path}/{MINUTE_TABLE}", MINUTE_SCHEMA))
+    assert rows_of(daily.total_hours(days)) == defined_rows(odd_dir, "total_viewership_hours")
+    assert rows_of(daily.average_duration(days)) == defined_rows(odd_dir, "average_viewing_duration")
+    assert rows_of(daily.reach_and_trp(days)) == defined_rows(odd_dir, "reach_and_trp")
+
+
 def test_daily_load_rewrites_only_the_days_that_change(spark, tmp_path):
     def file(day: int, *events: dict) -> tuple:
         return f"{day}.json", march(day), json.dumps({"events": events})
