@@ -25,6 +25,11 @@ def net_changes(changes: DataFrame, *amounts: str) -> DataFrame:
     return totals.where(sum(F.abs(name) for name in amounts) > 0).select(changes.columns)
 
 
+def net_rows(changes: DataFrame) -> DataFrame:
+    """What remains of rows that are added (``sign`` 1) and removed (-1)."""
+    return net_changes(changes, "sign")
+
+
 class ChangeLog:
     """Versions 0, 1, 2, ... of a table's changes; ``combine`` turns changes into current rows."""
 

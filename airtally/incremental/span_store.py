@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTES_PER_DAY, period_of
-from airtally.incremental.change_log import ChangeLog, net_changes
+from airtally.incremental.change_log import ChangeLog, net_rows
 from airtally.operators.events import deciding_columns, minute_winners, precedence
 from airtally.operators.joins import join_on_values
 from airtally.operators.spans import link_spans
@@ -30,9 +30,7 @@ class SpanStore:
             "start_minute long, end_minute long, is_first boolean, is_last boolean, "
             "sign long, closing_day long"
         )
-        self.log = ChangeLog(
-            spark, path, schema, lambda rows: net_changes(rows, "sign"), day_column="closing_day"
-        )
+        self.log = ChangeLog(spark, path, schema, net_rows, day_column="closing_day")
 
     def read(self, through: int | None = None) -> DataFrame:
         """The spans of all events merged up to a version, by default the latest."""
@@ -89,7 +87,7 @@ class SpanStore:
         signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
         rivals = stored.unionByName(winners.withColumn("sign", F.lit(1)), allowMissingColumns=True)
         return (
-            net_changes(rivals.repartition("mac"), "sign")
+            net_rows(rivals.repartition("mac"))
             .withColumn("before", F.when(was_stored, F.struct(*_EXTENT)))
             .withColumn("after", F.when(wins_minute, extent))
             .where(~F.col("before").eqNullSafe(F.col("after")))

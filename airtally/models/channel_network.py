@@ -3,98 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.metrics.overlap import channel_audience_overlap
+from airtally.functions.viewing import has_channel, span_minutes
 from airtally.metrics.switching import channel_switches
-from airtally.operators.audience import leader, total_per
+from airtally.operators.cooccurrence import count_itemsets
 from airtally.operators.graph import indexed_graph, modularity_communities, page_rank
+from airtally.operators.spans import channel_stays, viewer_spans
 from airtally.sources.tables import read_events
-from airtally.steps import side_by_side
 from airtally.workspace import materialize
 
 DAMPING = 0.85
-# A link counts for as much as it exceeds chance plus this many standard deviations.
-NOISE_DEVIATIONS = 1.0
-
-
-def switch_edges(events: DataFrame) -> DataFrame:
-    """The number of switches, as ``weight``, from each ``source`` to each ``target`` channel."""
-    counts = channel_switches(events).groupBy("from_channel", "to_channel").count()
-    return counts.toDF("source", "target", "weight")
+# Shorter stays are mostly surfing, which follows the order of the channel list and not taste.
+SETTLED_MINUTES = 5
 
 
 def channel_flow_rank(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank over channel switches: where a viewer who keeps switching spends their time."""
-    with indexed_graph(switch_edges(events)) as graph:
+    switches = channel_switches(events).groupBy("from_channel", "to_channel").count()
+    with indexed_graph(switches.toDF("source", "target", "weight")) as graph:
         nodes = graph.node_table(score=page_rank(graph, damping), entered=graph.weight_at("target"))
     return nodes.select(
         F.col("node").alias("channel"), "score", F.col("entered").cast("long").alias("switches_in")
     )
 
 
-def channel_affinities(events: DataFrame) -> DataFrame:
-    """Edges, in both directions, between channels with more in common than their sizes explain.
+def channel_affinities(events: DataFrame, settled_minutes: int = SETTLED_MINUTES) -> DataFrame:
+    """Edges, in both directions, between the channels that the same devices settle on.
 
-    Shared viewers and switches each make up half of the total ``weight``.
+    A device adds 1 to the ``weight`` if it settles on both, and 1 more if it moves from one to
+    the other. No device can add more, so an address that many boxes share cannot dominate.
     """
-
-    def overlaps() -> DataFrame:
-        shared = channel_audience_overlap(events).select("channel_a", "channel_b", "shared_viewers")
-        return shared.toDF("source", "target", "weight")
-
-    by_viewers, by_switches = side_by_side(
-        events.sparkSession,
-        lambda: _beyond_chance(overlaps()),
-        lambda: _beyond_chance(switch_edges(events)),
+    before = F.lag("channel").over(Window.partitionBy("mac").orderBy("start_minute"))
+    arrivals = materialize(
+        channel_stays(viewer_spans(events, "channel"))
+        .where(span_minutes() >= settled_minutes)
+        .select("mac", "channel", before.alias("before"))
+        .where(has_channel())
+        .distinct()
     )
-    links = by_viewers.unionByName(by_switches)
-    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _beyond_chance(counts: DataFrame) -> DataFrame:
-    """Undirected counts less what independent channels of the same sizes would have, as shares."""
-    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    links = materialize(
-        counts.select(F.inline(F.array(F.struct("source", "target"), reverse)), "weight")
-        .groupBy("source", "target")
-        .agg(F.sum("weight").cast("double").alias("weight"))
-        .withColumn("sizes", total_per("weight", "source") * total_per("weight", "target"))
+    baskets = arrivals.groupBy("mac").agg(F.collect_set("channel").alias("channels"))
+    shared = count_itemsets(baskets, "channels").where(F.col("b").isNotNull())
+    moved = (
+        arrivals.where(F.col("before") != F.col("channel"))
+        .groupBy(F.least("before", "channel"), F.greatest("before", "channel"))
+        .agg(F.count_distinct("mac"))
+    )
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "target")
+    return (
+        shared.select("a", "b", "baskets")
+        .union(moved)
+        .select(both_ways, F.col("baskets").alias("weight"))
     )
-    expected = F.col("sizes") / links.agg(F.sum("weight")).scalar()
-    excess = F.greatest(F.col("weight") - expected - NOISE_DEVIATIONS * F.sqrt(expected), F.lit(0))
-    links = links.select("source", "target", excess.alias("weight"))
-    share = F.try_divide("weight", links.agg(F.sum("weight")).scalar())
-    return links.withColumn("weight", F.zeroifnull(share))
 
 
 def channel_communities(events: DataFrame) -> DataFrame:
     """Competitive sets: the groups of channels that maximise the modularity of their affinities.
 
-    Every channel that shares a viewer or a switch with another gets a row. A ``community`` is
-    named after its best connected member. ``cohesion`` is the fraction of the channel's affinity
-    that stays inside it, and null for a channel that is linked to none beyond chance.
+    Every channel that shares a settled viewer with another gets a row. A ``community`` is named
+    after its best connected member. ``cohesion`` is the fraction of the channel's affinity that
+    stays inside it.
     """
-    affinities = materialize(channel_affinities(events))
-    with indexed_graph(affinities) as graph:
+    with indexed_graph(channel_affinities(events)) as graph:
+        labels = modularity_communities(graph)
         nodes = graph.node_table(
-            label=modularity_communities(graph), strength=graph.weight_at("target")
+            label=labels, strength=graph.weight_at("target"), inside=graph.weight_within(labels)
         )
     members = Window.partitionBy("label")
-    inside = (
-        affinities.join(nodes.select(F.col("node").alias("source"), "label"), "source")
-        .withColumnRenamed("target", "node")
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("inside"))
-    )
-    names = nodes.groupBy("label").agg(leader("node", "strength").alias("community"))
-    return (
-        nodes.join(inside, ["node", "label"], "left")
-        .join(names, "label")
-        .select(
-            F.col("node").alias("channel"),
-            "community",
-            F.count("*").over(members).alias("community_channels"),
-            F.try_divide(F.zeroifnull("inside"), "strength").alias("cohesion"),
-        )
+    return nodes.select(
+        F.col("node").alias("channel"),
+        F.first("node").over(members.orderBy(F.desc("strength"), "node")).alias("community"),
+        F.count("*").over(members).alias("community_channels"),
+        (F.col("inside") / F.col("strength")).alias("cohesion"),
     )
 
 

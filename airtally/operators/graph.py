@@ -31,6 +31,11 @@ class Graph:
         """Total weight of the edges that have each node as their ``source`` or ``target``."""
         return self.sum_per_node(end, F.col("weight"))
 
+    def weight_within(self, labels: np.ndarray) -> np.ndarray:
+        """Total weight of the edges that reach each node from nodes with the same label."""
+        alike = _at(labels, "source") == _at(labels, "target")
+        return self.sum_per_node("target", F.when(alike, F.col("weight")).otherwise(0))
+
     def sum_per_node(self, end: str, value: Column) -> np.ndarray:
         """Sum of ``value`` over the edges that have each node at the given end."""
         sums = dict(self.edges.groupBy(end).agg(F.sum(value)).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import calendar_date
-from airtally.incremental.change_log import ChangeLog, net_changes
+from airtally.incremental.change_log import ChangeLog, net_rows
 from airtally.incremental.span_store import SpanStore
 from airtally.metrics.minute_table import MINUTE_SCHEMA, MINUTE_TABLE, dated_minute_table
 from airtally.operators.events import STATE_COLUMNS, timed_events
@@ -25,13 +25,16 @@ log = logging.getLogger(__name__)
 RETRIES = 3
 RETRY_DELAY_SECONDS = 10.0
 _TABLE_SCHEMA = f"{MINUTE_SCHEMA}, date date"
+_RECORD_SCHEMA = (
+    "day long, version int, program_id string, program_name string, genre string, sign long"
+)
 
 
 class WarehouseLoad:
     """The warehouse table under ``output_dir``, its Parquet export, and the state behind both.
 
     A run parses only the file dates that have new files, and writes minutes only for the days
-    whose content differs from what is loaded. Each step records its result last and can be
+    that these or the program map change. Each step records its result last and can be
     repeated, so retries, restarts and reruns all end in the same table.
     """
 
@@ -40,9 +43,7 @@ class WarehouseLoad:
         self.table = DatedTable(spark, f"{output_dir}/warehouse/{MINUTE_TABLE}", _TABLE_SCHEMA)
         self._spans = SpanStore(spark, f"{output_dir}/state/spans", *STATE_COLUMNS)
         self._merged_files = ChangeLog(spark, f"{output_dir}/state/files", "file_name string")
-        self._loaded_days = ChangeLog(
-            spark, f"{output_dir}/state/days", "day long, checksum decimal(38, 0)", _net_checksums
-        )
+        self._loaded_days = ChangeLog(spark, f"{output_dir}/state/days", _RECORD_SCHEMA, net_rows)
 
     def merge_files(self, files: DataFrame) -> None:
         """Merge the events of files that are not merged yet into the stored timelines."""
@@ -56,18 +57,20 @@ class WarehouseLoad:
         self._merged_files.append(self._merged_files.next_version(), new.select("file_name"))
 
     def find_stale_days(self, programs: DataFrame) -> DataFrame:
-        """The days that new events or a changed program map make differ from the loaded table.
+        """The days that new spans or a changed program map make differ from the loaded table.
 
-        A day's ``checksum`` is the signed sum of the hashes of its segments, so replaced spans
-        cancel out without a shuffle. Returned is the difference to the checksum on record.
+        On record for each loaded ``day`` are the versions of the spans and the entries of the map
+        that it was made from. Returned are the signed changes that this record needs. Only
+        versions that are not on it are read, so the cost does not grow with the stored history.
         """
-        segments = day_segments(with_program(self._spans.log.history(), programs))
-        texts = ("mac", *STATE_COLUMNS, "program_name", "genre")
-        # A hash skips nulls, so it must be told where they are.
-        content = F.xxhash64("start_minute", "end_minute", *texts, *map(F.isnull, texts))
-        current = segments.select("day", content.cast("decimal(19, 0)") * F.col("sign").cast("byte"))
-        loaded = self._loaded_days.history().withColumn("checksum", -F.col("checksum"))
-        return materialize(_net_checksums(loaded.union(current)))
+        loaded = self._loaded_days.read()
+        first_new = loaded.agg(F.zeroifnull(F.max("version") + 1)).first()[0]
+        sources = loaded.select("day", "program_id", "version")
+        for version in range(first_new, self._spans.log.next_version()):
+            changed = day_segments(self._spans.log.changes(version))
+            sources = sources.union(changed.select("day", "program_id", F.lit(version)).distinct())
+        due = with_program(sources, programs).withColumn("sign", F.lit(1))
+        return materialize(net_rows(due.unionByName(loaded.withColumn("sign", -F.col("sign")))))
 
     def export(self, days: list[int], programs: DataFrame) -> None:
         """Write the minutes of the given epoch days to the export, one folder per date."""
@@ -81,10 +84,6 @@ class WarehouseLoad:
         self._loaded_days.append(self._loaded_days.next_version(), stale)
 
 
-def _net_checksums(rows: DataFrame) -> DataFrame:
-    return net_changes(rows, "checksum")
-
-
 def load_warehouse(
     spark: SparkSession,
     run_date: datetime.date,
@@ -92,7 +91,7 @@ def load_warehouse(
     output_dir: str,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> list[datetime.date]:
-    """Bring the warehouse table up to the files landed by ``run_date``; return the dates written."""
+    """Bring the warehouse up to the files landed by ``run_date``; return the dates written."""
 
     def attempt(step):
         return with_retries(step, RETRIES, retry_delay_seconds)
@@ -105,7 +104,7 @@ def load_warehouse(
     programs = read_programs(spark, input_dir)
     attempt(lambda: warehouse.merge_files(landed_files()))
     stale = attempt(lambda: warehouse.find_stale_days(programs))
-    days = sorted(row.day for row in attempt(stale.collect))
+    days = sorted(row.day for row in attempt(stale.select("day").distinct().collect))
     if days:
         attempt(lambda: warehouse.export(days, programs))
         attempt(lambda: warehouse.load(days, stale))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import SECONDS_PER_DAY, period_of
-from airtally.incremental.change_log import ChangeLog, net_changes
+from airtally.incremental.change_log import ChangeLog, net_rows
 from airtally.operators.events import viewer_events
 from airtally.operators.joins import join_on_values
 from airtally.sources.tables import stream_events
@@ -24,7 +24,7 @@ class LiveSessions(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._sessions = ChangeLog(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, _net, "day")
+        self._sessions = ChangeLog(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, net_rows, "day")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         timed = viewer_events(stream).select("mac", "second", "channel")
@@ -39,7 +39,7 @@ class LiveSessions(LiveTable):
         with cached(pieces), cached(self._sessions_near(pieces)) as near:
             joined = _chain(pieces.unionByName(_pieces_of_sessions(near)))
             removed = near.withColumn("sign", -F.col("sign"))
-            self._sessions.append(batch_id, _net(joined.unionByName(removed)))
+            self._sessions.append(batch_id, net_rows(joined.unionByName(removed)))
 
     def read(self) -> DataFrame:
         return self._sessions.read().select(
@@ -58,11 +58,7 @@ class LiveSessions(LiveTable):
         first_day = bounds.agg(period_of(F.min("earliest"), SECONDS_PER_DAY)).first()[0]
         recent = self._sessions.history().where(F.col("day") >= first_day)
         in_reach = (F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest"))
-        return _net(join_on_values(recent, bounds, ["mac"], "left_semi", in_reach))
-
-
-def _net(sessions: DataFrame) -> DataFrame:
-    return net_changes(sessions, "sign")
+        return net_rows(join_on_values(recent, bounds, ["mac"], "left_semi", in_reach))
 
 
 def _pieces_of_events(timed: DataFrame) -> DataFrame:

@@ -68,20 +68,33 @@ def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     assert scores == pytest.approx(np.linalg.matrix_power(walk, 512)[0], abs=2e-9)
 
 
-def test_communities_recover_the_sets_that_viewers_keep_to(spark):
+def test_communities_recover_the_sets_that_viewers_keep_to_despite_surfing(spark):
     rng = random.Random(1)
     sets = [[f"{kind} {number}" for number in range(5)] for kind in ("kids", "news", "sport")]
-    events = [
-        event(f"box {box}", minutes_in(minute), rng.choice(sets[box % 3 if minute else box % 2]))
-        for box in range(90)
-        for minute in range(12)
-    ]
-    events += [event(None, MIDNIGHT, "kids 0"), event("box 0", minutes_in(20), None)]
+    events = [event(None, MIDNIGHT, "kids 0"), event("box 0", minutes_in(200), None)]
+    for box, minute in itertools.product(range(90), range(0, 120, 10)):
+        settled_in = sets[box % 3 if minute else box % 2]
+        events.append(event(f"box {box}", minutes_in(minute), rng.choice(rng.choice(sets))))
+        events.append(event(f"box {box}", minutes_in(minute + 1), rng.choice(settled_in)))
     found = channel_network.channel_communities(frame(spark, events))
     communities = sets_by_key(rows_of(found.select("community", "channel")))
     assert sorted(map(sorted, communities.values())) == sets
 
 
+def test_communities_agree_with_genres_that_they_never_saw(spark, large_dir):
+    main_genres = timeline_rows(
+        large_dir,
+        """SELECT chname, mode(genre) FROM events JOIN programs USING (program_id)
+        WHERE chname <> '' GROUP BY chname HAVING count(*) > 300""",
+    )
+    found = channel_network.run_channel_communities(spark, large_dir)
+    community = dict(rows_of(found.select("channel", "community")))
+    pairs = list(itertools.combinations(main_genres, 2))
+    together = np.array([community[a] == community[b] for (a, _), (b, _) in pairs])
+    same_genre = np.array([a == b for (_, a), (_, b) in pairs])
+    assert together[same_genre].mean() > 0.8 and together[~same_genre].mean() < 0.2
+
+
 @on_tables("odd_dir", "large_dir")
 def test_lookalikes_are_scored_exactly_and_nearly_the_best(spark, data_dir):
     known = "SELECT mac, chname FROM events WHERE mac IS NOT NULL AND chname IS NOT NULL GROUP BY ALL"
