@@ -56,11 +56,6 @@ def day_date(day: Column | str = "day") -> Column:
     return F.date_from_unix_date(_column(day).cast("int"))
 
 
-def minute_date(minute: Column | str) -> Column:
-    """Calendar date of an epoch minute."""
-    return day_date(period_of(minute, MINUTES_PER_DAY))
-
-
 def epoch_day(date: datetime.date) -> int:
     """Epoch day of a calendar date."""
     return (date - _EPOCH).days

@@ -36,7 +36,7 @@ def daily_figures() -> list[Column]:
 
 
 class DailyTotalsStore:
-    """Keeps ``<folder>/daily_metrics``. Its figures are sums, so changed spans alone update them."""
+    """Keeps ``<folder>/daily_metrics``. Its figures are sums, which changed spans update."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = DatedTable(spark, f"{folder}/daily_metrics", _TABLE_SCHEMA)

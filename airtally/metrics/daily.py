@@ -108,7 +108,9 @@ def daily_audiences(events: DataFrame) -> DataFrame:
     return channel_days(day_segments(event_spans(events, "channel")), *audience_measures())
 
 
-def channel_days_of_minutes(minutes: DataFrame, rules: CountingRules = PUBLISHED_RULES) -> DataFrame:
+def channel_days_of_minutes(
+    minutes: DataFrame, rules: CountingRules = PUBLISHED_RULES
+) -> DataFrame:
     """Channel-days for all four figures, from a stored minute table instead of raw events.
 
     The table has no gaps, so the duration rule only needs each device's first and last minute.
@@ -119,7 +121,9 @@ def channel_days_of_minutes(minutes: DataFrame, rules: CountingRules = PUBLISHED
     opens_day = has_mac() & (F.col("is_first") | (F.col("first") % SECONDS_PER_DAY == 0))
     pieces = (
         minutes.groupBy(F.col("MAC_ID").alias("mac"), day, "channel", "code")
-        .agg(F.count("*").alias("filled"), F.min(second).alias("first"), F.max(second).alias("last"))
+        .agg(
+            F.count("*").alias("filled"), F.min(second).alias("first"), F.max(second).alias("last")
+        )
         .withColumn("is_first", F.col("first") == F.min("first").over(device))
         .withColumn("is_last", F.col("last") == F.max("last").over(device))
     )

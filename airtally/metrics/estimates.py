@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import day_date
@@ -88,18 +88,22 @@ def frequent_programs(events: DataFrame, share: float = FREQUENT_SHARE) -> DataF
 
 
 def draw_panel(events: DataFrame, one_in: int = PANEL_ONE_IN) -> DataFrame:
-    """One device in ``one_in``, those with the least SHA-256 digests, and the ``weight`` of each."""
+    """One device in ``one_in``, those with the least SHA-256 digests, with their ``weight``."""
     devices = viewer_events(events).select("mac").distinct()
-    ranked, total = with_position(devices.withColumn("digest", F.sha2("mac", 256)), "digest")
+    ranked, total = with_position(devices.withColumn("digest", _digest()), "digest")
     size = max(math.ceil(total / one_in), 1)
     weight = F.lit(total / size).alias("weight")
     return ranked.where(F.col("position") <= size).select("mac", weight)
 
 
 def panel_ratings(events: DataFrame, panel: DataFrame) -> DataFrame:
-    """Viewers and TRP per channel and date, projected from an equally weighted panel."""
+    """Viewers and TRP per channel and date, projected from a panel of :func:`draw_panel`.
+
+    Its greatest digest tells who is a member, so other events are dropped as read, without a join.
+    """
     weight = panel.agg(F.max("weight")).scalar()
-    spans = viewer_spans(events.join(panel, "mac", "left_semi"), "channel")
+    is_member = _digest() <= panel.agg(F.max(_digest())).scalar()
+    spans = viewer_spans(events.where(is_member), "channel")
     return (
         day_segments(spans.where(has_channel()))
         .groupBy("channel", day_date().alias("date"))
@@ -114,6 +118,10 @@ def panel_ratings(events: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def _digest() -> Column:
+    return F.sha2("mac", 256)
+
+
 def run_approx_reach_any_period(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from airtally.operators.audience import (
     viewer_minutes,
 )
 from airtally.operators.audience_curve import audience_curve
+from airtally.operators.joins import look_up
 from airtally.operators.programs import with_program
 from airtally.operators.spans import (
     along_timeline,
@@ -23,7 +24,7 @@ from airtally.operators.spans import (
     viewer_spans,
 )
 from airtally.sources.tables import read_events, read_programs
-from airtally.workspace import materialize
+from airtally.workspace import materialize, materialize_for_join
 
 TOP_RANKS = 10
 # Equally long parts of the day, from midnight on.
@@ -130,7 +131,7 @@ def program_lead_in(events: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_schedule(spans: DataFrame) -> DataFrame:
+def aired_schedule(spans: DataFrame) -> DataFrame:
     """What each channel aired from ``on_air`` to ``off_air``, by majority of the boxes on it."""
     reports = day_segments(spans.where(has_channel() & F.col("program_id").isNotNull()))
     votes = audience_curve(reports, "day", "channel", "program_id").repartition("day", "channel")
@@ -157,14 +158,14 @@ def program_airings(events: DataFrame) -> DataFrame:
     spans = materialize(viewer_spans(events, "channel", "program_id"))
     on_air, off_air = F.col("on_air"), F.col("off_air")
     hours = F.sequence(*(F.floor(edge / MINUTES_PER_HOUR) for edge in (on_air, off_air - 1)))
-    airings = broadcast_schedule(spans).withColumn("hour", F.explode(hours))
+    airings = materialize_for_join(aired_schedule(spans).withColumn("hour", F.explode(hours)))
+    stays = cut_spans(channel_stays(spans), "hour", MINUTES_PER_HOUR)
     shared = {
         "start_minute": F.greatest("start_minute", on_air),
         "end_minute": F.least("end_minute", off_air),
     }
     return (
-        cut_spans(channel_stays(spans), "hour", MINUTES_PER_HOUR)
-        .join(airings, ["channel", "hour"])
+        look_up(stays, airings, "channel", "hour")
         .withColumns(shared)
         .where(F.col("start_minute") < F.col("end_minute"))
         .groupBy("channel", "program_id", "on_air", "off_air")

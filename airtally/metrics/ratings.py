@@ -1,13 +1,18 @@
 """Channel audiences within the day: by minute, by quarter hour, and at their peak."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, day_date, minute_timestamp
+from airtally.functions.clock import (
+    MINUTES_PER_DAY,
+    MINUTES_PER_HOUR,
+    day_date,
+    minute_timestamp,
+    period_of,
+)
 from airtally.functions.viewing import has_channel, has_mac, span_minutes
 from airtally.operators.audience import (
     day_openers,
-    distinct_viewers,
     leader,
     share_per,
     total_per,
@@ -44,12 +49,16 @@ def quarter_hour_ratings(events: DataFrame) -> DataFrame:
     """
     # Time without a channel only matters for the day's viewers, and for that its start suffices.
     end = F.when(has_channel(), F.col("end_minute")).otherwise(F.col("start_minute") + 1)
-    segments = day_segments(viewer_spans(events, "channel")).withColumn("end_minute", end)
+    # A device that comes back to a channel within a quarter hour is no further viewer of it.
+    left_at = F.lag("end_minute").over(Window.partitionBy("mac", "channel").orderBy("minute"))
+    is_back = F.col("quarter").eqNullSafe(period_of(F.col("left_at") - 1, QUARTER_MINUTES))
+    spans = viewer_spans(events, "channel").withColumn("left_at", left_at)
+    segments = day_segments(spans).withColumn("end_minute", end)
     average_audience = F.col("viewer_minutes") / QUARTER_MINUTES
     return (
         cut_spans(segments, "quarter", QUARTER_MINUTES)
         .groupBy("day", "quarter", "channel")
-        .agg(viewer_minutes(), distinct_viewers(), day_openers())
+        .agg(viewer_minutes(), F.count_if(~is_back).alias("viewers"), day_openers())
         .withColumn("day_viewers", total_per("day_openers", "day"))
         .where(has_channel())
         .select(

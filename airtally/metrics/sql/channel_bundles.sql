@@ -1,7 +1,8 @@
 WITH events AS (FROM raw_viewership_data),
 $timeline,
 items AS (
-    SELECT mac, channel, count(*) OVER (PARTITION BY channel) / count(DISTINCT mac) OVER () AS alone,
+    SELECT mac, channel,
+        count(*) OVER (PARTITION BY channel) / count(DISTINCT mac) OVER () AS alone,
         count(DISTINCT mac) OVER () AS baskets
     FROM (SELECT mac, channel FROM watched GROUP BY ALL HAVING count(*) >= 30)
 ),

@@ -5,7 +5,8 @@ on_air AS (
     FROM watched
     WHERE program_id IS NOT NULL
     GROUP BY channel, datetime, program_id
-    QUALIFY row_number() OVER (PARTITION BY channel, datetime ORDER BY count(*) DESC, program_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY channel, datetime ORDER BY count(*) DESC, program_id) = 1
 ),
 marked AS (
     SELECT *,

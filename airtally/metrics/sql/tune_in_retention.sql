@@ -18,6 +18,7 @@ lengths AS (
     FROM stays
     GROUP BY channel, stay_minutes
 )
-SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY channel ORDER BY stay_minutes) AS retention
+SELECT *,
+    product(1 - ended / at_risk) OVER (PARTITION BY channel ORDER BY stay_minutes) AS retention
 FROM lengths
 WHERE ended > 0

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import (
     SECONDS_PER_DAY,
-    SECONDS_PER_MINUTE,
     day_date,
     event_second,
     minute_timestamp,
@@ -14,11 +13,13 @@ from airtally.functions.clock import (
 from airtally.functions.geo import coordinates
 from airtally.functions.viewing import HEARTBEAT_MINUTES, is_standby, span_minutes
 from airtally.operators.events import (
+    device_and,
     latest_event,
     latest_per,
     minute_winners,
     timed_events,
     viewer_events,
+    with_minute,
 )
 from airtally.operators.joins import look_up
 from airtally.operators.programs import with_program
@@ -45,8 +46,8 @@ def enriched_events(events: DataFrame, programs: DataFrame) -> DataFrame:
 def latest_event_per_minute(events: DataFrame, programs: DataFrame) -> DataFrame:
     """The winning event of each device and minute, enriched, and how many events it stands for."""
     winners = (
-        timed_events(events)
-        .groupBy(period_of("second", SECONDS_PER_MINUTE).alias("minute"), "mac")
+        with_minute(timed_events(events))
+        .groupBy(device_and("minute"))
         .agg(F.count("*").alias("event_count"), latest_event("code").alias("winner"))
         .select("mac", "minute", "event_count", "winner.*")
     )

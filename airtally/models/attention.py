@@ -8,7 +8,7 @@ of boxes that still have a viewer. That curve is learned from the feed and needs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTES_PER_HOUR, SECONDS_PER_MINUTE, day_date, period_of
+from airtally.functions.clock import MINUTES_PER_HOUR, day_date
 from airtally.functions.expressions import constant_array
 from airtally.functions.viewing import (
     CHANNEL_CHANGE,
@@ -18,7 +18,7 @@ from airtally.functions.viewing import (
     has_channel,
     is_standby,
 )
-from airtally.operators.events import latest_event, viewer_events
+from airtally.operators.events import device_and, latest_event, viewer_events, with_minute
 from airtally.operators.spans import along_timeline, day_segments, link_spans
 from airtally.sinks.parquet import store_table
 from airtally.sources.tables import read_events
@@ -39,8 +39,8 @@ def idle_minutes(events: DataFrame) -> DataFrame:
     """
     code = F.col("code")
     winners = (
-        viewer_events(events)
-        .groupBy(period_of("second", SECONDS_PER_MINUTE).alias("minute"), "mac")
+        with_minute(viewer_events(events))
+        .groupBy(device_and("minute"))
         .agg(
             latest_event("channel", "code").alias("winner"),
             F.bool_or(code.isin(CHANNEL_CHANGE, VOLUME, STANDBY)).alias("pressed"),

@@ -10,7 +10,7 @@ NEIGHBOURS = 5
 
 
 def lookalike_devices(events: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For each device, about the ``neighbours`` others whose set of channels is most like its own."""
+    """For each device, about the ``neighbours`` others with the most similar set of channels."""
     repertoires = (
         events.select(F.col("mac").alias("owner"), "chname")
         .dropna()

@@ -35,7 +35,8 @@ def genre_profiles(events: DataFrame, programs: DataFrame) -> tuple[DataFrame, l
         .groupBy("mac", "genre")
         .count()
     )
-    genres, devices = counts.agg(F.sort_array(F.collect_set("genre")), F.count_distinct("mac")).first()
+    all_genres = F.sort_array(F.collect_set("genre"))
+    genres, devices = counts.agg(all_genres, F.count_distinct("mac")).first()
     profile = F.transform(
         constant_array(genres, "string"),
         lambda genre: F.zeroifnull(F.col("by_genre")[genre]) / F.col("events"),
@@ -85,11 +86,8 @@ def _k_means(profiles: DataFrame, segments: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    learners = [
-        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
-        for seed in SEEDS
-    ]
-    fits = (functools.partial(learner.fit, points) for learner in learners)
+    learner = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
+    fits = (functools.partial(learner.fit, points, {learner.seed: seed}) for seed in SEEDS)
     models = side_by_side(profiles.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return materialize(best.transform(points).drop("features"))

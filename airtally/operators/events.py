@@ -46,6 +46,20 @@ def latest_event(*state: str) -> Column:
     return F.max(F.struct(*precedence(state)))
 
 
+def device_and(period: str) -> list[Column | str]:
+    """Keys that group rows by device and the integer column ``period``.
+
+    The first is made of the other two, so it changes no group. It lets a sort settle nearly every
+    comparison on one number instead of on the text of two addresses.
+    """
+    return [F.shiftleft(F.xxhash64("mac"), 32).bitwiseXOR(F.col(period)), "mac", period]
+
+
+def with_minute(timed: DataFrame) -> DataFrame:
+    """Add the epoch ``minute`` of timed events."""
+    return timed.withColumn("minute", period_of("second", SECONDS_PER_MINUTE))
+
+
 def latest_per(timed: DataFrame, period: str, *state: str) -> DataFrame:
     """Keep each device's winning event for every value of the column ``period``.
 
@@ -53,7 +67,7 @@ def latest_per(timed: DataFrame, period: str, *state: str) -> DataFrame:
     An address that sends a third of all events is thus thinned out where it is read and then
     spread over all tasks.
     """
-    contest = Window.partitionBy(period, "mac").orderBy(*map(F.desc, precedence(state)))
+    contest = Window.partitionBy(device_and(period)).orderBy(*map(F.desc, precedence(state)))
     return (
         timed.withColumn("place", F.row_number().over(contest))
         .where(F.col("place") == 1)
@@ -63,5 +77,4 @@ def latest_per(timed: DataFrame, period: str, *state: str) -> DataFrame:
 
 def minute_winners(timed: DataFrame, *state: str) -> DataFrame:
     """One event per device and epoch ``minute``: at most 1,440 a day, however much it sends."""
-    by_minute = timed.withColumn("minute", period_of("second", SECONDS_PER_MINUTE))
-    return latest_per(by_minute, "minute", *state)
+    return latest_per(with_minute(timed), "minute", *state)

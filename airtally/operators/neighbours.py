@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import SECONDS_PER_HOUR, period_of
+from airtally.operators.events import device_and
 
 BLOCK_SECONDS = 6 * SECONDS_PER_HOUR
 
@@ -37,7 +38,7 @@ def _with_neighbour(
     rows: DataFrame, name: str, columns: Sequence[str], order: list[Column], block_seconds: int
 ) -> DataFrame:
     """Link rows inside blocks of time, then link the blocks through their two outer rows."""
-    in_block = Window.partitionBy("block", "mac").orderBy(*order)
+    in_block = Window.partitionBy(device_and("block")).orderBy(*order)
     in_device = Window.partitionBy("mac").orderBy(*order)
     neighbour = F.lag(F.struct(*columns))
     opens_block = F.col(name).isNull()

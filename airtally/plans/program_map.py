@@ -27,7 +27,8 @@ class ProgramMapStore:
 
     def start_from(self, programs: DataFrame) -> None:
         """Fill an empty store with an existing map, which any edition overrides."""
-        no_edition = {"file_date": F.lit(None).cast("date"), "file_name": F.lit(None).cast("string")}
+        null = F.lit(None)
+        no_edition = {"file_date": null.cast("date"), "file_name": null.cast("string")}
         self._log.append(0, unique_programs(programs).withColumns(no_edition))
 
     def upsert(self, listed: DataFrame) -> None:
@@ -67,6 +68,7 @@ def program_history(files: DataFrame) -> DataFrame:
     The edition of a date is its last file by name. ``valid_to`` is exclusive, and null while the
     newest edition still lists the entry.
     """
+    # One row per date, so a window over all of them is small.
     editions = (
         files.groupBy("file_date")
         .agg(F.max("file_name").alias("file_name"))

@@ -10,6 +10,8 @@ REPEATED_JSON_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 # A task writes to several date folders at once instead of first sorting its rows by date.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Events compress so well that half a megabyte of a file is already worth a task of its own.
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",

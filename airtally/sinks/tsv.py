@@ -43,7 +43,7 @@ def tsv_fields(*fields: Column | str) -> Column:
 
 
 def write_tsv_lines(rows: DataFrame, line: Column, header: Iterable[str], path: str) -> None:
-    """Replace the folder at ``path`` by gzip files of ``header`` and each row's finished ``line``."""
+    """Replace the folder at ``path`` by gzip files of ``header`` and each row's ``line``."""
     heading = F.when(row_in_partition() == 0, "\t".join(header) + "\n").otherwise("")
     writer = rows.select(F.concat(heading, line)).write.mode("overwrite")
     # A partition has one header, so it must not be split into several files.

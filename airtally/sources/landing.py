@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import SECONDS_PER_DAY, day_date, period_of
 from airtally.schemas import LANDED_FILE_SCHEMA
 from airtally.sources.filesystem import exists
-from airtally.sources.tables import stream_batch_bytes, stream_table, table_path
+from airtally.sources.tables import read_input, stream_batch_bytes, stream_table, table_path
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -31,9 +31,8 @@ PROGRAM_FILES = FileKind("program_files", "*.{txt,tsv}")
 
 def read_landed_files(spark: SparkSession, input_dir: str, kind: FileKind) -> DataFrame:
     """All files of ``kind`` in ``input_dir``, empty ones included."""
-    archive = table_path(input_dir, kind.archive)
-    if exists(spark, archive):
-        return spark.read.schema(LANDED_FILE_SCHEMA).parquet(archive)
+    if exists(spark, table_path(input_dir, kind.archive)):
+        return read_input(spark, input_dir, kind.archive, LANDED_FILE_SCHEMA)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", kind.pattern).load(input_dir)
     # A scan passes over files of no bytes, but they are in its listing.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airtally.schemas import EVENT_SCHEMA, PROGRAM_SCHEMA
+from airtally.session import SMALL_SPLITS, prefer
 from airtally.sources.filesystem import is_file
 
 EVENTS_TABLE = "raw_viewership_data"
@@ -20,19 +21,25 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_input(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    """A table of a data folder, read with its declared schema."""
+    prefer(spark, SMALL_SPLITS)
+    return spark.read.schema(schema).parquet(table_path(data_dir, table))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events loaded so far, as received."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(table_path(data_dir, EVENTS_TABLE))
+    return read_input(spark, data_dir, EVENTS_TABLE, EVENT_SCHEMA)
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that wait to be loaded; some are late, and some are loaded already."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(table_path(data_dir, DELIVERY_TABLE))
+    return read_input(spark, data_dir, DELIVERY_TABLE, EVENT_SCHEMA)
 
 
 def read_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program map as the warehouse holds it; ids can be null or repeated."""
-    return spark.read.schema(PROGRAM_SCHEMA).parquet(table_path(data_dir, PROGRAMS_TABLE))
+    return read_input(spark, data_dir, PROGRAMS_TABLE, PROGRAM_SCHEMA)
 
 
 def stream_batch_bytes(spark: SparkSession) -> str:

@@ -89,7 +89,8 @@ class LiveDailyMetrics(LiveTable):
         self._tally.add(batch_id, signed_minutes(self._spans.log.changes(batch_id)))
 
         days = self._tally.log.changed_days(batch_id)
-        figures = self._tally.totals(days).select(*daily_figures(), F.col("devices").alias("viewers"))
+        totals = self._tally.totals(days)
+        figures = totals.select(*daily_figures(), F.col("devices").alias("viewers"))
         self._table.replace_days(rank_channels(figures), days)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import SECONDS_PER_DAY, event_second, period_of
 from airtally.incremental.change_log import ChangeLog
+from airtally.operators.events import device_and
 from airtally.operators.joins import join_on_values
 from airtally.schemas import EVENT_COLUMNS
 from airtally.sources.tables import stream_events
@@ -31,10 +32,10 @@ class LiveDistinctEvents(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Append the events of a micro-batch that the table lacks."""
         day = F.coalesce(period_of("second", SECONDS_PER_DAY), F.lit(_NO_DAY))
-        # The time adds nothing to the identity, but the feed is nearly sorted by it already.
         events = (
             batch.withColumn("second", event_second())
-            .dropDuplicates(["second", *IDENTITY_COLUMNS])
+            .groupBy(*device_and("second"), *(name for name in IDENTITY_COLUMNS if name != "mac"))
+            .agg(F.min("indextime").alias("indextime"))
             .select(*EVENT_COLUMNS, day.alias("day"))
         )
         if batch_id == 0:

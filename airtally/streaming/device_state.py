@@ -30,7 +30,8 @@ class LiveDeviceState(LiveTable):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         latest = latest_event("channel", "program_id", "code").alias("latest")
-        devices = viewer_events(stream).groupBy("mac").agg(latest, F.count("*").alias("event_count"))
+        event_count = F.count("*").alias("event_count")
+        devices = viewer_events(stream).groupBy("mac").agg(latest, event_count)
         return devices.writeStream.outputMode("update").foreachBatch(self.update)
 
     def update(self, changed: DataFrame, batch_id: int) -> None:

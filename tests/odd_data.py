@@ -17,9 +17,12 @@ CODES = ["SCHANGE", "SBEAT", "SSTAND", "SSTAND", "SWAKE", "SVOL", "SNOSIG", "sst
 PLACES = ["1.5,-20.25", "1.6, -20.3", "1.62,-20.1,31", "-0.01,0", "45,100", "90,180", "-90,-180"]
 PLACES += ["0,0", "999,999", "3.25", ",-21.5", "none,none", "", None]
 BAD_TIMES = ["0000-00-00 10:00:00", "2024-02-30 10:00:00", "28/02/2024 10:00:00", "2024-03-01 "]
-BAD_TIMES += ["2024-3-1 10:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024-03-01 9:00:00"]
+BAD_TIMES += ["2024-3-1 10:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:60"]
+BAD_TIMES += ["2024-03-01 9:00:00"]
 BAD_TIMES += ["2024-03-01 10:00:00.5", "2024-03-01 10:00:00\n", "+12024-03-01 10:00:00"]
 
+# Seconds between events, on both sides of the gaps that end a burst or a session.
+PAUSES = [0, 0, 1, 9, 30, 31, 60, 600, 900, 901]
 START = datetime.datetime(2024, 2, 28)
 
 
@@ -35,7 +38,7 @@ def odd_events(seed: int, sittings: int = 60, days: int = 5) -> list[dict]:
             if rng.random() < 0.6:
                 channel = rng.choice(CHANNELS)
             rows.append(_odd_event(rng, mac, moment, channel))
-            moment += datetime.timedelta(seconds=rng.choice([0, 0, 1, 9, 30, 31, 60, 600, 900, 901]))
+            moment += datetime.timedelta(seconds=rng.choice(PAUSES))
     rows += [event(rng.choice(MACS), moment, "One", program_id="77") for moment in BAD_TIMES]
     rows += [{**rows[0], "eventdate": None}, {**rows[1], "eventtime": None}, dict.fromkeys(rows[0])]
     rows += rng.sample(rows, 10) + [{**row, "indextime": "5"} for row in rng.sample(rows, 10)]
@@ -103,24 +106,25 @@ ODD_PROGRAMS = [
 ]
 
 _HEADER = "program_id\tprogram_name\tgenre"
-ODD_PROGRAM_FILES = [
-    ("p1.txt", datetime.date(2024, 3, 1), f"{_HEADER}\n10\tEvening News\tnews\n20\t New \n\n\tNo Id\n"),
-    ("p2a.txt", datetime.date(2024, 3, 2), f"{_HEADER}\n30\tReplaced The Same Day\tfilm"),
-    ("p2b.txt", datetime.date(2024, 3, 2), 'genre\tage\tprogram_id\r\nkids\t6\t11\r\n""\t\t010\r\n'),
-    ("p3.txt", datetime.date(2024, 3, 4), f'{_HEADER}\n10\tEvening News\tnews\tx\n20\t"A\tB"\t\n20\t\n'),
-    ("p4.txt", datetime.date(2024, 3, 5), f"{_HEADER}\n10\tEvening News\tnews\n\t\t\n"),
-    ("p5.txt", datetime.date(2024, 3, 6), ""),
-    ("p0.txt", datetime.date(2024, 3, 7), f"{_HEADER}\n10\tEvening News\tnews\n12\tNamed\tdrama\n"),
+_EDITIONS = [
+    ("p1.txt", 1, f"{_HEADER}\n10\tEvening News\tnews\n20\t New \n\n\tNo Id\n"),
+    ("p2a.txt", 2, f"{_HEADER}\n30\tReplaced The Same Day\tfilm"),
+    ("p2b.txt", 2, 'genre\tage\tprogram_id\r\nkids\t6\t11\r\n""\t\t010\r\n'),
+    ("p3.txt", 4, f'{_HEADER}\n10\tEvening News\tnews\tx\n20\t"A\tB"\t\n20\t\n'),
+    ("p4.txt", 5, f"{_HEADER}\n10\tEvening News\tnews\n\t\t\n"),
+    ("p5.txt", 6, ""),
+    ("p0.txt", 7, f"{_HEADER}\n10\tEvening News\tnews\n12\tNamed\tdrama\n"),
 ]
+ODD_PROGRAM_FILES = [(name, datetime.date(2024, 3, day), body) for name, day, body in _EDITIONS]
 
 
 def odd_tables(seed: int) -> dict[str, list]:
     events = odd_events(seed)
-    newcomer = [event("new", "2024-03-04 23:59:59", "Two"), event("A", "2024-02-26 08:00:00", "Two")]
+    outer = [event("new", "2024-03-04 23:59:59", "Two"), event("A", "2024-02-26 08:00:00", "Two")]
     rivals = [{**row, "chname": "Rival", "indextime": "9" * 18} for row in events[20:40]]
     return {
         "raw_viewership_data": events,
-        "next_delivery": odd_events(seed + 1, sittings=15, days=6) + events[:20] + rivals + newcomer,
+        "next_delivery": odd_events(seed + 1, sittings=15, days=6) + events[:20] + rivals + outer,
         "event_files": odd_event_files(seed + 2),
         "program_mapping": ODD_PROGRAMS,
         "program_files": ODD_PROGRAM_FILES,

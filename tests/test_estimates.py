@@ -4,7 +4,7 @@ import bisect
 import collections
 
 from airtally.metrics import estimates, switching
-from tests.support import event, frame, on_tables, rows_of, sql_rows, timeline_rows
+from tests.support import event, frame, on_tables, rows_of, timeline_rows
 
 
 @on_tables("odd_dir", "large_dir")
@@ -34,13 +34,15 @@ def check_frequent(reported: dict, counts: dict) -> None:
 
 @on_tables("odd_dir", "large_dir")
 def test_frequent_programs_are_all_reported_and_rare_ones_never(spark, data_dir):
-    counts = sql_rows(data_dir, "SELECT program_id, count(program_id) FROM raw_viewership_data GROUP BY 1")
+    counts = timeline_rows(data_dir, "SELECT program_id, count(program_id) FROM events GROUP BY 1")
     reported = rows_of(estimates.run_approx_frequent_programs(spark, data_dir))
     check_frequent(dict(reported), dict(counts))
 
 
 def test_frequent_programs_stand_out_of_more_ids_than_the_sketch_has_counters(spark):
-    ids = [f"rare {n}" if n % 3 else ("hot" if n % 300 else f"warm {n % 600}") for n in range(150_000)]
+    ids = [
+        f"rare {n}" if n % 3 else "hot" if n % 300 else f"warm {n % 600}" for n in range(150_000)
+    ]
     events = frame(spark, [event("A", "", program_id=name) for name in ids]).repartition(3)
     check_frequent(dict(rows_of(estimates.frequent_programs(events))), collections.Counter(ids))
 
@@ -51,7 +53,8 @@ def test_dwell_quantiles_are_real_dwells_near_their_rank(spark, data_dir):
         data_dir,
         """, changes AS (
             FROM second_winners
-            QUALIFY channel IS DISTINCT FROM lag(channel) OVER (PARTITION BY mac ORDER BY event_time)
+            QUALIFY channel IS DISTINCT FROM
+                lag(channel) OVER (PARTITION BY mac ORDER BY event_time)
         ),
         stays AS (
             SELECT channel, lead(event_time) OVER (PARTITION BY mac ORDER BY event_time) AS left_at,

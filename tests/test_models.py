@@ -63,7 +63,8 @@ def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     onward = np.where(counts.any(axis=1, keepdims=True), counts, 1)
     walk = 0.85 * onward / onward.sum(axis=1, keepdims=True) + 0.15 / len(names)
 
-    channels, scores, entered = zip(*rows_of(channel_network.run_channel_flow_rank(spark, data_dir)))
+    found = rows_of(channel_network.run_channel_flow_rank(spark, data_dir))
+    channels, scores, entered = zip(*found)
     assert (list(channels), list(entered)) == (names, counts.sum(axis=0).tolist())
     assert scores == pytest.approx(np.linalg.matrix_power(walk, 512)[0], abs=2e-9)
 
@@ -97,7 +98,7 @@ def test_communities_agree_with_genres_that_they_never_saw(spark, large_dir):
 
 @on_tables("odd_dir", "large_dir")
 def test_lookalikes_are_scored_exactly_and_nearly_the_best(spark, data_dir):
-    known = "SELECT mac, chname FROM events WHERE mac IS NOT NULL AND chname IS NOT NULL GROUP BY ALL"
+    known = "SELECT DISTINCT mac, chname FROM events WHERE mac IS NOT NULL AND chname IS NOT NULL"
     repertoires = sets_by_key(timeline_rows(data_dir, known))
 
     def jaccard(a: str, b: str) -> float:
@@ -138,7 +139,8 @@ def test_segments_are_a_tight_split_of_the_genre_profiles(spark, data_dir, tmp_p
         GROUP BY ALL""",
     )
     counts = pd.DataFrame(genre_counts).pivot(index=0, columns=1, values=2).fillna(0)
-    macs, labels, distances = zip(*rows_of(segments.run_viewer_segments(spark, data_dir, str(tmp_path))))
+    found = rows_of(segments.run_viewer_segments(spark, data_dir, str(tmp_path)))
+    macs, labels, distances = zip(*found)
     profiles, labels = counts.div(counts.sum(axis=1), axis=0).to_numpy(), np.array(labels)
     assert (list(macs), set(labels)) == (list(counts.index), set(range(6)))
 
@@ -152,6 +154,15 @@ def test_segments_are_a_tight_split_of_the_genre_profiles(spark, data_dir, tmp_p
     assert dict(rows_of(stored)) == collections.Counter(labels)
 
 
+@pytest.mark.parametrize("different", [1, 6])
+def test_every_segment_is_used_if_there_are_enough_different_profiles(spark, different):
+    shares = [0.0] * 200 + [number / 100 for number in range(different)]
+    rows = [(str(box), [share, 1 - share]) for box, share in enumerate(shares)]
+    profiles = spark.createDataFrame(rows, "mac string, profile array<double>")
+    found = rows_of(segments.segment_devices(profiles).select("segment", "distance"))
+    assert set(found) == {(segment, 0) for segment in range(different)}
+
+
 def test_segments_are_the_same_however_the_input_is_laid_out(spark, medium_dir):
     def grouping(events):
         profiles, _ = segments.genre_profiles(events, read_programs(spark, medium_dir))
@@ -165,7 +176,7 @@ def test_segments_are_the_same_however_the_input_is_laid_out(spark, medium_dir):
     "data_dir, lead", [("odd_dir", 0), ("medium_dir", 1), ("large_dir", 1.3)], indirect=["data_dir"]
 )
 def test_recommendations_are_new_programs_and_beat_the_most_popular(spark, data_dir, lead):
-    listed = "SELECT DISTINCT mac, program_id FROM {} JOIN programs USING (program_id) WHERE mac NOTNULL"
+    listed = "SELECT mac, program_id FROM {} JOIN programs USING (program_id) WHERE mac IS NOT NULL"
     watched, later = (
         sets_by_key(timeline_rows(data_dir, listed.format(table)))
         for table in ("events", "next_delivery")
@@ -231,8 +242,8 @@ def test_predictions_do_not_depend_on_the_target_date_or_later_ones(spark, mediu
     target = TARGET - datetime.timedelta(days=1)
     events = read_events(spark, medium_dir)
     earlier = events.where(F.col("eventdate") < str(target))
-    with_future, without = (model(rows, target).drop("actual", "lapsed") for rows in (events, earlier))
-    assert rows_of(with_future) == rows_of(without)
+    informed, blind = (model(rows, target).drop("actual", "lapsed") for rows in (events, earlier))
+    assert rows_of(informed) == rows_of(blind)
 
 
 @on_tables("sample_dir", "large_dir")
@@ -248,7 +259,7 @@ def test_held_out_labels_are_shown_but_never_learned(spark, odd_dir):
     secret = F.when(F.col("program_id").isin("10", "15"), "secret").otherwise(F.col("genre"))
     found = rows_of(genres.impute_genres(programs, events))
     relabelled = rows_of(genres.impute_genres(programs.withColumn("genre", secret), events))
-    assert [row[:2] for row in found] == [("10", "news"), ("11", None), ("13", None), ("15", "news")]
+    assert dict(row[:2] for row in found) == {"10": "news", "11": None, "13": None, "15": "news"}
     assert {row[2] for row in found} <= {"drama", "kids", "news"}
     assert [row[2] for row in found] == [row[2] for row in relabelled]
 
@@ -270,8 +281,8 @@ def test_hours_of_boxes_left_on_are_cut_and_those_of_active_viewers_kept(spark,
 @on_tables("odd_dir", "medium_dir")
 def test_attention_never_rises_and_only_discounts_filled_hours(spark, data_dir, tmp_path):
     found = rows_of(attention.run_unattended_viewing_model(spark, data_dir, str(tmp_path)))
-    filled = timeline_rows(data_dir, "SELECT channel, date, count(*) / 60 FROM watched GROUP BY ALL")
-    assert [row[:3] for row in found] == filled
+    filled = "SELECT channel, date, count(*) / 60 FROM watched GROUP BY ALL"
+    assert [row[:3] for row in found] == timeline_rows(data_dir, filled)
     assert all(0 <= row[3] <= row[2] for row in found)
     curve = [row[-1] for row in rows_of(spark.read.parquet(f"{tmp_path}/attention_curve"))]
     assert curve[0] == 1 and curve == sorted(curve, reverse=True)

@@ -29,7 +29,7 @@ def scattered(spark):
 
 def test_neighbours_are_found_across_blocks_of_time(scattered):
     rng = random.Random(1)
-    moments = [(mac, second) for mac in ("A", "", None) for second in rng.sample(range(-99, 99), 30)]
+    moments = [(mac, at) for mac in ("A", "", None) for at in rng.sample(range(-99, 99), 30)]
     rows = scattered.createDataFrame(moments, "mac string, second long")
     device = Window.partitionBy("mac").orderBy("second")
     before = with_previous(rows, ["second"], block_seconds=10).select(*rows.columns, "previous.*")

@@ -83,10 +83,14 @@ def test_rerun_of_the_warehouse_chain_replaces_both_tables(spark, odd_dir, sampl
 
 def test_all_daily_figures_can_be_made_from_a_stored_minute_table(spark, odd_dir, tmp_path):
     run_minute_level_viewership(spark, odd_dir, str(tmp_path))
-    days = daily.channel_days_of_minutes(read_tsv(spark, f"{tmp_path}/{MINUTE_TABLE}", MINUTE_SCHEMA))
-    assert rows_of(daily.total_hours(days)) == defined_rows(odd_dir, "total_viewership_hours")
-    assert rows_of(daily.average_duration(days)) == defined_rows(odd_dir, "average_viewing_duration")
-    assert rows_of(daily.reach_and_trp(days)) == defined_rows(odd_dir, "reach_and_trp")
+    minutes = read_tsv(spark, f"{tmp_path}/{MINUTE_TABLE}", MINUTE_SCHEMA)
+    figures = {
+        "total_viewership_hours": daily.total_hours,
+        "average_viewing_duration": daily.average_duration,
+        "reach_and_trp": daily.reach_and_trp,
+    }
+    for job, figure in figures.items():
+        assert rows_of(figure(daily.channel_days_of_minutes(minutes))) == defined_rows(odd_dir, job)
 
 
 def test_daily_load_rewrites_only_the_days_that_change(spark, tmp_path):

@@ -3,7 +3,7 @@
 import datetime
 
 from airtally.quality import alerts, boxes, file_audit, spellings, validation
-from tests.support import comparable, event, frame, rows_of, sql_rows, timeline_rows
+from tests.support import event, frame, rows_of, sql_rows, timeline_rows
 
 
 def test_accepted_and_quarantined_events_together_are_the_input(spark, odd_dir, tmp_path):
@@ -33,9 +33,11 @@ def test_name_variants_point_to_the_most_watched_spelling(spark):
         for minute in (0, length - 1)
     ]
     events += [event(None, "2024-03-01 10:00:00", "télé"), event("box 0", "never", "tÉlé")]
-    assert rows_of(spellings.channel_name_variants(frame(spark, events))) == comparable(
-        [("TÉLÉ", "Télé", 2, 1, 0.2), ("Te\u0301le\u0301 ", "Télé", 2, 1, 0.2), (" ", "", 1, 1, 0.25)]
-    )
+    assert rows_of(spellings.channel_name_variants(frame(spark, events))) == [
+        (" ", "", 1, 1, 0.25),
+        ("Te\u0301le\u0301 ", "Télé", 2, 1, 0.2),
+        ("TÉLÉ", "Télé", 2, 1, 0.2),
+    ]
 
 
 def test_outage_is_found_across_midnight_and_a_single_dish_is_none(spark):
@@ -46,7 +48,8 @@ def test_outage_is_found_across_midnight_and_a_single_dish_is_none(spark):
         event("B", "2024-03-02 00:04:00", "One", sat="S1"),
         event("C", "2024-03-01 23:58:00", None, "SNOSIG", sat="S2"),
     ]
-    silent = [event(mac, f"2024-03-0{day} 12:00:00", "One", sat="S1") for mac in "DEF" for day in "12"]
+    noons = ("2024-03-01 12:00:00", "2024-03-02 12:00:00")
+    silent = [event(mac, noon, "One", sat="S1") for mac in "DEF" for noon in noons]
     outages = alerts.satellite_outages(frame(spark, events + silent))
     assert rows_of(outages) == [("S1", datetime.datetime(2024, 3, 1, 23, 58), 5, 2, 10)]
 

@@ -70,12 +70,14 @@ def test_a_small_program_map_is_broadcast(spark, sample_dir):
 
 def test_reach_reads_five_columns_once_and_counts_viewers_without_a_shuffle(spark, sample_dir):
     plan = plan_of(daily.run_warehouse_reach_and_trp(spark, sample_dir))
-    [columns] = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert re.findall(r"(\w+)#", columns) == ["mac", "eventdate", "eventtime", "chname", "indextime"]
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
-    keys = [re.findall(r"(\w+)#", shuffle) for shuffle in reversed(shuffles)]
-    assert keys == [["minute", "mac"], ["mac"], ["channel", "day"], ["date"]]
-    assert re.search(r"hashpartitioning\(minute.*\n.*WindowGroupLimit .* Partial", plan)
+
+    def columns_of(step: str) -> list[str]:
+        return [" ".join(re.findall(r"\b([a-z]+)#", found)) for found in re.findall(step, plan)]
+
+    assert columns_of(r"FileScan parquet \[(.*?)\]") == ["mac eventdate eventtime chname indextime"]
+    shuffle_keys = columns_of(r"Exchange hashpartitioning\((.*?)\)")
+    assert shuffle_keys[::-1] == ["mac minute", "mac", "channel day", "date"]
+    assert re.search(r"hashpartitioning.*minute.*\n.*WindowGroupLimit .* Partial", plan)
 
 
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):

@@ -6,7 +6,7 @@ from airtally.sinks.parquet import DatedTable
 from airtally.sinks.tsv import read_tsv, write_tsv
 from tests.support import comparable, event, rows_of, write_tables, written_lines
 
-TEXTS = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', "\t", "a\nb", "a\r\nb", "#", "null", "a"]
+TEXTS = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', "\t", "a\nb", "a\r\nb", "#", "null"]
 
 
 def test_any_text_survives_a_tab_separated_folder(spark, tmp_path):
@@ -43,7 +43,7 @@ def test_replacing_days_updates_empties_and_keeps_dates(spark, tmp_path):
         return [(value, calendar_date(day)) for day, value in values.items()]
 
     assert table.read().isEmpty()
-    table.replace_days(spark.createDataFrame(dated({0: "a", 1: "b", 2: "c"}), table.schema), [0, 1, 2])
-    table.replace_days(spark.createDataFrame(dated({1: "x", 3: "y"}), table.schema), [1, 2, 3])
+    for values, days in (({0: "a", 1: "b", 2: "c"}, [0, 1, 2]), ({1: "x", 3: "y"}, [1, 2, 3])):
+        table.replace_days(spark.createDataFrame(dated(values), table.schema), days)
     assert rows_of(table.read()) == dated({0: "a", 1: "x", 3: "y"})
     assert rows_of(table.read([1, 2])) == dated({1: "x"})

@@ -59,11 +59,11 @@ def interrupted_run(spark, kind, folder: Path, odd_dir: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def final_rows(spark, odd_dir, tmp_path_factory):
-    session = spark.newSession()
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("streams")
     session.conf.set(BATCH_BYTES_SETTING, "1")
     with ThreadPoolExecutor(len(EVENT_STREAMS)) as pool:
         return {
-            name: pool.submit(interrupted_run, session, kind, tmp_path_factory.mktemp(name), odd_dir)
+            name: pool.submit(interrupted_run, session, kind, folder / name, odd_dir)
             for name, kind in EVENT_STREAMS.items()
         }
 
