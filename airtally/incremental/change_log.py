@@ -15,7 +15,7 @@ from airtally.sources.filesystem import child_names, exists
 
 # Every ten versions are folded into one folder, every ten of those again, and so on. Folders
 # that a fold covers are read only to look back, so the storage may expire them.
-FOLD_SIZE = 10
+FOLD_SIZES = (10, 100, 1_000, 10_000)
 
 
 def net_changes(changes: DataFrame, *amounts: str) -> DataFrame:
@@ -64,10 +64,9 @@ class ChangeLog:
         if not self.needs(version):
             return
         self._write(version, version, changes)
-        size = FOLD_SIZE
-        while (version + 1) % size == 0:
-            self._fold(version + 1 - size, version)
-            size *= FOLD_SIZE
+        for size in FOLD_SIZES:
+            if (version + 1) % size == 0:
+                self._fold(version + 1 - size, version)
 
     def changes(self, version: int) -> DataFrame:
         """The changes of one version."""
@@ -90,18 +89,22 @@ class ChangeLog:
 
     def _cover(self, first: int, last: int | None) -> list[tuple[int, int]]:
         """The fewest complete folders that hold the versions from ``first`` up to ``last``."""
-        names = (name for name in child_names(self._spark, self._path) if "=" in name)
-        ranges = [tuple(map(int, name.partition("=")[2].split("_"))) for name in names]
         cover = []
-        for start, end in sorted(ranges, key=lambda pair: (pair[0], -pair[1])):
-            fits = start == first and (last is None or end <= last)
-            if fits and exists(self._spark, f"{self._folder(start, end)}/_SUCCESS"):
-                cover.append((start, end))
-                first = end + 1
+        while widest := self._widest_from(first, last):
+            cover.append(widest)
+            first = widest[1] + 1
         if last is not None and first <= last:
             raise ValueError(f"{self._path} does not hold version {first}")
         return cover
 
+    def _widest_from(self, first: int, last: int | None) -> tuple[int, int] | None:
+        for size in (*reversed(FOLD_SIZES), 1):
+            end = first + size - 1
+            fits = first % size == 0 and (last is None or end <= last)
+            if fits and exists(self._spark, f"{self._folder(first, end)}/_SUCCESS"):
+                return first, end
+        return None
+
     def _folder(self, first: int, last: int) -> str:
         return f"{self._path}/versions={first}_{last}"
 

@@ -40,13 +40,13 @@ class DailyTotalsStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = DatedTable(spark, f"{folder}/daily_metrics", _TABLE_SCHEMA)
-        self._spans = SpanStore(spark, f"{folder}/metric_spans", "channel", "code")
+        self.spans = SpanStore(spark, f"{folder}/metric_spans", "channel", "code")
         self._sums = ChangeLog(spark, f"{folder}/metric_sums", _SUMS_SCHEMA, _net_minutes, "day")
 
     def apply(self, version: int, timed: DataFrame) -> None:
         """Merge timed events and rewrite the dates that they change. Safe to repeat."""
-        self._spans.merge(version, timed)
-        changes = signed_minutes(self._spans.log.changes(version)).drop("mac")
+        self.spans.merge(version, timed)
+        changes = signed_minutes(self.spans.log.changes(version)).drop("mac")
         self._sums.append(version, _net_minutes(changes))
         days = self._sums.changed_days(version)
         current = self._sums.read().where(F.col("day").isin(days))

@@ -19,9 +19,10 @@ from airtally.operators.events import viewer_events
 from airtally.sources.tables import read_events
 from airtally.workspace import materialize
 
+# The Sunday on which the day-ahead models are back-tested unless another date is given.
 DEFAULT_TARGET_DATE = datetime.date(2024, 3, 3)
-# A past day's weight halves with this many days of age, and doubles if, like the target or
-# unlike it, it falls on a weekend.
+# A past day's weight halves with this many days of age. It doubles if the day is of the target's
+# kind: both on a weekend, or neither.
 HALF_LIFE_DAYS = 14
 SAME_KIND_WEIGHT = 2
 # With a mean audience of this size, an hour's own past counts as much as the common pattern.

@@ -37,7 +37,9 @@ def precedence(state: Sequence[str]) -> list[Column]:
 
     Remaining ties fall to the state columns, so the winner never depends on row order.
     """
-    indexed = F.col("indextime").try_cast("long")
+    indextime = F.col("indextime")
+    # A cast that fails is slow, so words such as "pending" are ruled out by their first character.
+    indexed = F.when(indextime < "A", indextime.try_cast("long"))
     return [F.col("second"), indexed, *map(F.col, deciding_columns(state))]
 
 

@@ -4,6 +4,9 @@ Deliveries are numbered from 1, and the events loaded before them are version 0.
 applied once, so a job can be run again after a stop and reports the same changes.
 """
 
+import logging
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from airtally.operators.joins import join_on_values
 from airtally.sources.tables import read_delivery, read_events
 from airtally.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 SPAN_STATE = ("channel", "program_id", "code")
 
 
@@ -50,14 +55,26 @@ def compare_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _updates(
+    spark: SparkSession, data_dir: str, spans: SpanStore, delivery_number: int
+) -> Iterator[tuple[int, DataFrame]]:
+    """Versions and timed events: the delivery, and before the first one the loaded events."""
+    if delivery_number < 1:
+        raise ValueError("deliveries are numbered from 1")
+    if delivery_number < spans.log.next_version():
+        log.warning("delivery %d is merged already; a new one needs a new number", delivery_number)
+    if delivery_number == 1:
+        yield 0, timed_events(read_events(spark, data_dir))
+    yield delivery_number, timed_events(read_delivery(spark, data_dir))
+
+
 def run_merge_daily_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_number: int = 1
 ) -> DataFrame:
     """Merge the next delivery into the stored span table and show what it changed."""
     store = SpanStore(spark, f"{output_folder(spark, output_dir)}/spans", *SPAN_STATE)
-    if delivery_number == 1:
-        store.merge(0, timed_events(read_events(spark, data_dir)))
-    store.merge(delivery_number, timed_events(read_delivery(spark, data_dir)))
+    for version, timed in _updates(spark, data_dir, store, delivery_number):
+        store.merge(version, timed)
     return spans_with_changes(store, delivery_number)
 
 
@@ -66,7 +83,6 @@ def run_restate_daily_metrics(
 ) -> DataFrame:
     """Restate the stored daily metrics after the next delivery; show old and new figures."""
     store = DailyTotalsStore(spark, output_folder(spark, output_dir))
-    if delivery_number == 1:
-        store.apply(0, timed_events(read_events(spark, data_dir)))
-    store.apply(delivery_number, timed_events(read_delivery(spark, data_dir)))
+    for version, timed in _updates(spark, data_dir, store.spans, delivery_number):
+        store.apply(version, timed)
     return compare_figures(store.figures(through=delivery_number - 1), store.table.read())

@@ -12,8 +12,11 @@ from airtally.functions.expressions import evaluated_once
 from airtally.schemas import EVENT_SCHEMA
 from airtally.session import REPEATED_JSON_NAMES, prefer
 
-# Spark's limit on the size of one variant value.
-MAX_FILE_BYTES = 128 * 1024**2
+# Up to this size, a whole file is sure to fit into one variant value.
+VARIANT_FILE_BYTES = 16 * 1024**2
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The start of a string value whose first character is an opening bracket.
+_STRING_LIKE_ARRAY = r':\s*+"(?=\[|\\u005[bB])'
 
 
 def parse_event_files(files: DataFrame, fields: StructType = EVENT_SCHEMA) -> DataFrame:
@@ -26,15 +29,29 @@ def parse_event_files(files: DataFrame, fields: StructType = EVENT_SCHEMA) -> Da
     # read as the first of two array elements; the second is a seal made of its own hash.
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), "body", F.lit(',{"'), seal, F.lit('":0}]'))
-    content_type = f"map<string, array<{fields.simpleString()}>>"
-    values = F.try_variant_get(F.try_parse_json(sealed), "$", f"array<{content_type}>")
+    events_type = f"array<{fields.simpleString()}>"
+    whole = F.try_parse_json(sealed).try_cast(f"array<map<string, {events_type}>>")
+    fits = F.octet_length("body") <= VARIANT_FILE_BYTES
+    values = F.when(fits, whole).otherwise(_parse_key_by_key(sealed, events_type))
     intact = (F.array_size("values") == 2) & F.map_contains_key(F.get("values", 1), seal)
-    too_large = F.concat("file_name", F.lit(f" is over {MAX_FILE_BYTES} bytes; split it"))
-    content = F.when(intact, F.get("values", 0)).when(
-        F.octet_length("body") > MAX_FILE_BYTES, F.raise_error(too_large)
-    )
     parsed = files.withColumn("values", evaluated_once(values))
-    return parsed.withColumn("content", content).drop("values")
+    return parsed.withColumn("content", F.when(intact, F.get("values", 0))).drop("values")
+
+
+def _parse_key_by_key(objects: Column, events_type: str) -> Column:
+    """The slower way for large files: read each value as text, then its elements one by one.
+
+    As text, an array and a string that quotes one look alike. A second reading, in which such
+    strings are marked, tells them apart.
+    """
+
+    def events(_key: Column, text: Column, marked: Column) -> Column:
+        elements = F.from_json(text, "array<variant>")
+        return F.when(marked.startswith("["), elements.try_cast(events_type))
+
+    readings = (objects, F.regexp_replace(objects, _STRING_LIKE_ARRAY, "$0_"))
+    texts = (F.from_json(text, "array<map<string, string>>", _STRICT_JSON) for text in readings)
+    return F.zip_with(*texts, lambda plain, marked: F.map_zip_with(plain, marked, events))
 
 
 def file_elements() -> Column:

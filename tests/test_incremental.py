@@ -35,7 +35,7 @@ def test_an_unfinished_version_is_ignored_and_then_replaced(spark, log, tmp_path
 
 
 def test_folding_keeps_every_state_and_leaves_few_folders_to_read(spark, log, monkeypatch):
-    monkeypatch.setattr(change_log, "FOLD_SIZE", 2)
+    monkeypatch.setattr(change_log, "FOLD_SIZES", (2, 4))
     for version in range(5):
         log.append(version, spark.createDataFrame([(1, version % 2)], SCHEMA))
     assert rows_of(log.read()) == [(2, 1), (3, 0)]

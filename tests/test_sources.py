@@ -3,7 +3,10 @@
 import datetime
 import os
 
+import pytest
+
 from airtally.schemas import PROGRAM_COLUMNS
+from airtally.sources import event_files
 from airtally.sources.event_files import describe_files, flatten_events, parse_event_files
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
 from airtally.sources.program_files import newest_programs, parse_program_files
@@ -16,10 +19,16 @@ def files_of(spark, *bodies):
     return frame(spark, [(f"file {index}", DAY, body) for index, body in enumerate(bodies)], FILES)
 
 
-def test_a_file_must_be_exactly_one_json_object(spark):
+@pytest.fixture(params=[event_files.VARIANT_FILE_BYTES, 0], ids=["small", "large"])
+def either_size(request, monkeypatch):
+    """Parse the files once as small and once as large ones."""
+    monkeypatch.setattr(event_files, "VARIANT_FILE_BYTES", request.param)
+
+
+def test_a_file_must_be_exactly_one_json_object(spark, either_size):
     findings = {
         ' {"2024-03-01": [{}, null, "x", [{}]], "a.b": {"mac": "A"}, "": []}\n': ("ok", 3, 1, 1, 3),
-        '{"k": "[{}]", "n": null}': ("no_events", 2, 2, 0, 0),
+        r'{"k": "[{}]", "l": " [{}]", "m": "\u005b{}]", "n": null}': ("no_events", 4, 4, 0, 0),
         '{"k": [{"mac": "A", "mac": "B"}]}': ("ok", 1, 0, 1, 0),
     }
     broken = ["", "null", "[]", '[{"k": [{}]}]', '{"k": [{}', '{"k": [{}]} {}', '{"k": [{}]}, {}']
@@ -29,12 +38,12 @@ def test_a_file_must_be_exactly_one_json_object(spark):
     assert {row.body: row[-5:] for row in described.collect()} == findings
 
 
-def test_event_fields_become_text_and_are_otherwise_unchanged(spark):
+def test_event_fields_become_text_and_are_otherwise_unchanged(spark, either_size):
     body = r"""{"7": [{"mac": "", "chname": " caf\u00e9\t", "program_id": 12, "code": null,
-        "indextime": 12345678901234567890123, "SAT": "wrong case", "extra": [1]}]}"""
+        "indextime": 12345678901234567890123, "SAT": "wrong case", "ts": "[1]", "x": [1]}]}"""
     events = flatten_events(parse_event_files(files_of(spark, body)))
     assert rows_of(events) == [
-        ("", None, None, " café\t", "12", None, None, None, None, "12345678901234567890123")
+        ("", None, None, " café\t", "12", None, None, None, "[1]", "12345678901234567890123")
     ]
 
 
