@@ -19,8 +19,8 @@ SETTLED_MINUTES = 5
 def channel_flow_rank(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank over channel switches: where a viewer who keeps switching spends their time."""
     switches = channel_switches(events).groupBy("from_channel", "to_channel").count()
-    with indexed_graph(switches.toDF("source", "target", "weight")) as graph:
-        nodes = graph.node_table(score=page_rank(graph, damping), entered=graph.weight_at("target"))
+    graph = indexed_graph(switches.toDF("source", "target", "weight"))
+    nodes = graph.node_table(score=page_rank(graph, damping), entered=graph.weight_at("target"))
     return nodes.select(
         F.col("node").alias("channel"), "score", F.col("entered").cast("long").alias("switches_in")
     )
@@ -62,11 +62,11 @@ def channel_communities(events: DataFrame) -> DataFrame:
     after its best connected member. ``cohesion`` is the fraction of the channel's affinity that
     stays inside it.
     """
-    with indexed_graph(channel_affinities(events)) as graph:
-        labels = modularity_communities(graph)
-        nodes = graph.node_table(
-            label=labels, strength=graph.weight_at("target"), inside=graph.weight_within(labels)
-        )
+    graph = indexed_graph(channel_affinities(events))
+    labels = modularity_communities(graph)
+    nodes = graph.node_table(
+        label=labels, strength=graph.weight_at("target"), inside=graph.weight_within(labels)
+    )
     members = Window.partitionBy("label")
     return nodes.select(
         F.col("node").alias("channel"),

@@ -11,6 +11,7 @@ NEIGHBOURS = 5
 
 def lookalike_devices(events: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For each device, about the ``neighbours`` others with the most similar set of channels."""
+    # Repeats go first, so a repertoire is never longer than the line-up of channels.
     repertoires = (
         events.select(F.col("mac").alias("owner"), "chname")
         .dropna()

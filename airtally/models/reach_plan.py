@@ -19,7 +19,7 @@ _PICK_TYPE = (
 
 
 def device_slots(events: DataFrame) -> DataFrame:
-    """Per device, the ``slots`` (channel and hour of the day) in which it ever watches."""
+    """Per device, the ``slots`` (channel and hour) that it watches: at most 24 per channel."""
     first = period_of("start_minute", MINUTES_PER_HOUR)
     last = period_of(F.col("end_minute") - 1, MINUTES_PER_HOUR)
     # After a full day, a span only repeats hours that it has covered.

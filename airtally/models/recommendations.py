@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.viewing import has_mac
 from airtally.operators.audience import total_per
-from airtally.operators.joins import join_on_values
+from airtally.operators.joins import join_on_values, look_up
 from airtally.sources.tables import read_delivery, read_events, read_programs
 from airtally.workspace import materialize, materialize_for_join
 
@@ -31,50 +31,50 @@ def program_interest(events: DataFrame, programs: DataFrame) -> DataFrame:
     )
 
 
+def program_shelves(watched: DataFrame) -> DataFrame:
+    """Each program's ``place`` by popularity on the ``shelf`` of its channel and on a common one.
+
+    The common shelf is null. No shelf is longer than the program map, however many devices watch.
+    """
+    home = F.mode("channel", deterministic=True)
+    shelf = F.explode(F.array_distinct(F.array("home", F.lit(None)))).alias("shelf")
+    along_shelf = Window.partitionBy("shelf").orderBy(F.desc("popularity"), "program_id")
+    return (
+        watched.groupBy("program_id")
+        .agg(F.sum("interest").alias("popularity"), home.alias("home"))
+        .select("program_id", "popularity", shelf)
+        .withColumn("place", F.row_number().over(along_shelf))
+        .withColumn("shelf_popularity", total_per("popularity", "shelf"))
+    )
+
+
 def recommend_programs(
     events: DataFrame, programs: DataFrame, count: int = RECOMMENDATIONS
 ) -> DataFrame:
     """Each device's ``count`` best scored programs among those that only others have watched.
 
-    Programs stand by popularity on the shelf of their channel and on a common shelf. Scores fall
-    along a shelf, so it is enough to look ``count`` places further than the device has watched
-    there. The result is exact although devices are never paired with all programs.
+    Scores fall along a shelf, so only its first ``count`` places that the device has not seen can
+    be among them. The result is exact although devices are never paired with all programs.
     """
     watched = materialize(program_interest(events, programs))
-    catalogue = materialize_for_join(
-        watched.groupBy("program_id").agg(
-            F.sum("interest").alias("popularity"),
-            F.mode("channel", deterministic=True).alias("home"),
-        )
-    )
-    common = F.lit(None).cast("string")
-    shelf = F.explode(F.array_distinct(F.array("home", common))).alias("shelf")
-    along_shelf = Window.partitionBy("shelf").orderBy(F.desc("popularity"), "program_id")
-    shelves = catalogue.select("program_id", "popularity", shelf).withColumns(
-        {
-            "place": F.row_number().over(along_shelf).cast("long"),
-            "shelf_popularity": total_per("popularity", "shelf"),
-        }
-    )
-    browsed = (
-        watched.join(catalogue, "program_id")
-        .repartition("mac")
-        .select("mac", "interest", shelf)
+    shelves = materialize_for_join(program_shelves(watched))
+    places = F.sequence(F.lit(1), F.array_size("seen") + count)
+    candidates = (
+        look_up(watched.repartition("mac"), shelves, "program_id")
         .groupBy("mac", "shelf")
-        .agg(F.sum("interest").alias("interest"), (F.count("*") + count).alias("depth"))
+        .agg(F.sum("interest").alias("interest"), F.collect_list("place").alias("seen"))
         .withColumn("all_interest", F.max("interest").over(Window.partitionBy("mac")))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+        .withColumn("place", F.explode(F.slice(F.array_except(places, "seen"), 1, count)))
     )
 
     own = F.when(F.col("shelf").isNotNull(), F.col("interest") / F.col("shelf_popularity"))
-    prior = PRIOR_INTEREST / catalogue.agg(F.sum("popularity")).scalar()
+    prior = PRIOR_INTEREST / shelves.agg(F.max("shelf_popularity")).scalar()
     chance = (own.otherwise(0) + prior) / (F.col("all_interest") + PRIOR_INTEREST)
     best_first = Window.partitionBy("mac").orderBy(F.desc("score"), "program_id")
     return (
-        join_on_values(browsed, shelves, ["shelf", "place"])
+        join_on_values(candidates, shelves, ["shelf", "place"])
         .groupBy("mac", "program_id")
         .agg(F.max(chance * F.col("popularity")).alias("score"))
-        .join(watched, ["mac", "program_id"], "left_anti")
         .select("mac", F.row_number().over(best_first).alias("position"), "program_id", "score")
         .where(F.col("position") <= count)
     )

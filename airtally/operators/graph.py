@@ -1,12 +1,10 @@
 """Iterative algorithms on weighted graphs with few nodes and any number of edges.
 
 As in Spark's own learners, the data stays distributed and only the model travels: each pass is
-one job over the cached edges that returns one number per node.
+one job over the stored edges that returns one number per node.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.expressions import constant_array
-from airtally.workspace import cached, materialize
+from airtally.workspace import materialize
 
 MAX_NODES = 1_000_000
 _EDGES_PER_TASK = 2_000_000
@@ -47,9 +45,8 @@ class Graph:
         return nodes.select("node", *(_at(v, "number").alias(name) for name, v in values.items()))
 
 
-@contextmanager
-def indexed_graph(edges: DataFrame) -> Iterator[Graph]:
-    """Cache named edges (``source``, ``target``, ``weight``) as a graph, partitioned by target."""
+def indexed_graph(edges: DataFrame) -> Graph:
+    """Store named edges (``source``, ``target``, ``weight``) as a graph of numbered nodes."""
     edges = materialize(edges)
     ends = edges.select(F.explode(F.array("source", "target")).alias("name"))
     degrees = dict(ends.groupBy("name").count().limit(MAX_NODES + 1).collect())
@@ -61,8 +58,7 @@ def indexed_graph(edges: DataFrame) -> Iterator[Graph]:
         edges = edges.join(numbers.toDF("number", end), end).drop(end)
         edges = edges.withColumnRenamed("number", end)
     tasks = max(math.ceil(sum(degrees.values()) / 2 / _EDGES_PER_TASK), 1)
-    with cached(edges.repartition(tasks, "target")) as partitioned:
-        yield Graph(names, partitioned)
+    return Graph(names, materialize(edges).coalesce(tasks))
 
 
 def page_rank(graph: Graph, damping: float, tolerance: float = 1e-11) -> np.ndarray:

@@ -50,7 +50,9 @@ def read_landed_files(spark: SparkSession, input_dir: str, kind: FileKind) -> Da
 def stream_landed_files(spark: SparkSession, input_dir: str, kind: FileKind) -> DataFrame:
     """Files of ``kind`` as they land. Outside an archive, files of no bytes are not seen."""
     if exists(spark, table_path(input_dir, kind.archive)):
-        return spread_files(stream_table(spark, input_dir, kind.archive, LANDED_FILE_SCHEMA))
+        # Parsing a file costs far more than moving it, and a compact archive has few partitions.
+        archived = stream_table(spark, input_dir, kind.archive, LANDED_FILE_SCHEMA)
+        return archived.repartition("file_name")
     return _as_landed(
         spark.readStream.format("binaryFile")
         .schema(_WHOLE_FILE_SCHEMA)
@@ -62,9 +64,7 @@ def stream_landed_files(spark: SparkSession, input_dir: str, kind: FileKind) ->
 def spread_files(files: DataFrame) -> DataFrame:
     """Give every core files to parse when a compact archive is read as only a few partitions."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "file_name")
-    return files
+    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
 
 
 def _as_landed(files: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Every job against the plain SQL that defines its result, and every job on empty tables."""
+"""Every job against its documented columns and the plain SQL that defines its result."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,12 @@ from tests.support import rows_of, sql_rows
 JOBS = catalog.jobs()
 DEFINED = [name for name in JOBS if catalog.sql_definition(name)]
 NEED_A_FILE = ("audience_batch_job", "ingest_event_files")
+DOCUMENTED = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+
+
+def documented_columns(name: str) -> list[tuple[str, str]]:
+    listed = re.search(rf"### {name}\n\n(?:.+\n)+\n((?: {{4}}.+\n)+)", DOCUMENTED)
+    return re.findall(r"(\w+) (\w+)", listed.group(1))
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +25,9 @@ def outcomes(request, spark):
     """The rows of each selected case. Jobs this small leave cores idle, so several run at once."""
 
     def run(name, data_dir):
-        return rows_of(JOBS[name](spark, data_dir))
+        result = JOBS[name](spark, data_dir)
+        assert result.dtypes == documented_columns(name)
+        return rows_of(result)
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]

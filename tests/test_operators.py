@@ -100,8 +100,8 @@ def test_weakly_joined_cliques_are_separate_communities(spark):
     edges = [(*pair, 5.0) for clique in cliques for pair in itertools.permutations(clique, 2)]
     edges += [(*pair, 1.0) for pair in ("ae", "ea", "hi", "ih")]
     rows = spark.createDataFrame(edges, "source string, target string, weight double")
-    with indexed_graph(rows) as graph:
-        names, labels = np.array(graph.names), modularity_communities(graph)
+    graph = indexed_graph(rows)
+    names, labels = np.array(graph.names), modularity_communities(graph)
     assert sorted("".join(names[labels == label]) for label in set(labels)) == cliques
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtally import catalog
+from airtally.incremental import change_log
 from airtally.sources.landing import EVENT_FILES, stream_landed_files
 from airtally.sources.tables import BATCH_BYTES_SETTING, read_programs, stream_events
 from airtally.streaming.audience import LiveDailyMetrics, LiveMinuteRatings
@@ -61,7 +62,8 @@ def interrupted_run(spark, kind, folder: Path, odd_dir: str) -> list[tuple]:
 def final_rows(spark, odd_dir, tmp_path_factory):
     session, folder = spark.newSession(), tmp_path_factory.mktemp("streams")
     session.conf.set(BATCH_BYTES_SETTING, "1")
-    with ThreadPoolExecutor(len(EVENT_STREAMS)) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(EVENT_STREAMS)) as pool:
+        patch.setattr(change_log, "FOLD_SIZES", (2,))
         return {
             name: pool.submit(interrupted_run, session, kind, folder / name, odd_dir)
             for name, kind in EVENT_STREAMS.items()
