@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 REPEATED_JSON_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # The partition of a hot join key is split even where that costs a later step its partitioning.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-# A task writes to several date folders at once instead of first sorting its rows by date.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# A task writes a week of date folders at once instead of first sorting its rows by date. Open
+# files cannot spill, so the rows of further dates are sorted after all.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 # Events compress so well that half a megabyte of a file is already worth a task of its own.
 SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 
