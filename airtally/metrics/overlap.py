@@ -11,7 +11,7 @@ from airtally.operators.cooccurrence import count_itemsets
 from airtally.operators.events import minute_winners, viewer_events
 from airtally.operators.spans import viewer_spans
 from airtally.sources.tables import read_events
-from airtally.workspace import materialize, materialize_for_join
+from airtally.workspace import materialize, materialize_table
 
 BASKET_MINUTES = 30
 BUNDLE_SUPPORT_PERCENT = 2
@@ -60,7 +60,7 @@ def channel_bundles(
     all_baskets = items.agg(F.count_distinct("mac")).scalar()
     devices = F.col("baskets")
     supported = (devices >= BUNDLE_MIN_DEVICES) & (devices * 100 >= all_baskets * support_percent)
-    singles = materialize_for_join(
+    singles = materialize_table(
         items.groupBy("channel").agg(F.count("*").alias("baskets")).where(supported)
     )
 

@@ -24,7 +24,7 @@ from airtally.operators.spans import (
     viewer_spans,
 )
 from airtally.sources.tables import read_events, read_programs
-from airtally.workspace import materialize, materialize_for_join
+from airtally.workspace import materialize, materialize_table
 
 TOP_RANKS = 10
 # Equally long parts of the day, from midnight on.
@@ -158,7 +158,7 @@ def program_airings(events: DataFrame) -> DataFrame:
     spans = materialize(viewer_spans(events, "channel", "program_id"))
     on_air, off_air = F.col("on_air"), F.col("off_air")
     hours = F.sequence(*(F.floor(edge / MINUTES_PER_HOUR) for edge in (on_air, off_air - 1)))
-    airings = materialize_for_join(aired_schedule(spans).withColumn("hour", F.explode(hours)))
+    airings = materialize_table(aired_schedule(spans).withColumn("hour", F.explode(hours)))
     stays = cut_spans(channel_stays(spans), "hour", MINUTES_PER_HOUR)
     shared = {
         "start_minute": F.greatest("start_minute", on_air),

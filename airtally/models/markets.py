@@ -7,7 +7,7 @@ from airtally.functions.geo import coordinates, grid_cell, is_position
 from airtally.functions.viewing import has_mac
 from airtally.operators.components import tiled_components
 from airtally.sources.tables import read_events
-from airtally.workspace import materialize, materialize_for_join
+from airtally.workspace import materialize, materialize_table
 
 MARKET_CELLS_PER_DEGREE = 8
 # On the default grid, under 140,000 cells of the whole globe lie on the borders of such tiles.
@@ -32,7 +32,7 @@ def geo_markets(events: DataFrame, cells_per_degree: int = MARKET_CELLS_PER_DEGR
     cells = materialize(
         visits.groupBy("node", "cell_lat", "cell_lon").agg(F.count("*").alias("cell_devices"))
     )
-    placed = materialize_for_join(cells.join(tiled_components(_touching_cells(cells)), "node"))
+    placed = materialize_table(cells.join(tiled_components(_touching_cells(cells)), "node"))
     markets = placed.groupBy("component").agg(
         F.min_by("cell_lat", "node").alias("market_lat"),
         F.min_by("cell_lon", "node").alias("market_lon"),

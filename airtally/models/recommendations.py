@@ -12,7 +12,7 @@ from airtally.functions.viewing import has_mac
 from airtally.operators.audience import total_per
 from airtally.operators.joins import join_on_values, look_up
 from airtally.sources.tables import read_delivery, read_events, read_programs
-from airtally.workspace import materialize, materialize_for_join
+from airtally.workspace import materialize, materialize_table
 
 RECOMMENDATIONS = 10
 # Everyone's choice of channels weighs as much as this amount of a device's own interest.
@@ -57,7 +57,7 @@ def recommend_programs(
     be among them. The result is exact although devices are never paired with all programs.
     """
     watched = materialize(program_interest(events, programs))
-    shelves = materialize_for_join(program_shelves(watched))
+    shelves = materialize_table(program_shelves(watched))
     places = F.sequence(F.lit(1), F.array_size("seen") + count)
     candidates = (
         look_up(watched.repartition("mac"), shelves, "program_id")

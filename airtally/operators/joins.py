@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.session import SPLIT_HOT_KEYS, prefer
-
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, with a ``table`` that is usually small.
@@ -16,7 +14,6 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -
     It does so only if both sides come straight from a shuffle of the join's own, so the table is
     rebalanced, lest the partitioning of an aggregate be taken over instead.
     """
-    prefer(rows.sparkSession, SPLIT_HOT_KEYS)
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 

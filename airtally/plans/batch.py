@@ -9,7 +9,7 @@ from airtally.sinks.published import AVERAGE_DURATION, REACH_AND_TRP, TOP_CHANNE
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
 from airtally.sources.program_files import newest_programs
 from airtally.steps import side_by_side
-from airtally.workspace import materialize, materialize_for_join, output_folder
+from airtally.workspace import materialize, materialize_table, output_folder
 
 
 def publish_daily_metrics(segments: DataFrame, output_dir: str) -> None:
@@ -54,7 +54,7 @@ def run_audience_batch_job(
     events, programs = side_by_side(
         spark,
         lambda: ingest_event_files(event_files, folder),
-        lambda: materialize_for_join(newest_programs(program_files)),
+        lambda: materialize_table(newest_programs(program_files)),
     )
     segments = materialize(full_segments(events))
     side_by_side(

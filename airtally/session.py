@@ -6,13 +6,6 @@ from pyspark.sql import SparkSession
 
 # JSON allows a name to occur twice in an object; the last one counts.
 REPEATED_JSON_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
-# The partition of a hot join key is split even where that costs a later step its partitioning.
-SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-# A task writes a week of date folders at once instead of first sorting its rows by date. Open
-# files cannot spill, so the rows of further dates are sorted after all.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
-# Events compress so well that half a megabyte of a file is already worth a task of its own.
-SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +14,13 @@ _SESSION_SETTINGS = {
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The partition of a hot join key is split even where that costs a later step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes a week of date folders at once instead of first sorting its rows by date. Open
+    # files cannot spill, so the rows of further dates are sorted after all.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
+    # Events compress so well that half a megabyte of a file is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import calendar_date
-from airtally.session import UNSORTED_WRITES, prefer
 from airtally.sources.filesystem import child_names, exists
 
 _LANES_PER_DAY = 256
@@ -79,5 +78,4 @@ class DatedTable:
 
 
 def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:
-    prefer(rows.sparkSession, UNSORTED_WRITES)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)

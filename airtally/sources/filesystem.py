@@ -1,4 +1,6 @@
-"""Looking at paths on whatever storage the session reads: local disk, HDFS or an object store."""
+"""Paths on whatever storage the session reads: local disk, HDFS or an object store."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file that does not exist yet, and return its full address."""
+    storage, location = _locate(spark, path)
+    stream = storage.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return storage.makeQualified(location).toUri().toString()
+
+
+def create_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent`` that is removed again when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

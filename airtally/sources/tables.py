@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airtally.schemas import EVENT_SCHEMA, PROGRAM_SCHEMA
-from airtally.session import SMALL_SPLITS, prefer
 from airtally.sources.filesystem import is_file
 
 EVENTS_TABLE = "raw_viewership_data"
@@ -23,7 +22,6 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     """A table of a data folder, read with its declared schema."""
-    prefer(spark, SMALL_SPLITS)
     return spark.read.schema(schema).parquet(table_path(data_dir, table))
 
 

@@ -1,6 +1,7 @@
 """The shared folder in which jobs keep intermediate results and default outputs."""
 
 import atexit
+import functools
 import shutil
 import tempfile
 import uuid
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.sources.filesystem import create_transient_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,19 +40,29 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, kind: str) -> str:
+    """An unused path on shared storage. What is written there goes when the application ends."""
+    return f"{_scratch_folder(shared_folder(spark))}/{kind}-{uuid.uuid4().hex}"
+
+
+@functools.cache
+def _scratch_folder(shared: str) -> str:
+    return create_transient_folder(SparkSession.active(), shared)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, safe from lost executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def materialize_for_join(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a table, so that Spark plans with its real size.
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: reads are pruned, and plans know its real size.
 
     Spark takes an aggregate to be as large as its input. Once written, a small one is broadcast
     from the start, and a large one is still joined by shuffle.
     """
-    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = scratch_path(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
