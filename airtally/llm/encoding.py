@@ -5,6 +5,7 @@ a transducer; only the words that it lacks are merged byte by byte. The lexicon
 ids always equal those of the ``tokenizers`` library with ``add_special_tokens=False``.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,11 +18,13 @@ from airtally.llm.bpe import load_vocabulary, share_tokenizer
 from airtally.llm.columns import arrow_column, ship_library, slices, whole_text
 from airtally.llm.transducer import Lexicon, compile_lexicon
 from airtally.sources.filesystem import create_file
-from airtally.workspace import scratch_path
+from airtally.workspace import materialize_table, scratch_path
 
 LEXICON_WORDS = 50_000
 # Longer words stay out of the lexicon, so that its size is bounded by its number of words.
 _LEXICON_WORD_BYTES = 64
+# Frequencies within this factor count as equal, which leaves a few thousand levels at most.
+_FREQUENCY_STEP = 1.01
 
 
 def word_frequencies(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -44,14 +47,20 @@ def word_frequencies(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 def build_lexicon(
     documents: DataFrame, tokenizer_path: str, path: str, size: int = LEXICON_WORDS
 ) -> str:
-    """Compile the ``size`` most frequent words into a new file, and return its full address."""
-    frequent = (
+    """Compile up to ``size`` most frequent words into a new file, and return its full address.
+
+    A histogram of the frequencies gives the cut. Asking every partition for its own ``size`` best
+    would gather more words the larger the corpus is.
+    """
+    ranked = materialize_table(
         word_frequencies(documents, tokenizer_path)
         .where((F.col("frequency") > 1) & (F.length("word") <= _LEXICON_WORD_BYTES))
-        .orderBy(F.desc("frequency"), "word")
-        .limit(size)
+        .select("word", F.floor(F.log(_FREQUENCY_STEP, "frequency")).alias("level"))
     )
-    words = [bytes(row.word) for row in frequent.select("word").collect()]
+    histogram = sorted(ranked.groupBy("level").count().collect(), reverse=True)
+    totals = itertools.accumulate(count for _, count in histogram)
+    cut = next((level for (level, _), total in zip(histogram, totals) if total > size), 0)
+    words = [bytes(row.word) for row in ranked.where(F.col("level") > cut).collect()]
     with open(tokenizer_path, encoding="utf-8") as tokenizer:
         ids = load_vocabulary(tokenizer.read()).merge(pa.array(words, pa.binary()))
     content = compile_lexicon(dict(zip(words, ids.to_pylist())))
