@@ -1,64 +1,86 @@
 """Bringing landed event files into the raw event table."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.sinks.tsv import write_tsv
 from airtally.sources.event_files import (
     describe_files,
-    flatten_events,
+    file_events,
     parse_event_files,
     skipped_key_names,
 )
 from airtally.sources.landing import EVENT_FILES, read_landed_files, spread_files
 from airtally.steps import side_by_side
-from airtally.workspace import materialize, output_folder
+from airtally.workspace import materialize_table, output_folder
 
 log = logging.getLogger(__name__)
 
 
+class NoKeysError(ValueError):
+    """None of a run's event files has any key, so the input is taken to be broken."""
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """Files that were parsed once and stored in columns, so findings are read without events."""
+
+    table: DataFrame
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "ParsedFiles":
+        """Parse landed files."""
+        described = describe_files(parse_event_files(spread_files(files)))
+        kept = {"events": file_events(), "skipped_key_names": skipped_key_names()}
+        return cls(materialize_table(described.withColumns(kept).drop("body", "content")))
+
+    def events(self) -> DataFrame:
+        """One row per event, with its ten fields as text."""
+        return self.table.select(F.inline("events"))
+
+    def skipped_input(self) -> DataFrame:
+        """The files that are invalid, have no events, or have keys or elements that are skipped."""
+        skips = F.col("skipped_keys") + F.col("skipped_elements")
+        keys = F.to_json("skipped_key_names").alias("skipped_keys")
+        return (
+            self.table.where((F.col("status") != "ok") | (skips > 0))
+            .select("file_name", "status", keys, "skipped_elements")
+            .hint("rebalance")
+        )
+
+    def log_totals(self) -> Row:
+        """Log what was read and what was skipped, and return those numbers."""
+        counts = ("key_count", "event_count", "skipped_keys", "skipped_elements")
+        totals = self.table.agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("status") == "invalid").alias("invalid"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+        ).first()
+        log.info("read %d events from %d files", totals.event_count, totals.files)
+        if any(skipped := (totals.invalid, totals.skipped_keys, totals.skipped_elements)):
+            log.warning("skipped %d invalid files, %d keys and %d elements", *skipped)
+        return totals
+
+
 def ingest_event_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Flatten event files into the folder ``raw_data`` and return the events.
 
     Files of which anything is skipped are listed in the folder ``skipped_input``. If no file has
-    any key, the input is taken to be broken, and the job fails before it overwrites anything.
+    any key, the job fails before it overwrites anything.
     """
-    parsed = materialize(parse_event_files(spread_files(files)).drop("body"))
-    described = describe_files(parsed)
-    _check_and_log(described)
-    events = flatten_events(parsed)
+    parsed = ParsedFiles.of(files)
+    totals = parsed.log_totals()
+    if not totals.key_count:
+        raise NoKeysError(f"none of the {totals.files} event files is a JSON object with a key")
     side_by_side(
         files.sparkSession,
-        lambda: write_tsv(events, f"{output_dir}/raw_data"),
-        lambda: write_tsv(_skipped_input(described), f"{output_dir}/skipped_input"),
-    )
-    return events
-
-
-def _check_and_log(described: DataFrame) -> None:
-    files, invalid, keys, skipped_keys, events, skipped_elements = described.agg(
-        F.count("*"),
-        F.count_if(F.col("status") == "invalid"),
-        *map(F.sum, ("key_count", "skipped_keys", "event_count", "skipped_elements")),
-    ).first()
-    if not keys:
-        raise ValueError(f"none of the {files} event files is a JSON object with a key")
-    log.info("read %d events from %d files", events, files)
-    if invalid or skipped_keys or skipped_elements:
-        message = "skipped %d invalid files, %d keys and %d elements"
-        log.warning(message, invalid, skipped_keys, skipped_elements)
-
-
-def _skipped_input(described: DataFrame) -> DataFrame:
-    skips = F.col("skipped_keys") + F.col("skipped_elements")
-    keys = F.to_json(skipped_key_names()).alias("skipped_keys")
-    return (
-        described.where((F.col("status") != "ok") | (skips > 0))
-        .select("file_name", "status", keys, "skipped_elements")
-        .hint("rebalance")
+        lambda: write_tsv(parsed.events(), f"{output_dir}/raw_data"),
+        lambda: write_tsv(parsed.skipped_input(), f"{output_dir}/skipped_input"),
     )
+    return parsed.events()
 
 
 def run_ingest_event_files(

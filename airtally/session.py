@@ -1,12 +1,9 @@
-"""Session settings. Library functions work with any session and in any time zone."""
+"""Session settings. They affect speed only: jobs work with any session, and never change it."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# JSON allows a name to occur twice in an object; the last one counts.
-REPEATED_JSON_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,10 +31,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply runtime settings that a step relies on, unless the session has its own values."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)

@@ -1,62 +1,68 @@
 """Events from the collectors' JSON files: ``{"<any key>": [event, ...], ...}``.
 
-Top-level keys are data, not columns, so a file is read as a map in a single pass, without schema
-inference. A value or element of the wrong shape becomes null and spoils nothing around it.
+Top-level keys are data, not columns, so a file is read as a map, without schema inference. Every
+value is read as text, so an integer of any length keeps its digits. A value or element of the wrong
+shape becomes null and spoils nothing around it. A key that a file repeats counts every time, so no
+event is lost; of a field that an event repeats, the last counts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from airtally.functions.expressions import evaluated_once
 from airtally.schemas import EVENT_SCHEMA
-from airtally.session import REPEATED_JSON_NAMES, prefer
 
-# Up to this size, a whole file is sure to fit into one variant value.
-VARIANT_FILE_BYTES = 16 * 1024**2
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The start of a string value whose first character is an opening bracket.
-_STRING_LIKE_ARRAY = r':\s*+"(?=\[|\\u005[bB])'
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1)),
+}
+# Read as text, an array or object looks like a string that quotes one. So a tilde is put before
+# every string that begins with a bracket, a brace or a tilde, and taken off again later.
+_OPENING_QUOTE = r'"(?<!\\")'
+_NEEDS_MARK = _OPENING_QUOTE + r"(?=[\[{~]|\\u00(?i:5b|7b|7e))"
 
 
 def parse_event_files(files: DataFrame, fields: StructType = EVENT_SCHEMA) -> DataFrame:
-    """Add ``content``, the map from keys to events; null unless the body is one JSON object.
+    """Add ``content``, each ``key`` with its ``events``; null unless the body is one JSON object.
 
-    Converting the events' ``fields`` is most of the work, so ask for none to only count events.
+    Converting the events' ``fields`` is much of the work, so ask for none to only count events.
     """
-    prefer(files.sparkSession, REPEATED_JSON_NAMES)
+
+    def entry(raw: Column) -> Column:
+        events = F.when(raw["value"].startswith("["), _parse_array(raw["value"], fields))
+        return F.struct(F.regexp_replace(raw["key"], "^~", "").alias("key"), events.alias("events"))
+
     # The parser stops after the first value and would accept anything behind it. So the body is
     # read as the first of two array elements; the second is a seal made of its own hash.
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"'), seal, F.lit('":0}]'))
-    events_type = f"array<{fields.simpleString()}>"
-    whole = F.try_parse_json(sealed).try_cast(f"array<map<string, {events_type}>>")
-    fits = F.octet_length("body") <= VARIANT_FILE_BYTES
-    values = F.when(fits, whole).otherwise(_parse_key_by_key(sealed, events_type))
+    marked = F.regexp_replace("body", _NEEDS_MARK, '"~')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"'), seal, F.lit('":0}]'))
+    values = F.from_json(sealed, "array<map<string, string>>", _STRICT_JSON)
     intact = (F.array_size("values") == 2) & F.map_contains_key(F.get("values", 1), seal)
+    content = F.when(intact, F.transform(F.map_entries(F.get("values", 0)), entry))
     parsed = files.withColumn("values", evaluated_once(values))
-    return parsed.withColumn("content", F.when(intact, F.get("values", 0))).drop("values")
+    return parsed.withColumn("content", evaluated_once(content)).drop("values")
 
 
-def _parse_key_by_key(objects: Column, events_type: str) -> Column:
-    """The slower way for large files: read each value as text, then its elements one by one.
-
-    As text, an array and a string that quotes one look alike. A second reading, in which such
-    strings are marked, tells them apart.
-    """
+def _parse_array(marked: Column, fields: StructType) -> Column:
+    """The elements of a JSON array. One that is no object fails them all, until it is blanked."""
 
-    def events(_key: Column, text: Column, marked: Column) -> Column:
-        elements = F.from_json(text, "array<variant>")
-        return F.when(marked.startswith("["), elements.try_cast(events_type))
+    def parse(array: Column) -> Column:
+        plain = F.regexp_replace(array, _OPENING_QUOTE + "~", '"')
+        unmarked = F.when(array.contains('"~'), plain).otherwise(array)
+        return F.from_json(unmarked, ArrayType(fields), _STRICT_JSON)
 
-    readings = (objects, F.regexp_replace(objects, _STRING_LIKE_ARRAY, "$0_"))
-    texts = (F.from_json(text, "array<map<string, string>>", _STRICT_JSON) for text in readings)
-    return F.zip_with(*texts, lambda plain, marked: F.map_zip_with(plain, marked, events))
+    elements = F.from_json(marked, "array<string>", _STRICT_JSON)
+    objects = F.transform(elements, lambda one: F.when(one.startswith("{"), one).otherwise("null"))
+    blanked = F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))
+    return F.coalesce(parse(marked), parse(blanked))
 
 
 def file_elements() -> Column:
     """All elements of a parsed file's top-level arrays, with null for those that are no events."""
-    return F.flatten(F.array_compact(F.map_values("content")))
+    return F.flatten(F.array_compact("content.events"))
 
 
 def file_events() -> Column:
@@ -66,7 +72,7 @@ def file_events() -> Column:
 
 def skipped_key_names() -> Column:
     """The top-level keys of a parsed file that hold no array."""
-    return F.map_keys(F.map_filter("content", lambda _, events: events.isNull()))
+    return F.filter("content", lambda entry: entry["events"].isNull())["key"]
 
 
 def flatten_events(parsed: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def describe_files(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "status": status.otherwise("no_events"),
-            "key_count": size(F.map_keys("content")),
+            "key_count": size(F.col("content")),
             "skipped_keys": size(skipped_key_names()),
             "event_count": events,
             "skipped_elements": size(file_elements()) - events,

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,6 +25,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file in the listing that Spark has made for a scan.
+
+    The listing goes from Spark's file index straight to the tasks, without passing through Python.
+    """
+    spark = files.sparkSession
+    array = getattr(spark._jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles())
+    paths = getattr(spark._jvm, "scala.collection.JavaConverters").seqAsJavaList(array)
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = spark._jsparkSession.createDataset(spark._jsc.parallelize(paths).rdd(), as_text)
+    return DataFrame(listing.toDF(), spark).toDF("path")
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a small file that does not exist yet, and return its full address."""
     storage, location = _locate(spark, path)

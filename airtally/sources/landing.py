@@ -1,9 +1,11 @@
 """Landed files as rows of ``file_name``, ``file_date`` and ``body``.
 
 An input folder holds the files themselves, or an archive of them: a Parquet table with those
-three columns. The archive is used when there is one.
+three columns. The archive is used when there is one. Name and date of a loose file come from the
+listing of its folder, so a filter on them keeps Spark from opening the other files.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import SECONDS_PER_DAY, day_date, period_of
 from airtally.schemas import LANDED_FILE_SCHEMA
-from airtally.sources.filesystem import exists
+from airtally.sources.filesystem import exists, listed_paths
 from airtally.sources.tables import read_input, stream_batch_bytes, stream_table, table_path
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -29,35 +31,49 @@ EVENT_FILES = FileKind("event_files", "*.json")
 PROGRAM_FILES = FileKind("program_files", "*.{txt,tsv}")
 
 
-def read_landed_files(spark: SparkSession, input_dir: str, kind: FileKind) -> DataFrame:
-    """All files of ``kind`` in ``input_dir``, empty ones included."""
-    if exists(spark, table_path(input_dir, kind.archive)):
-        return read_input(spark, input_dir, kind.archive, LANDED_FILE_SCHEMA)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", kind.pattern).load(input_dir)
-    # A scan passes over files of no bytes, but they are in its listing.
-    listed = spark.createDataFrame(files.inputFiles(), "string")
-    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    empty = (
-        listed.select(_base_name(path).alias("file_name"))
-        .join(_as_landed(files), "file_name", "left_anti")
-        .select("file_name", _date_in(F.col("file_name")).alias("file_date"))
-        .withColumn("body", F.lit(""))
-    )
-    return _as_landed(files).unionByName(empty)
+def read_landed_files(
+    spark: SparkSession, input_dir: str, kind: FileKind, names: Collection[str] | None = None
+) -> DataFrame:
+    """The files of ``kind`` with the given ``names``, by default all, empty ones included."""
+    files = read_file_revisions(spark, input_dir, kind).drop("revision")
+    if names is None:
+        return files
+    chosen = files.where(F.col("file_name").isin(list(names)))
+    if missing := set(names).difference(name for (name,) in chosen.select("file_name").collect()):
+        raise FileNotFoundError(f"{input_dir} lacks {', '.join(sorted(missing))}")
+    return chosen
+
+
+def read_file_revisions(spark: SparkSession, input_dir: str, kind: FileKind) -> DataFrame:
+    """All files with a ``revision`` that changes when one is written again, and costs no read."""
+    modified = F.unix_micros("_metadata.file_modification_time")
+    revision = F.concat_ws("@", "_metadata.file_size", modified).alias("revision")
+    if _is_archived(spark, input_dir, kind):
+        return read_input(spark, input_dir, kind.archive, LANDED_FILE_SCHEMA).select("*", revision)
+    loose = _loose_files(spark, input_dir, kind)
+    empty = _without_bytes(loose).withColumn("revision", F.lit("empty"))
+    return loose.select(*_landed_columns(), revision).union(empty)
+
+
+def empty_loose_files(spark: SparkSession, input_dir: str, kind: FileKind) -> DataFrame:
+    """The files that :func:`stream_landed_files` cannot show: loose ones of no bytes."""
+    if _is_archived(spark, input_dir, kind):
+        return spark.createDataFrame([], LANDED_FILE_SCHEMA).limit(0)
+    return _without_bytes(_loose_files(spark, input_dir, kind))
 
 
 def stream_landed_files(spark: SparkSession, input_dir: str, kind: FileKind) -> DataFrame:
-    """Files of ``kind`` as they land. Outside an archive, files of no bytes are not seen."""
-    if exists(spark, table_path(input_dir, kind.archive)):
+    """Files of ``kind`` as they land, apart from :func:`empty_loose_files`."""
+    if _is_archived(spark, input_dir, kind):
         # Parsing a file costs far more than moving it, and a compact archive has few partitions.
         archived = stream_table(spark, input_dir, kind.archive, LANDED_FILE_SCHEMA)
         return archived.repartition("file_name")
-    return _as_landed(
+    return (
         spark.readStream.format("binaryFile")
         .schema(_WHOLE_FILE_SCHEMA)
         .options(pathGlobFilter=kind.pattern, maxBytesPerTrigger=stream_batch_bytes(spark))
         .load(input_dir)
+        .select(_landed_columns())
     )
 
 
@@ -67,18 +83,36 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
 
 
-def _as_landed(files: DataFrame) -> DataFrame:
-    name = _base_name(F.col("path"))
-    modified = day_date(period_of(F.unix_seconds("modificationTime"), SECONDS_PER_DAY))
-    return files.select(
+def _is_archived(spark: SparkSession, input_dir: str, kind: FileKind) -> bool:
+    return exists(spark, table_path(input_dir, kind.archive))
+
+
+def _loose_files(spark: SparkSession, input_dir: str, kind: FileKind) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", kind.pattern).load(input_dir)
+
+
+def _without_bytes(loose: DataFrame) -> DataFrame:
+    """A scan passes over files of no bytes, but they are in its listing."""
+    return (
+        listed_paths(loose)
+        .select(_base_name("path").alias("file_name"))
+        .join(loose.select(_landed_columns()), "file_name", "left_anti")
+        .withColumns({"file_date": _date_in(F.col("file_name")), "body": F.lit("")})
+    )
+
+
+def _landed_columns() -> list[Column]:
+    name = _base_name("_metadata.file_path")
+    modified = period_of(F.unix_seconds("_metadata.file_modification_time"), SECONDS_PER_DAY)
+    return [
         name.alias("file_name"),
-        F.coalesce(_date_in(name), modified).alias("file_date"),
+        F.coalesce(_date_in(name), day_date(modified)).alias("file_date"),
         F.col("content").cast("string").alias("body"),
-    )
+    ]
 
 
-def _base_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
+def _base_name(address: str) -> Column:
+    return F.url_decode(F.replace(F.substring_index(address, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def _date_in(file_name: Column) -> Column:

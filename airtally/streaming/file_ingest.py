@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from airtally.incremental.change_log import ChangeLog
 from airtally.schemas import EVENT_COLUMNS
 from airtally.sinks.parquet import read_table
 from airtally.sources.event_files import file_events, parse_event_files
-from airtally.sources.landing import EVENT_FILES, stream_landed_files
+from airtally.sources.landing import EVENT_FILES, empty_loose_files, stream_landed_files
 from airtally.streaming.live_table import LiveTable
 from airtally.workspace import output_folder
 
@@ -17,9 +18,20 @@ _COLUMNS = ("file_name", *EVENT_COLUMNS, "body", "outcome")
 class LiveIngest(LiveTable):
     """Appends events, and quarantined files, to two partitions of ``<folder>/ingested``.
 
-    With one sink for both, a file is parsed once and its outcome is committed in one step.
+    With one sink for both, a file is parsed once and its outcome is committed in one step. Spark
+    shows a stream no loose file of no bytes, so those are looked for in ``input_dir`` itself.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, input_dir: str) -> None:
+        super().__init__(spark, folder)
+        self._input_dir = input_dir
+        self._empty_files = ChangeLog(spark, f"{folder}/empty_files", "file_name string")
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        events = super().catch_up(stream)
+        self._quarantine_empty_files()
+        return events
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         invalid = F.col("content").isNull()
         rows = (
@@ -42,7 +54,15 @@ class LiveIngest(LiveTable):
 
     def quarantined(self) -> DataFrame:
         """Names and bodies of the files that are not a valid JSON object."""
-        return self._with_outcome("quarantined").select("file_name", "body")
+        self._quarantine_empty_files()
+        empty = self._empty_files.read().withColumn("body", F.lit(""))
+        return self._with_outcome("quarantined").select("file_name", "body").union(empty)
+
+    def _quarantine_empty_files(self) -> None:
+        empty = empty_loose_files(self.spark, self._input_dir, EVENT_FILES).select("file_name")
+        new = empty.join(self._empty_files.read(), "file_name", "anti")
+        if not new.isEmpty():
+            self._empty_files.append(self._empty_files.next_version(), new)
 
     def _with_outcome(self, outcome: str) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in _COLUMNS)
@@ -54,7 +74,7 @@ def run_stream_ingest_event_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest landed event files as a stream; return what each file gave, by event date."""
-    table = LiveIngest(spark, output_folder(spark, output_dir))
+    table = LiveIngest(spark, output_folder(spark, output_dir), data_dir)
     events = table.catch_up(stream_landed_files(spark, data_dir, EVENT_FILES))
     return events.groupBy("file_name", "eventdate").agg(
         F.count("*").alias("event_count"),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from airtally.metrics import daily, switching
 from airtally.operators.programs import with_program
 from airtally.operators.spans import event_spans
+from airtally.plans.batch import run_audience_batch_job
+from airtally.plans.warehouse_chain import run_warehouse_script_chain
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support import plan_of
@@ -89,6 +91,18 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert stored_parts() - before and kept.count() == 10
 
 
+def test_jobs_leave_the_settings_of_the_session_alone(spark, odd_dir):
+    plain = spark.newSession()
+    for name in plain.conf.getAll:
+        if name.startswith("spark.sql.") and plain.conf.isModifiable(name):
+            plain.conf.unset(name)
+    plain.conf.set("spark.sql.shuffle.partitions", "2")
+    before = plain.conf.getAll
+    run_audience_batch_job(plain, odd_dir).collect()
+    run_warehouse_script_chain(plain, odd_dir).collect()
+    assert plain.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -1,13 +1,18 @@
 """Reading landed files. The corrupted bodies are made up for the tests."""
 
 import datetime
+import json
 import os
 
 import pytest
 
 from airtally.schemas import PROGRAM_COLUMNS
-from airtally.sources import event_files
-from airtally.sources.event_files import describe_files, flatten_events, parse_event_files
+from airtally.sources.event_files import (
+    describe_files,
+    flatten_events,
+    parse_event_files,
+    skipped_key_names,
+)
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
 from airtally.sources.program_files import newest_programs, parse_program_files
 from tests.support import FILES, comparable, frame, rows_of
@@ -19,13 +24,7 @@ def files_of(spark, *bodies):
     return frame(spark, [(f"file {index}", DAY, body) for index, body in enumerate(bodies)], FILES)
 
 
-@pytest.fixture(params=[event_files.VARIANT_FILE_BYTES, 0], ids=["small", "large"])
-def either_size(request, monkeypatch):
-    """Parse the files once as small and once as large ones."""
-    monkeypatch.setattr(event_files, "VARIANT_FILE_BYTES", request.param)
-
-
-def test_a_file_must_be_exactly_one_json_object(spark, either_size):
+def test_a_file_must_be_exactly_one_json_object(spark):
     findings = {
         ' {"2024-03-01": [{}, null, "x", [{}]], "a.b": {"mac": "A"}, "": []}\n': ("ok", 3, 1, 1, 3),
         r'{"k": "[{}]", "l": " [{}]", "m": "\u005b{}]", "n": null}': ("no_events", 4, 4, 0, 0),
@@ -38,7 +37,7 @@ def test_a_file_must_be_exactly_one_json_object(spark, either_size):
     assert {row.body: row[-5:] for row in described.collect()} == findings
 
 
-def test_event_fields_become_text_and_are_otherwise_unchanged(spark, either_size):
+def test_event_fields_become_text_and_are_otherwise_unchanged(spark):
     body = r"""{"7": [{"mac": "", "chname": " caf\u00e9\t", "program_id": 12, "code": null,
         "indextime": 12345678901234567890123, "SAT": "wrong case", "ts": "[1]", "x": [1]}]}"""
     events = flatten_events(parse_event_files(files_of(spark, body)))
@@ -47,6 +46,27 @@ def test_event_fields_become_text_and_are_otherwise_unchanged(spark, either_size
     ]
 
 
+def test_size_of_a_file_does_not_change_its_events(spark):
+    digits = "1234567890" * 4
+    body = f"""{{"k": [{{"ts": 1709280000.50}}, 7],
+        "k": [{{"ts": {digits}}}, {{"ts": "first", "ts": "last"}}]}}"""
+    small, large = (
+        rows_of(flatten_events(parse_event_files(files_of(spark, text))).select("ts"))
+        for text in (body, body.replace("\n", " " * 17 * 1024**2))
+    )
+    assert small == large
+    assert len(small) == 3 and {(digits,), ("last",)} < set(small)
+
+
+def test_strings_that_look_like_json_or_like_the_mark_stay_strings(spark):
+    texts = ["{", "[{}]", "~", "~~[", '"[', '"~', "\\", '\\"{', "a~"]
+    events = [{"mac": text, "code": "["} for text in texts]
+    body = json.dumps({"~": events, "[": [*events, '{"mac": "quoted"}', ""], "~{": "[]"})
+    parsed = parse_event_files(files_of(spark, body.replace('"~~', r'"\u007E~')))
+    assert rows_of(flatten_events(parsed).select("mac")) == comparable(zip(texts * 2))
+    assert parsed.select(skipped_key_names()).first()[0] == ["~{"]
+
+
 def test_each_program_file_is_read_by_its_own_header(spark):
     files = files_of(
         spark,
@@ -62,7 +82,8 @@ def test_each_program_file_is_read_by_its_own_header(spark):
     assert rows_of(newest_programs(files).select("program_id")) == [("1",), ("2",)]
 
 
-def test_loose_files_are_dated_by_their_name_or_else_their_age(spark, tmp_path):
+def test_loose_files_are_dated_by_their_name_or_else_their_age(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("names listed"))
     bodies = {"e_20240226_1.json": "{}", "a b+c%.json": "é", "e_20240227 +.json": "", "p.txt": "id"}
     noon = datetime.datetime(2024, 3, 1, 12, tzinfo=datetime.timezone.utc).timestamp()
     for name, body in bodies.items():

@@ -97,11 +97,12 @@ def test_running_stream_joins_two_sessions_when_a_late_event_bridges_them(spark,
 
 
 def test_landed_files_are_ingested_or_quarantined_exactly_once(spark, odd_dir, tmp_path):
-    table, files = LiveIngest(spark, f"{tmp_path}/out"), odd_tables(seed=1)["event_files"]
+    table = LiveIngest(spark, f"{tmp_path}/out", f"{tmp_path}/in")
+    files = odd_tables(seed=1)["event_files"]
     for landed in (files[:4], files[4:], []):
         landing = land_files(tmp_path / "in", landed)
         events = table.catch_up(stream_landed_files(spark, landing, EVENT_FILES))
 
     assert rows_of(events.drop("file_name")) == defined_rows(odd_dir, "ingest_event_files")
     bodies = [body for _, body in rows_of(table.quarantined())]
-    assert len(bodies) == 4 and {"[]", "upload failed"} < set(bodies)
+    assert len(bodies) == 6 and {"", "[]", "upload failed"} < set(bodies)
