@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.viewing import has_channel, span_minutes
 from airtally.metrics.switching import channel_switches
 from airtally.operators.cooccurrence import count_itemsets
-from airtally.operators.graph import indexed_graph, modularity_communities, page_rank
+from airtally.operators.graph import modularity_communities, page_rank
 from airtally.operators.spans import channel_stays, viewer_spans
 from airtally.sources.tables import read_events
 from airtally.workspace import materialize
@@ -19,11 +19,8 @@ SETTLED_MINUTES = 5
 def channel_flow_rank(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank over channel switches: where a viewer who keeps switching spends their time."""
     switches = channel_switches(events).groupBy("from_channel", "to_channel").count()
-    graph = indexed_graph(switches.toDF("source", "target", "weight"))
-    nodes = graph.node_table(score=page_rank(graph, damping), entered=graph.weight_at("target"))
-    return nodes.select(
-        F.col("node").alias("channel"), "score", F.col("entered").cast("long").alias("switches_in")
-    )
+    nodes = page_rank(switches.toDF("source", "target", "weight"), damping)
+    return nodes.toDF("channel", "score", "switches_in")
 
 
 def channel_affinities(events: DataFrame, settled_minutes: int = SETTLED_MINUTES) -> DataFrame:
@@ -62,11 +59,7 @@ def channel_communities(events: DataFrame) -> DataFrame:
     after its best connected member. ``cohesion`` is the fraction of the channel's affinity that
     stays inside it.
     """
-    graph = indexed_graph(channel_affinities(events))
-    labels = modularity_communities(graph)
-    nodes = graph.node_table(
-        label=labels, strength=graph.weight_at("target"), inside=graph.weight_within(labels)
-    )
+    nodes = modularity_communities(channel_affinities(events))
     members = Window.partitionBy("label")
     return nodes.select(
         F.col("node").alias("channel"),

@@ -57,14 +57,17 @@ def device_histories(events: DataFrame, first_day: int, last_day: int) -> DataFr
     )
 
 
-def device_lapse_risk(events: DataFrame, target_date: datetime.date) -> DataFrame:
+def device_lapse_risk(
+    events: DataFrame, target_date: datetime.date, training_days: int = TRAINING_DAYS
+) -> DataFrame:
     """Each known device's probability of sending nothing on ``target_date``, and the outcome.
 
-    A logistic regression learns from the same question on the days before. While those show only
-    one outcome, a device's own smoothed share of silent days stands in.
+    A logistic regression learns from the same question on the ``training_days`` days before, one
+    example per device and day. Features always cover a device's whole past. While those days show
+    only one outcome, a device's own smoothed share of silent days stands in.
     """
     target = epoch_day(target_date)
-    histories = materialize(device_histories(events, target - TRAINING_DAYS, target))
+    histories = materialize(device_histories(events, target - training_days, target))
     past, present = histories.where(F.col("day") < target), histories.where(F.col("day") == target)
     if past.select("lapsed").distinct().count() < 2:
         return present.select("mac", F.col("silent_share").alias("risk"), "lapsed")
@@ -82,7 +85,10 @@ def device_lapse_risk(events: DataFrame, target_date: datetime.date) -> DataFram
 
 
 def run_device_lapse_risk(
-    spark: SparkSession, data_dir: str, target_date: datetime.date = DEFAULT_TARGET_DATE
+    spark: SparkSession,
+    data_dir: str,
+    target_date: datetime.date = DEFAULT_TARGET_DATE,
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """The risk that each device sends nothing on the target date."""
-    return device_lapse_risk(read_events(spark, data_dir), target_date)
+    return device_lapse_risk(read_events(spark, data_dir), target_date, training_days)

@@ -1,128 +1,116 @@
-"""Iterative algorithms on weighted graphs with few nodes and any number of edges.
+"""Iterative algorithms on weighted graphs, given as edges of ``source``, ``target`` and ``weight``.
 
-As in Spark's own learners, the data stays distributed and only the model travels: each pass is
-one job over the stored edges that returns one number per node.
+Edges and the state of the nodes are tables. Between passes, only a few totals leave the cluster.
 """
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.expressions import constant_array
-from airtally.workspace import materialize
-
-MAX_NODES = 1_000_000
-_EDGES_PER_TASK = 2_000_000
-
-
-@dataclass(frozen=True)
-class Graph:
-    """Sorted node ``names``, and ``edges`` from ``source`` to ``target`` that index them."""
-
-    names: list[str]
-    edges: DataFrame
-
-    def weight_at(self, end: str) -> np.ndarray:
-        """Total weight of the edges that have each node as their ``source`` or ``target``."""
-        return self.sum_per_node(end, F.col("weight"))
-
-    def weight_within(self, labels: np.ndarray) -> np.ndarray:
-        """Total weight of the edges that reach each node from nodes with the same label."""
-        alike = _at(labels, "source") == _at(labels, "target")
-        return self.sum_per_node("target", F.when(alike, F.col("weight")).otherwise(0))
-
-    def sum_per_node(self, end: str, value: Column) -> np.ndarray:
-        """Sum of ``value`` over the edges that have each node at the given end."""
-        sums = dict(self.edges.groupBy(end).agg(F.sum(value)).collect())
-        return np.array([sums.get(node, 0) for node in range(len(self.names))], dtype=float)
+from airtally.workspace import materialize_table
 
-    def node_table(self, **values: np.ndarray) -> DataFrame:
-        """One row per ``node`` with the given values, as doubles."""
-        nodes = _numbered(self.edges.sparkSession, self.names)
-        return nodes.select("node", *(_at(v, "number").alias(name) for name, v in values.items()))
+_STEPS_PER_TEST = 8
+# Gains in modularity below this share of all weight are rounding errors.
+_LEAST_GAIN = 1e-12
 
 
-def indexed_graph(edges: DataFrame) -> Graph:
-    """Store named edges (``source``, ``target``, ``weight``) as a graph of numbered nodes."""
-    edges = materialize(edges)
-    ends = edges.select(F.explode(F.array("source", "target")).alias("name"))
-    degrees = dict(ends.groupBy("name").count().limit(MAX_NODES + 1).collect())
-    if len(degrees) > MAX_NODES:
-        raise ValueError(f"the graph has more than {MAX_NODES} nodes")
-    names = sorted(degrees)
-    numbers = _numbered(edges.sparkSession, names)
-    for end in ("source", "target"):
-        edges = edges.join(numbers.toDF("number", end), end).drop(end)
-        edges = edges.withColumnRenamed("number", end)
-    tasks = max(math.ceil(sum(degrees.values()) / 2 / _EDGES_PER_TASK), 1)
-    return Graph(names, materialize(edges).coalesce(tasks))
+def page_rank(edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
+    """Each ``node`` with its ``score`` and the ``weight_in`` of the edges that enter it.
 
-
-def page_rank(graph: Graph, damping: float, tolerance: float = 1e-11) -> np.ndarray:
-    """Stationary probabilities of a walk that follows an edge with probability ``damping``.
-
-    Otherwise, and from a node that no edge leaves, it jumps to any node with equal chance.
+    The score is the stationary probability of a walk that follows an edge with probability
+    ``damping``. Otherwise, and from a node that no edge leaves, it jumps to any node. The chance
+    of a jump is taken anew only when convergence is tested, which leads to the same fixed point.
     """
-    nodes = len(graph.names)
-    leaving = graph.weight_at("source")
-    scores = np.ones(nodes) / nodes
-    change = math.inf
-    while nodes and change > tolerance:
-        per_weight = np.divide(scores, leaving, out=np.zeros(nodes), where=leaving > 0)
-        inflow = graph.sum_per_node("target", F.col("weight") * _at(per_weight, "source"))
-        updated = damping * inflow + (1 - damping * inflow.sum()) / nodes
-        change, scores = np.abs(updated - scores).sum(), updated
-    return scores
-
-
-def modularity_communities(graph: Graph, max_passes: int = 100) -> np.ndarray:
-    """A community label per node, for a graph that lists each edge in both directions.
-
-    Nodes move to the neighbouring community that raises modularity most, until none can. In one
-    pass a community either gains or loses members, which keeps nodes from swapping for ever.
+    edges, score, zero = materialize_table(edges), F.col("score"), F.col("weight") * 0
+    ends = F.stack(F.lit(2), "source", "weight", zero, "target", zero, "weight")
+    nodes = materialize_table(
+        edges.select(ends.alias("node", "out", "in"))
+        .groupBy("node")
+        .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
+        .withColumns({"score": F.lit(1.0), "change": F.lit(1.0)})
+    )
+    moves = materialize_table(_moves(edges, nodes, damping))
+    while True:
+        walking = F.sum(F.when(F.col("weight_out") > 0, score).otherwise(0)) / F.sum(score)
+        even_share = (1 - damping * walking) / F.count("*")
+        total, jump, change = nodes.agg(F.sum(score), even_share, F.sum("change")).first()
+        scores = nodes = nodes.withColumn("score", score / F.lit(total))
+        if total is None or change <= tolerance:
+            return nodes.select("node", "score", "weight_in")
+        for _ in range(_STEPS_PER_TEST):
+            scores = (
+                moves.join(scores.select(F.col("node").alias("source"), "score"), "source")
+                .groupBy(F.col("target").alias("node"))
+                .agg((jump + F.sum(score * F.col("chance"))).alias("score"))
+            )
+        both = nodes.withColumnRenamed("score", "before").join(scores, "node")
+        change = F.abs(score - F.col("before"))
+        nodes = materialize_table(both.withColumn("change", change).drop("before"))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each edge, and a loop of no chance that keeps every node in the table."""
+    chance = (damping * F.col("weight") / F.col("weight_out")).alias("chance")
+    followed = edges.join(nodes.withColumnRenamed("node", "source"), "source")
+    return followed.select("source", "target", chance).union(nodes.select("node", "node", F.lit(0)))
+
+
+def modularity_communities(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its community's ``label``, its ``strength`` and the part ``inside``.
+
+    ``edges`` lists each edge in both directions, and no loops. Nodes move to the neighbouring
+    community that raises modularity most, until none can. Every pass raises it, so that ends.
     """
-    strength = graph.weight_at("target")
-    labels = np.arange(len(graph.names))
-    for _ in range(max_passes):
-        moves = _best_moves(graph, labels, strength)
-        if not moves:
-            break
-        gaining, losing = set(), set()
-        for node, label, _gain in sorted(moves, key=lambda move: (-move.gain, move.target)):
-            if labels[node] not in gaining and label not in losing:
-                gaining.add(label)
-                losing.add(labels[node])
-                labels[node] = label
-    return labels
-
-
-def _best_moves(graph: Graph, labels: np.ndarray, strength: np.ndarray) -> list[Row]:
-    """For each node that can improve: the best community to join, and the gain."""
-    part = strength / strength.sum()
-    volume = np.bincount(labels, weights=part, minlength=len(labels))
-    own_label = _at(labels, "target").cast("int")
-    is_own = F.col("label") == own_label
-    excess = F.col("weight") - _at(strength, "target") * _at(volume, "label")
-    expected_at_home = _at(strength * (volume[labels] - part), "target")
-    at_home = F.sum(F.when(is_own, F.col("weight")).otherwise(0)) - expected_at_home
-    best = F.max(F.when(~is_own, F.struct(excess.alias("excess"), "label")))
+    edges = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    edges = materialize_table(edges)
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    nodes = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("strength"))
+    nodes = nodes.withColumns({"label": F.col("node"), "volume": F.col("strength")})
+    while True:
+        moved = _make_safe_moves(_best_moves(edges, nodes, total), total)
+        volume = F.sum("strength").over(Window.partitionBy("label"))
+        nodes = materialize_table(moved.withColumn("volume", volume))
+        if nodes.where("moved").isEmpty():
+            return nodes.select("node", "label", "strength", "inside")
+
+
+def _best_moves(edges: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """For each node the other community that it has ``wanted`` most, and the ``gain`` of going."""
+    strength, at_home = F.col("strength"), F.col("wanted") == F.col("label")
+    excess = F.col("weight") - strength * (F.col("wanted_volume") / total)
+    inside = F.sum(F.when(at_home, F.col("weight")).otherwise(0))
+    excess_at_home = inside - strength * ((F.col("volume") - strength) / total)
+    best = F.max(F.when(~at_home, F.struct(excess.alias("excess"), "wanted")))
+    neighbours = nodes.select("node", "label", "volume").toDF("source", "wanted", "wanted_volume")
     return (
-        graph.edges.groupBy("target", _at(labels, "source").cast("int").alias("label"))
+        edges.join(neighbours, "source")
+        .groupBy(F.col("target").alias("node"), "wanted", "wanted_volume")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("target")
-        .agg(best["label"].alias("label"), (best["excess"] - at_home).alias("gain"))
-        .where(F.col("gain") > 1e-12 * strength.sum())
-        .collect()
+        .join(nodes, "node")
+        .groupBy("node", "label", "strength", "volume")
+        .agg(
+            inside.alias("inside"),
+            best["wanted"].alias("wanted"),
+            (best["excess"] - excess_at_home).alias("gain"),
+        )
     )
 
 
-def _at(values: np.ndarray, index: str) -> Column:
-    return F.get(constant_array(values.tolist()), index)
-
+def _make_safe_moves(moves: DataFrame, total: float) -> DataFrame:
+    """Make those moves that still raise modularity when all are made at once.
 
-def _numbered(spark: SparkSession, names: list[str]) -> DataFrame:
-    numbers = F.posexplode(constant_array(names, "string")).alias("number", "node")
-    return spark.range(1, numPartitions=1).select(numbers)
+    The best move that touches a community decides whether it only gains or only loses members. A
+    move must also be worth its while after the better ones that touch the same communities.
+    """
+    sides = F.posexplode(F.array_compact(F.array("label", "wanted"))).alias("joins", "community")
+    by_gain = Window.partitionBy("community").orderBy(F.desc("gain"), "node")
+    ahead = F.sum("strength").over(by_gain) - F.col("strength")
+    assured_gain = F.col("gain") - F.col("strength") * (F.sum("ahead") / total)
+    goes = F.bool_and("agrees") & (F.zeroifnull(assured_gain) > _LEAST_GAIN * total)
+    return (
+        moves.select("*", sides)
+        .withColumns({"agrees": F.col("joins") == F.first("joins").over(by_gain), "ahead": ahead})
+        .groupBy(moves.columns)
+        .agg(goes.alias("moved"))
+        .withColumn("label", F.when(F.col("moved"), F.col("wanted")).otherwise(F.col("label")))
+        .select("node", "label", "strength", "inside", "moved")
+    )

@@ -237,6 +237,18 @@ def test_lapse_risk_ranks_lapsed_devices_higher(spark, data_dir, least_auc):
         assert risks.mean() == pytest.approx(lapsed.mean(), abs=0.1)
 
 
+def test_lapse_model_learns_from_the_given_number_of_days(spark):
+    days_sent = {"steady": range(1, 7), "lapsed once": (1, 3, 4, 5, 6)}
+    sent = [event(mac, f"2024-03-0{day} 12:00:00") for mac in days_sent for day in days_sent[mac]]
+
+    def risks(days: int) -> list[float]:
+        found = lapse.device_lapse_risk(frame(spark, sent), datetime.date(2024, 3, 6), days)
+        return [risk for _, risk, _ in rows_of(found)]
+
+    shares_of_silent_days = pytest.approx([2 / 7, 1 / 7])
+    assert risks(3) == shares_of_silent_days and risks(4) != shares_of_silent_days
+
+
 @pytest.mark.parametrize("model", [forecast.hourly_audience_forecast, lapse.device_lapse_risk])
 def test_predictions_do_not_depend_on_the_target_date_or_later_ones(spark, medium_dir, model):
     target = TARGET - datetime.timedelta(days=1)

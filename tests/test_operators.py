@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.components import tiled_components
 from airtally.operators.cooccurrence import count_itemsets
-from airtally.operators.graph import indexed_graph, modularity_communities
+from airtally.operators.graph import modularity_communities, page_rank
 from airtally.operators.joins import join_on_values
 from airtally.operators.neighbours import with_following, with_previous
 from airtally.operators.ordering import equal_group, exact_percentiles, with_position
@@ -100,11 +100,16 @@ def test_weakly_joined_cliques_are_separate_communities(spark):
     edges = [(*pair, 5.0) for clique in cliques for pair in itertools.permutations(clique, 2)]
     edges += [(*pair, 1.0) for pair in ("ae", "ea", "hi", "ih")]
     rows = spark.createDataFrame(edges, "source string, target string, weight double")
-    graph = indexed_graph(rows)
-    names, labels = np.array(graph.names), modularity_communities(graph)
+    found = modularity_communities(rows).sort("node").select("node", "label").collect()
+    names, labels = map(np.array, zip(*found))
     assert sorted("".join(names[labels == label]) for label in set(labels)) == cliques
 
 
+def test_page_rank_of_a_node_that_no_edge_enters_and_one_that_none_leaves(spark):
+    edges = spark.createDataFrame([("a", "b", 3)], "source string, target string, weight long")
+    assert rows_of(page_rank(edges, damping=0.5, tolerance=1e-11)) == [("a", 0.4, 0), ("b", 0.6, 3)]
+
+
 def test_nearest_sets_come_close_to_the_best_although_a_third_are_equal(scattered):
     rng = np.random.default_rng(5)
     tastes = rng.random((30, 80)) ** 6
