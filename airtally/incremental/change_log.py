@@ -3,11 +3,17 @@
 A version is one folder, and it counts once Spark has marked it as complete. Nothing is rewritten,
 so a stop leaves the table as it was, and a version that exists is never written twice. Numbering
 versions by delivery or micro-batch thus makes every update happen exactly once.
+
+A large table has a folder per day, with files sorted by a *slot*, such as a hash of the device.
+An update then reads only the days and the Parquet pages of the slots that it touches.
 """
 
+import functools
+import itertools
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.sinks.parquet import gather_days, no_rows, write_table
@@ -16,6 +22,15 @@ from airtally.sources.filesystem import child_names, exists
 # Every ten versions are folded into one folder, every ten of those again, and so on. Folders
 # that a fold covers are read only to look back, so the storage may expire them.
 FOLD_SIZES = (10, 100, 1_000, 10_000)
+SLOTS = 1440
+_PAGE_ROWS = 1_000
+# A scan skips this many of the widest gaps between the slots that it wants.
+_SKIPPED_GAPS = 24
+
+
+def slot_of(*columns: str) -> Column:
+    """The slot of rows that are looked up by ``columns``."""
+    return F.pmod(F.xxhash64(*columns), SLOTS)
 
 
 def net_changes(changes: DataFrame, *amounts: str) -> DataFrame:
@@ -40,12 +55,14 @@ class ChangeLog:
         schema: str,
         combine: Callable[[DataFrame], DataFrame] = lambda changes: changes,
         day_column: str | None = None,
+        slot: Column | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._combine = combine
         self._day_column = day_column
+        self._slot = slot
 
     def next_version(self) -> int:
         """The number that the next update must carry."""
@@ -82,6 +99,26 @@ class ChangeLog:
         """All changes up to a version, not yet combined, so that they can be narrowed first."""
         return self._load(self._cover(0, through))
 
+    def history_near(
+        self, rows: DataFrame, first_day: Column | str, last_day: Column | str
+    ) -> DataFrame:
+        """At least those changes that lie in the slot of one of ``rows``, within its days.
+
+        Slots that reach back about equally far share a scan, so one late row does not make the
+        old days of all the others be read.
+        """
+        reach = rows.groupBy(self._slot).agg(F.min(first_day), F.max(last_day)).collect()
+        newest = max((first for _, first, _ in reach), default=0)
+        by_age = defaultdict(list)
+        for slot, first, last in reach:
+            by_age[(newest - first).bit_length()].append((slot, first, last))
+        history = self._load(self._cover(0, None), f"{self._schema}, slot long")
+        scans = [history.limit(0)]
+        for slots, firsts, lasts in (zip(*group) for group in by_age.values()):
+            in_days = F.col(self._day_column).between(min(firsts), max(lasts))
+            scans.append(history.where(in_days).where(f"slot IS NULL OR {_is_among(slots)}"))
+        return functools.reduce(DataFrame.union, scans).drop("slot")
+
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
         cover = self._cover(0, through)
@@ -108,10 +145,10 @@ class ChangeLog:
     def _folder(self, first: int, last: int) -> str:
         return f"{self._path}/versions={first}_{last}"
 
-    def _load(self, cover: list[tuple[int, int]]) -> DataFrame:
+    def _load(self, cover: list[tuple[int, int]], schema: str | None = None) -> DataFrame:
         if not cover:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+            return no_rows(self._spark, schema or self._schema)
+        reader = self._spark.read.schema(schema or self._schema).option("basePath", self._path)
         return reader.parquet(*(self._folder(*versions) for versions in cover)).drop("versions")
 
     def _fold(self, first: int, last: int) -> None:
@@ -122,4 +159,15 @@ class ChangeLog:
 
     def _write(self, first: int, last: int, rows: DataFrame) -> None:
         partition_by = [self._day_column] if self._day_column else []
-        write_table(rows, self._folder(first, last), *partition_by)
+        if self._slot is not None:
+            rows = rows.withColumn("slot", self._slot).sortWithinPartitions(*partition_by, "slot")
+        write_table(rows, self._folder(first, last), *partition_by, page_rows=_PAGE_ROWS)
+
+
+def _is_among(slots: tuple[int, ...]) -> str:
+    """SQL for a test of ``slot``. Parquet skips pages by ranges, but not by a long IN list."""
+    ordered = sorted(slots)
+    gaps = sorted(itertools.pairwise(ordered), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([ordered[0], ordered[-1], *itertools.chain(*gaps[:_SKIPPED_GAPS])])
+    spans = (f"slot >= {low} AND slot <= {high}" for low, high in zip(edges[::2], edges[1::2]))
+    return f"({' OR '.join(spans)}) AND slot IN ({', '.join(map(str, ordered))})"

@@ -16,32 +16,47 @@ class DeviceTally:
 
     A device is in a group while its first amount is positive. Each change records in ``devices``
     whether the device entered (1) or left (-1) the group, which makes the distinct count a sum.
+    Those sums are logged per group too, so that totals are read without any row of a device.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Mapping[str, str], amounts: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Mapping[str, str],
+        amounts: Sequence[str],
+        slot: Column,
     ) -> None:
         self._group = ["day", *keys]
         self._amounts = amounts
         self._sums = [*amounts, "devices"]
-        columns = {**keys, "mac": "string", **dict.fromkeys([*self._sums, "day"], "long")}
+        columns = {**keys, **dict.fromkeys([*self._sums, "day"], "long")}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        self.log = ChangeLog(
-            spark, path, schema, lambda rows: net_changes(rows, *self._sums), day_column="day"
-        )
+        self._devices = ChangeLog(spark, path, f"mac string, {schema}", self._net, "day", slot)
+        self._totals = ChangeLog(spark, f"{path}_totals", schema, self._net, "day")
 
-    def add(self, version: int, changes: DataFrame) -> None:
-        """Add rows of ``day``, the keys, ``mac`` and signed amounts as ``version``."""
-        if not self.log.needs(version):
-            return
+    def add(self, version: int, changes: DataFrame) -> list[int]:
+        """Add rows of ``day``, the keys, ``mac`` and signed amounts; return the changed days."""
+        if self._devices.needs(version):
+            self._add_devices(version, changes)
+        self._totals.append(version, self._net(self._devices.changes(version).drop("mac")))
+        return self._totals.changed_days(version)
+
+    def totals(self, days: Collection[int]) -> DataFrame:
+        """Amounts and ``devices`` of the groups on the given epoch days that are not empty."""
+        return self._totals.read().where(F.col("day").isin(list(days)))
+
+    def _net(self, rows: DataFrame) -> DataFrame:
+        return net_changes(rows, *self._sums)
+
+    def _add_devices(self, version: int, changes: DataFrame) -> None:
         member, presence = [*self._group, "mac"], self._amounts[0]
         net = net_changes(changes.select(*member, *self._amounts), *self._amounts)
         if version == 0:
             self._append(version, net, held=F.lit(0))
             return
         with cached(net):
-            days = [row.day for row in net.select("day").distinct().collect()]
-            earlier = self.log.history().where(F.col("day").isin(days))
+            earlier = self._devices.history_near(net, "day", "day")
             held = (
                 join_on_values(earlier, net, member, "left_semi")
                 .groupBy(*member)
@@ -49,13 +64,8 @@ class DeviceTally:
             )
             self._append(version, join_on_values(net, held, member, "left"), F.zeroifnull("held"))
 
-    def totals(self, days: Collection[int]) -> DataFrame:
-        """Amounts and ``devices`` of the groups on the given epoch days that are not empty."""
-        rows = self.log.history().where(F.col("day").isin(list(days)))
-        return net_changes(rows.drop("mac"), *self._sums)
-
     def _append(self, version: int, net: DataFrame, held: Column) -> None:
         holds = held + F.col(self._amounts[0])
         moved = (holds > 0).cast("long") - (held > 0).cast("long")
         devices = F.when(has_mac(), moved).otherwise(0).alias("devices")
-        self.log.append(version, net.select(*self._group, "mac", *self._amounts, devices))
+        self._devices.append(version, net.select(*self._group, "mac", *self._amounts, devices))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTES_PER_DAY, period_of
-from airtally.incremental.change_log import ChangeLog, net_rows
+from airtally.incremental.change_log import ChangeLog, net_rows, slot_of
 from airtally.operators.events import deciding_columns, minute_winners, precedence
 from airtally.operators.joins import join_on_values
 from airtally.operators.spans import link_spans
-from airtally.workspace import cached
+from airtally.workspace import materialize
 
 # The closing day of a device's last span, later than any real day.
 _STILL_OPEN = 9_999_999
@@ -19,8 +19,9 @@ class SpanStore:
     """Spans that carry ``state``, kept as a log of added (``sign`` 1) and removed (-1) ones.
 
     Spans are partitioned by the day on which they end. An event can only change spans that end
-    after it or are still open, so a merge reads no day before its earliest event. Since most
-    figures are sums over spans, the signed changes of a version also update those directly.
+    after it or are still open. So an event that is on time needs only its device's open span, and
+    earlier days are read only for the devices that are late. Since most figures are sums over
+    spans, the signed changes of a version also update those directly.
     """
 
     def __init__(self, spark: SparkSession, path: str, *state: str) -> None:
@@ -30,7 +31,7 @@ class SpanStore:
             "start_minute long, end_minute long, is_first boolean, is_last boolean, "
             "sign long, closing_day long"
         )
-        self.log = ChangeLog(spark, path, schema, net_rows, day_column="closing_day")
+        self.log = ChangeLog(spark, path, schema, net_rows, "closing_day", slot_of("mac"))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The spans of all events merged up to a version, by default the latest."""
@@ -44,8 +45,8 @@ class SpanStore:
         if version == 0:
             self._append(version, link_spans(winners).withColumn("sign", F.lit(1)))
             return
-        with cached(winners):
-            self._append(version, self._relink(self._spans_around(winners), winners))
+        winners = materialize(winners)
+        self._append(version, self._relink(self._spans_around(winners), winners))
 
     def _append(self, version: int, changes: DataFrame) -> None:
         ends_on = period_of("end_minute", MINUTES_PER_DAY)
@@ -58,13 +59,16 @@ class SpanStore:
 
     def _spans_around(self, winners: DataFrame) -> DataFrame:
         """Per device, the logged changes of the stretch that new winners fall in or next to."""
-        earliest = winners.agg(F.min("minute")).first()[0]
-        first_day = _STILL_OPEN if earliest is None else earliest // MINUTES_PER_DAY
-        recent = self.log.history().where(F.col("closing_day") >= first_day)
+        earliest = F.col("earliest")
         bounds = winners.groupBy("mac").agg(
             F.min("minute").alias("earliest"), F.max("minute").alias("latest")
         )
-        not_before = (F.col("end_minute") > F.col("earliest")) | F.col("is_last")
+        still_open = self.log.history_near(winners, F.lit(_STILL_OPEN), F.lit(_STILL_OPEN))
+        # A device's open span only ever moves forward, so those that it replaced do not mislead.
+        late = join_on_values(bounds, still_open, ["mac"], "left_semi", earliest < F.col("minute"))
+        first_day = period_of(earliest, MINUTES_PER_DAY)
+        recent = still_open.union(self.log.history_near(late, first_day, F.lit(_STILL_OPEN - 1)))
+        not_before = (F.col("end_minute") > earliest) | F.col("is_last")
         not_after = (F.col("minute") <= F.col("latest")) | F.col("is_first")
         return join_on_values(recent, bounds, ["mac"], "left_semi", not_before & not_after)
 

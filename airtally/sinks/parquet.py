@@ -35,9 +35,13 @@ def gather_days(rows: DataFrame, day: str, *spread_by: str) -> DataFrame:
     return laned.hint("rebalance", day, "lane").drop("lane")
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the table at ``path``; Spark marks it with ``_SUCCESS`` once it is complete."""
+def write_table(rows: DataFrame, path: str, *partition_by: str, page_rows: int = 20_000) -> None:
+    """Replace the table at ``path``; Spark marks it with ``_SUCCESS`` once it is complete.
+
+    A filter on sorted rows can skip them in pages of ``page_rows``.
+    """
     writer = _overwriting(rows, "static").partitionBy(*partition_by)
+    writer = writer.option("parquet.page.row.count.limit", page_rows)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
@@ -49,11 +53,19 @@ def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one folder per ``date``, of which a job replaces only the days that change."""
+    """A table with one folder per ``date``, of which a job replaces only the parts that change.
+
+    The folder of a date is divided further by the columns ``split_by``.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    split_by: tuple[str, ...] = ()
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return exists(self.spark, self.path)
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows of the given epoch days, by default of all."""
@@ -62,19 +74,32 @@ class DatedTable:
             return rows
         return rows.where(F.col("date").isin([calendar_date(day) for day in days]))
 
+    def read_parts(self, parts: Collection[tuple]) -> DataFrame:
+        """The rows of ``parts``, each an epoch day followed by its values of ``split_by``."""
+        folders = [folder for folder in map(self._folder, parts) if exists(self.spark, folder)]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
     def replace_days(self, rows: DataFrame, days: Collection[int]) -> None:
-        """Make ``rows`` the content of the given epoch days and leave the others as they are.
+        """Make ``rows`` the content of the given epoch days of a table that is not split."""
+        self.replace_parts(rows, [(day,) for day in days])
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[tuple]) -> None:
+        """Make ``rows`` the content of the given parts and leave the others as they are.
 
         Spark stages the new files and swaps them in only when all are written, so repeating the
         call after a stop leaves no day partial or doubled.
         """
-        folders = (f"{self.path}/date={calendar_date(day)}" for day in days)
-        old_files = {folder: child_names(self.spark, folder) for folder in folders}
-        _overwriting(rows, "dynamic").partitionBy("date").parquet(self.path)
-        # Spark leaves a date alone when there are no rows for it, but its old rows must go too.
+        old_files = {folder: child_names(self.spark, folder) for folder in map(self._folder, parts)}
+        _overwriting(rows, "dynamic").partitionBy("date", *self.split_by).parquet(self.path)
+        # Spark leaves a part alone when there are no rows for it, but its old rows must go too.
         for folder, files in old_files.items():
             if files and files == child_names(self.spark, folder):
-                write_table(rows.drop("date").limit(0), folder)
+                write_table(rows.drop("date", *self.split_by).limit(0), folder)
+
+    def _folder(self, part: tuple) -> str:
+        day, *values = part
+        below = "".join(f"/{name}={value}" for name, value in zip(self.split_by, values))
+        return f"{self.path}/date={calendar_date(day)}{below}"
 
 
 def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import day_date, minute_timestamp
 from airtally.functions.viewing import has_channel
-from airtally.incremental.change_log import ChangeLog, net_changes
+from airtally.incremental.change_log import ChangeLog, net_changes, slot_of
 from airtally.incremental.daily_totals import MINUTE_AMOUNTS, daily_figures, signed_minutes
 from airtally.incremental.device_tally import DeviceTally
 from airtally.incremental.span_store import SpanStore
@@ -76,8 +76,8 @@ class LiveDailyMetrics(LiveTable):
         super().__init__(spark, folder)
         self._table = DatedTable(spark, f"{folder}/leaderboard", _LEADERBOARD_SCHEMA)
         self._spans = SpanStore(spark, f"{folder}/spans", "channel", "code")
-        keys = {"channel": "string"}
-        self._tally = DeviceTally(spark, f"{folder}/device_days", keys, MINUTE_AMOUNTS)
+        keys, slot = {"channel": "string"}, slot_of("mac")
+        self._tally = DeviceTally(spark, f"{folder}/device_days", keys, MINUTE_AMOUNTS, slot)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         timed = timed_events(stream).select("mac", "second", *self._spans.state)
@@ -86,9 +86,7 @@ class LiveDailyMetrics(LiveTable):
     def update(self, timed: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch of timed events and rewrite the dates whose figures change."""
         self._spans.merge(batch_id, timed)
-        self._tally.add(batch_id, signed_minutes(self._spans.log.changes(batch_id)))
-
-        days = self._tally.log.changed_days(batch_id)
+        days = self._tally.add(batch_id, signed_minutes(self._spans.log.changes(batch_id)))
         totals = self._tally.totals(days)
         figures = totals.select(*daily_figures(), F.col("devices").alias("viewers"))
         self._table.replace_days(rank_channels(figures), days)

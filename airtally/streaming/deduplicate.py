@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import SECONDS_PER_DAY, event_second, period_of
-from airtally.incremental.change_log import ChangeLog
+from airtally.functions.clock import SECONDS_PER_DAY, SECONDS_PER_MINUTE, event_second, period_of
+from airtally.incremental.change_log import SLOTS, ChangeLog, slot_of
 from airtally.operators.events import device_and
 from airtally.operators.joins import join_on_values
 from airtally.schemas import EVENT_COLUMNS
@@ -19,12 +19,17 @@ _NO_DAY = -1
 
 
 class LiveDistinctEvents(LiveTable):
-    """Appends each event once. A repeat has its original's day, so only that day is searched."""
+    """Appends each event once. A repeat has its original's minute, so only that is searched.
+
+    Events without a valid time are spread over the slots by a hash of all that identifies them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = ", ".join([*(f"{name} string" for name in EVENT_COLUMNS), "day long"])
-        self._events = ChangeLog(spark, f"{folder}/events", schema, day_column="day")
+        minute = period_of(event_second(), SECONDS_PER_MINUTE)
+        slot = F.coalesce(F.pmod(minute, SLOTS), slot_of(*IDENTITY_COLUMNS))
+        self._events = ChangeLog(spark, f"{folder}/events", schema, day_column="day", slot=slot)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.update)
@@ -42,8 +47,7 @@ class LiveDistinctEvents(LiveTable):
             self._events.append(batch_id, events)
             return
         with cached(events):
-            days = [row.day for row in events.select("day").distinct().collect()]
-            known = self._events.read().where(F.col("day").isin(days))
+            known = self._events.history_near(events, "day", "day")
             # Narrowing the table to the repeats first lets a small batch be the broadcast side.
             repeats = join_on_values(known, events, IDENTITY_COLUMNS, "left_semi")
             fresh = join_on_values(events, repeats, IDENTITY_COLUMNS, "left_anti")

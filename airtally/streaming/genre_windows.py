@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import SECONDS_PER_DAY, day_date, period_of
+from airtally.functions.clock import SECONDS_PER_DAY, SECONDS_PER_MINUTE, day_date, period_of
+from airtally.incremental.change_log import SLOTS, slot_of
 from airtally.incremental.device_tally import DeviceTally
 from airtally.operators.events import timed_events
 from airtally.operators.programs import with_program
@@ -14,7 +15,7 @@ from airtally.streaming.live_table import LiveTable
 from airtally.workspace import output_folder
 
 WINDOW_LENGTH = "60 minutes"
-WINDOW_STEP = "15 minutes"
+STEP_MINUTES = 15
 _WINDOWS_SCHEMA = "window_start timestamp, genre string, event_count long, devices long, date date"
 
 
@@ -26,7 +27,10 @@ class LiveGenreWindows(LiveTable):
         self._table = DatedTable(spark, f"{folder}/genre_windows", _WINDOWS_SCHEMA)
         self._programs = programs
         keys = {"window_start": "timestamp", "genre": "string"}
-        self._tally = DeviceTally(spark, f"{folder}/device_windows", keys, ["event_count"])
+        # A window has the slots of the minutes until the next one, over which its devices spread.
+        minute = period_of(F.unix_seconds("window_start"), SECONDS_PER_MINUTE)
+        slot = F.pmod(minute + slot_of("mac") % STEP_MINUTES, SLOTS)
+        self._tally = DeviceTally(spark, f"{folder}/device_windows", keys, ["event_count"], slot)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         timed = timed_events(stream).select("mac", "second", "program_id")
@@ -34,16 +38,14 @@ class LiveGenreWindows(LiveTable):
 
     def update(self, timed: DataFrame, batch_id: int) -> None:
         """Count a micro-batch of timed events into its windows and rewrite their dates."""
-        window = F.window(F.timestamp_seconds("second"), WINDOW_LENGTH, WINDOW_STEP)
+        window = F.window(F.timestamp_seconds("second"), WINDOW_LENGTH, f"{STEP_MINUTES} minutes")
         counts = (
             with_program(timed, self._programs)
             .select("mac", "genre", window["start"].alias("window_start"))
             .withColumn("day", period_of(F.unix_seconds("window_start"), SECONDS_PER_DAY))
             .withColumn("event_count", F.lit(1))
         )
-        self._tally.add(batch_id, counts)
-
-        days = self._tally.log.changed_days(batch_id)
+        days = self._tally.add(batch_id, counts)
         windows = self._tally.totals(days).withColumn("date", day_date()).drop("day")
         self._table.replace_days(windows, days)
 

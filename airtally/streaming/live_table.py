@@ -2,7 +2,7 @@
 
 Events arrive up to days late and none may be dropped, so no watermark could ever clear Spark's
 state store. History therefore lives in tables partitioned by day, of which a micro-batch reads
-only the days that it touches. The batch id numbers each update, which makes a replay harmless.
+only the days and slots that it touches. The batch id numbers each update, so a replay is harmless.
 """
 
 from abc import ABC, abstractmethod

@@ -1,11 +1,13 @@
 """Periods in which a box keeps sending events, ended by missing heartbeats."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import SECONDS_PER_DAY, period_of
-from airtally.incremental.change_log import ChangeLog, net_rows
+from airtally.functions.clock import SECONDS_PER_DAY, epoch_day, period_of
+from airtally.incremental.change_log import ChangeLog, net_rows, slot_of
 from airtally.operators.events import viewer_events
 from airtally.operators.joins import join_on_values
 from airtally.sources.tables import stream_events
@@ -24,7 +26,8 @@ class LiveSessions(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._sessions = ChangeLog(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, net_rows, "day")
+        path = f"{folder}/sessions"
+        self._sessions = ChangeLog(spark, path, _SESSIONS_SCHEMA, net_rows, "day", slot_of("mac"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         timed = viewer_events(stream).select("mac", "second", "channel")
@@ -55,8 +58,8 @@ class LiveSessions(LiveTable):
             (F.min("first") - SESSION_GAP_SECONDS).alias("earliest"),
             (F.max("last") + SESSION_GAP_SECONDS).alias("latest"),
         )
-        first_day = bounds.agg(period_of(F.min("earliest"), SECONDS_PER_DAY)).first()[0]
-        recent = self._sessions.history().where(F.col("day") >= first_day)
+        first_day = period_of(F.col("first") - SESSION_GAP_SECONDS, SECONDS_PER_DAY)
+        recent = self._sessions.history_near(pieces, first_day, F.lit(epoch_day(datetime.date.max)))
         in_reach = (F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest"))
         return net_rows(join_on_values(recent, bounds, ["mac"], "left_semi", in_reach))
 
