@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, day_date, minute_timestamp
 from airtally.functions.expressions import constant_array
 from airtally.functions.geo import coordinates
+from airtally.functions.viewing import span_minutes
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import day_segments, each_minute, event_spans
 from airtally.sinks.parquet import gather_days
-from airtally.sinks.tsv import tsv_fields, write_tsv_lines
+from airtally.sinks.tsv import tsv_fields, write_tsv, write_tsv_lines
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import materialize, output_folder
 
@@ -37,6 +38,8 @@ MINUTE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MINUTE_COLUMNS.item
 # A written datetime is its date, the text of its minute of the day, and a fixed ending.
 _CLOCK_TEXTS = ["T{:02}:{:02}".format(*divmod(m, MINUTES_PER_HOUR)) for m in range(MINUTES_PER_DAY)]
 _DATETIME_ENDING = ":00.000Z"
+# A gzip file cannot be split, so one holds about a gigabyte of text at most.
+_MINUTES_PER_FILE = 10_000_000
 
 
 def full_segments(events: DataFrame) -> DataFrame:
@@ -56,17 +59,33 @@ def dated_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
     return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"))
 
 
+def bucketed_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
+    """The minute table plus ``date`` and the segments' ``bucket``, arranged for writing by both."""
+    by_part = _enriched(segments, programs).hint("rebalance", "day", "bucket")
+    arranged = by_part.sortWithinPartitions("day", "bucket", "mac", "minute")
+    return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"), "bucket")
+
+
 def publish_minute_table(segments: DataFrame, programs: DataFrame, output_dir: str) -> None:
     """Write the minute table as a tab-separated folder; gzip shrinks it some twentyfold.
 
     The lines of a segment differ only in the time of day, so the rest is formatted just once.
+    Without any segment, the folder holds only the header.
     """
+    path = f"{output_dir}/{MINUTE_TABLE}"
+    minutes = segments.agg(F.sum(span_minutes())).first()[0]
+    if not minutes:
+        write_tsv(minute_table(segments, programs), path)
+        return
+    enriched = _enriched(segments, programs)
+    if (files := minutes // _MINUTES_PER_FILE) > segments.rdd.getNumPartitions():
+        enriched = enriched.repartition(files, "mac", "day")
     device, _, *state = MINUTE_COLUMNS
     before, after = tsv_fields(device, day_date()), tsv_fields(F.lit(_DATETIME_ENDING), *state)
-    formatted = _enriched(segments, programs).withColumns({"before": before, "after": after})
+    formatted = enriched.withColumns({"before": before, "after": after})
     of_day = F.pmod("minute", MINUTES_PER_DAY).cast("int")
     line = F.concat("before", F.get(constant_array(_CLOCK_TEXTS, "string"), of_day), "after")
-    write_tsv_lines(each_minute(formatted), line, MINUTE_COLUMNS, f"{output_dir}/{MINUTE_TABLE}")
+    write_tsv_lines(each_minute(formatted), line, MINUTE_COLUMNS, path)
 
 
 def _enriched(segments: DataFrame, programs: DataFrame) -> DataFrame:

@@ -36,6 +36,20 @@ def test_published_minutes_are_what_the_csv_writer_would_give(spark, tmp_path):
     assert rows_of(read_back) == rows_of(minutes)
 
 
+def test_minute_table_without_rows_has_its_header(spark, empty_dir, tmp_path):
+    run_minute_level_viewership(spark, empty_dir, str(tmp_path))
+    assert written_lines(tmp_path / MINUTE_TABLE) == [["\t".join(MINUTE_COLUMNS)]]
+
+
+def test_long_silence_is_spread_over_files_by_its_minutes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airtally.metrics.minute_table._MINUTES_PER_FILE", 10_000)
+    events = [event("A", f"2024-{month}-01 00:00:00", "One") for month in ("01", "02")]
+    data_dir = write_tables(tmp_path / "in", raw_viewership_data=events)
+    run_minute_level_viewership(spark, data_dir, str(tmp_path))
+    rows = [len(part) - 1 for part in written_lines(tmp_path / MINUTE_TABLE)]
+    assert (len(rows), sum(rows)) == (4, 31 * 1440 + 1)
+
+
 def test_replacing_days_updates_empties_and_keeps_dates(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "table"), "value string, date date")
 
