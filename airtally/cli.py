@@ -14,9 +14,13 @@ from airtally.sinks.parquet import store_table
 
 # The options that some jobs have, by the name of the job's parameter.
 _JOB_OPTIONS = {
-    "run_date": (datetime.date.fromisoformat, "load the files landed up to this date"),
-    "target_date": (datetime.date.fromisoformat, "the date to predict"),
-    "delivery_number": (int, "the delivery's place in the sequence of deliveries, from 1"),
+    "run_date": {"type": datetime.date.fromisoformat, "help": "take the files landed by this date"},
+    "target_date": {"type": datetime.date.fromisoformat, "help": "the date to predict"},
+    "training_days": {"type": int, "help": "learn from this many days before the target date"},
+    "delivery_number": {"type": int, "help": "the delivery's place, if not found by its content"},
+    "event_files": {"nargs": "+", "metavar": "NAME", "help": "read only these event files"},
+    "program_file": {"metavar": "NAME", "help": "read this program file instead of the newest"},
+    "from_output": {"action": "store_true", "help": "the input is an earlier run's output folder"},
 }
 
 
@@ -31,9 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="folder for what the job writes or returns")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for parameter in inspect.signature(job).parameters.keys() & _JOB_OPTIONS.keys():
-            kind, meaning = _JOB_OPTIONS[parameter]
             flag = "--" + parameter.replace("_", "-")
-            command.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=meaning)
+            command.add_argument(flag, default=argparse.SUPPRESS, **_JOB_OPTIONS[parameter])
     return parser
 
 

@@ -1,5 +1,7 @@
 """The whole batch run, from landed files to the six published folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.metrics import daily
@@ -44,22 +46,37 @@ def published_overview(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def run_audience_batch_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Turn landed event files and the newest program file into all published tables."""
-    folder = output_folder(spark, output_dir)
-    event_files = read_landed_files(spark, data_dir, EVENT_FILES)
-    program_files = read_landed_files(spark, data_dir, PROGRAM_FILES)
+def publish_audience(event_files: DataFrame, program_files: DataFrame, output_dir: str) -> None:
+    """One run: write all six folders from the given event files and the newest program file."""
+    spark = event_files.sparkSession
     events, programs = side_by_side(
         spark,
-        lambda: ingest_event_files(event_files, folder),
+        lambda: ingest_event_files(event_files, output_dir),
         lambda: materialize_table(newest_programs(program_files)),
     )
     segments = materialize(full_segments(events))
     side_by_side(
         spark,
-        lambda: publish_daily_metrics(segments, folder),
-        lambda: publish_minute_table(segments, programs, folder),
+        lambda: publish_daily_metrics(segments, output_dir),
+        lambda: publish_minute_table(segments, programs, output_dir),
+    )
+
+
+def run_audience_batch_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    event_files: Sequence[str] | None = None,
+    program_file: str | None = None,
+) -> DataFrame:
+    """Turn landed event files and the newest program file into all published tables.
+
+    Event files and the program file can be chosen by name; no other file is then read.
+    """
+    folder = output_folder(spark, output_dir)
+    publish_audience(
+        read_landed_files(spark, data_dir, EVENT_FILES, event_files),
+        read_landed_files(spark, data_dir, PROGRAM_FILES, [program_file] if program_file else None),
+        folder,
     )
     return published_overview(spark, folder)

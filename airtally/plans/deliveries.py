@@ -1,25 +1,24 @@
 """Applying a day's delivery, with its late and resent events, to stored tables.
 
-Deliveries are numbered from 1, and the events loaded before them are version 0. A number is
-applied once, so a job can be run again after a stop and reports the same changes.
+Deliveries are numbered from 1, and the events loaded before them are version 0. A delivery is known
+by its content: a new one takes the next number, and one that is sent again, or run again after a
+stop, keeps its number and reports the same changes.
 """
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import minute_timestamp
 from airtally.incremental.daily_totals import DailyTotalsStore
+from airtally.incremental.delivery_register import DeliveryRegister
 from airtally.incremental.span_store import SpanStore
 from airtally.operators.events import timed_events
 from airtally.operators.joins import join_on_values
 from airtally.sources.tables import read_delivery, read_events
 from airtally.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
 SPAN_STATE = ("channel", "program_id", "code")
 
 
@@ -55,34 +54,46 @@ def compare_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _updates(
-    spark: SparkSession, data_dir: str, spans: SpanStore, delivery_number: int
-) -> Iterator[tuple[int, DataFrame]]:
-    """Versions and timed events: the delivery, and before the first one the loaded events."""
-    if delivery_number < 1:
-        raise ValueError("deliveries are numbered from 1")
-    if delivery_number < spans.log.next_version():
-        log.warning("delivery %d is merged already; a new one needs a new number", delivery_number)
-    if delivery_number == 1:
-        yield 0, timed_events(read_events(spark, data_dir))
-    yield delivery_number, timed_events(read_delivery(spark, data_dir))
+def _apply_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    register: DeliveryRegister,
+    number: int | None,
+    merge: Callable[[int, DataFrame], None],
+) -> int:
+    """Merge the delivery, and before the first one the loaded events; return its number."""
+    delivery = read_delivery(spark, data_dir)
+    with register.applying(delivery, number) as version:
+        if version == 1:
+            merge(0, timed_events(read_events(spark, data_dir)))
+        merge(version, timed_events(delivery))
+    return version
 
 
 def run_merge_daily_delivery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_number: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_number: int | None = None,
 ) -> DataFrame:
     """Merge the next delivery into the stored span table and show what it changed."""
-    store = SpanStore(spark, f"{output_folder(spark, output_dir)}/spans", *SPAN_STATE)
-    for version, timed in _updates(spark, data_dir, store, delivery_number):
-        store.merge(version, timed)
-    return spans_with_changes(store, delivery_number)
+    folder = output_folder(spark, output_dir)
+    store = SpanStore(spark, f"{folder}/spans", *SPAN_STATE)
+    register = DeliveryRegister(spark, f"{folder}/span_deliveries")
+    version = _apply_delivery(spark, data_dir, register, delivery_number, store.merge)
+    return spans_with_changes(store, version)
 
 
 def run_restate_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_number: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_number: int | None = None,
 ) -> DataFrame:
     """Restate the stored daily metrics after the next delivery; show old and new figures."""
-    store = DailyTotalsStore(spark, output_folder(spark, output_dir))
-    for version, timed in _updates(spark, data_dir, store.spans, delivery_number):
-        store.apply(version, timed)
-    return compare_figures(store.figures(through=delivery_number - 1), store.table.read())
+    folder = output_folder(spark, output_dir)
+    store = DailyTotalsStore(spark, folder)
+    register = DeliveryRegister(spark, f"{folder}/metric_deliveries")
+    version = _apply_delivery(spark, data_dir, register, delivery_number, store.apply)
+    after = store.table.read() if version == register.last_number() else store.figures(version)
+    return compare_figures(store.figures(through=version - 1), after)

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import MINUTES_PER_HOUR
 from airtally.operators.ordering import with_position
 from airtally.operators.spans import day_segments, event_spans
-from airtally.plans.batch import publish_daily_metrics
+from airtally.plans.batch import publish_daily_metrics, run_audience_batch_job
 from airtally.sinks.parquet import no_rows
 from airtally.sinks.published import DAILY_TABLES, REACH_AND_TRP, TOP_CHANNELS, TOTAL_HOURS
 from airtally.sinks.tsv import write_tsv
@@ -37,31 +38,68 @@ class Report:
     missing: list[str]
 
 
-def build_report(spark: SparkSession, published_dir: str) -> Report:
-    """Rankings, the top channels and previews, from whichever published folders exist."""
-    tables, extracts, missing = {}, {}, []
+def deliver_report(spark: SparkSession, published_dir: str, report_dir: str) -> Report:
+    """Write the rankings, the top channels and previews; ``published_dir`` is only read."""
+    tables = _read_published(spark, published_dir)
+    extracts = {"rankings": _rankings(spark, tables)}
+    if TOP_CHANNELS.name in tables:
+        extracts[TOP_CHANNELS.name] = tables[TOP_CHANNELS.name]
+    return _deliver(spark, tables, extracts, report_dir)
+
+
+def deliver_channel_report(spark: SparkSession, published_dir: str, report_dir: str) -> Report:
+    """Write each channel's figures for the whole period, and previews of the published folders.
+
+    ``published_dir`` is only read. The figures of a folder that is missing are null.
+    """
+    tables = _read_published(spark, published_dir)
+    return _deliver(spark, tables, {"channels": _channel_totals(spark, tables)}, report_dir)
+
+
+def _read_published(spark: SparkSession, published_dir: str) -> dict[str, DataFrame]:
+    tables = {}
     for table in DAILY_TABLES:
         if exists(spark, table.path(published_dir)):
-            rows = tables[table.name] = table.read(spark, published_dir)
-            extracts[f"preview_{table.name}"] = table.ordered(rows).limit(PREVIEW_ROWS)
+            tables[table.name] = table.read(spark, published_dir)
         else:
             log.warning("%s is missing and left out of the report", table.path(published_dir))
-            missing.append(table.name)
-    if TOP_CHANNELS.name in tables:
-        extracts[TOP_CHANNELS.name] = tables[TOP_CHANNELS.name]
-    extracts["rankings"] = _rankings(spark, tables)
-    return Report(extracts, missing)
+    return tables
 
 
-def deliver_report(spark: SparkSession, published_dir: str) -> Report:
-    """Build the report and write each extract to a folder below ``<published_dir>/report``."""
-    report = build_report(spark, published_dir)
+def _deliver(
+    spark: SparkSession, tables: dict[str, DataFrame], extracts: dict[str, DataFrame], folder: str
+) -> Report:
+    extracts = extracts | {
+        f"preview_{table.name}": table.ordered(tables[table.name]).limit(PREVIEW_ROWS)
+        for table in DAILY_TABLES
+        if table.name in tables
+    }
     writes = (
-        functools.partial(write_tsv, rows, f"{published_dir}/report/{name}")
-        for name, rows in report.extracts.items()
+        functools.partial(write_tsv, rows, f"{folder}/{name}") for name, rows in extracts.items()
     )
     side_by_side(spark, *writes)
-    return report
+    return Report(extracts, [table.name for table in DAILY_TABLES if table.name not in tables])
+
+
+def _channel_totals(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """The channel-days of all folders are stacked, so one aggregate does without any join."""
+    rows = no_rows(spark, "channel string, minutes long, trp long, reach double, rank int")
+    # Published hours are whole minutes, which add up without rounding errors.
+    minutes = F.round(F.col("total_viewership_hours") * MINUTES_PER_HOUR).cast("long")
+    taken = {
+        TOTAL_HOURS.name: [minutes.alias("minutes")],
+        REACH_AND_TRP.name: ["trp", "reach"],
+        TOP_CHANNELS.name: ["rank"],
+    }
+    for name in sorted(taken.keys() & tables.keys()):
+        stacked = tables[name].select("channel", *taken[name])
+        rows = rows.unionByName(stacked, allowMissingColumns=True)
+    return rows.groupBy("channel").agg(
+        (F.sum("minutes") / MINUTES_PER_HOUR).alias("total_viewership_hours"),
+        F.sum("trp").alias("trp"),
+        F.avg("reach").alias("average_reach"),
+        F.when(F.lit(TOP_CHANNELS.name in tables), F.count("rank")).alias("top_ten_days"),
+    )
 
 
 def _rankings(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -78,10 +116,29 @@ def _rankings(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_report_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_output: bool = False
+) -> DataFrame:
+    """Deliver the report on the daily metrics, and return its rankings.
+
+    The metrics are first published from the events, unless the input is an earlier run's output.
+    """
+    folder = output_folder(spark, output_dir)
+    if not from_output:
+        spans = event_spans(read_events(spark, data_dir), "channel", "code")
+        publish_daily_metrics(day_segments(spans), folder)
+    published_dir = data_dir if from_output else folder
+    return deliver_report(spark, published_dir, f"{folder}/report").extracts["rankings"]
+
+
+def run_published_channel_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_output: bool = False
 ) -> DataFrame:
-    """Publish the daily metrics, deliver the report on them, and return its rankings."""
+    """Report each channel's hours, TRP, mean reach and top-ten days from published folders.
+
+    The batch job runs first and publishes them, unless the input is an earlier run's output.
+    """
     folder = output_folder(spark, output_dir)
-    spans = event_spans(read_events(spark, data_dir), "channel", "code")
-    publish_daily_metrics(day_segments(spans), folder)
-    return deliver_report(spark, folder).extracts["rankings"]
+    if not from_output:
+        run_audience_batch_job(spark, data_dir, folder)
+    published_dir = data_dir if from_output else folder
+    return deliver_channel_report(spark, published_dir, f"{folder}/report").extracts["channels"]

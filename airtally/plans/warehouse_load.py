@@ -1,6 +1,7 @@
 """The daily run that keeps the warehouse's minute table current from the landed files."""
 
 import datetime
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,79 +10,113 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import calendar_date
 from airtally.incremental.change_log import ChangeLog, net_rows
 from airtally.incremental.span_store import SpanStore
-from airtally.metrics.minute_table import MINUTE_SCHEMA, MINUTE_TABLE, dated_minute_table
+from airtally.metrics.minute_table import MINUTE_SCHEMA, MINUTE_TABLE, bucketed_minute_table
 from airtally.operators.events import STATE_COLUMNS, timed_events
-from airtally.operators.programs import with_program
+from airtally.operators.programs import unique_programs
 from airtally.operators.spans import day_segments
+from airtally.plans.ingest import ParsedFiles
 from airtally.sinks.parquet import DatedTable
-from airtally.sources.event_files import flatten_events, parse_event_files
-from airtally.sources.landing import EVENT_FILES, read_landed_files, spread_files
+from airtally.sinks.tsv import write_tsv
+from airtally.sources.landing import EVENT_FILES, read_file_revisions
 from airtally.sources.tables import read_programs
-from airtally.steps import with_retries
+from airtally.steps import side_by_side, with_retries
 from airtally.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 RETRIES = 3
 RETRY_DELAY_SECONDS = 10.0
-_TABLE_SCHEMA = f"{MINUTE_SCHEMA}, date date"
-_RECORD_SCHEMA = (
-    "day long, version int, program_id string, program_name string, genre string, sign long"
-)
+# A day is stored in this many buckets of devices, each of which can be replaced on its own.
+DEVICE_BUCKETS = 8
+_TABLE_SCHEMA = f"{MINUTE_SCHEMA}, date date, bucket int"
+_FILES_SCHEMA = "file_name string, revision string"
+# What the table was made from: the entries of the program map, and a row that counts span versions.
+_SOURCES_SCHEMA = "program_id string, program_name string, genre string, spans int, sign long"
 
 
 class WarehouseLoad:
     """The warehouse table under ``output_dir``, its Parquet export, and the state behind both.
 
-    A run parses only the file dates that have new files, and writes minutes only for the days
-    that these or the program map change. Each step records its result last and can be
-    repeated, so retries, restarts and reruns all end in the same table.
+    A run parses only the file dates that have new or rewritten files. It writes minutes only for
+    the parts, each a day and a bucket of devices, that these or the program map change. Each step
+    records its result last and can be repeated, so retries, restarts and reruns all end alike.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.exported = DatedTable(spark, f"{output_dir}/export/{MINUTE_TABLE}", _TABLE_SCHEMA)
-        self.table = DatedTable(spark, f"{output_dir}/warehouse/{MINUTE_TABLE}", _TABLE_SCHEMA)
+        self.exported, self.table = (
+            DatedTable(spark, f"{output_dir}/{place}/{MINUTE_TABLE}", _TABLE_SCHEMA, ("bucket",))
+            for place in ("export", "warehouse")
+        )
+        self._spark, self._reports = spark, f"{output_dir}/skipped_input"
         self._spans = SpanStore(spark, f"{output_dir}/state/spans", *STATE_COLUMNS)
-        self._merged_files = ChangeLog(spark, f"{output_dir}/state/files", "file_name string")
-        self._loaded_days = ChangeLog(spark, f"{output_dir}/state/days", _RECORD_SCHEMA, net_rows)
+        self._merged_files = ChangeLog(spark, f"{output_dir}/state/files", _FILES_SCHEMA)
+        self._sources = ChangeLog(spark, f"{output_dir}/state/sources", _SOURCES_SCHEMA, net_rows)
 
     def merge_files(self, files: DataFrame) -> None:
-        """Merge the events of files that are not merged yet into the stored timelines."""
-        new = materialize(files.drop("body").join(self._merged_files.read(), "file_name", "anti"))
+        """Merge the events of files that are not merged yet in their present revision.
+
+        What cannot be read is logged, and listed in a new folder below ``skipped_input``.
+        """
+        new = files.join(self._merged_files.read(), ["file_name", "revision"], "anti")
         dates = [row.file_date for row in new.select("file_date").distinct().collect()]
         if not dates:
             return
         # Whole dates are read again, which is harmless and keeps file bodies out of a join.
-        parsed = parse_event_files(spread_files(files.where(F.col("file_date").isin(dates))))
-        self._spans.merge(self._spans.log.next_version(), timed_events(flatten_events(parsed)))
-        self._merged_files.append(self._merged_files.next_version(), new.select("file_name"))
-
-    def find_stale_days(self, programs: DataFrame) -> DataFrame:
-        """The days that new spans or a changed program map make differ from the loaded table.
-
-        On record for each loaded ``day`` are the versions of the spans and the entries of the map
-        that it was made from. Returned are the signed changes that this record needs. Only
-        versions that are not on it are read, so the cost does not grow with the stored history.
+        parsed = ParsedFiles.of(files.where(F.col("file_date").isin(dates)))
+        version = self._merged_files.next_version()
+        timed, report = timed_events(parsed.events()), f"{self._reports}/load_{version}"
+        side_by_side(
+            self._spark,
+            lambda: self._spans.merge(self._spans.log.next_version(), timed),
+            lambda: write_tsv(parsed.skipped_input(), report),
+            parsed.log_totals,
+        )
+        self._merged_files.append(version, parsed.table.select("file_name", "revision"))
+
+    def changed_sources(self, programs: DataFrame) -> DataFrame:
+        """The signed changes that bring the record of what is loaded up to date."""
+        spans = self._spark.range(1).select(F.lit(self._spans.log.next_version()).alias("spans"))
+        due = unique_programs(programs).unionByName(spans, allowMissingColumns=True)
+        loaded = self._sources.history().withColumn("sign", -F.col("sign"))
+        return materialize(net_rows(loaded.unionByName(due.withColumn("sign", F.lit(1)))))
+
+    def stale_parts(self, changed: DataFrame) -> list[tuple[int, int]]:
+        """The epoch days and buckets in which the table differs from its ``changed`` sources.
+
+        Spans that were loaded before are read only if the program map has changed.
         """
-        loaded = self._loaded_days.read()
-        first_new = loaded.agg(F.zeroifnull(F.max("version") + 1)).first()[0]
-        sources = loaded.select("day", "program_id", "version")
-        for version in range(first_new, self._spans.log.next_version()):
-            changed = day_segments(self._spans.log.changes(version))
-            sources = sources.union(changed.select("day", "program_id", F.lit(version)).distinct())
-        due = with_program(sources, programs).withColumn("sign", F.lit(1))
-        return materialize(net_rows(due.unionByName(loaded.withColumn("sign", -F.col("sign")))))
-
-    def export(self, days: list[int], programs: DataFrame) -> None:
-        """Write the minutes of the given epoch days to the export, one folder per date."""
-        spans = self._spans.log.read().where(F.col("closing_day") >= min(days))
-        segments = day_segments(spans).where(F.col("day").isin(days))
-        self.exported.replace_days(dated_minute_table(segments, programs), days)
-
-    def load(self, days: list[int], stale: DataFrame) -> None:
-        """Replace the given days of the table by their export, and record them as loaded."""
-        self.table.replace_days(self.exported.read(days), days)
-        self._loaded_days.append(self._loaded_days.next_version(), stale)
+        stored = self._spans.log.next_version()
+        counted, loaded, renamed = changed.agg(
+            F.count("spans"),
+            F.max(F.when(F.col("sign") < 0, F.col("spans"))),
+            F.count("program_id"),
+        ).first()
+        first_new = (loaded or 0) if counted else stored
+        stale = [self._spans.log.changes(version) for version in range(first_new, stored)]
+        if renamed and first_new:
+            stale.append(self._spans.log.history().join(changed, "program_id", "semi"))
+        if not stale:
+            return []
+        segments = _bucketed_segments(functools.reduce(DataFrame.unionByName, stale))
+        return sorted(map(tuple, segments.select("day", "bucket").distinct().collect()))
+
+    def export(self, parts: list[tuple[int, int]], programs: DataFrame) -> None:
+        """Write the minutes of the given parts to the export, one folder per date."""
+        spans = self._spans.log.read().where(F.col("closing_day") >= min(parts)[0])
+        wanted = [day * DEVICE_BUCKETS + bucket for day, bucket in parts]
+        is_wanted = (F.col("day") * DEVICE_BUCKETS + F.col("bucket")).isin(wanted)
+        segments = _bucketed_segments(spans).where(is_wanted)
+        self.exported.replace_parts(bucketed_minute_table(segments, programs), parts)
+
+    def load(self, parts: list[tuple[int, int]], changed: DataFrame) -> None:
+        """Replace the given parts of the table by their export, and record what they came from."""
+        self.table.replace_parts(self.exported.read_parts(parts), parts)
+        self._sources.append(self._sources.next_version(), changed)
+
+
+def _bucketed_segments(spans: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("mac"), DEVICE_BUCKETS).cast("int")
+    return day_segments(spans).withColumn("bucket", bucket)
 
 
 def load_warehouse(
@@ -97,21 +132,29 @@ def load_warehouse(
         return with_retries(step, RETRIES, retry_delay_seconds)
 
     def landed_files() -> DataFrame:
-        files = read_landed_files(spark, input_dir, EVENT_FILES)
+        # A file of no bytes without a date in its name has none, but is to be reported as well.
+        dated = F.coalesce("file_date", F.lit(run_date))
+        files = read_file_revisions(spark, input_dir, EVENT_FILES).withColumn("file_date", dated)
         return files.where(F.col("file_date") <= run_date)
 
     warehouse = WarehouseLoad(spark, output_dir)
     programs = read_programs(spark, input_dir)
     attempt(lambda: warehouse.merge_files(landed_files()))
-    stale = attempt(lambda: warehouse.find_stale_days(programs))
-    days = sorted(row.day for row in attempt(stale.select("day").distinct().collect))
-    if days:
-        attempt(lambda: warehouse.export(days, programs))
-        attempt(lambda: warehouse.load(days, stale))
-    log.info("the run for %s loaded %d days", run_date, len(days))
+    changed = attempt(lambda: warehouse.changed_sources(programs))
+    parts = attempt(lambda: warehouse.stale_parts(changed))
+    if parts:
+        attempt(lambda: warehouse.export(parts, programs))
+        attempt(lambda: warehouse.load(parts, changed))
+    days = sorted({day for day, _ in parts})
+    log.info("the run for %s loaded %d parts of %d days", run_date, len(parts), len(days))
     return [calendar_date(day) for day in days]
 
 
+def newest_file_date(spark: SparkSession, input_dir: str) -> datetime.date | None:
+    """The last date on which an event file has landed."""
+    return read_file_revisions(spark, input_dir, EVENT_FILES).agg(F.max("file_date")).first()[0]
+
+
 def device_day_coverage(minutes: DataFrame) -> DataFrame:
     """What the warehouse table holds per device and date."""
     return minutes.groupBy("MAC_ID", "date").agg(
@@ -136,7 +179,7 @@ def run_daily_warehouse_load(
     folder = output_folder(spark, output_dir)
     run_dates = [run_date]
     if run_date is None:
-        newest = read_landed_files(spark, data_dir, EVENT_FILES).agg(F.max("file_date")).first()[0]
+        newest = newest_file_date(spark, data_dir)
         run_dates = [newest - datetime.timedelta(days=1), newest] if newest else []
     for date in run_dates:
         load_warehouse(spark, date, data_dir, folder)

@@ -14,9 +14,11 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, *steps: Callable[[], Result], at_once: int | None = None
+) -> list[Result]:
     """Submit independent Spark actions together, so that a small one leaves no cores idle."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 

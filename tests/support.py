@@ -112,6 +112,11 @@ def land_files(folder: Path, files: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path) -> dict[Path, int]:
+    """The part files at any depth below ``folder``, with the times at which they were written."""
+    return {part: part.stat().st_mtime_ns for part in folder.rglob("part-*")}
+
+
 def written_lines(folder: Path) -> list[list[str]]:
     """The lines of each part file of a text folder, in the order of the parts."""
 

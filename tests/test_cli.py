@@ -1,9 +1,13 @@
 """The command line."""
 
+import datetime
+import json
+
 import pytest
 
 from airtally import catalog, cli
-from tests.support import defined_rows, rows_of
+from airtally.sinks.tsv import read_tsv
+from tests.support import data_files, defined_rows, event, land_files, rows_of, written_lines
 
 
 def run(spark, *arguments) -> None:
@@ -31,3 +35,54 @@ def test_options_reach_the_jobs_that_have_them_and_no_others(spark, odd_dir, cap
     assert "2024-03-09" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run(spark, "top_channels", "--input", odd_dir, "--target-date", "2024-03-09")
+
+
+def test_reports_on_a_batch_runs_output_leave_it_unchanged(spark, odd_dir, tmp_path):
+    published = tmp_path / "published"
+    run(spark, "audience_batch_job", "--input", odd_dir, "--output", published, "--show", 0)
+    before = data_files(published)
+    for job in ("published_channel_report", "report_extracts"):
+        run(spark, job, "--input", published, "--from-output", "--output", tmp_path, "--show", 0)
+
+    assert data_files(published) == before
+    schema = (
+        "channel string, total_viewership_hours double, trp long, average_reach double, "
+        "top_ten_days long"
+    )
+    channels = read_tsv(spark, f"{tmp_path}/report/channels", schema)
+    assert rows_of(channels) == defined_rows(odd_dir, "published_channel_report")
+    assert len(list(tmp_path.glob("report/preview_*"))) == 4
+    assert written_lines(tmp_path / "report/rankings")
+
+
+def test_refresh_reads_only_the_table_that_the_daily_load_keeps(spark, odd_dir, tmp_path):
+    places = ("--output", tmp_path, "--show", 0)
+    with pytest.raises(FileNotFoundError):
+        run(spark, "warehouse_metrics_refresh", "--input", tmp_path, "--from-output", *places)
+    run(spark, "daily_warehouse_load", "--input", odd_dir, "--run-date", "2024-03-03", *places)
+    before = data_files(tmp_path)
+    for _ in range(2):
+        run(spark, "warehouse_metrics_refresh", "--input", tmp_path, "--from-output", *places)
+
+    assert data_files(tmp_path).items() > before.items()
+    reach = spark.read.parquet(f"{tmp_path}/warehouse/reach_and_trp")
+    expected = [row[:4] for row in defined_rows(odd_dir, "warehouse_metrics_refresh")]
+    assert rows_of(reach.select("channel", "view_date", "trp", "reach")) == expected
+
+
+def test_batch_job_reads_the_chosen_files_only(spark, tmp_path):
+    def file(name: str, day: int, body: str) -> tuple:
+        return name, datetime.date(2024, 3, day), body
+
+    sent = {mac: {"k": [event(mac, "2024-03-01 10:00:00", program_id="1")]} for mac in "ABC"}
+    files = [file(f"{mac}.json", 1, json.dumps(body)) for mac, body in sent.items()]
+    files += [file("p.txt", day, f"program_id\tprogram_name\n1\tEdition {day}") for day in (1, 2)]
+    job = ("audience_batch_job", "--input", land_files(tmp_path / "in", files), "--show", 0)
+    chosen = ("--event-files", "20240301_A.json", "20240301_C.json")
+    run(spark, *job, "--output", tmp_path, *chosen, "--program-file", "20240301_p.txt")
+
+    parts = written_lines(tmp_path / "minute_level_viewership")
+    minutes = [line.split("\t") for part in parts for line in part[1:]]
+    assert sorted((row[0], row[-2]) for row in minutes) == [("A", "Edition 1"), ("C", "Edition 1")]
+    with pytest.raises(FileNotFoundError, match="typo.json"):
+        run(spark, *job, *chosen, "typo.json")

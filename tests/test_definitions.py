@@ -11,7 +11,7 @@ from tests.support import rows_of, sql_rows
 
 JOBS = catalog.jobs()
 DEFINED = [name for name in JOBS if catalog.sql_definition(name)]
-NEED_A_FILE = ("audience_batch_job", "ingest_event_files")
+NEED_A_FILE = ("audience_batch_job", "ingest_event_files", "published_channel_report")
 DOCUMENTED = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
 
 

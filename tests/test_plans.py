@@ -3,11 +3,14 @@
 import datetime
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
+from airtally.incremental.delivery_register import DeliveryRegister
 from airtally.metrics import daily
 from airtally.metrics.minute_table import MINUTE_SCHEMA, MINUTE_TABLE, run_minute_level_viewership
 from airtally.plans import deliveries, program_map, report, warehouse_chain, warehouse_load
+from airtally.plans.backfill import run_rolling_week_backfill
 from airtally.plans.batch import run_audience_batch_job
 from airtally.plans.ingest import run_ingest_event_files
 from airtally.plans.warehouse_load import WarehouseLoad, device_day_coverage, load_warehouse
@@ -15,12 +18,17 @@ from airtally.schemas import EVENT_SCHEMA
 from airtally.sinks.parquet import DatedTable
 from airtally.sinks.published import TOP_CHANNELS
 from airtally.sinks.tsv import read_tsv
+from airtally.sources.landing import EVENT_FILES, read_landed_files
 from tests.odd_data import ODD_PROGRAM_FILES, odd_tables
 from tests.support import (
+    PROGRAMS,
+    arrow_table,
+    data_files,
     defined_rows,
     event,
     land_files,
     rows_of,
+    timeline_rows,
     write_tables,
     written_lines,
 )
@@ -61,7 +69,7 @@ def test_ingest_without_any_key_fails_and_keeps_the_earlier_output(spark, tmp_pa
 def test_report_goes_on_without_a_missing_folder(spark, odd_dir, tmp_path):
     daily.run_total_viewership_hours(spark, odd_dir, str(tmp_path))
     daily.run_top_channels(spark, odd_dir, str(tmp_path))
-    delivered = report.deliver_report(spark, str(tmp_path))
+    delivered = report.deliver_report(spark, str(tmp_path), f"{tmp_path}/report")
 
     assert delivered.missing == ["average_viewing_duration", "reach_and_trp"]
     expected = [row for row in defined_rows(odd_dir, "report_extracts") if row[0] == "hours"]
@@ -71,6 +79,36 @@ def test_report_goes_on_without_a_missing_folder(spark, odd_dir, tmp_path):
     preview = read_tsv(spark, f"{tmp_path}/report/preview_top_channels", TOP_CHANNELS.schema)
     assert preview.collect() == TOP_CHANNELS.read(spark, str(tmp_path)).take(5)
 
+    totals = report.deliver_channel_report(spark, str(tmp_path), f"{tmp_path}/report")
+    hours = """SELECT channel, sum(earned) / 60, NULL, NULL FROM minutes
+        WHERE channel IS NOT NULL GROUP BY channel"""
+    channels = totals.extracts["channels"].drop("top_ten_days")
+    assert rows_of(channels) == timeline_rows(odd_dir, hours)
+
+
+def test_backfill_runs_each_week_alone_and_can_repeat_one_run(spark, tmp_path):
+    bodies = [body for _, _, body in odd_tables(seed=1)["event_files"]]
+    files = [(f"{day}.json", march(day), body) for day, body in zip((2, 8, 9), bodies)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        event_files=[("no keys.json", march(1), "{}"), *files],
+        program_files=[("p.txt", march(9), "program_id\tprogram_name\n10\tNamed")],
+    )
+    output, expected = tmp_path / "out", []
+    for day, week in ((2, files[:1]), (8, files[:2]), (9, files[1:])):
+        rows = defined_rows(write_tables(tmp_path / "week", event_files=week), "audience_batch_job")
+        expected += [(march(day), *row[:3], *row[4:6]) for row in rows]
+    assert rows_of(run_rolling_week_backfill(spark, data_dir, str(output))) == expected
+    for day, is_named in ((8, False), (9, True)):
+        lines = written_lines(output / f"run_{march(day)}" / MINUTE_TABLE)
+        assert ("Named" in str(lines)) == is_named
+
+    before = data_files(output)
+    repeated = run_rolling_week_backfill(spark, data_dir, str(output), run_date=march(8))
+    assert rows_of(repeated) == [row for row in expected if row[0] == march(8)]
+    replaced = before.items() ^ data_files(output).items()
+    assert {part.parents[1].name for part, _ in replaced} == {"run_2024-03-08"}
+
 
 def test_rerun_of_the_warehouse_chain_replaces_both_tables(spark, odd_dir, sample_dir, tmp_path):
     warehouse_chain.run_warehouse_script_chain(spark, sample_dir, str(tmp_path))
@@ -112,19 +150,60 @@ def test_daily_load_rewrites_only_the_days_that_change(spark, tmp_path):
     assert rows_of(coverage) == defined_rows(data_dir, "daily_warehouse_load")
 
 
+@pytest.fixture
+def landing(tmp_path):
+    """A folder for loose event files, with an empty program map."""
+    folder = tmp_path / "in"
+    folder.mkdir()
+    pq.write_table(arrow_table([], PROGRAMS), folder / "program_mapping.parquet")
+    return folder
+
+
+def test_daily_load_opens_no_merged_file_and_rewrites_one_bucket_for_a_late_device(
+    spark, landing, tmp_path
+):
+    first = [event(f"box {number}", "2024-03-01 10:00:00", "One") for number in range(60)]
+    land_files(landing, [("a.json", march(1), json.dumps({"k": first}))])
+    load_warehouse(spark, march(1), str(landing), f"{tmp_path}/out")
+    before = data_files(tmp_path / "out/warehouse")
+
+    # A made-up, wrong checksum file, with which Hadoop refuses to read the merged file's body.
+    (landing / ".20240301_a.json.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4096))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_landed_files(spark, str(landing), EVENT_FILES).collect()
+    late = [event("box 7", "2024-03-01 09:00:00", "Two")]
+    land_files(landing, [("b.json", march(2), json.dumps({"k": late}))])
+    assert load_warehouse(spark, march(2), str(landing), f"{tmp_path}/out", 0) == [march(1)]
+    replaced = before.items() ^ data_files(tmp_path / "out/warehouse").items()
+    assert (len({part.parent for part, _ in replaced}), len(before)) == (1, 8)
+
+
+def test_daily_load_reports_a_cut_off_file_and_loads_it_once_it_is_complete(
+    spark, landing, tmp_path, caplog
+):
+    body, output = json.dumps({"k": [event("A", "2024-03-01 10:00:00")]}), tmp_path / "out"
+    land_files(landing, [("a.json", march(1), body[:-9]), ("b.json", march(1), "")])
+    assert load_warehouse(spark, march(1), str(landing), str(output)) == []
+    assert "skipped 2 invalid files" in caplog.text
+    assert "20240301_a.json\\tinvalid" in str(written_lines(output / "skipped_input/load_0"))
+
+    land_files(landing, [("a.json", march(1), body)])
+    assert load_warehouse(spark, march(2), str(landing), str(output)) == [march(1)]
+
+
 def test_daily_load_retries_and_a_restart_completes_partial_days(
     spark, odd_dir, tmp_path, monkeypatch
 ):
-    replace_days, failures = DatedTable.replace_days, []
+    replace_parts, failures = DatedTable.replace_parts, []
 
-    def unreliable(table, rows, days):
+    def unreliable(table, rows, parts):
         if "/warehouse/" in table.path and len(failures) < warehouse_load.RETRIES + 2:
-            failures.append(days)
-            replace_days(table, rows.limit(5), [])
+            failures.append(parts)
+            replace_parts(table, rows.limit(5), [])
             raise OSError("made-up storage failure")
-        replace_days(table, rows, days)
+        replace_parts(table, rows, parts)
 
-    monkeypatch.setattr(DatedTable, "replace_days", unreliable)
+    monkeypatch.setattr(DatedTable, "replace_parts", unreliable)
     with pytest.raises(OSError):
         load_warehouse(spark, march(3), odd_dir, str(tmp_path), retry_delay_seconds=0)
     assert len(failures) == 4
@@ -141,6 +220,33 @@ def test_delivery_can_be_merged_again_under_its_own_or_a_new_number(spark, odd_d
     assert rows_of(resent) == [(*span, "unchanged") for *span, _ in expected]
 
 
+def test_other_delivery_takes_the_next_number_and_cannot_take_a_used_one(spark, tmp_path):
+    def merge(mac: str, **options) -> list[tuple]:
+        data_dir = write_tables(tmp_path / mac, next_delivery=[event(mac, "2024-03-01 10:00:00")])
+        merged = deliveries.run_merge_daily_delivery(spark, data_dir, f"{tmp_path}/out", **options)
+        return rows_of(merged.select("mac", "change"))
+
+    assert merge("A") == [("A", "inserted")]
+    with pytest.raises(ValueError, match="delivery 1 had other content"):
+        merge("B", delivery_number=1)
+    assert merge("B") == [("A", "unchanged"), ("B", "inserted")]
+    stored = data_files(tmp_path / "out")
+    assert merge("B") == [("A", "unchanged"), ("B", "inserted")]
+    assert merge("A") == [("A", "inserted")]
+    assert data_files(tmp_path / "out") == stored
+
+
+def test_stopped_delivery_must_be_completed_before_another(spark, tmp_path):
+    register, first, second = DeliveryRegister(spark, str(tmp_path)), spark.range(1), spark.range(2)
+    with pytest.raises(OSError), register.applying(first):
+        raise OSError("made-up stop")
+    with pytest.raises(ValueError, match="delivery 1 must be completed"), register.applying(second):
+        pass
+    for delivery, expected in ((first, 1), (second, 2), (first.repartition(3), 1)):
+        with register.applying(delivery) as number:
+            assert number == expected
+
+
 def test_restating_inserts_updates_and_deletes_rows_once(spark, tmp_path):
     loaded = [event("A", "2024-03-01 10:00:00", "Lost"), event("B", "2024-03-02 10:00:00", "Kept")]
     delivery = [event("A", "2024-03-01 10:00:30"), event("B", "2024-03-02 10:30:00", "New")]
