@@ -33,6 +33,11 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def read_vocabulary(path: str) -> "Vocabulary":
+    """The vocabulary in a tokenizer file of this machine."""
+    return load_vocabulary(Path(path).read_text(encoding="utf-8"))
+
+
 @functools.lru_cache(maxsize=1)
 def load_vocabulary(tokenizer_json: str) -> "Vocabulary":
     """The vocabulary in the content of a tokenizer file, parsed once per process."""
@@ -40,7 +45,10 @@ def load_vocabulary(tokenizer_json: str) -> "Vocabulary":
 
 
 class Vocabulary:
-    """The tokens and merge rules of a file of the ``tokenizers`` library."""
+    """The tokens and merge rules of a file of the ``tokenizers`` library.
+
+    A decoded text consists of the bytes that are ``shown`` for each id, with ``separator`` between.
+    """
 
     def __init__(self, tokenizer_json: str):
         description = json.loads(tokenizer_json)
@@ -73,8 +81,8 @@ class Vocabulary:
         shown = {number: token.encode() for token, number in (ids | added).items()}
         if decoder:
             shown |= {number: token for token, number in self.id_of_bytes.items()}
-        self._shown = pa.array([shown.get(number) for number in range(max(shown) + 1)], pa.binary())
-        self._separator = b"" if decoder else b" "
+        self.shown = [shown.get(number) for number in range(max(shown) + 1)]
+        self.separator = "" if decoder else " "
 
     def merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word: the pair with the earliest rule merges first, leftmost first."""
@@ -95,15 +103,6 @@ class Vocabulary:
         left = ids != _GONE
         return as_lists(ids[left], offsets_from(left)[offsets])
 
-    def decode(self, ids: pa.Array, offsets: np.ndarray) -> pa.BinaryArray:
-        """The bytes of each run of ``ids``. Null and unknown ids are passed over."""
-        numbers = ids.fill_null(-1).to_numpy()
-        unknown = (numbers < 0) | (numbers >= len(self._shown))
-        tokens = self._shown.take(pa.array(numbers, mask=unknown))
-        if tokens.null_count:
-            offsets = offsets_from(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        return pc.binary_join(as_lists(tokens.drop_null(), offsets), self._separator)
-
     def _merge_short_words(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray
     ) -> None:

@@ -5,6 +5,7 @@ a transducer; only the words that it lacks are merged byte by byte. The lexicon
 ids always equal those of the ``tokenizers`` library with ``add_special_tokens=False``.
 """
 
+import base64
 import itertools
 from collections.abc import Iterator
 
@@ -13,8 +14,9 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import interleave, join_lists, list_offsets
-from airtally.llm.bpe import load_vocabulary, share_tokenizer
+from airtally.functions.expressions import constant_array
+from airtally.llm.arrays import interleave, join_lists
+from airtally.llm.bpe import load_vocabulary, read_vocabulary, share_tokenizer
 from airtally.llm.columns import arrow_column, ship_library, slices, whole_text
 from airtally.llm.transducer import Lexicon, compile_lexicon
 from airtally.sources.filesystem import create_file
@@ -61,8 +63,7 @@ def build_lexicon(
     totals = itertools.accumulate(count for _, count in histogram)
     cut = next((level for (level, _), total in zip(histogram, totals) if total > size), 0)
     words = [bytes(row.word) for row in ranked.where(F.col("level") > cut).collect()]
-    with open(tokenizer_path, encoding="utf-8") as tokenizer:
-        ids = load_vocabulary(tokenizer.read()).merge(pa.array(words, pa.binary()))
+    ids = read_vocabulary(tokenizer_path).merge(pa.array(words, pa.binary()))
     content = compile_lexicon(dict(zip(words, ids.to_pylist())))
     return create_file(documents.sparkSession, path, content)
 
@@ -98,10 +99,8 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     A null list gives the empty text, null and unknown ids are passed over, and bytes that are no
     character become U+FFFD. Other columns pass through; one named ``decoded`` is replaced.
     """
-    tokenizer = share_tokenizer(rows.sparkSession, tokenizer_path)
-
-    def decode_ids(ids: pa.Array) -> pa.Array:
-        return load_vocabulary(tokenizer.value).decode(ids.flatten(), list_offsets(ids))
-
-    data = arrow_column(rows.sparkSession, decode_ids, F.col("ids"), "binary")
-    return rows.withColumn("decoded", F.make_valid_utf8(data.cast("string")))
+    vocabulary = read_vocabulary(tokenizer_path)
+    as_json = [token and base64.b64encode(token).decode() for token in vocabulary.shown]
+    shown = constant_array(as_json, "binary").cast("array<string>")
+    tokens = F.transform("ids", lambda number: F.get(shown, number))
+    return rows.withColumn("decoded", F.make_valid_utf8(F.concat_ws(vocabulary.separator, tokens)))
