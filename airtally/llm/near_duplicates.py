@@ -69,7 +69,7 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     copies, originals = _collapse_copies(linkable)
     links = _link_pools(_fetch_texts(_pools(originals), texts, rule), rule)
     roots = connected_components(copies.union(links)).withColumnRenamed("node", "doc_id")
-    return look_up(sketches, roots, "doc_id", how="left").select(
+    return _join_large(sketches, roots, "doc_id", how="left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -85,7 +85,8 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     dropped = near_duplicate_groups(documents, rule).where(~F.col("kept")).select("doc_id")
     repeat = spare_name(documents, "repeat")
     repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    kept = documents.join(dropped.toDF(repeat), F.col("doc_id") == F.col(repeat), "left_anti")
+    is_dropped = F.col("doc_id") == F.col(repeat)
+    kept = documents.join(dropped.toDF(repeat).hint("merge"), is_dropped, "left_anti")
     return kept.withColumn(repeat, F.row_number().over(repeats)).where(f"{repeat} = 1").drop(repeat)
 
 
@@ -114,7 +115,7 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min("doc_id").alias("root"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    marked = look_up(sketches, materialize_table(repeated), "set_hash", how="left")
+    marked = _join_large(sketches, materialize_table(repeated), "set_hash", how="left")
     is_copy = F.coalesce(F.col("root") < F.col("doc_id"), F.lit(False))
     return marked.where(is_copy).select("doc_id", "root"), marked.where(~is_copy)
 
@@ -132,7 +133,7 @@ def _pools(sketches: DataFrame) -> DataFrame:
         .where(F.col("first") < F.col("last"))
     )
     neighbours = materialize_table(
-        look_up(buckets, shared, "band")
+        _join_large(buckets, shared, "band")
         .groupBy("doc_id")
         .agg(F.min("first").alias("first"), F.collect_set("band").alias("bands"))
     ).select("doc_id", "first", F.explode("bands").alias("band"))
@@ -143,7 +144,7 @@ def _pools(sketches: DataFrame) -> DataFrame:
 def _fetch_texts(pools: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The members of pools with their ``text``, and the share of a block that it takes up."""
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    members = look_up(worded, materialize_table(pools), "doc_id").distinct()
+    members = _join_large(worded, pools, "doc_id").distinct()
     load = F.greatest(F.octet_length("text") / rule.block_bytes, F.lit(1 / rule.block_texts))
     return materialize_table(members.withColumns({"text_hash": F.xxhash64("text"), "load": load}))
 
@@ -251,6 +252,11 @@ def _link_blocks(dealt: DataFrame, block: list[str], rule: Similarity) -> DataFr
     return needed.groupBy("pool", *block).applyInArrow(link, schema)
 
 
+def _join_large(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join with a ``table`` that grows with the corpus, planned alike at every size."""
+    return look_up(rows, table.hint("merge"), key, how=how)
+
+
 def _blocks(counted: Column | None = None) -> Column:
     """The number of blocks that the rows of a group fill; null if none is ``counted``."""
     return F.ceil(F.sum(F.col("load") if counted is None else F.when(counted, F.col("load"))))
