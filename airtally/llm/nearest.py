@@ -27,7 +27,7 @@ _ANSWERS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score"
 
 @dataclass(frozen=True)
 class ForestSearch:
-    """Find ``count`` neighbours, each true one with a probability of at least ``recall``.
+    """Find ``count`` neighbours, each true one with a probability of about ``recall`` or more.
 
     More ``trees`` take more memory and leave fewer candidates to score. ``task_bytes`` bounds both
     the forest of a shard and a block of queries.
@@ -38,6 +38,16 @@ class ForestSearch:
     trees: int = 128
     task_bytes: int = 96 * 1024**2
 
+    def assured_per_shard(self, shards: int) -> int:
+        """The rank in its own shard that a true neighbour exceeds once in a hundred times."""
+        others, chance, within = self.count - 1, 1 / shards, 0.0
+        for ahead in range(others if shards > 1 else 0):
+            ways = math.log(math.comb(others, ahead))
+            within += math.exp(ways - ahead * math.log(shards - 1) + others * math.log1p(-chance))
+            if within >= 0.99:
+                return ahead + 1
+        return self.count
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: ForestSearch = ForestSearch()
@@ -72,7 +82,7 @@ def nearest_neighbours(
         rows = rows.withColumn(name, F.explode(places))
 
     def search_shard(table: pa.Table) -> pa.Table:
-        return _answer(table, search)
+        return _answer(table, search, search.assured_per_shard(shards))
 
     answers = rows.groupBy("length", "shard", "block").applyInArrow(
         search_shard, "query_id long, vec_id long, score double"
@@ -93,7 +103,7 @@ def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
     )
 
 
-def _answer(table: pa.Table, search: ForestSearch) -> pa.Table:
+def _answer(table: pa.Table, search: ForestSearch, assured: int) -> pa.Table:
     """The best vectors in ``table`` for each query in it."""
     ids, vectors = _matrix(table.filter(pc.invert(table["is_query"])).sort_by("vec_id"))
     query_ids, queries = _matrix(table.filter(table["is_query"]))
@@ -102,7 +112,7 @@ def _answer(table: pa.Table, search: ForestSearch) -> pa.Table:
     forest = PrefixForest(vectors, search.trees)
     rows, scores = zip(
         *(
-            forest.search(query, search.count, search.recall, excluded=ids == query_id)
+            forest.search(query, search.count, assured, search.recall, excluded=ids == query_id)
             for query_id, query in zip(query_ids, queries)
         )
     )

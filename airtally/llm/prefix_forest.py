@@ -8,13 +8,14 @@ the same pace. It stops as soon as a better vector than those found would very l
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 from airtally.llm.arrays import ranges
 
 _LABEL_BITS = 32
-_ROWS_PER_PRODUCT = 1024
+_ROWS_PER_PRODUCT = 240
 
 
 class PrefixForest:
@@ -42,41 +43,54 @@ class PrefixForest:
         return labels
 
     def search(
-        self, query: np.ndarray, count: int, recall: float, excluded: np.ndarray
+        self, query: np.ndarray, count: int, assured: int, recall: float, excluded: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` best rows but the ``excluded``, and their scores; ties go to earlier rows.
 
-        Each of the truly best is among them with a probability of at least ``recall``.
+        Each of the truly ``assured`` best is among them with a probability of at least ``recall``.
         """
-        labels = self.labels(query[None])[0]
+        labels, length = self.labels(query[None])[0], math.hypot(*query)
         low = high = np.searchsorted(self._labels, labels)
         unseen = ~excluded
         best, scores = np.empty(0, np.int64), np.empty(0)
-        for depth in range(self._longest_match(labels, low), -1, -1):
+        depth = self._longest_match(labels, low)
+        while True:
             first = labels >> (_LABEL_BITS - depth) << (_LABEL_BITS - depth)
             start, end = np.searchsorted(self._labels, [first, first + 2 ** (_LABEL_BITS - depth)])
             met = np.full(len(unseen), depth == 0)
             if depth:
-                met[self._rows[ranges(np.r_[start, high], np.r_[low - start, end - high])]] = True
+                gained = ranges(np.append(start, high), np.append(low - start, end - high))
+                met[self._rows.take(gained).astype(np.intp)] = True
             low, high = start, end
             fresh = np.flatnonzero(met & unseen)
             unseen[fresh] = False
-            products = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
-            best, scores = _leaders(np.append(best, fresh), np.append(scores, products), count)
-            if len(best) == count and self._chance_met(query, scores[-1], depth) >= recall:
-                break
-        return best, scores
+            scores = np.concatenate([scores, *self._scores(fresh, query)])
+            best, scores = _leaders(np.append(best, fresh), scores, count)
+            enough = 0
+            if len(best) >= assured:
+                enough = self._sufficient_depth(scores[assured - 1] / length, recall)
+            if depth <= enough:
+                return best, scores
+            # Better vectors may turn up on the way and shorten it, so only half is gone at a time.
+            depth -= max((depth - enough) // 2, 1)
+
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> Iterator[np.ndarray]:
+        """Inner products, in pieces that stay in the cache. Equal vectors get equal scores."""
+        for start in range(0, len(rows), _ROWS_PER_PRODUCT):
+            piece = self._vectors.take(rows[start : start + _ROWS_PER_PRODUCT], axis=0)
+            yield np.einsum("ij,j->i", piece, query)
 
     def _longest_match(self, labels: np.ndarray, places: np.ndarray) -> int:
         """The label that shares most with a query's lies next to where that would be inserted."""
         neighbours = self._labels.take([places - 1, places], mode="clip")
         return _LABEL_BITS - int((neighbours ^ labels).min()).bit_length()
 
-    def _chance_met(self, query: np.ndarray, score: float, depth: int) -> float:
-        """The least chance that a vector with this ``score`` shares ``depth`` bits in some tree."""
-        cosine = min(score / length for length in self._length_range) / math.hypot(*query)
+    def _sufficient_depth(self, projection: float, recall: float) -> int:
+        """The depth at which a vector this far along the query is met with chance ``recall``."""
+        cosine = min(projection / length for length in self._length_range)
         same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return 1 - (1 - same_side**depth) ** self._trees
+        chances = 1 - (1 - same_side ** np.arange(1, _LABEL_BITS + 1)) ** self._trees
+        return int(np.count_nonzero(chances >= recall))
 
 
 def _leaders(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -57,7 +57,7 @@ def test_forest_scores_few_vectors_when_neighbours_stand_out():
     draw = np.random.default_rng(0)
     vectors = np.repeat(draw.normal(size=(200, 32)), 25, axis=0) + draw.normal(0, 0.2, (5000, 32))
     forest = PrefixForest(vectors.view(Counting), trees=32)
-    best, _ = forest.search(vectors[0], 10, recall=0.95, excluded=np.arange(5000) == 0)
+    best, _ = forest.search(vectors[0], 10, 10, recall=0.95, excluded=np.arange(5000) == 0)
     assert set(best) <= set(range(1, 25))
     assert Counting.taken < 1000
 
