@@ -16,6 +16,7 @@ from airtally.llm.arrays import as_lists
 from airtally.llm.columns import arrow_column, whole_text
 from airtally.llm.pu_learning import estimate_prior, fit_non_negative_risk, sigmoid
 from airtally.llm.text_features import text_features
+from airtally.workspace import materialize_table
 
 SAMPLE_DOCUMENTS = 10_000
 
@@ -83,7 +84,11 @@ def _sample(texts: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
         features = text_features(part)
         return as_lists(features.ravel(), np.arange(len(part) + 1) * features.shape[1])
 
-    drawn = texts.join(F.broadcast(ids.orderBy(F.xxhash64("doc_id")).limit(size)), "doc_id", "semi")
+    # Thinning comes first, or else every partition would offer ``size`` ids of its own.
+    ids = materialize_table(ids)
+    draw = F.pmod(F.xxhash64("doc_id"), max(ids.count(), 1))
+    chosen = ids.where(draw < 2 * size).orderBy(draw, "doc_id").limit(size)
+    drawn = texts.join(F.broadcast(chosen), "doc_id", "semi")
     features = arrow_column(texts.sparkSession, describe, F.col("text"), "array<float>")
     described = drawn.select("doc_id", features.alias("features"))
     table = described.groupBy("doc_id").agg(F.max("features").alias("features")).toArrow()
