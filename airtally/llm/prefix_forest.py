@@ -7,6 +7,7 @@ the same pace. It stops as soon as a better vector than those found would very l
 (Aumüller et al., "PUFFINN", 2019), so hard queries cost time instead of recall.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -25,8 +26,8 @@ class PrefixForest:
         self._vectors, self._trees = vectors, trees
         shape = (vectors.shape[1], trees * _LABEL_BITS)
         self._hyperplanes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        lengths = np.hypot.reduce(np.abs(vectors), axis=1)
-        self._length_range = lengths.min(), lengths.max()
+        self._lengths = np.hypot.reduce(np.abs(vectors), axis=1)
+        self._length_range = np.array([self._lengths.min(), self._lengths.max()])
         labels = self.labels(vectors).T
         rows = labels.argsort(axis=1).astype(np.int32)
         self._labels, self._rows = np.take_along_axis(labels, rows, axis=1).ravel(), rows.ravel()
@@ -51,9 +52,9 @@ class PrefixForest:
         """
         labels, length = self.labels(query[None])[0], math.hypot(*query)
         low = high = np.searchsorted(self._labels, labels)
-        unseen = ~excluded
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        depth = self._longest_match(labels, low)
+        depth, cosines = self._longest_match(labels, low), _assured_cosines(self._trees, recall)
+        best, scores, unseen = np.empty(0, np.int64), np.empty(0), ~excluded
+        to_beat, covered = -math.inf, 1.0
         while True:
             first = labels >> (_LABEL_BITS - depth) << (_LABEL_BITS - depth)
             start, end = np.searchsorted(self._labels, [first, first + 2 ** (_LABEL_BITS - depth)])
@@ -64,11 +65,13 @@ class PrefixForest:
             low, high = start, end
             fresh = np.flatnonzero(met & unseen)
             unseen[fresh] = False
+            # A short vector can win only at a narrow angle, at which it was likely met before.
+            fresh = fresh[covered * self._lengths[fresh] > to_beat]
             scores = np.concatenate([scores, *self._scores(fresh, query)])
             best, scores = _leaders(np.append(best, fresh), scores, count)
-            enough = 0
-            if len(best) >= assured:
-                enough = self._sufficient_depth(scores[assured - 1] / length, recall)
+            if len(best) == count:
+                to_beat, covered = scores[assured - 1] / length, cosines[depth]
+            enough = np.count_nonzero(cosines[1:] <= (to_beat / self._length_range).min())
             if depth <= enough:
                 return best, scores
             # Better vectors may turn up on the way and shorten it, so only half is gone at a time.
@@ -85,12 +88,13 @@ class PrefixForest:
         neighbours = self._labels.take([places - 1, places], mode="clip")
         return _LABEL_BITS - int((neighbours ^ labels).min()).bit_length()
 
-    def _sufficient_depth(self, projection: float, recall: float) -> int:
-        """The depth at which a vector this far along the query is met with chance ``recall``."""
-        cosine = min(projection / length for length in self._length_range)
-        same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        chances = 1 - (1 - same_side ** np.arange(1, _LABEL_BITS + 1)) ** self._trees
-        return int(np.count_nonzero(chances >= recall))
+
+@functools.cache
+def _assured_cosines(trees: int, recall: float) -> np.ndarray:
+    """For each depth, the least cosine to the query at which a vector is met that likely."""
+    in_one_tree = 1 - (1 - recall) ** (1 / trees)
+    same_side = in_one_tree ** (1 / np.arange(1, _LABEL_BITS + 1))
+    return np.append(-1, np.cos(math.pi * (1 - same_side)))
 
 
 def _leaders(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
