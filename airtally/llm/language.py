@@ -2,8 +2,9 @@
 
 Each language is a distribution over the byte n-grams of its words. A document is a mixture of
 those, whose proportions are estimated by expectation-maximisation. Languages join the mixture one
-by one, as long as each raises the likelihood by more than a penalty. See Lui, Lau and Baldwin,
-"Automatic detection and language identification of multilingual documents" (2014).
+by one, as long as each raises the likelihood by more than a penalty. A uniform distribution stands
+for all languages that were not learned. See Lui, Lau and Baldwin, "Automatic detection and language
+identification of multilingual documents" (2014).
 """
 
 import math
@@ -49,30 +50,35 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The leading language of each text, its share, and the whole mixture."""
         words = _lettered_words(texts)
-        mixtures = [[] for _ in range(len(texts))]
+        names, mixtures = [*self.languages, None], [[] for _ in range(len(texts))]
         if self.languages and len(words.numbers):
             odds = self._word_odds(words.distinct)
             for text in np.flatnonzero(np.diff(words.offsets)):
                 own = words.numbers[words.offsets[text] : words.offsets[text + 1]]
                 chosen, shares = select_languages(odds.take(own, axis=1), self.log_priors)
                 ranked = np.argsort(-shares, kind="stable")
-                mixtures[text] = [(self.languages[chosen[at]], float(shares[at])) for at in ranked]
-        names, scores = zip(*(found[0] if found else (UNDETERMINED, 0.0) for found in mixtures))
-        fields = {"lang_pred": names, "score": scores, "languages": pa.array(mixtures, _MIXTURE)}
+                mixtures[text] = [(names[chosen[at]], float(shares[at])) for at in ranked]
+        learned = ((part for part in mixture if part[0] is not None) for mixture in mixtures)
+        leaders, scores = zip(*(next(parts, (UNDETERMINED, 0.0)) for parts in learned))
+        fields = {"lang_pred": leaders, "score": scores, "languages": pa.array(mixtures, _MIXTURE)}
         return pa.record_batch(fields).to_struct_array()
 
     def _word_odds(self, spellings: pa.Array) -> np.ndarray:
-        """The likelihood of each word (column) in each language (row), relative to its greatest."""
+        """The relative likelihood of each word (column) in each language, and last in none."""
         buckets, offsets = _ngrams(spellings)
-        sums = np.stack([np.add.reduceat(logs[buckets], offsets[:-1]) for logs in self.log_shares])
+        sums = [np.add.reduceat(logs[buckets], offsets[:-1]) for logs in self.log_shares]
+        sums = np.stack([*sums, -math.log(_BUCKETS) * np.diff(offsets)], dtype=np.float32)
         # Every byte is counted once for each length of n-gram.
         odds = np.exp((sums - sums.max(axis=0)) / _LONGEST_NGRAM)
         return odds.clip(min=_LEAST_WORD_ODDS)
 
 
 def select_languages(odds: np.ndarray, log_priors: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """The languages of a text and their proportions, from the ``odds`` of its words in each."""
-    alone = np.log(odds).sum(axis=1)
+    """The languages of a text and their proportions, from the ``odds`` of its words in each.
+
+    The mixture starts from the likeliest single language among those that have a prior.
+    """
+    alone = np.log(odds[: len(log_priors)]).sum(axis=1)
     chosen, shares = [int(np.argmax(alone + log_priors))], np.ones(1)
     likelihood = alone[chosen[0]]
     penalty = _PENALTY * math.log(1 + odds.shape[1])
@@ -136,6 +142,9 @@ def fit_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its share of the words as ``score``, and all selected ``languages``.
 
+    In ``languages``, the share of words in no learned language has a null name; a text in a foreign
+    script thus gets some learned ``lang_pred`` with a score near 0.
+
     Only the whole ``text`` is read. If it is null, empty or without a letter, or if the model has
     learned no language, the prediction is ``und`` with score 0. Languages that explain a text
     equally well rank by their number of documents, then by name. Repeated rows stay and no rows

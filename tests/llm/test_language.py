@@ -56,6 +56,14 @@ def test_one_stray_word_adds_no_language(spark, model):
     assert identify_languages(documents_of(spark, [text]), model).first().languages == [("aa", 1)]
 
 
+def test_words_of_a_language_that_was_not_learned_lower_the_score(spark, model):
+    draw = random.Random(3)
+    known, foreign = prose(draw, 60, SYLLABLES["aa"]), prose(draw, 140, "κα λη με ρα σο")
+    found = identify_languages(documents_of(spark, [f"{known} {foreign}", foreign]), model)
+    assert column_of(found, "score") == pytest.approx([0.3, 0], abs=0.02)
+    assert column_of(found, "lang_pred")[0] == "aa"
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     texts = [None, "", " \n", "12 + 3", "€ — ½ 😀", "ДАНУ!", "ДАНУ!"]
     documents = documents_of(spark, texts).withColumns({"score": F.lit("x"), "fields": F.lit(1)})

@@ -25,6 +25,7 @@ def outcome(spark, medium_dir, tmp_path_factory):
         10_001: (None, "language_id"),
         10_002: ("", "language_id"),
         10_003: ("12 34 ... 56", "language_id"),
+        10_009: ("καλημέρα κόσμε " * 20, "language_id"),
         10_004: (first.upper().replace(" ", "!! "), "quality"),
         10_005: (first, "near_duplicates"),
         10_006: (f"{second} and the", "near_duplicates"),
