@@ -14,23 +14,23 @@ from airtally.llm import jobs
 from airtally.llm.bpe import tokenizer_file
 from airtally.llm.decontamination import find_contamination
 from airtally.llm.encoding import encode
-from airtally.llm.language import UNDETERMINED, identify_languages
+from airtally.llm.language import identify_languages
 from airtally.llm.near_duplicates import drop_near_duplicates
 from airtally.llm.quality import score_quality
 from airtally.workspace import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in no language: those whose text is null, empty or without a letter.
+    """Drop the documents in which no known language has even a third of the words.
 
-    The model is learned from ``docs``; a null ``lang`` only keeps a row out of that. If no row
-    names a language, nothing can be judged and all stay. Repeated rows stay or go together.
+    Null and empty texts and those without a letter are among them. The model is learned from
+    ``docs``; a null ``lang`` only keeps a row out of that. If no row names a language, nothing can
+    be judged and all stay. Repeated rows stay or go together.
     """
     model = jobs.learn_languages(docs)
     if not model.languages:
         return docs
-    is_known = F.col("lang_pred") != UNDETERMINED
-    return _keep(docs, lambda rows: identify_languages(rows, model), is_known)
+    return _keep(docs, lambda rows: identify_languages(rows, model), F.col("score") >= 1 / 3)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
