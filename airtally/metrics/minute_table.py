@@ -4,7 +4,9 @@ It has some thirty rows per event. So every join, shuffle and sort is done on th
 are expanded into minutes only in the task that writes them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, day_date, minute_timestamp
@@ -59,10 +61,19 @@ def dated_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
     return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"))
 
 
-def bucketed_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
-    """The minute table plus ``date`` and the segments' ``bucket``, arranged for writing by both."""
-    by_part = _enriched(segments, programs).hint("rebalance", "day", "bucket")
-    arranged = by_part.sortWithinPartitions("day", "bucket", "mac", "minute")
+def bucketed_minute_table(
+    segments: DataFrame, programs: DataFrame, part: Column, parts: int
+) -> DataFrame:
+    """The minute table plus ``date`` and the segments' ``bucket``, arranged for writing by both.
+
+    ``part`` numbers those pairs, of which there are ``parts``. They are dealt out to a set number
+    of tasks, since Spark would size tasks by the segments, which are thirty times fewer rows.
+    """
+    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = math.ceil(tasks / parts)
+    task = F.pmod(part * lanes + F.pmod(F.hash("mac"), lanes), tasks).cast("int")
+    dealt = _enriched(segments, programs).repartitionById(tasks, task)
+    arranged = dealt.sortWithinPartitions("day", "bucket", "mac", "minute")
     return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"), "bucket")
 
 

@@ -17,6 +17,7 @@ from airtally.operators.spans import day_segments
 from airtally.plans.ingest import ParsedFiles
 from airtally.sinks.parquet import DatedTable
 from airtally.sinks.tsv import write_tsv
+from airtally.sources.filesystem import child_names, create_file
 from airtally.sources.landing import EVENT_FILES, read_file_revisions
 from airtally.sources.tables import read_programs
 from airtally.steps import side_by_side, with_retries
@@ -30,8 +31,7 @@ RETRY_DELAY_SECONDS = 10.0
 DEVICE_BUCKETS = 8
 _TABLE_SCHEMA = f"{MINUTE_SCHEMA}, date date, bucket int"
 _FILES_SCHEMA = "file_name string, revision string"
-# What the table was made from: the entries of the program map, and a row that counts span versions.
-_SOURCES_SCHEMA = "program_id string, program_name string, genre string, spans int, sign long"
+_PROGRAMS_SCHEMA = "program_id string, program_name string, genre string, sign long"
 
 
 class WarehouseLoad:
@@ -50,7 +50,9 @@ class WarehouseLoad:
         self._spark, self._reports = spark, f"{output_dir}/skipped_input"
         self._spans = SpanStore(spark, f"{output_dir}/state/spans", *STATE_COLUMNS)
         self._merged_files = ChangeLog(spark, f"{output_dir}/state/files", _FILES_SCHEMA)
-        self._sources = ChangeLog(spark, f"{output_dir}/state/sources", _SOURCES_SCHEMA, net_rows)
+        self._loaded_map = ChangeLog(spark, f"{output_dir}/state/map", _PROGRAMS_SCHEMA, net_rows)
+        # Holds an empty file for each finished load, named after its number of span versions.
+        self._loads = f"{output_dir}/state/loads"
 
     def merge_files(self, files: DataFrame) -> None:
         """Merge the events of files that are not merged yet in their present revision.
@@ -73,28 +75,22 @@ class WarehouseLoad:
         )
         self._merged_files.append(version, parsed.table.select("file_name", "revision"))
 
-    def changed_sources(self, programs: DataFrame) -> DataFrame:
-        """The signed changes that bring the record of what is loaded up to date."""
-        spans = self._spark.range(1).select(F.lit(self._spans.log.next_version()).alias("spans"))
-        due = unique_programs(programs).unionByName(spans, allowMissingColumns=True)
-        loaded = self._sources.history().withColumn("sign", -F.col("sign"))
-        return materialize(net_rows(loaded.unionByName(due.withColumn("sign", F.lit(1)))))
+    def changed_programs(self, programs: DataFrame) -> DataFrame | None:
+        """The signed entries in which the program map differs from the loaded one, if any."""
+        due = unique_programs(programs).withColumn("sign", F.lit(1))
+        loaded = self._loaded_map.history().withColumn("sign", -F.col("sign"))
+        changed = materialize(net_rows(loaded.unionByName(due)))
+        return None if changed.isEmpty() else changed
 
-    def stale_parts(self, changed: DataFrame) -> list[tuple[int, int]]:
-        """The epoch days and buckets in which the table differs from its ``changed`` sources.
+    def stale_parts(self, renamed: DataFrame | None) -> list[tuple[int, int]]:
+        """The epoch days and buckets that new spans or ``renamed`` programs make out of date.
 
         Spans that were loaded before are read only if the program map has changed.
         """
-        stored = self._spans.log.next_version()
-        counted, loaded, renamed = changed.agg(
-            F.count("spans"),
-            F.max(F.when(F.col("sign") < 0, F.col("spans"))),
-            F.count("program_id"),
-        ).first()
-        first_new = (loaded or 0) if counted else stored
-        stale = [self._spans.log.changes(version) for version in range(first_new, stored)]
-        if renamed and first_new:
-            stale.append(self._spans.log.history().join(changed, "program_id", "semi"))
+        versions = range(self._loaded_versions(), self._spans.log.next_version())
+        stale = [self._spans.log.changes(version) for version in versions]
+        if renamed is not None and versions.start:
+            stale.append(self._spans.log.history().join(renamed, "program_id", "semi"))
         if not stale:
             return []
         segments = _bucketed_segments(functools.reduce(DataFrame.unionByName, stale))
@@ -103,15 +99,25 @@ class WarehouseLoad:
     def export(self, parts: list[tuple[int, int]], programs: DataFrame) -> None:
         """Write the minutes of the given parts to the export, one folder per date."""
         spans = self._spans.log.read().where(F.col("closing_day") >= min(parts)[0])
+        part = F.col("day") * DEVICE_BUCKETS + F.col("bucket")
         wanted = [day * DEVICE_BUCKETS + bucket for day, bucket in parts]
-        is_wanted = (F.col("day") * DEVICE_BUCKETS + F.col("bucket")).isin(wanted)
-        segments = _bucketed_segments(spans).where(is_wanted)
-        self.exported.replace_parts(bucketed_minute_table(segments, programs), parts)
+        segments = _bucketed_segments(spans).where(part.isin(wanted))
+        minutes = bucketed_minute_table(segments, programs, part, len(parts))
+        self.exported.replace_parts(minutes, parts)
 
-    def load(self, parts: list[tuple[int, int]], changed: DataFrame) -> None:
-        """Replace the given parts of the table by their export, and record what they came from."""
+    def load(self, parts: list[tuple[int, int]]) -> None:
+        """Replace the given parts of the table by their export."""
         self.table.replace_parts(self.exported.read_parts(parts), parts)
-        self._sources.append(self._sources.next_version(), changed)
+
+    def record(self, renamed: DataFrame | None) -> None:
+        """Note that the table holds all stored spans, under the changed program map."""
+        if (versions := self._spans.log.next_version()) > self._loaded_versions():
+            create_file(self._spark, f"{self._loads}/{versions}", b"")
+        if renamed is not None:
+            self._loaded_map.append(self._loaded_map.next_version(), renamed)
+
+    def _loaded_versions(self) -> int:
+        return max(map(int, child_names(self._spark, self._loads)), default=0)
 
 
 def _bucketed_segments(spans: DataFrame) -> DataFrame:
@@ -139,12 +145,16 @@ def load_warehouse(
 
     warehouse = WarehouseLoad(spark, output_dir)
     programs = read_programs(spark, input_dir)
-    attempt(lambda: warehouse.merge_files(landed_files()))
-    changed = attempt(lambda: warehouse.changed_sources(programs))
-    parts = attempt(lambda: warehouse.stale_parts(changed))
+    _, renamed = side_by_side(
+        spark,
+        lambda: attempt(lambda: warehouse.merge_files(landed_files())),
+        lambda: attempt(lambda: warehouse.changed_programs(programs)),
+    )
+    parts = attempt(lambda: warehouse.stale_parts(renamed))
     if parts:
         attempt(lambda: warehouse.export(parts, programs))
-        attempt(lambda: warehouse.load(parts, changed))
+        attempt(lambda: warehouse.load(parts))
+    attempt(lambda: warehouse.record(renamed))
     days = sorted({day for day, _ in parts})
     log.info("the run for %s loaded %d parts of %d days", run_date, len(parts), len(days))
     return [calendar_date(day) for day in days]
