@@ -11,6 +11,7 @@ import pkgutil
 import string
 from collections.abc import Callable, Iterable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,12 +26,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"airtally.{package_name}")
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(listed.name)).items():
-                if name.startswith(_JOB_PREFIX):
-                    found[name.removeprefix(_JOB_PREFIX)] = value
+            found |= jobs_of(importlib.import_module(listed.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of one module by name."""
+    names = (name for name in vars(module) if name.startswith(_JOB_PREFIX))
+    return {name.removeprefix(_JOB_PREFIX): getattr(module, name) for name in names}
+
+
 def sql_definition(name: str) -> str | None:
     """A job's definition as one statement over the input tables, or None if it has none."""
     text = _sql_files(JOB_PACKAGES).get(name)

@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +24,14 @@ _JOB_OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="airtally", description="Audience measurement jobs.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``jobs``, by default the audience jobs."""
+    parser = argparse.ArgumentParser(prog="airtally", description="Run one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="folder of tables or landed files")
         command.add_argument("--output", help="folder for what the job writes or returns")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
@@ -42,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job. One that writes nothing itself has its result stored as Parquet."""
-    job = catalog.jobs()[arguments.job]
+    job = arguments.function
     options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input, output_dir=arguments.output, **options)
@@ -54,9 +55,9 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Parse the arguments and run one job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
     with build_session(f"airtally {arguments.job}") as spark:
