@@ -26,21 +26,26 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts or id lists, each of at most ``SLICE_BYTES`` plus one row."""
-    if pa.types.is_list(values.type):
-        sizes = 4 * pc.list_value_length(values).fill_null(0).to_numpy()
-    else:
-        sizes = pc.binary_length(values).to_numpy()
-    _, starts = np.unique(offsets_from(sizes)[:-1] // SLICE_BYTES, return_index=True)
-    for start, end in zip(starts, [*starts[1:], len(values)]):
-        yield values[start:end]
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts, each of at most ``SLICE_BYTES`` plus one text."""
+    offsets = offsets_from(pc.binary_length(texts).to_numpy())
+    _, starts = np.unique(offsets[:-1] // SLICE_BYTES, return_index=True)
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts[start:end]
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, cut like the :func:`slices` of their column ``text``."""
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            yield batch[: len(texts)]
+            batch = batch[len(texts) :]
 
 
 def arrow_column(
-    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], values: Column, returns: str
+    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], texts: Column, returns: str
 ) -> Column:
-    """``kernel`` applied to slices of ``values``; it returns one value for each that it gets."""
+    """``kernel`` applied to slices of ``texts``; it returns one value for each text."""
     ship_library(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -49,7 +54,7 @@ def arrow_column(
 
     apply.__name__ = kernel.__name__
     # Kernels are deterministic, but Spark would copy such a function into every use of its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()(values)
+    return F.arrow_udf(apply, returns).asNondeterministic()(texts)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airtally.functions.expressions import constant_array
 from airtally.llm.arrays import interleave, join_lists
 from airtally.llm.bpe import load_vocabulary, read_vocabulary, share_tokenizer
-from airtally.llm.columns import arrow_column, ship_library, slices, whole_text
+from airtally.llm.columns import arrow_column, ship_library, text_slices, whole_text
 from airtally.llm.transducer import Lexicon, compile_lexicon
 from airtally.sources.filesystem import create_file
 from airtally.workspace import materialize_table, scratch_path
@@ -35,10 +35,9 @@ def word_frequencies(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch.column(0)):
-                words = load_vocabulary(tokenizer.value).pretokenizer.words(texts)
-                yield pa.record_batch({"word": words.distinct, "frequency": words.frequencies()})
+        for rows in text_slices(batches):
+            words = load_vocabulary(tokenizer.value).pretokenizer.words(rows["text"])
+            yield pa.record_batch({"word": words.distinct, "frequency": words.frequencies()})
 
     counted = documents.select(whole_text().alias("text")).mapInArrow(
         count_words, "word binary, frequency long"

@@ -1,7 +1,7 @@
 """The operators of this package, applied to the tables of a data folder with production settings.
 
-A job returns a row of figures and digests for each row of its table, by which two runs can be
-compared without moving the texts or ids themselves.
+Where an operator gives ids or lists, its job returns their digests, by which two runs can be
+compared without moving the ids themselves.
 """
 
 from importlib import resources
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.bpe import tokenizer_file
+from airtally.llm.chat_format import format_conversations
+from airtally.llm.chat_layouts import as_record
 from airtally.llm.decontamination import find_contamination
 from airtally.llm.encoding import decode, encode
 from airtally.llm.extraction import extract_main_text
@@ -115,6 +117,13 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
 
 
+def run_chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation as a training text with a loss mask."""
+    turns = read_table(spark, data_dir, "conversations")
+    records = turns.select("conv_id", "turn", as_record("role", "text"))
+    return format_conversations(records.toDF("conv_id", "position", "record"))
+
+
 def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of every document is taken from the benchmark."""
     tables = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))

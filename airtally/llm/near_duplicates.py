@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import as_lists, row_numbers
 from airtally.llm.block_links import link_block
-from airtally.llm.columns import arrow_column, slices, spare_name, whole_text, with_fields
+from airtally.llm.columns import arrow_column, spare_name, text_slices, whole_text, with_fields
 from airtally.llm.components import connected_components
 from airtally.llm.hyperminhash import ShingleSets, band_keys, banding, registers_of
 from airtally.operators.joins import look_up
@@ -213,15 +213,12 @@ def _private_shingles(members: DataFrame, rule: Similarity) -> DataFrame:
     """For each text, the number of its shingles that are ``private``: no other member has them."""
 
     def tally_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners = batch.drop_columns("text")
-            for texts in slices(batch["text"]):
-                sets = ShingleSets.of(texts, rule.shingle_words)
-                found = np.unique_all(sets.hashes.view(np.int64))
-                first = owners.take(row_numbers(sets.offsets)[found.indices])
-                first = first.append_column("shingle", pa.array(found.values))
-                yield first.append_column("holders", pa.array(found.counts))
-                owners = owners[len(texts) :]
+        for rows in text_slices(batches):
+            sets = ShingleSets.of(rows["text"], rule.shingle_words)
+            found = np.unique_all(sets.hashes.view(np.int64))
+            first = rows.drop_columns("text").take(row_numbers(sets.offsets)[found.indices])
+            first = first.append_column("shingle", pa.array(found.values))
+            yield first.append_column("holders", pa.array(found.counts))
 
     owner = ("doc_id", "text_hash")
     return (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airtally.functions.expressions import constant_array
 from airtally.llm.arrays import list_offsets, offsets_from
 from airtally.llm.bpe import share_tokenizer
-from airtally.llm.columns import ship_library, slices, whole_text
+from airtally.llm.columns import ship_library, text_slices, whole_text
 from airtally.llm.library_encoder import load_encoder
 from airtally.llm.wavelet import WaveletMatrix
 
@@ -49,12 +49,9 @@ def write_token_store(
     tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def encode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = batch.drop_columns("text")
-            for texts in slices(batch["text"]):
-                ids = load_encoder(tokenizer.value).encode(texts)
-                yield rest[: len(ids)].append_column("ids", ids)
-                rest = rest[len(ids) :]
+        for rows in text_slices(batches):
+            ids = load_encoder(tokenizer.value).encode(rows["text"])
+            yield rows.drop_columns("text").append_column("ids", ids)
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0

@@ -15,9 +15,9 @@ TOKENIZERS = (WORD_TOKENIZER, BYTE_TOKENIZER)
 
 # Pieces at whose borders tokenizers make their difficult decisions.
 AWKWARD_PIECES = (
-    *(" ", "  ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", " ", " ", "　"),
-    *("a", "B", "the", "é", "É", "é", "ß", "İ", "Σ", "ΟΔΟΣ", "слово", "中文", "😀", "×", "²"),
-    *("'", "'s", "'S", "'ll", ".", ",", "!", "|", "<", "̸", "1", "2024", "ab" * 40),
+    *(" ", "  ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", "\u00a0", "\u2028", "\u3000"),
+    *("a", "B", "the", "é", "É", "e\u0301", "ß", "İ", "Σ", "ΟΔΟΣ", "слово", "中文", "😀", "×", "²"),
+    *("'", "'s", "'S", "'ll", ".", ",", "!", "|", "<", "\u0338", "1", "2024", "ab" * 40),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>"),
 )
 

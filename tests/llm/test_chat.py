@@ -6,6 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from airtally import catalog, cli
+from airtally.llm import jobs
 from airtally.llm.chat_format import Template, format_conversations, summarize_conversations
 from airtally.llm.chat_layouts import LAYOUTS, Layout, Said, canonical_turns
 
@@ -120,3 +122,11 @@ def test_formatting_runs_no_python_and_copes_with_no_rows(spark, capsys):
     plan = capsys.readouterr().out
     assert "Window" in plan and not any(name in plan for name in ("Python", "Pandas", "Arrow"))
     assert summarize_conversations(format_conversations(records.limit(0))).collect() == []
+
+
+def test_command_line_stores_the_formatted_conversations(spark, sample_dir, tmp_path):
+    arguments = ["chat_format", "--input", sample_dir, "--output", str(tmp_path), "--show", "0"]
+    cli.execute(spark, cli.build_parser(catalog.jobs_of(jobs)).parse_args(arguments))
+    stored = summarize_conversations(spark.read.parquet(f"{tmp_path}/chat_format"))
+    turns = jobs.read_table(spark, sample_dir, "conversations").groupBy("conv_id").count()
+    assert dict(stored.select("conv_id", "n_turns").collect()) == dict(turns.collect())

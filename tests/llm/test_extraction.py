@@ -28,7 +28,8 @@ PAGES = {
         <div class="sidebar"><p>About us</p></div></div>
         <div id="comments"><div><p>{REMARK}</p><p>{REMARK}</p></div></div>""",
     "meaningless names": f"""<div class="a1">{LINKS}</div><div class="a2">We store things.</div>
-        <div class="a3"><div class="a4">{STORY}</div><div class="a5"><h3>More</h3>{LINKS}</div></div>
+        <div class="a3"><div class="a4">{STORY}</div>
+        <div class="a5"><h3>More</h3>{LINKS}</div></div>
         <div class="a6"><div><b>Kim</b><p>{THIRD}</p></div></div><div class="a7">© Site</div>""",
     "no names": f"<div>{LINKS}</div><div>{STORY}</div><div>© Site, {THIRD}</div>",
     "layout table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© <a href=/>Site</a></table>",
@@ -53,7 +54,8 @@ def test_nothing_of_the_article_is_dropped(frame):
     page = f"""<nav>{LINKS}</nav><{frame}><h1>A&nbsp;&amp; B</h1><p> un<b>bro</b>ken,\n\t<a
         href="/x?a>b">linked</a> &#233;&#x1F600; <!-- <p>no</p> -->1 < 2<br>next<p>{FIRST}
         <h2 id="related-work">Related work</h2><ul><li>one<li>two</ul><p><a href=/>Source</a>
-        <blockquote><p>{REMARK}<p>{THIRD}</blockquote>loose<table><tr><td>x<td>y</table></{frame}>"""
+        <blockquote><p>{REMARK}<p>{THIRD}</blockquote>loose
+        <table><tr><td>x<td>y</table></{frame}>"""
     assert main_text(page).split("\n") == [
         *["A & B", "unbroken, linked é😀 1 < 2", "next", FIRST, "Related work", "one", "two"],
         *["Source", REMARK, THIRD, "loose", "x", "y"],

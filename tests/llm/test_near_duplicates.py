@@ -119,7 +119,7 @@ def test_odd_rows_have_defined_groups(spark):
         (4, "two  WORDS", 1, 3),
         (4, "another text of four", 1, 3),
         (5, "another text of four", 1, 3),
-        (6, "two words", 1, 6),
+        (6, "two\u00a0words", 1, 6),
         (7, "É", 1, 7),
         (8, "é", 1, 8),
         (9, " ".join(words), 20, 9),
