@@ -20,6 +20,8 @@ _RIDGE = 0.003
 _START_SPREAD = 2.0
 # Shares of the positives that are taken to score above every negative.
 _TOP_SHARES = (0.5, 0.7, 0.9)
+# Imagined positives that are added to the unlabelled rows when the prior is estimated.
+_PRESUMED_GOOD = 70
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -32,8 +34,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     A first model tells the two samples apart. Where it scores highest there are only positives, so
     the ratio of the samples' masses there is the prior. Of several thresholds, that with the least
-    upper bound counts (Garg et al., 2021). The estimate errs on the low side, which does no harm,
-    whereas too high a prior would let negatives pass.
+    upper bound counts (Garg et al., 2021). On few rows the first model overfits and the ratio is
+    too low, so it is drawn towards 1: without evidence of junk, nothing is rejected.
     """
     weights = _tell_apart(positives, unlabelled)
     bounds = []
@@ -42,7 +44,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
         masses = [np.mean(rows @ weights >= threshold) for rows in (positives, unlabelled)]
         error = math.sqrt((1 - share) / share / len(positives) + 0.25 / share**2 / len(unlabelled))
         bounds.append((masses[1] / masses[0] + error, masses[1] / masses[0]))
-    return float(np.clip(min(bounds)[1], 0.01, 1))
+    good = min(min(bounds)[1], 1) * len(unlabelled)
+    return float((good + _PRESUMED_GOOD) / (len(unlabelled) + _PRESUMED_GOOD))
 
 
 def fit_non_negative_risk(

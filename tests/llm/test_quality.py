@@ -81,3 +81,11 @@ def test_without_a_trusted_document_every_text_is_accepted(spark):
     scored = score_quality(documents, fit_quality_model(documents, nothing))
     assert column_of(scored, "predicted") == [1, 1, 0]
     assert score_quality(nothing, fit_quality_model(nothing, nothing)).collect() == []
+
+
+@pytest.mark.parametrize("size", [1, 3, 200])
+def test_corpus_without_junk_is_kept_whole(spark, size):
+    draw = random.Random(size)
+    documents = documents_of(spark, [prose(draw, draw.randint(20, 300)) for _ in range(size)])
+    model = fit_quality_model(documents, documents.where("doc_id % 3 = 0"))
+    assert column_of(score_quality(documents, model), "predicted") == [1] * size
