@@ -1,5 +1,6 @@
 """A page as a flat list of elements and texts, built tolerantly and without recursion."""
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -23,6 +24,8 @@ _ENDS_SIBLING = {
     "tr": (("tr",), ("table",)),
     "a": (("a",), ()),
 }
+# Python refuses to read a number of thousands of digits, and eight already exceed every character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -39,7 +42,8 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
     """The elements, the body first, and each text with its element; None is the end of a block."""
     builder = _TreeBuilder()
     # Browsers take a marked section for a comment, where the standard parser may refuse it.
-    builder.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     builder.close_from(0)
     return builder.elements, builder.texts

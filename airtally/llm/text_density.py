@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# A header in an element of such a name belongs to the article and not to the site.
+_STORY_WORDS = frozenset(("article", "entry", "post", "story"))
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Blocks that are parts of a running text and never its frame.
@@ -167,7 +169,8 @@ def _furniture(page: _Page, prose: np.ndarray) -> np.ndarray:
     amounts = page.below(prose * ~unseen)
     has_story = has_headline & (amounts > min(amounts[0] / 2, _STORY_CHARACTERS))
     wraps = (page.below(landmarks) > 0) | (has_story & ~landmarks.any())
-    marked = by_tag | by_name | (headers & ~page.within(articles | landmarks))
+    named_story = np.array([not _STORY_WORDS.isdisjoint(words) for words in names])
+    marked = by_tag | by_name | (headers & ~page.within(articles | landmarks | named_story))
     return unseen | page.within(marked & ~wraps)
 
 

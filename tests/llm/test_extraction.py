@@ -36,6 +36,8 @@ PAGES = {
     "headline apart": f"""<div>{LINKS}</div><div><div class="t"><h1>Title</h1></div>
         <div class="b"><p>{FIRST}</p><p>Short.</p></div><div class="x"><a href=/>Buy now</a></div>
         <div class="b"><p>{SECOND}</p></div></div>""",
+    "header of the post": f"""<header>Site</header><div><header class="entry-header"><h1>Title</h1>
+        </header><div><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></div></div>""",
     "page in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><input name=q></form>",
     "loose in the body": f"{LINKS}{STORY}<footer>© Site</footer>",
     "comments as articles": f"""<article>{STORY}</article>
@@ -71,10 +73,11 @@ def test_nothing_of_the_article_is_dropped(frame):
         ("<article><p>aaa</article><article><p>bbb</article>", "aaa"),
         ('<p>seen<p hidden>no<p style="display: none">no<p>too', "seen\ntoo"),
         ("</div></p><![odd]><p>text</b><script>never closed", "text"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000}; &#xD800;", "A \ufffd \ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
     ],
-    ids=["no tags", "no article", "tiny", "tie", "hidden", "broken", "deep", "long"],
+    ids=["no tags", "no article", "tiny", "tie", "hidden", "broken", "numbers", "deep", "long"],
 )
 def test_odd_pages(page, wanted):
     assert main_text(page) == wanted
