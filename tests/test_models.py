@@ -298,3 +298,21 @@ def test_attention_never_rises_and_only_discounts_filled_hours(spark, data_dir,
     assert all(0 <= row[3] <= row[2] for row in found)
     curve = [row[-1] for row in rows_of(spark.read.parquet(f"{tmp_path}/attention_curve"))]
     assert curve[0] == 1 and curve == sorted(curve, reverse=True)
+
+
+def test_attended_hours_are_nearer_to_the_people_meter_than_filled_hours(spark, large_dir):
+    meter = f"{large_dir}/people_meter.parquet"
+    measured = timeline_rows(
+        large_dir,
+        f"""SELECT date, count(*) / 60 FROM watched SEMI JOIN '{meter}' AS meter
+        ON watched.mac = meter.mac AND datetime >= attended_from AND datetime < attended_until
+        WHERE date <= '{TARGET}' GROUP BY date""",
+    )
+    events = read_events(spark, large_dir)
+    metered = events.join(spark.read.parquet(meter), "mac", "semi")
+    curve = attention.attention_curve(attention.idle_minutes(events))
+    hours = attention.attended_hours(attention.idle_minutes(metered), curve).groupBy("date")
+    estimated = {row[0]: row[1:] for row in hours.sum("filled_hours", "attended_hours").collect()}
+    errors = [np.abs(np.array(estimated[date]) / truth - 1) for date, truth in measured]
+    filled_error, attended_error = np.mean(errors, axis=0)
+    assert attended_error < filled_error / 2
