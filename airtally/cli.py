@@ -30,7 +30,8 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in (jobs or catalog.jobs()).items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="folder of tables or landed files")
         command.add_argument("--output", help="folder for what the job writes or returns")

@@ -18,6 +18,13 @@ def test_help_lists_every_job():
     assert set(catalog.jobs()) <= set(cli.build_parser().format_help().split())
 
 
+def test_help_shows_a_percent_sign_of_a_job():
+    def job(spark, data_dir):
+        """Keep 85% of all."""
+
+    assert "Keep 85% of all." in cli.build_parser({"job": job}).format_help()
+
+
 def test_result_of_a_plain_query_is_stored_as_parquet(spark, odd_dir, tmp_path):
     run(spark, "load_program_files", "--input", odd_dir, "--output", tmp_path, "--show", 0)
     stored = spark.read.parquet(f"{tmp_path}/load_program_files")
