@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.columns import ship_library
-from airtally.llm.prefix_forest import PrefixForest
+from airtally.llm.prefix_forest import Goal, PrefixForest
 from airtally.workspace import materialize_table
 
 # Fewer queries than this are not worth building a shard's forest once more.
 _LEAST_BLOCK_QUERIES = 128
-# What a task holds for each tree of each vector: its label, sorted and not, and its row number.
+# What a task holds for each tree of each vector: its label, its row number and its node.
 _BYTES_PER_LABEL = 20
 _ANSWERS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -110,12 +110,9 @@ def _answer(table: pa.Table, search: ForestSearch, assured: int) -> pa.Table:
     if not len(ids) or not len(query_ids):
         return _ANSWERS.empty_table()
     forest = PrefixForest(vectors, search.trees)
-    rows, scores = zip(
-        *(
-            forest.search(query, search.count, assured, search.recall, excluded=ids == query_id)
-            for query_id, query in zip(query_ids, queries)
-        )
-    )
+    own_rows = pc.index_in(query_ids, pa.array(ids)).fill_null(-1).to_numpy()
+    goal = Goal(search.count, assured, search.recall)
+    rows, scores = zip(*forest.search(queries, own_rows, goal))
     asking = np.repeat(query_ids, [len(found) for found in rows])
     return pa.table([asking, ids[np.concatenate(rows)], np.concatenate(scores)], schema=_ANSWERS)
 

@@ -4,102 +4,200 @@ Each tree labels a vector with the sides of 32 random hyperplanes on which it li
 the sorted array of those labels, so that a node of the tree is a range of the array. A search
 descends to the longest prefix that any label shares with the query's, then ascends in all trees at
 the same pace. It stops as soon as a better vector than those found would very likely have been met
-(Aumüller et al., "PUFFINN", 2019), so hard queries cost time instead of recall.
+(Aumüller et al., "PUFFINN", 2019), so hard queries cost time instead of recall. As there, a vector
+that is met is scored only if a short sketch of it leaves it a chance.
 """
 
 import functools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from airtally.llm.arrays import ranges
+from airtally.llm.arrays import offsets_from, ranges
 
 _LABEL_BITS = 32
+_SKETCH_BITS = 512
+# The part of all missed neighbours that the sketches may cause; the trees cause the rest.
+_SKETCH_SHARE = 0.1
 _ROWS_PER_PRODUCT = 240
 
 
+@dataclass(frozen=True)
+class Goal:
+    """Find ``count`` rows, and each of the truly ``assured`` best with probability ``recall``."""
+
+    count: int
+    assured: int
+    recall: float
+
+
+class _Probe(NamedTuple):
+    """A query with its hashes, and the place in each tree where its label would be inserted."""
+
+    vector: np.ndarray
+    labels: np.ndarray
+    sketch: np.ndarray
+    places: np.ndarray
+
+
+class _Leaders:
+    """The best rows so far. ``to_beat`` is the least assured score, for a query of length 1."""
+
+    def __init__(self, vectors: np.ndarray, query: np.ndarray, goal: Goal):
+        self._vectors, self._query, self._goal = vectors, query, goal
+        self._length = math.hypot(*query)
+        self.rows, self.scores, self.to_beat = np.empty(0, np.int64), np.empty(0), -math.inf
+
+    def try_rows(self, rows: np.ndarray, hopes: np.ndarray) -> None:
+        """Score ``rows`` by descending ``hopes``, as long as those exceed ``to_beat``."""
+        hopeful = np.flatnonzero(hopes > self.to_beat)
+        hopeful = hopeful[np.argsort(-hopes[hopeful], kind="stable")]
+        at_once = 2 * self._goal.count
+        while len(hopeful):
+            self._admit(rows[hopeful[:at_once]])
+            hopeful = hopeful[at_once:][hopes[hopeful[at_once:]] > self.to_beat]
+            at_once = _ROWS_PER_PRODUCT
+
+    def _admit(self, rows: np.ndarray) -> None:
+        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), self._query)
+        if len(self.rows) == self._goal.count:
+            contending = scores >= self.scores[-1]
+            rows, scores = rows[contending], scores[contending]
+        rows, scores = np.concatenate([self.rows, rows]), np.concatenate([self.scores, scores])
+        order = np.lexsort((rows, -scores))[: self._goal.count]
+        self.rows, self.scores = rows[order], scores[order]
+        if len(order) == self._goal.count:
+            self.to_beat = self.scores[self._goal.assured - 1] / self._length
+
+
 class PrefixForest:
     """Finds the rows of ``vectors`` that have the largest inner products with a query."""
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int = 0):
         self._vectors, self._trees = vectors, trees
-        shape = (vectors.shape[1], trees * _LABEL_BITS)
-        self._hyperplanes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        self._hyperplanes = _hyperplanes(vectors.shape[1], trees, seed)
         self._lengths = np.hypot.reduce(np.abs(vectors), axis=1)
         self._length_range = np.array([self._lengths.min(), self._lengths.max()])
-        labels = self.labels(vectors).T
-        rows = labels.argsort(axis=1).astype(np.int32)
-        self._labels, self._rows = np.take_along_axis(labels, rows, axis=1).ravel(), rows.ravel()
-
-    def labels(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's label in each tree, behind the tree's number, so all trees sort as one."""
-        labels = np.empty((len(vectors), self._trees), np.int64)
-        for start in range(0, len(vectors), _ROWS_PER_PRODUCT):
-            part = vectors[start : start + _ROWS_PER_PRODUCT]
-            scaled = (part / np.abs(part).max(axis=1, keepdims=True)).astype(np.float32)
-            sides = np.packbits(scaled @ self._hyperplanes > 0, axis=1)
-            labels[start : start + len(part)] = sides.view(">u4")
-        labels |= np.arange(self._trees) << _LABEL_BITS
-        return labels
+        labels, self._sketches = self._hash(vectors)
+        self._rows = labels.argsort(axis=1).astype(np.int32).ravel()
+        labels.sort(axis=1)
+        self._labels = labels.ravel()
+        # The nodes down to this depth are looked up in a table, which spares a binary search.
+        self._listed_depth = max(len(vectors).bit_length() - 2, 0)
+        nodes = self._labels >> (_LABEL_BITS - self._listed_depth)
+        self._node_starts = offsets_from(np.bincount(nodes, minlength=trees << self._listed_depth))
 
     def search(
-        self, query: np.ndarray, count: int, assured: int, recall: float, excluded: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` best rows but the ``excluded``, and their scores; ties go to earlier rows.
+        self, queries: np.ndarray, own_rows: np.ndarray, goal: Goal
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the best rows and their scores; ties go to earlier rows.
 
-        Each of the truly ``assured`` best is among them with a probability of at least ``recall``.
+        ``own_rows`` has the row that each query must not find, or -1.
         """
-        labels, length = self.labels(query[None])[0], math.hypot(*query)
-        low = high = np.searchsorted(self._labels, labels)
-        depth, cosines = self._longest_match(labels, low), _assured_cosines(self._trees, recall)
-        best, scores, unseen = np.empty(0, np.int64), np.empty(0), ~excluded
-        to_beat, covered = -math.inf, 1.0
+        for start in range(0, len(queries), _ROWS_PER_PRODUCT):
+            part = slice(start, start + _ROWS_PER_PRODUCT)
+            labels, sketches = self._hash(queries[part])
+            # Many queries descend one tree after the other, while that tree is in the cache.
+            places = np.searchsorted(self._labels, labels)
+            probes = map(_Probe, queries[part], labels.T.copy(), sketches.T, places.T.copy())
+            for probe, own_row in zip(probes, own_rows[part]):
+                yield self._ascend(probe, own_row, goal)
+
+    def _hash(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column of labels and a column of sketch words for each vector.
+
+        A label stands behind the number of its tree, so that all trees sort as one array.
+        """
+        sides = np.empty((len(vectors), self._hyperplanes.shape[1] // 8), np.uint8)
+        for start in range(0, len(vectors), _ROWS_PER_PRODUCT):
+            part = vectors[start : start + _ROWS_PER_PRODUCT]
+            scaled = (part / np.abs(part).max(axis=1, keepdims=True)).astype(np.float32)
+            sides[start : start + len(part)] = np.packbits(scaled @ self._hyperplanes > 0, axis=1)
+        sketches, labels = np.hsplit(sides, [_SKETCH_BITS // 8])
+        labels = labels.view(">u4").T.astype(np.int64, order="C")
+        labels |= np.arange(self._trees)[:, None] << _LABEL_BITS
+        return labels, sketches.view(np.uint64).T.copy()
+
+    def _ascend(self, probe: _Probe, own_row: int, goal: Goal) -> tuple[np.ndarray, np.ndarray]:
+        missed = 1 - goal.recall
+        cosines = _assured_cosines(self._trees, missed * (1 - _SKETCH_SHARE))
+        plausible = _plausible_cosines(missed * _SKETCH_SHARE)
+        best, covered = _Leaders(self._vectors, probe.vector, goal), 1.0
+        unseen = np.ones(len(self._vectors), bool)
+        unseen[own_row] = own_row < 0
+        depth, low, high = self._longest_match(probe), probe.places, probe.places
         while True:
-            first = labels >> (_LABEL_BITS - depth) << (_LABEL_BITS - depth)
-            start, end = np.searchsorted(self._labels, [first, first + 2 ** (_LABEL_BITS - depth)])
+            start, end = self._nodes(probe.labels, depth)
             met = np.full(len(unseen), depth == 0)
             if depth:
                 gained = ranges(np.append(start, high), np.append(low - start, end - high))
                 met[self._rows.take(gained).astype(np.intp)] = True
             low, high = start, end
             fresh = np.flatnonzero(met & unseen)
-            unseen[fresh] = False
-            # A short vector can win only at a narrow angle, at which it was likely met before.
-            fresh = fresh[covered * self._lengths[fresh] > to_beat]
-            scores = np.concatenate([scores, *self._scores(fresh, query)])
-            best, scores = _leaders(np.append(best, fresh), scores, count)
-            if len(best) == count:
-                to_beat, covered = scores[assured - 1] / length, cosines[depth]
-            enough = np.count_nonzero(cosines[1:] <= (to_beat / self._length_range).min())
+            unseen &= ~met
+            # A vector at a narrower angle than the covered one was likely met before.
+            at_most = np.minimum(plausible, covered).take(self._differing_bits(fresh, probe))
+            best.try_rows(fresh, hopes=at_most * self._lengths.take(fresh))
+            covered = cosines[depth] if len(best.rows) == goal.count else covered
+            enough = np.count_nonzero(cosines[1:] <= (best.to_beat / self._length_range).min())
             if depth <= enough:
-                return best, scores
+                return best.rows, best.scores
             # Better vectors may turn up on the way and shorten it, so only half is gone at a time.
             depth -= max((depth - enough) // 2, 1)
 
-    def _scores(self, rows: np.ndarray, query: np.ndarray) -> Iterator[np.ndarray]:
-        """Inner products, in pieces that stay in the cache. Equal vectors get equal scores."""
-        for start in range(0, len(rows), _ROWS_PER_PRODUCT):
-            piece = self._vectors.take(rows[start : start + _ROWS_PER_PRODUCT], axis=0)
-            yield np.einsum("ij,j->i", piece, query)
-
-    def _longest_match(self, labels: np.ndarray, places: np.ndarray) -> int:
+    def _longest_match(self, probe: _Probe) -> int:
         """The label that shares most with a query's lies next to where that would be inserted."""
-        neighbours = self._labels.take([places - 1, places], mode="clip")
-        return _LABEL_BITS - int((neighbours ^ labels).min()).bit_length()
+        neighbours = self._labels.take([probe.places - 1, probe.places], mode="clip")
+        return _LABEL_BITS - int((neighbours ^ probe.labels).min()).bit_length()
+
+    def _nodes(self, labels: np.ndarray, depth: int) -> np.ndarray:
+        """Where the labels that share ``depth`` bits with ``labels`` start and end in each tree."""
+        prefixes = (labels >> (_LABEL_BITS - depth)) + [[0], [1]]
+        if depth <= self._listed_depth:
+            return self._node_starts.take(prefixes << (self._listed_depth - depth))
+        return np.searchsorted(self._labels, prefixes.T << (_LABEL_BITS - depth)).T
+
+    def _differing_bits(self, rows: np.ndarray, probe: _Probe) -> np.ndarray:
+        bits = np.zeros(len(rows), np.uint16)
+        for words, word in zip(self._sketches, probe.sketch):
+            bits += np.bitwise_count(words.take(rows) ^ word)
+        return bits
+
+
+def _hyperplanes(dimensions: int, trees: int, seed: int) -> np.ndarray:
+    """Those of the sketch, then those of the trees.
+
+    The first stand at right angles as far as they can, which makes a sketch stray less from the
+    angle that it estimates (Ji et al., "Super-bit locality-sensitive hashing", 2012).
+    """
+    shape = (dimensions, _SKETCH_BITS + trees * _LABEL_BITS)
+    normals = np.random.default_rng(seed).standard_normal(shape, np.float32)
+    for block in np.hsplit(normals[:, :_SKETCH_BITS], range(dimensions, _SKETCH_BITS, dimensions)):
+        block[:] = np.linalg.qr(block).Q
+    return normals
 
 
 @functools.cache
-def _assured_cosines(trees: int, recall: float) -> np.ndarray:
-    """For each depth, the least cosine to the query at which a vector is met that likely."""
-    in_one_tree = 1 - (1 - recall) ** (1 / trees)
+def _assured_cosines(trees: int, missed: float) -> np.ndarray:
+    """For each depth, the least cosine to the query at which a vector is that rarely ``missed``."""
+    in_one_tree = 1 - missed ** (1 / trees)
     same_side = in_one_tree ** (1 / np.arange(1, _LABEL_BITS + 1))
     return np.append(-1, np.cos(math.pi * (1 - same_side)))
 
 
-def _leaders(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > count:
-        contending = scores >= np.partition(scores, -count)[-count]
-        rows, scores = rows[contending], scores[contending]
-    order = np.lexsort((rows, -scores))[:count]
-    return rows[order], scores[order]
+@functools.cache
+def _plausible_cosines(missed: float) -> np.ndarray:
+    """For each number of bits in which two sketches differ, a cosine that is that rarely exceeded.
+
+    A bit differs with a probability of the angle over pi, so the number is binomial.
+    """
+    bits, chances = np.arange(_SKETCH_BITS + 1), np.linspace(0, 1, 501)
+    log_ways = np.array([math.log(math.comb(_SKETCH_BITS, count)) for count in bits])
+    inner = chances[1:-1, None]
+    exactly = np.exp(log_ways + bits * np.log(inner) + bits[::-1] * np.log1p(-inner))
+    at_least = np.cumsum(exactly[:, ::-1], axis=1)[:, ::-1]
+    return np.cos(math.pi * chances[np.count_nonzero(at_least < missed, axis=0)])

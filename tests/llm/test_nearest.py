@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm import jobs
 from airtally.llm.nearest import ForestSearch, nearest_neighbours
-from airtally.llm.prefix_forest import PrefixForest
+from airtally.llm.prefix_forest import Goal, PrefixForest
 from tests.llm.support import sample_table
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -46,20 +46,39 @@ def test_recall_holds_over_many_shards_and_very_unequal_lengths(spark):
     assert recall_of(rows, vectors, range(0, 3000, 10), 5) >= 0.9
 
 
-def test_forest_scores_few_vectors_when_neighbours_stand_out():
-    class Counting(np.ndarray):
-        taken = 0
+class Counting(np.ndarray):
+    """Vectors that count how many of them are fetched to be scored."""
+
+    taken = 0
 
-        def take(self, rows, **options):
-            Counting.taken += len(rows)
-            return np.asarray(self).take(rows, **options)
+    def take(self, rows, **options):
+        self.taken += len(rows)
+        return np.asarray(self).take(rows, **options)
 
+
+def test_forest_scores_few_vectors_when_neighbours_stand_out():
     draw = np.random.default_rng(0)
     vectors = np.repeat(draw.normal(size=(200, 32)), 25, axis=0) + draw.normal(0, 0.2, (5000, 32))
-    forest = PrefixForest(vectors.view(Counting), trees=32)
-    best, _ = forest.search(vectors[0], 10, 10, recall=0.95, excluded=np.arange(5000) == 0)
+    counting = vectors.view(Counting)
+    [(best, _)] = PrefixForest(counting, trees=32).search(vectors[:1], [0], Goal(10, 10, 0.95))
     assert set(best) <= set(range(1, 25))
-    assert Counting.taken < 1000
+    assert 10 <= counting.taken < 1000
+
+
+def test_sketches_spare_most_scores_on_vectors_without_structure():
+    vectors = np.random.default_rng(0).normal(size=(10_300, 64))
+    vectors, queries = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [10_000])
+    counting = vectors.view(Counting)
+    answers = PrefixForest(counting, trees=64).search(queries, [-1] * 300, Goal(20, 20, 0.95))
+    true = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
+    found = [np.isin(wanted, best) for wanted, (best, _) in zip(true, answers, strict=True)]
+    assert np.mean(found) >= 0.95
+    assert counting.taken < 0.1 * len(vectors) * len(queries)
+
+
+def test_query_from_outside_the_table_can_find_every_row():
+    [(best, _)] = PrefixForest(np.eye(3), trees=1).search(np.ones((1, 3)), [-1], Goal(5, 5, 0.95))
+    assert best.tolist() == [0, 1, 2]
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
