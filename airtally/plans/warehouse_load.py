@@ -3,6 +3,7 @@
 import datetime
 import functools
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,10 @@ class WarehouseLoad:
         )
         self._merged_files.append(version, parsed.table.select("file_name", "revision"))
 
+    def merged_versions(self) -> int:
+        """The number of span versions. A load keeps to it, so that a merge can go on meanwhile."""
+        return self._spans.log.next_version()
+
     def changed_programs(self, programs: DataFrame) -> DataFrame | None:
         """The signed entries in which the program map differs from the loaded one, if any."""
         due = unique_programs(programs).withColumn("sign", F.lit(1))
@@ -82,23 +87,23 @@ class WarehouseLoad:
         changed = materialize(net_rows(loaded.unionByName(due)))
         return None if changed.isEmpty() else changed
 
-    def stale_parts(self, renamed: DataFrame | None) -> list[tuple[int, int]]:
+    def stale_parts(self, versions: int, renamed: DataFrame | None) -> list[tuple[int, int]]:
         """The epoch days and buckets that new spans or ``renamed`` programs make out of date.
 
         Spans that were loaded before are read only if the program map has changed.
         """
-        versions = range(self._loaded_versions(), self._spans.log.next_version())
-        stale = [self._spans.log.changes(version) for version in versions]
-        if renamed is not None and versions.start:
-            stale.append(self._spans.log.history().join(renamed, "program_id", "semi"))
+        loaded = self._loaded_versions()
+        stale = [self._spans.log.changes(version) for version in range(loaded, versions)]
+        if renamed is not None and loaded:
+            stale.append(self._spans.log.history(versions - 1).join(renamed, "program_id", "semi"))
         if not stale:
             return []
         segments = _bucketed_segments(functools.reduce(DataFrame.unionByName, stale))
         return sorted(map(tuple, segments.select("day", "bucket").distinct().collect()))
 
-    def export(self, parts: list[tuple[int, int]], programs: DataFrame) -> None:
+    def export(self, versions: int, parts: list[tuple[int, int]], programs: DataFrame) -> None:
         """Write the minutes of the given parts to the export, one folder per date."""
-        spans = self._spans.log.read().where(F.col("closing_day") >= min(parts)[0])
+        spans = self._spans.log.read(versions - 1).where(F.col("closing_day") >= min(parts)[0])
         part = F.col("day") * DEVICE_BUCKETS + F.col("bucket")
         wanted = [day * DEVICE_BUCKETS + bucket for day, bucket in parts]
         segments = _bucketed_segments(spans).where(part.isin(wanted))
@@ -109,9 +114,9 @@ class WarehouseLoad:
         """Replace the given parts of the table by their export."""
         self.table.replace_parts(self.exported.read_parts(parts), parts)
 
-    def record(self, renamed: DataFrame | None) -> None:
-        """Note that the table holds all stored spans, under the changed program map."""
-        if (versions := self._spans.log.next_version()) > self._loaded_versions():
+    def record(self, versions: int, renamed: DataFrame | None) -> None:
+        """Note that the table holds that many span versions, under the changed program map."""
+        if versions > self._loaded_versions():
             create_file(self._spark, f"{self._loads}/{versions}", b"")
         if renamed is not None:
             self._loaded_map.append(self._loaded_map.next_version(), renamed)
@@ -133,31 +138,54 @@ def load_warehouse(
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> list[datetime.date]:
     """Bring the warehouse up to the files landed by ``run_date``; return the dates written."""
+    return catch_up(spark, [run_date], input_dir, output_dir, retry_delay_seconds)[0]
+
+
+def catch_up(
+    spark: SparkSession,
+    run_dates: Sequence[datetime.date],
+    input_dir: str,
+    output_dir: str,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+) -> list[list[datetime.date]]:
+    """Do the runs of one or more dates in order, and return the dates that each has written.
+
+    A run's files are merged while the run before it still writes its minutes.
+    """
+    warehouse, programs = WarehouseLoad(spark, output_dir), read_programs(spark, input_dir)
 
-    def attempt(step):
-        return with_retries(step, RETRIES, retry_delay_seconds)
+    def attempt(step: Callable, *arguments):
+        return with_retries(lambda: step(*arguments), RETRIES, retry_delay_seconds)
 
-    def landed_files() -> DataFrame:
-        # A file of no bytes without a date in its name has none, but is to be reported as well.
-        dated = F.coalesce("file_date", F.lit(run_date))
-        files = read_file_revisions(spark, input_dir, EVENT_FILES).withColumn("file_date", dated)
-        return files.where(F.col("file_date") <= run_date)
+    def merge(run_date: datetime.date) -> None:
+        attempt(lambda: warehouse.merge_files(_files_landed_by(spark, input_dir, run_date)))
 
-    warehouse = WarehouseLoad(spark, output_dir)
-    programs = read_programs(spark, input_dir)
+    def publish(versions: int, renamed: DataFrame | None) -> list[datetime.date]:
+        if parts := attempt(warehouse.stale_parts, versions, renamed):
+            attempt(warehouse.export, versions, parts, programs)
+            attempt(warehouse.load, parts)
+        attempt(warehouse.record, versions, renamed)
+        days = sorted({day for day, _ in parts})
+        log.info("loaded %d parts of %d days", len(parts), len(days))
+        return [calendar_date(day) for day in days]
+
+    first, *later = run_dates
     _, renamed = side_by_side(
-        spark,
-        lambda: attempt(lambda: warehouse.merge_files(landed_files())),
-        lambda: attempt(lambda: warehouse.changed_programs(programs)),
+        spark, lambda: merge(first), lambda: attempt(warehouse.changed_programs, programs)
     )
-    parts = attempt(lambda: warehouse.stale_parts(renamed))
-    if parts:
-        attempt(lambda: warehouse.export(parts, programs))
-        attempt(lambda: warehouse.load(parts))
-    attempt(lambda: warehouse.record(renamed))
-    days = sorted({day for day, _ in parts})
-    log.info("the run for %s loaded %d parts of %d days", run_date, len(parts), len(days))
-    return [calendar_date(day) for day in days]
+    written = []
+    for run_date in later:
+        previous = functools.partial(publish, warehouse.merged_versions(), renamed)
+        written.append(side_by_side(spark, previous, functools.partial(merge, run_date))[0])
+        renamed = None
+    return [*written, publish(warehouse.merged_versions(), renamed)]
+
+
+def _files_landed_by(spark: SparkSession, input_dir: str, run_date: datetime.date) -> DataFrame:
+    # A file of no bytes without a date in its name has none, but is to be reported as well.
+    dated = F.coalesce("file_date", F.lit(run_date))
+    files = read_file_revisions(spark, input_dir, EVENT_FILES).withColumn("file_date", dated)
+    return files.where(F.col("file_date") <= run_date)
 
 
 def newest_file_date(spark: SparkSession, input_dir: str) -> datetime.date | None:
@@ -187,10 +215,8 @@ def run_daily_warehouse_load(
     Without a date, the table is brought up to the eve of the newest files and then updated.
     """
     folder = output_folder(spark, output_dir)
-    run_dates = [run_date]
-    if run_date is None:
-        newest = newest_file_date(spark, data_dir)
-        run_dates = [newest - datetime.timedelta(days=1), newest] if newest else []
-    for date in run_dates:
-        load_warehouse(spark, date, data_dir, folder)
+    if run_date is not None:
+        load_warehouse(spark, run_date, data_dir, folder)
+    elif newest := newest_file_date(spark, data_dir):
+        catch_up(spark, [newest - datetime.timedelta(days=1), newest], data_dir, folder)
     return device_day_coverage(WarehouseLoad(spark, folder).table.read())

@@ -76,8 +76,11 @@ class DatedTable:
 
     def read_parts(self, parts: Collection[tuple]) -> DataFrame:
         """The rows of ``parts``, each an epoch day followed by its values of ``split_by``."""
-        folders = [folder for folder in map(self._folder, parts) if exists(self.spark, folder)]
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        of_days = sorted({self._folder(part[:1]) for part in parts})
+        folders = [folder for folder in of_days if exists(self.spark, folder)]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        wanted = ["/".join(map(str, (calendar_date(day), *values))) for day, *values in parts]
+        return rows.where(F.concat_ws("/", "date", *self.split_by).isin(wanted))
 
     def replace_days(self, rows: DataFrame, days: Collection[int]) -> None:
         """Make ``rows`` the content of the given epoch days of a table that is not split."""

@@ -150,6 +150,23 @@ def test_daily_load_rewrites_only_the_days_that_change(spark, tmp_path):
     assert rows_of(coverage) == defined_rows(data_dir, "daily_warehouse_load")
 
 
+def test_catching_up_loads_each_run_as_of_its_own_date(spark, tmp_path, monkeypatch):
+    events = [event("A", "2024-03-01 10:00:00"), event("A", "2024-03-02 10:00:00")]
+    files = [(f"{n}.json", march(n), json.dumps({"k": [one]})) for n, one in enumerate(events, 1)]
+    data_dir, output = write_tables(tmp_path / "in", event_files=files), f"{tmp_path}/out"
+    loaded_minutes = []
+
+    def last_step_first(session, *steps):
+        results = [step() for step in reversed(steps)]
+        loaded_minutes.append(WarehouseLoad(session, output).table.read().count())
+        return results[::-1]
+
+    monkeypatch.setattr(warehouse_load, "side_by_side", last_step_first)
+    written = warehouse_load.catch_up(spark, [march(1), march(2), march(3)], data_dir, output)
+    assert written == [[march(1)], [march(1), march(2)], []]
+    assert sorted(set(loaded_minutes)) == [0, 1, 1441]
+
+
 @pytest.fixture
 def landing(tmp_path):
     """A folder for loose event files, with an empty program map."""
