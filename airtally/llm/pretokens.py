@@ -58,7 +58,9 @@ _ACCENTED_SECOND_BYTES = bytes(range(0x80, 0xC0)).translate(None, "×÷".encode(
 # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 upwards.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
 _BYTE_OF_LETTER = {0x100 + place: byte for place, byte in enumerate(_UNPRINTABLE)}
-_LETTER_OF_BYTE = {byte: letter for letter, byte in _BYTE_OF_LETTER.items()}
+_LETTER_OF_BYTE = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def spelling(word: bytes) -> str:
