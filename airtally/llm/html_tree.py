@@ -5,6 +5,10 @@ from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+import numpy as np
+
+from airtally.llm.arrays import offsets_from
+
 # HTML's elements by how they nest and flow.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
@@ -12,6 +16,8 @@ BLOCKS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that are parts of a running text and never its frame.
+PROSE = HEADINGS | frozenset("blockquote dl figure hgroup ol p pre table ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset(("html", "head", "body"))
 # For an element whose end tag is optional: those that its start ends, and those that shield them.
@@ -38,7 +44,39 @@ class Element:
     end: int = 0
 
 
-def parse_page(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
+class Page:
+    """The elements' properties, as arrays in page order."""
+
+    def __init__(self, elements: list[Element]):
+        self.elements = elements
+        self._tags, parents, ends = zip(*((one.tag, one.parent, one.end) for one in elements))
+        self.tags = np.array(self._tags, object)
+        self.parents, self.ends = np.array(parents), np.array(ends)
+
+    def tagged(self, tags: frozenset[str]) -> np.ndarray:
+        """Whether each element has one of ``tags``."""
+        return np.fromiter(map(tags.__contains__, self._tags), bool, len(self._tags))
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` over each element's subtree."""
+        running = offsets_from(values)
+        return running[self.ends] - running[:-1]
+
+    def above(self, marked: np.ndarray) -> np.ndarray:
+        """The number of ``marked`` elements among each element and its ancestors."""
+        closing = np.bincount(self.ends[marked], minlength=len(marked) + 1)[:-1]
+        return (marked - closing).cumsum()
+
+    def within(self, marked: np.ndarray) -> np.ndarray:
+        """Whether each element is, or lies in, a ``marked`` one."""
+        return self.above(marked) > 0
+
+    def path(self, element: int) -> list[int]:
+        """``element`` and its ancestors, up to the body."""
+        return np.flatnonzero(self.ends[: element + 1] > element)[::-1].tolist()
+
+
+def parse_page(html: str) -> tuple[Page, list[tuple[int, str | None]]]:
     """The elements, the body first, and each text with its element; None is the end of a block."""
     builder = _TreeBuilder()
     # Browsers take a marked section for a comment, where the standard parser may refuse it.
@@ -46,7 +84,7 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
     builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     builder.close_from(0)
-    return builder.elements, builder.texts
+    return Page(builder.elements), builder.texts
 
 
 class _TreeBuilder(HTMLParser):
@@ -76,7 +114,7 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self._depths[tag] and tag not in _FRAME:
             self.close_from(self._depths[tag][-1])
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "br":
             self.texts.append((self._open[-1], None))
 
     def handle_data(self, data: str) -> None:

@@ -7,83 +7,26 @@ be such furniture are left out first.
 """
 
 import itertools
-import re
 from collections import defaultdict
-from dataclasses import dataclass
 
 import numpy as np
 
-from airtally.llm.arrays import offsets_from
-from airtally.llm.html_tree import BLOCKS, HEADINGS, Element, parse_page
-
-# Elements whose content a reader does not see as text.
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
-    "template textarea title video".split()
-)
-# The tags, ARIA roles, and words of classes and ids by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion footer gdpr masthead menu menubar modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# A header in an element of such a name belongs to the article and not to the site.
-_STORY_WORDS = frozenset(("article", "entry", "post", "story"))
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Blocks that are parts of a running text and never its frame.
-_PROSE = HEADINGS | frozenset("blockquote dl figure hgroup ol p pre table ul".split())
+from airtally.llm.furniture import find_furniture, main_parts
+from airtally.llm.html_tree import BLOCKS, PROSE, Page, parse_page
+
 # Blocks that are a menu or an advert if they hold nothing but links.
 _BOXES = frozenset("center div section table ul".split())
-# A headline with this much text is more than the name and motto of a site.
-_STORY_CHARACTERS = 300
 # How much more the density sum of an element counts if it is an article, and if it has a headline.
 _LANDMARK_WEIGHT = 4
 
 
-@dataclass(frozen=True)
-class _Page:
-    """The elements' properties, as arrays in page order."""
-
-    elements: list[Element]
-    tags: np.ndarray
-    parents: np.ndarray
-    ends: np.ndarray
-
-    @classmethod
-    def of(cls, elements: list[Element]) -> "_Page":
-        tags, parents, ends = zip(*((one.tag, one.parent, one.end) for one in elements))
-        return cls(elements, np.array(tags, object), np.array(parents), np.array(ends))
-
-    def tagged(self, tags: frozenset[str]) -> np.ndarray:
-        """Whether each element has one of ``tags``."""
-        return np.array([tag in tags for tag in self.tags])
-
-    def below(self, values: np.ndarray) -> np.ndarray:
-        """The sum of ``values`` over each element's subtree."""
-        running = offsets_from(values)
-        return running[self.ends] - running[:-1]
-
-    def within(self, marked: np.ndarray) -> np.ndarray:
-        """Whether each element is, or lies in, a ``marked`` one."""
-        closing = np.bincount(self.ends[marked], minlength=len(marked) + 1)[:-1]
-        return np.cumsum(marked - closing) > 0
-
-    def path(self, element: int) -> list[int]:
-        """``element`` and its ancestors, up to the body."""
-        return np.flatnonzero(self.ends[: element + 1] > element)[::-1].tolist()
-
-
 def main_text(html: str) -> str:
     """The blocks of a page's article, each on a line, with single spaces between their words."""
-    elements, texts = parse_page(html)
-    characters = [0] * len(elements)
+    page, texts = parse_page(html)
+    characters = [0] * len(page.elements)
     for element, text in texts:
         characters[element] += len(text.strip()) if text else 0
-    chosen = _choose(_Page.of(elements), np.array(characters)).tolist()
+    chosen = _choose(page, np.array(characters)).tolist()
     pieces = (text for element, text in texts if text is None or chosen[element])
     runs = itertools.groupby(pieces, lambda text: text is not None)
     blocks = (" ".join("".join(run).split()) for is_text, run in runs if is_text)
@@ -100,10 +43,10 @@ def composite_density(
     return characters / tags * np.log(total / linked * tags / links) / np.log(base)
 
 
-def _choose(page: _Page, own_characters: np.ndarray) -> np.ndarray:
+def _choose(page: Page, own_characters: np.ndarray) -> np.ndarray:
     """For each element, whether its own texts belong to the article."""
     in_link = page.within(page.tags == "a")
-    present = ~_furniture(page, own_characters * ~in_link)
+    present = ~find_furniture(page, own_characters * ~in_link)
     own_characters = own_characters * present
     characters, linked = page.below(own_characters), page.below(own_characters * in_link)
     links = page.below(present & (page.tags == "a"))
@@ -120,7 +63,11 @@ def _choose(page: _Page, own_characters: np.ndarray) -> np.ndarray:
 
     marked = np.zeros(len(density), bool)
     if enclosing := [element for element in path if articles[element]]:
-        marked[enclosing[0]] = True
+        article = enclosing[0]
+        marked[article] = True
+        if not has_headline[article]:
+            loose = headlines & page.within(main_parts(page)) & ~page.within(articles)
+            marked[np.flatnonzero(loose[:article])[-1:]] = True
     else:
         marked[_with_companions(page, path, density >= threshold, has_headline)] = True
     is_menu = page.tagged(_BOXES) & (linked > 0.9 * characters) & (density < threshold)
@@ -128,7 +75,7 @@ def _choose(page: _Page, own_characters: np.ndarray) -> np.ndarray:
 
 
 def _with_companions(
-    page: _Page, path: list[int], dense: np.ndarray, has_headline: np.ndarray
+    page: Page, path: list[int], dense: np.ndarray, has_headline: np.ndarray
 ) -> list[int]:
     """The densest element, and the siblings of its path that continue it.
 
@@ -148,40 +95,10 @@ def _with_companions(
     for sibling in np.flatnonzero(np.isin(page.parents, path[1:])).tolist():
         parent = page.parents[sibling]
         beside = child_on_path[parent]
-        in_running_text = has_headline[parent] or page.tags[beside] in _PROSE
-        is_prose = in_running_text and page.tags[sibling] in _PROSE
+        in_running_text = has_headline[parent] or page.tags[beside] in PROSE
+        is_prose = in_running_text and page.tags[sibling] in PROSE
         introduces = has_headline[sibling] and sibling < beside
         completes = not has_headline[beside] and (introduces or is_prose)
         if sibling != beside and (completes or dense[sibling] and make(sibling) == make(beside)):
             chosen.append(sibling)
     return chosen
-
-
-def _furniture(page: _Page, prose: np.ndarray) -> np.ndarray:
-    """The elements in anything that is unseen or marked as furniture, unless it wraps the page."""
-    unseen = page.within(np.array([_is_unseen(element) for element in page.elements]))
-    names = [_name_words(element) for element in page.elements]
-    by_tag = page.tagged(_FURNITURE_TAGS)
-    by_name = np.array([not _FURNITURE_WORDS.isdisjoint(words) for words in names])
-    headers = (page.tags == "header") | np.array(["header" in words for words in names])
-    articles, has_headline = page.tags == "article", page.below(page.tags == "h1") > 0
-    landmarks = (page.tags == "main") | (articles & has_headline)
-    amounts = page.below(prose * ~unseen)
-    has_story = has_headline & (amounts > min(amounts[0] / 2, _STORY_CHARACTERS))
-    wraps = (page.below(landmarks) > 0) | (has_story & ~landmarks.any())
-    named_story = np.array([not _STORY_WORDS.isdisjoint(words) for words in names])
-    marked = by_tag | by_name | (headers & ~page.within(articles | landmarks | named_story))
-    return unseen | page.within(marked & ~wraps)
-
-
-def _is_unseen(element: Element) -> bool:
-    attributes = element.attributes
-    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-    return element.tag in _UNSEEN or bool(hidden)
-
-
-def _name_words(element: Element) -> list[str]:
-    # The id of a heading is an anchor made from its own words.
-    kinds = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
-    names = filter(None, map(element.attributes.get, kinds))
-    return [word.lower() for name in names for word in _NAME_WORD.findall(name)]

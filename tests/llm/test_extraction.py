@@ -43,6 +43,24 @@ PAGES = {
     "comments as articles": f"""<article>{STORY}</article>
         <section><article><p>{REMARK}</p></article><article><p>{THIRD}</p></article></section>""",
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}",
+    "teaser with a headline": f"""<article>{STORY}</article>
+        <aside><article><h1>Next</h1><p>{REMARK}</p><p>{REMARK}</p></article></aside>""",
+    "teaser in the article": f"""<div class="sidebar-left"><article>{STORY}
+        <aside><article><h1>Next</h1><p>{THIRD}</p></article></aside></article></div>""",
+    "sidebar with a headline": f"""<div>{STORY}</div>
+        <div class="sidebar"><h1>About</h1><p>{REMARK}</p><p>{REMARK}</p></div>""",
+    "wrapper in the main part": f"""<main><div class="sidebar-left"><article>{STORY}</article>
+        <div id="comments"><article><h1>Re</h1><p>{REMARK}</p></article></div></div></main>""",
+    "comments in the article": f"""<article>{STORY}
+        <section><article><p>{REMARK}</p></article></section></article>""",
+    "page as an article": f"<article><aside>{REMARK}</aside><article>{STORY}</article></article>",
+}
+# Frames whose names or tags sound like furniture, around a story without a first-level heading.
+FRAMES = {
+    "topics as classes": '<article class="post tag-social category-cookies">{}</article>',
+    "state as a class": '<div class="page has-sidebar"><div>{}</div><p class="sidebar">Us</div>',
+    "main role": '<div class="sidebar-left"><div role="main">{}</div><p class="sidebar">Us</div>',
+    "form": f"<form><div>{LINKS}</div><div>{{}}</div></form>",
 }
 
 
@@ -51,6 +69,33 @@ def test_article_is_found_whatever_the_style_of_markup(style):
     assert main_text(PAGES[style]) == WANTED
 
 
+@pytest.mark.parametrize("frame", FRAMES)
+def test_frame_of_the_article_is_not_taken_for_furniture(frame):
+    assert main_text(FRAMES[frame].format(STORY.replace("h1", "h2"))) == WANTED
+
+
+def test_headline_above_the_article_counts_in_the_main_part_only():
+    body = f"<article><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></article>"
+    assert main_text(f"<h1>Site</h1><main><h1>Title</h1>{body}</main>") == WANTED
+    assert main_text(f"<h1>Site</h1>{body}") == WANTED.removeprefix("Title\n")
+
+
+@pytest.mark.parametrize(
+    ("block", "wanted"),
+    [
+        ('<pre><code><i>x = 1</i> <span class="comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<p>It cost <span class="share-price">12</span> euros.</p>', "It cost 12 euros."),
+        ('<p>It was cheap.<span class="ad">Buy now</span></p>', "It was cheap."),
+        ('<p><span class="share">Share this</span></p><p>The end.</p>', "The end."),
+        ("<blockquote>Less is more.<footer>Kim</footer></blockquote>", "Less is more.\nKim"),
+        ("<p>one</br>two<br/>three</p>", "one\ntwo\nthree"),
+    ],
+    ids=["code", "phrase", "advert", "button", "quotation", "breaks"],
+)
+def test_running_text_keeps_its_words_but_not_its_adverts(block, wanted):
+    assert main_text(f"<article>{STORY}{block}</article>") == f"{WANTED}\n{wanted}"
+
+
 @pytest.mark.parametrize("frame", ["article", "div"])
 def test_nothing_of_the_article_is_dropped(frame):
     page = f"""<nav>{LINKS}</nav><{frame}><h1>A&nbsp;&amp; B</h1><p> un<b>bro</b>ken,\n\t<a
