@@ -3,15 +3,20 @@
 Every vector is indexed in one shard of a bounded size. Queries go to all shards, in blocks of a
 bounded size, and each query keeps the best of the shards' answers. Rows are dealt by the hash of
 their id, so a vector that a third of all rows share loads no task more than another.
+
+Shards are asked in waves of growing size. The last of a query's neighbours so far is the floor for
+the next wave, whose shards stop looking below it. A query thus gets a few dozen answers from each
+wave, and not from each shard.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.columns import ship_library
@@ -22,6 +27,8 @@ from airtally.workspace import materialize_table
 _LEAST_BLOCK_QUERIES = 128
 # What a task holds for each tree of each vector: its label, its row number and its node.
 _BYTES_PER_LABEL = 20
+# The factor by which each wave multiplies the shards that have been asked.
+_WAVE_GROWTH = 4
 _ANSWERS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -60,36 +67,77 @@ def nearest_neighbours(
     A row takes no part if its id or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Of rows with the same id, the one with the greatest vector counts.
     """
-    spark = vectors.sparkSession
-    ship_library(spark)
+    ship_library(vectors.sparkSession)
     rows = _usable(vectors, is_query=False).union(_usable(queries, is_query=True))
     rows = materialize_table(rows)
-    is_query, own_bytes = F.col("is_query"), 8 * F.size("embedding").cast("long")
-    forest_bytes, query_bytes, query_count = rows.agg(
-        F.sum(F.when(~is_query, own_bytes + _BYTES_PER_LABEL * search.trees)),
-        F.sum(F.when(is_query, own_bytes + 24 * search.count)),
-        F.count_if(is_query),
-    ).first()
-    shards = (forest_bytes or 0) // search.task_bytes + 1
-    idle_cores = math.ceil(spark.sparkContext.defaultParallelism / shards)
-    blocks = max(
-        (query_bytes or 0) // search.task_bytes + 1,
-        min(idle_cores, query_count // _LEAST_BLOCK_QUERIES),
-    )
-    for name, number, to_all in (("shard", shards, is_query), ("block", blocks, ~is_query)):
+    grid = _Grid.of(rows, search)
+    first, *later = grid.waves()
+    answers = _ask(rows.withColumn("floor", F.lit(-math.inf)), grid, first, search)
+    for wave in later:
+        best = materialize_table(_ranked(answers, search.count))
+        floors = best.where(F.col("rank") == search.count).select("query_id", "score")
+        asking = rows.where("is_query").join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+        both = asking.unionByName(rows.where(~F.col("is_query")), allowMissingColumns=True)
+        answers = _ask(both, grid, wave, search).unionByName(best.drop("rank"))
+    return _ranked(answers, search.count)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """A task searches one of the ``shards`` of vectors for one of the ``blocks`` of queries."""
+
+    shards: int
+    blocks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, search: ForestSearch) -> "_Grid":
+        is_query, own_bytes = F.col("is_query"), 8 * F.size("embedding").cast("long")
+        forest_bytes, query_bytes, query_count = rows.agg(
+            F.sum(F.when(~is_query, own_bytes + _BYTES_PER_LABEL * search.trees)),
+            F.sum(F.when(is_query, own_bytes + 24 * search.count)),
+            F.count_if(is_query),
+        ).first()
+        shards = (forest_bytes or 0) // search.task_bytes + 1
+        idle_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / shards)
+        blocks = max(
+            (query_bytes or 0) // search.task_bytes + 1,
+            min(idle_cores, query_count // _LEAST_BLOCK_QUERIES),
+        )
+        return cls(shards, blocks)
+
+    def waves(self) -> Iterator[range]:
+        """All shards, in runs that grow geometrically."""
+        start, stop = 0, _WAVE_GROWTH
+        while start < self.shards:
+            yield range(start, min(stop, self.shards))
+            start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _ask(rows: DataFrame, grid: _Grid, wave: range, search: ForestSearch) -> DataFrame:
+    """What the shards of ``wave`` offer each query from its ``floor`` upwards."""
+    is_query, assured = F.col("is_query"), search.assured_per_shard(grid.shards)
+
+    def places(number: int, to_all: Column, among: range) -> Column:
         own = F.array(F.pmod(F.xxhash64("vec_id"), number))
-        places = F.when(to_all, F.sequence(F.lit(0), F.lit(number - 1))).otherwise(own)
-        rows = rows.withColumn(name, F.explode(places))
+        every = F.sequence(F.lit(among[0]), F.lit(among[-1]))
+        return F.explode(F.when(to_all, every).otherwise(own))
 
     def search_shard(table: pa.Table) -> pa.Table:
-        return _answer(table, search, search.assured_per_shard(shards))
+        return _answer(table, search, assured)
 
-    answers = rows.groupBy("length", "shard", "block").applyInArrow(
-        search_shard, "query_id long, vec_id long, score double"
+    return (
+        rows.withColumn("shard", places(grid.shards, is_query, wave))
+        .where(F.col("shard").between(wave[0], wave[-1]))
+        .withColumn("block", places(grid.blocks, ~is_query, range(grid.blocks)))
+        .groupBy("length", "shard", "block")
+        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
     )
+
+
+def _ranked(answers: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(nearest_first).alias("rank")
-    return answers.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= search.count)
+    return answers.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= count)
 
 
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -106,13 +154,15 @@ def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
 def _answer(table: pa.Table, search: ForestSearch, assured: int) -> pa.Table:
     """The best vectors in ``table`` for each query in it."""
     ids, vectors = _matrix(table.filter(pc.invert(table["is_query"])).sort_by("vec_id"))
-    query_ids, queries = _matrix(table.filter(table["is_query"]))
+    asked = table.filter(table["is_query"])
+    query_ids, queries = _matrix(asked)
     if not len(ids) or not len(query_ids):
         return _ANSWERS.empty_table()
     forest = PrefixForest(vectors, search.trees)
     own_rows = pc.index_in(query_ids, pa.array(ids)).fill_null(-1).to_numpy()
     goal = Goal(search.count, assured, search.recall)
-    rows, scores = zip(*forest.search(queries, own_rows, goal))
+    floors = asked["floor"].fill_null(-math.inf).to_numpy()
+    rows, scores = zip(*forest.search(queries, own_rows, goal, floors))
     asking = np.repeat(query_ids, [len(found) for found in rows])
     return pa.table([asking, ids[np.concatenate(rows)], np.concatenate(scores)], schema=_ANSWERS)
 

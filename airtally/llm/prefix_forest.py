@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from airtally.llm.arrays import offsets_from, ranges
 
@@ -23,6 +24,8 @@ _SKETCH_BITS = 512
 # The part of all missed neighbours that the sketches may cause; the trees cause the rest.
 _SKETCH_SHARE = 0.1
 _ROWS_PER_PRODUCT = 240
+# A floor is lowered by this share, so that rounding rules out no row that ties with it.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,11 @@ class _Probe(NamedTuple):
 class _Leaders:
     """The best rows so far. ``to_beat`` is the least assured score, for a query of length 1."""
 
-    def __init__(self, vectors: np.ndarray, query: np.ndarray, goal: Goal):
-        self._vectors, self._query, self._goal = vectors, query, goal
+    def __init__(self, vectors: np.ndarray, query: np.ndarray, goal: Goal, floor: float):
+        self._vectors, self._query, self._goal, self._floor = vectors, query, goal, floor
         self._length = math.hypot(*query)
-        self.rows, self.scores, self.to_beat = np.empty(0, np.int64), np.empty(0), -math.inf
+        self.rows, self.scores = np.empty(0, np.int64), np.empty(0)
+        self.to_beat = (floor - _ROUNDING * abs(floor)) / self._length
 
     def try_rows(self, rows: np.ndarray, hopes: np.ndarray) -> None:
         """Score ``rows`` by descending ``hopes``, as long as those exceed ``to_beat``."""
@@ -64,13 +68,16 @@ class _Leaders:
     def _admit(self, rows: np.ndarray) -> None:
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), self._query)
-        if len(self.rows) == self._goal.count:
-            contending = scores >= self.scores[-1]
-            rows, scores = rows[contending], scores[contending]
+        contending = scores >= self._floor
+        if not contending.any():
+            return
+        rows, scores = rows[contending], scores[contending]
         rows, scores = np.concatenate([self.rows, rows]), np.concatenate([self.scores, scores])
         order = np.lexsort((rows, -scores))[: self._goal.count]
         self.rows, self.scores = rows[order], scores[order]
         if len(order) == self._goal.count:
+            self._floor = self.scores[-1]
+        if self._floor > -math.inf and len(order) >= self._goal.assured:
             self.to_beat = self.scores[self._goal.assured - 1] / self._length
 
 
@@ -92,20 +99,22 @@ class PrefixForest:
         self._node_starts = offsets_from(np.bincount(nodes, minlength=trees << self._listed_depth))
 
     def search(
-        self, queries: np.ndarray, own_rows: np.ndarray, goal: Goal
+        self, queries: np.ndarray, own_rows: np.ndarray, goal: Goal, floors: ArrayLike = -math.inf
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query the best rows and their scores; ties go to earlier rows.
 
-        ``own_rows`` has the row that each query must not find, or -1.
+        ``own_rows`` has the row that each query must not find, or -1. Rows that score below a
+        query's floor are neither returned nor looked for, so a high one ends the ascent early.
         """
+        floors = np.broadcast_to(floors, len(queries))
         for start in range(0, len(queries), _ROWS_PER_PRODUCT):
             part = slice(start, start + _ROWS_PER_PRODUCT)
             labels, sketches = self._hash(queries[part])
             # Many queries descend one tree after the other, while that tree is in the cache.
             places = np.searchsorted(self._labels, labels)
             probes = map(_Probe, queries[part], labels.T.copy(), sketches.T, places.T.copy())
-            for probe, own_row in zip(probes, own_rows[part]):
-                yield self._ascend(probe, own_row, goal)
+            for probe, own_row, floor in zip(probes, own_rows[part], floors[part]):
+                yield self._ascend(probe, own_row, goal, floor)
 
     def _hash(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A column of labels and a column of sketch words for each vector.
@@ -122,11 +131,13 @@ class PrefixForest:
         labels |= np.arange(self._trees)[:, None] << _LABEL_BITS
         return labels, sketches.view(np.uint64).T.copy()
 
-    def _ascend(self, probe: _Probe, own_row: int, goal: Goal) -> tuple[np.ndarray, np.ndarray]:
+    def _ascend(
+        self, probe: _Probe, own_row: int, goal: Goal, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         missed = 1 - goal.recall
         cosines = _assured_cosines(self._trees, missed * (1 - _SKETCH_SHARE))
         plausible = _plausible_cosines(missed * _SKETCH_SHARE)
-        best, covered = _Leaders(self._vectors, probe.vector, goal), 1.0
+        best, covered = _Leaders(self._vectors, probe.vector, goal, floor), 1.0
         unseen = np.ones(len(self._vectors), bool)
         unseen[own_row] = own_row < 0
         depth, low, high = self._longest_match(probe), probe.places, probe.places
@@ -142,12 +153,12 @@ class PrefixForest:
             # A vector at a narrower angle than the covered one was likely met before.
             at_most = np.minimum(plausible, covered).take(self._differing_bits(fresh, probe))
             best.try_rows(fresh, hopes=at_most * self._lengths.take(fresh))
-            covered = cosines[depth] if len(best.rows) == goal.count else covered
+            covered = cosines[depth] if best.to_beat > -math.inf else covered
             enough = np.count_nonzero(cosines[1:] <= (best.to_beat / self._length_range).min())
             if depth <= enough:
                 return best.rows, best.scores
-            # Better vectors may turn up on the way and shorten it, so only half is gone at a time.
-            depth -= max((depth - enough) // 2, 1)
+            # Without a floor, vectors met on the way tend to shorten it, so half is gone at a time.
+            depth = enough if floor > -math.inf else depth - max((depth - enough) // 2, 1)
 
     def _longest_match(self, probe: _Probe) -> int:
         """The label that shares most with a query's lies next to where that would be inserted."""

@@ -76,6 +76,19 @@ def test_sketches_spare_most_scores_on_vectors_without_structure():
     assert counting.taken < 0.1 * len(vectors) * len(queries)
 
 
+def test_floor_spares_work_and_keeps_the_rows_that_reach_it():
+    vectors = np.random.default_rng(0).normal(size=(5200, 64))
+    vectors, queries = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [5000])
+    reaching, counting = queries @ vectors.T >= 0.45, vectors.view(Counting)
+    forest, asked = PrefixForest(counting, trees=64), (queries, [-1] * 200, Goal(20, 20, 0.95))
+    answers = zip(reaching, forest.search(*asked, floors=0.45), strict=True)
+    found = np.concatenate([reaches[best] for reaches, (best, _) in answers])
+    assert found.all() and len(found) >= 0.95 * reaching.sum()
+    with_floor, counting.taken = counting.taken, 0
+    list(forest.search(*asked))
+    assert with_floor < counting.taken / 5
+
+
 def test_query_from_outside_the_table_can_find_every_row():
     [(best, _)] = PrefixForest(np.eye(3), trees=1).search(np.ones((1, 3)), [-1], Goal(5, 5, 0.95))
     assert best.tolist() == [0, 1, 2]
@@ -106,6 +119,14 @@ def test_vector_that_most_rows_share_gives_the_smallest_ids(spark):
     assert [row.vec_id for row in sorted(found)] == [0, 2, 3]
 
 
+def test_ties_and_short_answers_are_whole_over_several_waves(spark):
+    table = spark.range(100).select("id", F.lit([0.1, 0.7, 0.3])).toDF("vec_id", "embedding")
+    for count in (10, 200):
+        search = ForestSearch(count=count, trees=4, task_bytes=512)
+        found = nearest_neighbours(table, table.where("vec_id = 0"), search).collect()
+        assert [row.vec_id for row in sorted(found)] == list(range(1, 100))[:count]
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     one, nothing = (spark.createDataFrame(rows, SCHEMA) for rows in ([(0, [1.0])], []))
     for vectors, queries in ((nothing, nothing), (nothing, one), (one, nothing), (one, one)):
