@@ -21,6 +21,7 @@ _JOB_OPTIONS = {
     "event_files": {"nargs": "+", "metavar": "NAME", "help": "read only these event files"},
     "program_file": {"metavar": "NAME", "help": "read this program file instead of the newest"},
     "from_output": {"action": "store_true", "help": "the input is an earlier run's output folder"},
+    "resume": {"action": "store_true", "help": "keep what an interrupted run has completed"},
 }
 
 
