@@ -104,20 +104,25 @@ def fit_proportions(odds: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def fit_language_model(
-    documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE
+    documents: DataFrame,
+    documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from the whole ``text`` of rows with a ``lang``.
 
     Of a language with more than ``documents_per_language`` rows, a sample of about that many is
     drawn by the hash of ``doc_id``. A language whose texts have no letter is not learned.
+
+    The model takes 256 KiB a language and is broadcast. So more than ``max_languages`` values of
+    ``lang`` are an error; none is ever left out silently.
     """
     spark = documents.sparkSession
     ship_library(spark)
     labelled = documents.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     sizes = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    sizes = dict(sizes.orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = dict(sizes.orderBy("lang").limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages")
 
     size_of = F.map_from_arrays(F.lit([*sizes]).cast("array<string>"), F.lit([*sizes.values()]))
     draw = F.pmod(F.xxhash64("doc_id"), F.try_element_at(size_of, "lang").cast("long"))

@@ -78,6 +78,13 @@ def test_equal_languages_rank_by_documents_and_then_by_name(spark):
     assert column_of(found, "lang_pred") == ["b"] * 5
 
 
+def test_more_languages_than_allowed_are_refused(spark):
+    documents = documents_of(spark, ["one", "two", "three"], lang=["a", "b", "c"])
+    assert fit_language_model(documents, max_languages=3).languages == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="more than 2"):
+        fit_language_model(documents, max_languages=2)
+
+
 def test_nothing_to_learn_from_leaves_all_undetermined(spark):
     documents = documents_of(spark, ["word"]).withColumn("lang", F.lit(None))
     model = fit_language_model(documents)
