@@ -5,11 +5,14 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the t
 those are called. No stage cuts a text, and a table without rows gives one without rows.
 """
 
+import itertools
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally import cli
 from airtally.llm import jobs
 from airtally.llm.bpe import tokenizer_file
 from airtally.llm.decontamination import find_contamination
@@ -17,8 +20,13 @@ from airtally.llm.encoding import encode
 from airtally.llm.language import identify_languages
 from airtally.llm.near_duplicates import drop_near_duplicates
 from airtally.llm.quality import score_quality
+from airtally.sources.filesystem import exists
 from airtally.workspace import output_folder
 
+log = logging.getLogger("airtally.llm.pipeline")
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no known language has even a third of the words.
@@ -74,17 +82,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the table ``documents``; each writes a new folder in ``output_dir``."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to the table ``documents``; each writes a new folder in ``output_dir``.
+
+    Nothing is overwritten, so a stage's folder must not exist yet. To go on with a run on the same
+    input that was interrupted, ``resume`` it: the stages that it completed are only read.
+    """
     folder = output_folder(spark, output_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _complete_or_unused(spark, f"{folder}/{name}") if resume else f"{folder}/{name}"
+        if not exists(spark, path):
+            stage(spark, docs, sf_dir).write.options(**_MARK_SUCCESS).parquet(path)
+        elif not resume:
+            raise FileExistsError(f"{path} exists; resume that run or choose another folder")
+        log.info("stage %s is complete in %s", name, path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _complete_or_unused(spark: SparkSession, path: str) -> str:
+    """The first of ``path``, ``path_2`` and so on that holds no unfinished write."""
+    attempts = itertools.chain([path], (f"{path}_{number}" for number in itertools.count(2)))
+    return next(at for at in attempts if exists(spark, f"{at}/_SUCCESS") or not exists(spark, at))
+
+
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """The rows that pass. They travel as a struct, so the judge replaces none of their columns."""
     packed = docs.select("text", F.struct("*").alias("document"))
     return judge(packed).where(passes).select("document.*")
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
