@@ -128,6 +128,19 @@ def test_odd_pages(page, wanted):
     assert main_text(page) == wanted
 
 
+def test_random_markup_gives_words_in_page_order_and_none_twice():
+    draw = random.Random(1)
+    tags = "article main aside div form header footer h1 h2 p pre span a li blockquote br".split()
+    names = ["", "", ' class="ad"', ' class="has-menu comment"', " role=main", " class", " style"]
+    for _ in range(2000):
+        pieces = (
+            draw.choice([f"<{tag}{draw.choice(names)}>", f"</{tag}>", f" {place:0200} "])
+            for place, tag in enumerate(draw.choices(tags, k=draw.randrange(40)))
+        )
+        places = [int(word) for word in main_text("".join(pieces)).split()]
+        assert places == sorted(set(places))
+
+
 def test_null_empty_and_repeated_pages_and_clashing_columns(spark):
     rows = [(0, None, None), (1, "u", ""), (2, "u", "<p>é😀"), (2, "u", "<p>é😀")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

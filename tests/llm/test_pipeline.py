@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airtally.llm import jobs
-from tests.llm.support import library_ids, sample_table
+from tests.llm.support import column_of, library_ids, sample_table
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 CLASHING = ("score", "lang_pred", "predicted", "kept", "contaminated", "document", "a.b")
@@ -66,6 +66,29 @@ def test_last_stage_encodes_each_survivor_once(outcome):
     assert encoded["ids"].to_pylist() == wanted
 
 
+def test_interrupted_run_resumes_after_its_last_whole_stage(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    started = []
+
+    def run(last_condition: str, **options):
+        def stage(name: str, condition: str):
+            return name, lambda _, docs, __: started.append(name) or docs.where(condition)
+
+        stages = [stage("first", "doc_id < 10"), stage("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, sample_dir, str(tmp_path), **options)
+
+    with pytest.raises(Exception, match="made-up failure"):
+        run("assert_true(doc_id < 9, 'made-up failure') IS NULL")
+    with pytest.raises(FileExistsError):
+        run("doc_id > 7")
+    for _ in range(2):
+        assert column_of(run("doc_id > 7", resume=True), "doc_id") == [8, 9]
+    assert started == ["first", "last", "last"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["first", "last", "last_2"]
+
+
 @pytest.mark.parametrize("name", STAGE_NAMES)
 def test_stage_copes_with_no_documents(spark, sample_dir, name):
     nothing = jobs.read_table(spark, sample_dir, "documents").where("doc_id < 0")
