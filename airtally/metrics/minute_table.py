@@ -15,8 +15,8 @@ from airtally.functions.geo import coordinates
 from airtally.functions.viewing import span_minutes
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
-from airtally.operators.spans import day_segments, each_minute, event_spans
-from airtally.sinks.parquet import gather_days
+from airtally.operators.spans import balanced_spans, day_segments, each_minute
+from airtally.session import in_session
 from airtally.sinks.tsv import tsv_fields, write_tsv, write_tsv_lines
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import materialize, output_folder
@@ -37,16 +37,24 @@ MINUTE_COLUMNS = {
     "genre": "string",
 }
 MINUTE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MINUTE_COLUMNS.items())
+MINUTE_KEY = ("MAC_ID", "datetime")
 # A written datetime is its date, the text of its minute of the day, and a fixed ending.
 _CLOCK_TEXTS = ["T{:02}:{:02}".format(*divmod(m, MINUTES_PER_HOUR)) for m in range(MINUTES_PER_DAY)]
 _DATETIME_ENDING = ":00.000Z"
 # A gzip file cannot be split, so one holds about a gigabyte of text at most.
 _MINUTES_PER_FILE = 10_000_000
+# So many events usually fill somewhat fewer minutes than one such file holds.
+_EVENTS_PER_TASK = 250_000
 
 
 def full_segments(events: DataFrame) -> DataFrame:
     """Day segments of raw events with all state columns, as the minute table needs them."""
-    return day_segments(event_spans(events, *STATE_COLUMNS))
+    return day_segments(balanced_spans(events, _EVENTS_PER_TASK, *STATE_COLUMNS))
+
+
+def materialized_segments(events: DataFrame) -> DataFrame:
+    """:func:`full_segments`, computed once for several uses in the session of ``events``."""
+    return in_session(materialize(full_segments(events)), events.sparkSession)
 
 
 def minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
@@ -56,7 +64,7 @@ def minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
 
 def dated_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
     """The minute table plus ``date``, arranged for writing one folder per date."""
-    by_day = gather_days(_enriched(segments, programs), "day", "mac")
+    by_day = _enriched(segments, programs).repartitionByRange("day", "mac")
     arranged = by_day.sortWithinPartitions("day", "mac", "minute")
     return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"))
 
@@ -112,6 +120,6 @@ def run_minute_level_viewership(
 ) -> DataFrame:
     """Publish the central table: the state of every device in every minute."""
     programs = read_programs(spark, data_dir)
-    segments = materialize(full_segments(read_events(spark, data_dir)))
+    segments = materialized_segments(read_events(spark, data_dir))
     publish_minute_table(segments, programs, output_folder(spark, output_dir))
     return minute_table(segments, programs)

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTES_PER_DAY, period_of
 from airtally.operators.events import minute_winners, timed_events, viewer_events
+from airtally.session import with_tasks
+
+# Events are counted per hash group of addresses, which needs next to no shuffle.
+_ADDRESS_GROUPS = 16_384
 
 
 def along_timeline() -> WindowSpec:
@@ -39,6 +43,24 @@ def event_spans(events: DataFrame, *state: str) -> DataFrame:
     return link_spans(minute_winners(timed_events(events), *state))
 
 
+def balanced_spans(events: DataFrame, events_per_task: int, *state: str) -> DataFrame:
+    """The rows of :func:`event_spans`, with most events shuffled once and tasks of a set size.
+
+    This counts the events first. Only addresses that could crowd a task are then thinned out in a
+    shuffle of their own; the minutes of all others are decided where their timeline is gathered.
+    """
+    group = F.pmod(F.xxhash64("mac"), _ADDRESS_GROUPS)
+    counts = events.groupBy(group.alias("group")).count()
+    crowding = F.when(F.col("count") > events_per_task / 4, F.col("group"))
+    total, crowded = counts.agg(F.zeroifnull(F.sum("count")), F.collect_list(crowding)).first()
+    timed = timed_events(events.where(~group.isin(crowded)))
+    if crowded:
+        thinned = minute_winners(timed_events(events.where(group.isin(crowded))), *state)
+        timed = timed.unionByName(thinned.drop("minute"), allowMissingColumns=True)
+    gathered = with_tasks(timed, total / events_per_task).repartition("mac")
+    return link_spans(minute_winners(gathered, *state))
+
+
 def viewer_spans(events: DataFrame, *state: str) -> DataFrame:
     """Like :func:`event_spans`, for known devices only."""
     return link_spans(minute_winners(viewer_events(events), *state))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.metrics import daily
-from airtally.metrics.minute_table import full_segments, publish_minute_table
+from airtally.metrics.minute_table import materialized_segments, publish_minute_table
 from airtally.plans.ingest import ingest_event_files
 from airtally.sinks.published import AVERAGE_DURATION, REACH_AND_TRP, TOP_CHANNELS, TOTAL_HOURS
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
@@ -54,7 +54,7 @@ def publish_audience(event_files: DataFrame, program_files: DataFrame, output_di
         lambda: ingest_event_files(event_files, output_dir),
         lambda: materialize_table(newest_programs(program_files)),
     )
-    segments = materialize(full_segments(events))
+    segments = materialized_segments(events)
     side_by_side(
         spark,
         lambda: publish_daily_metrics(segments, output_dir),

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.viewing import WAREHOUSE_RULES
 from airtally.metrics.daily import channel_days_of_minutes, top_channels, total_hours
-from airtally.metrics.minute_table import MINUTE_TABLE, dated_minute_table, full_segments
+from airtally.metrics.minute_table import (
+    MINUTE_KEY,
+    MINUTE_TABLE,
+    dated_minute_table,
+    full_segments,
+)
 from airtally.sinks.parquet import store_table
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import output_folder
@@ -17,6 +22,6 @@ def run_warehouse_script_chain(
     folder = output_folder(spark, output_dir)
     segments = full_segments(read_events(spark, data_dir))
     minutes = dated_minute_table(segments, read_programs(spark, data_dir))
-    stored_minutes = store_table(minutes, f"{folder}/{MINUTE_TABLE}", "date")
+    stored_minutes = store_table(minutes, f"{folder}/{MINUTE_TABLE}", "date", sorted_by=MINUTE_KEY)
     hours = total_hours(channel_days_of_minutes(stored_minutes, WAREHOUSE_RULES), WAREHOUSE_RULES)
     return top_channels(store_table(hours, f"{folder}/total_viewership_hours"))

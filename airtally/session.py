@@ -1,8 +1,12 @@
 """Session settings. They affect speed only: jobs work with any session, and never change it."""
 
+import math
+import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,3 +35,48 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """``rows`` as a frame of another session of the same application."""
+    if rows.sparkSession is session:
+        return rows
+    view = f"rows_{uuid.uuid4().hex}"
+    # Dropping a view of ``rows`` themselves would drop their cache too.
+    rows.select("*").createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session with further ``settings``; derived frames stay in it."""
+    return in_session(rows, _session_with(rows.sparkSession, settings))
+
+
+def with_tasks(rows: DataFrame, tasks: float) -> DataFrame:
+    """``rows``, with the shuffles before and after them split into at least so many ``tasks``.
+
+    Spark sizes tasks by compressed bytes and makes no more than the session's shuffle partitions,
+    so they grow with the data. Nothing changes while one task for each core is enough.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if tasks <= cores:
+        return rows
+    settings = {
+        "spark.sql.shuffle.partitions": str(math.ceil(tasks / cores) * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return with_settings(rows, settings)
+
+
+def _session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A setting of the whole application cannot be set, and holds for all its sessions.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

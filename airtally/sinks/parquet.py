@@ -1,15 +1,28 @@
 """Plain Parquet tables, replaced as a whole or day by day."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import calendar_date
+from airtally.session import with_settings
 from airtally.sources.filesystem import child_names, exists
 
 _LANES_PER_DAY = 256
+# Spark sorts all rows by their folder, even sorted ones, unless a task may keep several files open.
+_IN_ORDER_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "40",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# Zstandard packs runs of equal values tighter than a dictionary, and needs no lookup per value.
+_IN_ORDER_OPTIONS = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -35,19 +48,29 @@ def gather_days(rows: DataFrame, day: str, *spread_by: str) -> DataFrame:
     return laned.hint("rebalance", day, "lane").drop("lane")
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str, page_rows: int = 20_000) -> None:
+def write_table(
+    rows: DataFrame,
+    path: str,
+    *partition_by: str,
+    page_rows: int = 20_000,
+    sorted_by: Sequence[str] = (),
+) -> None:
     """Replace the table at ``path``; Spark marks it with ``_SUCCESS`` once it is complete.
 
-    A filter on sorted rows can skip them in pages of ``page_rows``.
+    A filter on sorted rows can skip them in pages of ``page_rows``. Rows that come folder by
+    folder, ``sorted_by`` some columns within each, are written as they come. Only those columns
+    then get statistics, since filters on the others could skip little.
     """
-    writer = _overwriting(rows, "static").partitionBy(*partition_by)
+    writer = _overwriting(rows, "static", sorted_by).partitionBy(*partition_by)
     writer = writer.option("parquet.page.row.count.limit", page_rows)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
-def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store_table(
+    rows: DataFrame, path: str, *partition_by: str, sorted_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
-    write_table(rows, path, *partition_by)
+    write_table(rows, path, *partition_by, sorted_by=sorted_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -105,5 +128,12 @@ class DatedTable:
         return f"{self.path}/date={calendar_date(day)}{below}"
 
 
-def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
+def _overwriting(
+    rows: DataFrame, partition_mode: str, sorted_by: Sequence[str] = ()
+) -> DataFrameWriter:
+    options = {"partitionOverwriteMode": partition_mode}
+    if sorted_by:
+        rows = with_settings(rows, _IN_ORDER_SETTINGS)
+        options |= _IN_ORDER_OPTIONS
+        options |= {f"parquet.column.statistics.enabled#{name}": "true" for name in sorted_by}
+    return rows.write.mode("overwrite").options(**options)

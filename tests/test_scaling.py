@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.metrics import daily, switching
+from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
-from airtally.operators.spans import event_spans
+from airtally.operators.spans import balanced_spans, event_spans
 from airtally.plans.batch import run_audience_batch_job
 from airtally.plans.warehouse_chain import run_warehouse_script_chain
+from airtally.session import with_settings
 from airtally.sources.tables import read_events, read_programs
-from airtally.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import plan_of
+from airtally.workspace import SHARED_FOLDER_SETTING, cached, materialize, shared_folder
+from tests.odd_data import odd_events
+from tests.support import event, frame, plan_of, rows_of, write_tables
 
 ROWS = 180_000
+THREE_DAYS = [event("A", "2024-03-01 10:00:00", "One"), event("A", "2024-03-03 10:00:00", "Two")]
 
 
 @pytest.fixture
@@ -57,6 +61,59 @@ def test_a_hot_address_is_thinned_out_before_its_timeline_is_gathered(lopsided):
     assert largest_task(event_spans(lopsided, "channel")) < ROWS / 10
 
 
+def test_balanced_spans_take_more_tasks_for_more_events_and_thin_out_a_hot_address(lopsided):
+    lopsided.sparkSession.conf.set("spark.sql.shuffle.partitions", "2")
+    cores = lopsided.sparkSession.sparkContext.defaultParallelism
+    spans = balanced_spans(lopsided, ROWS // max(30, 2 * cores), "channel")
+    assert re.search(r"hashpartitioning.*minute.*\n.*WindowGroupLimit .* Partial", plan_of(spans))
+    assert largest_task(spans) < ROWS / 10
+
+
+def test_balanced_spans_shuffle_ordinary_addresses_once(spark):
+    assert plan_of(balanced_spans(frame(spark, THREE_DAYS), 100, "channel")).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("state", [("channel",), STATE_COLUMNS])
+def test_balanced_spans_are_the_same_whichever_addresses_are_thinned_out(spark, state):
+    rows = odd_events(seed=7) + THREE_DAYS
+    events = frame(spark, rows)
+    expected = rows_of(event_spans(events, *state))
+    for events_per_task in (len(rows) // 10, len(rows) * 4):
+        assert rows_of(balanced_spans(events, events_per_task, *state)) == expected
+
+
+def sorts_in_minute_writes(spark, job) -> list[bool]:
+    """For each write of a minute table by ``job``, whether it sorts the rows of single minutes."""
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executed() -> dict:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        return {one.executionId(): one for one in map(latest.apply, range(latest.size()))}
+
+    before = max(executed(), default=-1)
+    job(plain)
+    plans = [one.physicalPlanDescription() for number, one in executed().items() if number > before]
+    writes = [plan for plan in plans if re.search(r"Arguments: \S+/minute_level_viewership,", plan)]
+    return ["Sort" in re.split("Generate|Scan", plan)[0] for plan in writes]
+
+
+def test_the_warehouse_chain_sorts_no_minutes(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_viewership_data=THREE_DAYS)
+    sorts = sorts_in_minute_writes(spark, lambda plain: run_warehouse_script_chain(plain, data_dir))
+    assert sorts == [False]
+
+
+def test_further_settings_keep_those_of_the_session_and_its_cache(session):
+    with cached(session.range(3)) as rows:
+        moved = with_settings(rows, {"spark.sql.shuffle.partitions": "5"})
+        assert moved.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+        assert [one.repartition("id").rdd.getNumPartitions() for one in (rows, moved)] == [32, 5]
+        assert rows.storageLevel.useMemory
+
+
 def test_switches_of_a_hot_address_are_spread_over_tasks(lopsided):
     assert largest_task(switching.channel_switches(lopsided)) < ROWS / 10
 
