@@ -15,7 +15,7 @@ from airtally.functions.geo import coordinates
 from airtally.functions.viewing import span_minutes
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
-from airtally.operators.spans import balanced_spans, day_segments, each_minute
+from airtally.operators.spans import balanced_spans, cut_spans, day_segments, each_minute
 from airtally.session import in_session
 from airtally.sinks.tsv import tsv_fields, write_tsv, write_tsv_lines
 from airtally.sources.tables import read_events, read_programs
@@ -89,6 +89,7 @@ def publish_minute_table(segments: DataFrame, programs: DataFrame, output_dir: s
     """Write the minute table as a tab-separated folder; gzip shrinks it some twentyfold.
 
     The lines of a segment differ only in the time of day, so the rest is formatted just once.
+    They reach the writer up to an hour at a time, since each call of gzip has a cost of its own.
     Without any segment, the folder holds only the header.
     """
     path = f"{output_dir}/{MINUTE_TABLE}"
@@ -102,9 +103,11 @@ def publish_minute_table(segments: DataFrame, programs: DataFrame, output_dir: s
     device, _, *state = MINUTE_COLUMNS
     before, after = tsv_fields(device, day_date()), tsv_fields(F.lit(_DATETIME_ENDING), *state)
     formatted = enriched.withColumns({"before": before, "after": after})
-    of_day = F.pmod("minute", MINUTES_PER_DAY).cast("int")
-    line = F.concat("before", F.get(constant_array(_CLOCK_TEXTS, "string"), of_day), "after")
-    write_tsv_lines(each_minute(formatted), line, MINUTE_COLUMNS, path)
+    of_day = F.pmod("start_minute", MINUTES_PER_DAY).cast("int")
+    clocks = F.slice(constant_array(_CLOCK_TEXTS, "string"), of_day + 1, span_minutes().cast("int"))
+    between = F.concat("after", F.lit("\n"), "before")
+    lines = F.concat("before", F.call_function("concat_ws", between, clocks), "after")
+    write_tsv_lines(cut_spans(formatted, "hour", MINUTES_PER_HOUR), lines, MINUTE_COLUMNS, path)
 
 
 def _enriched(segments: DataFrame, programs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from airtally.functions.clock import calendar_date
 from airtally.metrics.minute_table import MINUTE_COLUMNS, MINUTE_TABLE, run_minute_level_viewership
 from airtally.sinks.parquet import DatedTable
-from airtally.sinks.tsv import read_tsv, write_tsv
+from airtally.sinks.tsv import read_tsv, write_tsv, write_tsv_lines
 from tests.support import comparable, event, rows_of, write_tables, written_lines
 
 TEXTS = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', "\t", "a\nb", "a\r\nb", "#", "null"]
@@ -36,6 +36,22 @@ def test_published_minutes_are_what_the_csv_writer_would_give(spark, tmp_path):
     assert rows_of(read_back) == rows_of(minutes)
 
 
+def test_minutes_reach_the_compressor_an_hour_at_a_time(spark, tmp_path, monkeypatch):
+    line_counts = []
+
+    def counting(rows, lines, *arguments):
+        line_counts.extend(len(text.split("\n")) for (text,) in rows.select(lines).collect())
+        write_tsv_lines(rows, lines, *arguments)
+
+    monkeypatch.setattr("airtally.metrics.minute_table.write_tsv_lines", counting)
+    events = [event("A", "2024-03-01 22:15:00", "One"), event("A", "2024-03-02 00:20:00", "Two")]
+    data_dir = write_tables(tmp_path / "in", raw_viewership_data=events)
+    minutes = run_minute_level_viewership(spark, data_dir, str(tmp_path))
+    assert sorted(line_counts) == [1, 20, 45, 60]
+    read_back = read_tsv(spark, str(tmp_path / MINUTE_TABLE), minutes.schema)
+    assert rows_of(read_back) == rows_of(minutes)
+
+
 def test_minute_table_without_rows_has_its_header(spark, empty_dir, tmp_path):
     run_minute_level_viewership(spark, empty_dir, str(tmp_path))
     assert written_lines(tmp_path / MINUTE_TABLE) == [["\t".join(MINUTE_COLUMNS)]]
