@@ -1,5 +1,6 @@
 """The daily run that keeps the warehouse's minute table current from the landed files."""
 
+import dataclasses
 import datetime
 import functools
 import logging
@@ -11,11 +12,17 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import calendar_date
 from airtally.incremental.change_log import ChangeLog, net_rows
 from airtally.incremental.span_store import SpanStore
-from airtally.metrics.minute_table import MINUTE_SCHEMA, MINUTE_TABLE, bucketed_minute_table
+from airtally.metrics.minute_table import (
+    MINUTE_KEY,
+    MINUTE_SCHEMA,
+    MINUTE_TABLE,
+    bucketed_minute_table,
+)
 from airtally.operators.events import STATE_COLUMNS, timed_events
 from airtally.operators.programs import unique_programs
 from airtally.operators.spans import day_segments
 from airtally.plans.ingest import ParsedFiles
+from airtally.session import read_in_tasks
 from airtally.sinks.parquet import DatedTable
 from airtally.sinks.tsv import write_tsv
 from airtally.sources.filesystem import child_names, create_file
@@ -30,6 +37,8 @@ RETRIES = 3
 RETRY_DELAY_SECONDS = 10.0
 # A day is stored in this many buckets of devices, each of which can be replaced on its own.
 DEVICE_BUCKETS = 8
+# A stored minute takes about a byte, so tasks that are sized by bytes would be few and very long.
+_MINUTES_PER_TASK = 5_000_000
 _TABLE_SCHEMA = f"{MINUTE_SCHEMA}, date date, bucket int"
 _FILES_SCHEMA = "file_name string, revision string"
 _PROGRAMS_SCHEMA = "program_id string, program_name string, genre string, sign long"
@@ -45,8 +54,8 @@ class WarehouseLoad:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.exported, self.table = (
-            DatedTable(spark, f"{output_dir}/{place}/{MINUTE_TABLE}", _TABLE_SCHEMA, ("bucket",))
-            for place in ("export", "warehouse")
+            DatedTable(spark, f"{place}/{MINUTE_TABLE}", _TABLE_SCHEMA, ("bucket",), MINUTE_KEY)
+            for place in (f"{output_dir}/export", f"{output_dir}/warehouse")
         )
         self._spark, self._reports = spark, f"{output_dir}/skipped_input"
         self._spans = SpanStore(spark, f"{output_dir}/state/spans", *STATE_COLUMNS)
@@ -112,7 +121,11 @@ class WarehouseLoad:
 
     def load(self, parts: list[tuple[int, int]]) -> None:
         """Replace the given parts of the table by their export."""
-        self.table.replace_parts(self.exported.read_parts(parts), parts)
+
+        def exported(session: SparkSession) -> DataFrame:
+            return dataclasses.replace(self.exported, spark=session).read_parts(parts)
+
+        self.table.replace_parts(read_in_tasks(self._spark, exported, _MINUTES_PER_TASK), parts)
 
     def record(self, versions: int, renamed: DataFrame | None) -> None:
         """Note that the table holds that many span versions, under the changed program map."""

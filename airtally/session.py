@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
@@ -71,6 +71,21 @@ def with_tasks(rows: DataFrame, tasks: float) -> DataFrame:
     return with_settings(rows, settings)
 
 
+def read_in_tasks(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], rows_per_task: int
+) -> DataFrame:
+    """The Parquet table that ``read`` opens, in tasks of about ``rows_per_task`` or a row group.
+
+    Files are split by the settings of the session that opens them, wherever their rows are used.
+    """
+    rows = read(spark)
+    tasks = math.ceil(rows.count() / rows_per_task)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows
+    splitting = _session_with(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+    return in_session(read(splitting), spark)
+
+
 def _session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():

@@ -78,13 +78,15 @@ def store_table(
 class DatedTable:
     """A table with one folder per ``date``, of which a job replaces only the parts that change.
 
-    The folder of a date is divided further by the columns ``split_by``.
+    The folder of a date is divided further by the columns ``split_by``. For ``sorted_by``, see
+    :func:`write_table`.
     """
 
     spark: SparkSession
     path: str
     schema: str
     split_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -116,7 +118,8 @@ class DatedTable:
         call after a stop leaves no day partial or doubled.
         """
         old_files = {folder: child_names(self.spark, folder) for folder in map(self._folder, parts)}
-        _overwriting(rows, "dynamic").partitionBy("date", *self.split_by).parquet(self.path)
+        writer = _overwriting(rows, "dynamic", self.sorted_by)
+        writer.partitionBy("date", *self.split_by).parquet(self.path)
         # Spark leaves a part alone when there are no rows for it, but its old rows must go too.
         for folder, files in old_files.items():
             if files and files == child_names(self.spark, folder):
@@ -128,9 +131,7 @@ class DatedTable:
         return f"{self.path}/date={calendar_date(day)}{below}"
 
 
-def _overwriting(
-    rows: DataFrame, partition_mode: str, sorted_by: Sequence[str] = ()
-) -> DataFrameWriter:
+def _overwriting(rows: DataFrame, partition_mode: str, sorted_by: Sequence[str]) -> DataFrameWriter:
     options = {"partitionOverwriteMode": partition_mode}
     if sorted_by:
         rows = with_settings(rows, _IN_ORDER_SETTINGS)

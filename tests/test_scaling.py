@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs need on a large cluster."""
 
+import datetime
+import json
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +16,8 @@ from airtally.operators.programs import with_program
 from airtally.operators.spans import balanced_spans, event_spans
 from airtally.plans.batch import run_audience_batch_job
 from airtally.plans.warehouse_chain import run_warehouse_script_chain
-from airtally.session import with_settings
+from airtally.plans.warehouse_load import run_daily_warehouse_load
+from airtally.session import read_in_tasks, with_settings
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import SHARED_FOLDER_SETTING, cached, materialize, shared_folder
 from tests.odd_data import odd_events
@@ -106,6 +109,13 @@ def test_the_warehouse_chain_sorts_no_minutes(spark, tmp_path):
     assert sorts == [False]
 
 
+def test_neither_the_export_nor_the_load_of_the_warehouse_sorts_minutes(spark, tmp_path):
+    files = [("a.json", datetime.date(2024, 3, 3), json.dumps({"events": THREE_DAYS}))]
+    data_dir = write_tables(tmp_path, event_files=files)
+    sorts = sorts_in_minute_writes(spark, lambda plain: run_daily_warehouse_load(plain, data_dir))
+    assert sorts == [False, False]
+
+
 def test_further_settings_keep_those_of_the_session_and_its_cache(session):
     with cached(session.range(3)) as rows:
         moved = with_settings(rows, {"spark.sql.shuffle.partitions": "5"})
@@ -114,6 +124,14 @@ def test_further_settings_keep_those_of_the_session_and_its_cache(session):
         assert rows.storageLevel.useMemory
 
 
+def test_a_table_of_more_rows_is_read_in_more_tasks(spark, tmp_path):
+    files, path = 4 * spark.sparkContext.defaultParallelism, str(tmp_path / "table")
+    spark.range(10 * files, numPartitions=files).write.parquet(path)
+    rows = read_in_tasks(spark, lambda session: session.read.parquet(path), 10)
+    assert (rows.sparkSession, rows.count()) == (spark, 10 * files)
+    assert largest_task(rows) <= 20 < largest_task(spark.read.parquet(path))
+
+
 def test_switches_of_a_hot_address_are_spread_over_tasks(lopsided):
     assert largest_task(switching.channel_switches(lopsided)) < ROWS / 10
 
