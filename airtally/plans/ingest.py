@@ -66,7 +66,7 @@ class ParsedFiles:
 
 
 def ingest_event_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """Flatten event files into the folder ``raw_data`` and return the events.
+    """Flatten event files into gzip files in the folder ``raw_data``, and return the events.
 
     Files of which anything is skipped are listed in the folder ``skipped_input``. If no file has
     any key, the job fails before it overwrites anything.
@@ -77,7 +77,7 @@ def ingest_event_files(files: DataFrame, output_dir: str) -> DataFrame:
         raise NoKeysError(f"none of the {totals.files} event files is a JSON object with a key")
     side_by_side(
         files.sparkSession,
-        lambda: write_tsv(parsed.events(), f"{output_dir}/raw_data"),
+        lambda: write_tsv(parsed.events(), f"{output_dir}/raw_data", gzipped=True),
         lambda: write_tsv(parsed.skipped_input(), f"{output_dir}/skipped_input"),
     )
     return parsed.events()

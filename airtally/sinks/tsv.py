@@ -24,9 +24,10 @@ _DIALECT = {
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_tsv(rows: DataFrame, path: str) -> None:
+def write_tsv(rows: DataFrame, path: str, gzipped: bool = False) -> None:
     """Replace the folder at ``path``. Sorted rows stay in order across the part files."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", header=True)
+    options = _DIALECT | _FAST_GZIP if gzipped else _DIALECT
+    rows.write.options(**options).csv(path, mode="overwrite", header=True)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -110,6 +110,18 @@ def test_backfill_runs_each_week_alone_and_can_repeat_one_run(spark, tmp_path):
     assert {part.parents[1].name for part, _ in replaced} == {"run_2024-03-08"}
 
 
+def test_backfill_keeps_the_raw_events_of_a_run_whole_in_a_fraction_of_their_size(spark, tmp_path):
+    events = [event(f"box {number}", "2024-03-01 10:00:00", "One") for number in range(500)]
+    files = [("a.json", march(1), json.dumps({"k": events}))]
+    data_dir = write_tables(tmp_path / "in", event_files=files)
+    run_rolling_week_backfill(spark, data_dir, str(tmp_path))
+    folder = tmp_path / "run_2024-03-01/raw_data"
+    stored = read_tsv(spark, str(folder), EVENT_SCHEMA)
+    assert rows_of(stored) == defined_rows(data_dir, "ingest_event_files")
+    text_size = sum(len(line) for part in written_lines(folder) for line in part)
+    assert sum(part.stat().st_size for part in data_files(folder)) < text_size / 3
+
+
 def test_rerun_of_the_warehouse_chain_replaces_both_tables(spark, odd_dir, sample_dir, tmp_path):
     warehouse_chain.run_warehouse_script_chain(spark, sample_dir, str(tmp_path))
     warehouse_chain.run_warehouse_script_chain(spark, odd_dir, str(tmp_path))
