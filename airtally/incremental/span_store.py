@@ -8,11 +8,14 @@ from airtally.incremental.change_log import ChangeLog, net_rows, slot_of
 from airtally.operators.events import deciding_columns, minute_winners, precedence
 from airtally.operators.joins import join_on_values
 from airtally.operators.spans import link_spans
+from airtally.session import with_tasks
 from airtally.workspace import cached
 
 # The closing day of a device's last span, later than any real day.
 _STILL_OPEN = 9_999_999
 _EXTENT = ("end_minute", "is_first", "is_last")
+# A task holds its rows in several sorts at once, at many times their compressed size.
+ROWS_PER_TASK = 400_000
 
 
 class SpanStore:
@@ -41,12 +44,18 @@ class SpanStore:
         """Upsert timed events as ``version``. Events that are merged already change nothing."""
         if not self.log.needs(version):
             return
-        winners = minute_winners(timed, *self.state)
+        events = timed.count()
+        winners = minute_winners(with_tasks(timed, events / ROWS_PER_TASK), *self.state)
         if version == 0:
             self._append(version, link_spans(winners).withColumn("sign", F.lit(1)))
             return
         with cached(winners):
-            self._append(version, self._relink(self._spans_around(winners), winners))
+            bounds = winners.groupBy("mac").agg(
+                F.min("minute").alias("earliest"), F.max("minute").alias("latest")
+            )
+            recent = self._history_in_reach(winners, bounds)
+            changes = self._relink(self._spans_around(bounds, recent), winners)
+            self._append(version, with_tasks(changes, (events + recent.count()) / ROWS_PER_TASK))
 
     def _append(self, version: int, changes: DataFrame) -> None:
         ends_on = period_of("end_minute", MINUTES_PER_DAY)
@@ -57,18 +66,18 @@ class SpanStore:
         }
         self.log.append(version, changes.withColumns(columns))
 
-    def _spans_around(self, winners: DataFrame) -> DataFrame:
-        """Per device, the logged changes of the stretch that new winners fall in or next to."""
+    def _history_in_reach(self, winners: DataFrame, bounds: DataFrame) -> DataFrame:
+        """At least those logged changes that ``winners`` within ``bounds`` can bear on."""
         earliest = F.col("earliest")
-        bounds = winners.groupBy("mac").agg(
-            F.min("minute").alias("earliest"), F.max("minute").alias("latest")
-        )
         still_open = self.log.history_near(winners, F.lit(_STILL_OPEN), F.lit(_STILL_OPEN))
         # A device's open span only ever moves forward, so those that it replaced do not mislead.
         late = join_on_values(bounds, still_open, ["mac"], "left_semi", earliest < F.col("minute"))
         first_day = period_of(earliest, MINUTES_PER_DAY)
-        recent = still_open.union(self.log.history_near(late, first_day, F.lit(_STILL_OPEN - 1)))
-        not_before = (F.col("end_minute") > earliest) | F.col("is_last")
+        return still_open.union(self.log.history_near(late, first_day, F.lit(_STILL_OPEN - 1)))
+
+    def _spans_around(self, bounds: DataFrame, recent: DataFrame) -> DataFrame:
+        """Per device, the logged changes of the stretch that new winners fall in or next to."""
+        not_before = (F.col("end_minute") > F.col("earliest")) | F.col("is_last")
         not_after = (F.col("minute") <= F.col("latest")) | F.col("is_first")
         return join_on_values(recent, bounds, ["mac"], "left_semi", not_before & not_after)
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import minute_timestamp
 from airtally.incremental.daily_totals import DailyTotalsStore
 from airtally.incremental.delivery_register import DeliveryRegister
-from airtally.incremental.span_store import SpanStore
+from airtally.incremental.span_store import ROWS_PER_TASK, SpanStore
 from airtally.operators.events import timed_events
 from airtally.operators.joins import join_on_values
+from airtally.session import read_in_tasks
 from airtally.sources.tables import read_delivery, read_events
 from airtally.workspace import output_folder
 
@@ -62,10 +63,11 @@ def _apply_delivery(
     merge: Callable[[int, DataFrame], None],
 ) -> int:
     """Merge the delivery, and before the first one the loaded events; return its number."""
-    delivery = read_delivery(spark, data_dir)
+    delivery = read_in_tasks(spark, lambda session: read_delivery(session, data_dir), ROWS_PER_TASK)
     with register.applying(delivery, number) as version:
         if version == 1:
-            merge(0, timed_events(read_events(spark, data_dir)))
+            loaded = read_in_tasks(spark, lambda one: read_events(one, data_dir), ROWS_PER_TASK)
+            merge(0, timed_events(loaded))
         merge(version, timed_events(delivery))
     return version
 

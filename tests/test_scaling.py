@@ -3,25 +3,29 @@
 import datetime
 import json
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.incremental import span_store
 from airtally.metrics import daily, switching
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import balanced_spans, event_spans
 from airtally.plans.batch import run_audience_batch_job
+from airtally.plans.deliveries import run_merge_daily_delivery
 from airtally.plans.warehouse_chain import run_warehouse_script_chain
 from airtally.plans.warehouse_load import run_daily_warehouse_load
 from airtally.session import read_in_tasks, with_settings
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import SHARED_FOLDER_SETTING, cached, materialize, shared_folder
 from tests.odd_data import odd_events
-from tests.support import event, frame, plan_of, rows_of, write_tables
+from tests.support import data_files, defined_rows, event, frame, plan_of, rows_of, write_tables
 
 ROWS = 180_000
 THREE_DAYS = [event("A", "2024-03-01 10:00:00", "One"), event("A", "2024-03-03 10:00:00", "Two")]
@@ -116,6 +120,30 @@ def test_neither_the_export_nor_the_load_of_the_warehouse_sorts_minutes(spark, t
     assert sorts == [False, False]
 
 
+@pytest.fixture
+def large_delivery(session, tmp_path, monkeypatch) -> str:
+    """Twenty devices a core with one late event each, for a session of one shuffle partition."""
+    monkeypatch.setattr(span_store, "ROWS_PER_TASK", 20, raising=False)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    boxes = [f"box {number}" for number in range(20 * session.sparkContext.defaultParallelism + 20)]
+    loaded = [event(box, f"2024-03-01 {hour}:00:00", "One") for box in boxes for hour in (10, 12)]
+    late = [event(box, "2024-03-01 11:00:00", "Two") for box in boxes]
+    return write_tables(tmp_path / "in", raw_viewership_data=loaded, next_delivery=late)
+
+
+def most_rows_written_by_a_task(folder: Path) -> int:
+    written = Counter()
+    for part in data_files(folder):
+        written[part.name] += pq.read_metadata(part).num_rows
+    return max(written.values())
+
+
+def test_merging_a_larger_delivery_takes_more_tasks(session, large_delivery, tmp_path):
+    merged = run_merge_daily_delivery(session, large_delivery, str(tmp_path))
+    assert rows_of(merged) == defined_rows(large_delivery, "merge_daily_delivery")
+    assert most_rows_written_by_a_task(tmp_path / "spans") < 60
+
+
 def test_further_settings_keep_those_of_the_session_and_its_cache(session):
     with cached(session.range(3)) as rows:
         moved = with_settings(rows, {"spark.sql.shuffle.partitions": "5"})
