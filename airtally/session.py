@@ -42,8 +42,8 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     if rows.sparkSession is session:
         return rows
     view = f"rows_{uuid.uuid4().hex}"
-    # Dropping a view of ``rows`` themselves would drop their cache too.
-    rows.select("*").createGlobalTempView(view)
+    # Without the filter, dropping the view would drop the cache of ``rows`` too.
+    rows.where("true").createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
