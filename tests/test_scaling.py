@@ -18,7 +18,7 @@ from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import balanced_spans, event_spans
 from airtally.plans.batch import run_audience_batch_job
-from airtally.plans.deliveries import run_merge_daily_delivery
+from airtally.plans.deliveries import run_merge_daily_delivery, run_restate_daily_metrics
 from airtally.plans.warehouse_chain import run_warehouse_script_chain
 from airtally.plans.warehouse_load import run_daily_warehouse_load
 from airtally.session import read_in_tasks, with_settings
@@ -144,6 +144,12 @@ def test_merging_a_larger_delivery_takes_more_tasks(session, large_delivery, tmp
     assert most_rows_written_by_a_task(tmp_path / "spans") < 60
 
 
+def test_restating_after_a_larger_delivery_takes_more_tasks(session, large_delivery, tmp_path):
+    restated = run_restate_daily_metrics(session, large_delivery, str(tmp_path))
+    assert rows_of(restated) == defined_rows(large_delivery, "restate_daily_metrics")
+    assert most_rows_written_by_a_task(tmp_path / "metric_spans") < 60
+
+
 def test_further_settings_keep_those_of_the_session_and_its_cache(session):
     with cached(session.range(3)) as rows:
         moved = with_settings(rows, {"spark.sql.shuffle.partitions": "5"})
