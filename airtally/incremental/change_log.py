@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.session import read_in_tasks
 from airtally.sinks.parquet import gather_days, no_rows, write_table
 from airtally.sources.filesystem import child_names, exists
 
@@ -100,24 +101,36 @@ class ChangeLog:
         return self._load(self._cover(0, through))
 
     def history_near(
-        self, rows: DataFrame, first_day: Column | str, last_day: Column | str
+        self,
+        rows: DataFrame,
+        first_day: Column | str,
+        last_day: Column | str,
+        rows_per_task: int | None = None,
     ) -> DataFrame:
         """At least those changes that lie in the slot of one of ``rows``, within its days.
 
         Slots that reach back about equally far share a scan, so one late row does not make the
-        old days of all the others be read.
+        old days of all the others be read. With ``rows_per_task``, the changes are counted first
+        and read in tasks of about that many, however well they are compressed.
         """
         reach = rows.groupBy(self._slot).agg(F.min(first_day), F.max(last_day)).collect()
         newest = max((first for _, first, _ in reach), default=0)
         by_age = defaultdict(list)
         for slot, first, last in reach:
             by_age[(newest - first).bit_length()].append((slot, first, last))
-        history = self._load(self._cover(0, None), f"{self._schema}, slot long")
-        scans = [history.limit(0)]
-        for slots, firsts, lasts in (zip(*group) for group in by_age.values()):
-            in_days = F.col(self._day_column).between(min(firsts), max(lasts))
-            scans.append(history.where(in_days).where(f"slot IS NULL OR {_is_among(slots)}"))
-        return functools.reduce(DataFrame.union, scans).drop("slot")
+        cover = self._cover(0, None)
+
+        def read(session: SparkSession) -> DataFrame:
+            history = self._load(cover, f"{self._schema}, slot long", session)
+            scans = [history.limit(0)]
+            for slots, firsts, lasts in (zip(*group) for group in by_age.values()):
+                in_days = F.col(self._day_column).between(min(firsts), max(lasts))
+                scans.append(history.where(in_days).where(f"slot IS NULL OR {_is_among(slots)}"))
+            return functools.reduce(DataFrame.union, scans).drop("slot")
+
+        if rows_per_task and reach:
+            return read_in_tasks(self._spark, read, rows_per_task)
+        return read(self._spark)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
@@ -145,10 +158,16 @@ class ChangeLog:
     def _folder(self, first: int, last: int) -> str:
         return f"{self._path}/versions={first}_{last}"
 
-    def _load(self, cover: list[tuple[int, int]], schema: str | None = None) -> DataFrame:
+    def _load(
+        self,
+        cover: list[tuple[int, int]],
+        schema: str | None = None,
+        session: SparkSession | None = None,
+    ) -> DataFrame:
+        session = session or self._spark
         if not cover:
-            return no_rows(self._spark, schema or self._schema)
-        reader = self._spark.read.schema(schema or self._schema).option("basePath", self._path)
+            return no_rows(session, schema or self._schema)
+        reader = session.read.schema(schema or self._schema).option("basePath", self._path)
         return reader.parquet(*(self._folder(*versions) for versions in cover)).drop("versions")
 
     def _fold(self, first: int, last: int) -> None:

@@ -68,12 +68,12 @@ class SpanStore:
 
     def _history_in_reach(self, winners: DataFrame, bounds: DataFrame) -> DataFrame:
         """At least those logged changes that ``winners`` within ``bounds`` can bear on."""
-        earliest = F.col("earliest")
-        still_open = self.log.history_near(winners, F.lit(_STILL_OPEN), F.lit(_STILL_OPEN))
+        earliest, open_day = F.col("earliest"), F.lit(_STILL_OPEN)
+        still_open = self.log.history_near(winners, open_day, open_day, ROWS_PER_TASK)
         # A device's open span only ever moves forward, so those that it replaced do not mislead.
         late = join_on_values(bounds, still_open, ["mac"], "left_semi", earliest < F.col("minute"))
         first_day = period_of(earliest, MINUTES_PER_DAY)
-        return still_open.union(self.log.history_near(late, first_day, F.lit(_STILL_OPEN - 1)))
+        return still_open.union(self.log.history_near(late, first_day, open_day - 1, ROWS_PER_TASK))
 
     def _spans_around(self, bounds: DataFrame, recent: DataFrame) -> DataFrame:
         """Per device, the logged changes of the stretch that new winners fall in or next to."""

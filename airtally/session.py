@@ -82,7 +82,12 @@ def read_in_tasks(
     tasks = math.ceil(rows.count() / rows_per_task)
     if tasks <= spark.sparkContext.defaultParallelism:
         return rows
-    splitting = _session_with(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+    # With a cost for opening files, Spark packs one file more into a task than its share.
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    splitting = _session_with(spark, settings)
     return in_session(read(splitting), spark)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.incremental import span_store
+from airtally.incremental.change_log import ChangeLog
 from airtally.metrics import daily, switching
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
@@ -150,6 +151,26 @@ def test_restating_after_a_larger_delivery_takes_more_tasks(session, large_deliv
     assert most_rows_written_by_a_task(tmp_path / "metric_spans") < 60
 
 
+def test_restating_a_longer_history_reads_it_in_more_tasks(spark, tmp_path, monkeypatch):
+    boxes = [f"box {number}" for number in range(20 * spark.sparkContext.defaultParallelism)]
+    hours = range(10, 15)
+    loaded = [event(box, f"2024-03-01 {hour}:00:00", "One") for box in boxes for hour in hours]
+    late = [event(box, "2024-03-01 10:30:00", "Two") for box in boxes]
+    data_dir = write_tables(tmp_path / "in", raw_viewership_data=loaded, next_delivery=late)
+    history_near, scans = ChangeLog.history_near, []
+
+    def recorded(*arguments) -> DataFrame:
+        scans.append(history_near(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(ChangeLog, "history_near", recorded)
+    monkeypatch.setattr(span_store, "ROWS_PER_TASK", 20)
+    restated = run_restate_daily_metrics(spark, data_dir, str(tmp_path))
+    assert rows_of(restated) == defined_rows(data_dir, "restate_daily_metrics")
+    assert sum(scan.count() for scan in scans) == len(loaded)
+    assert max(map(largest_task, scans)) < 60
+
+
 def test_further_settings_keep_those_of_the_session_and_its_cache(session):
     with cached(session.range(3)) as rows:
         moved = with_settings(rows, {"spark.sql.shuffle.partitions": "5"})
