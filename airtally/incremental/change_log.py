@@ -106,12 +106,14 @@ class ChangeLog:
         first_day: Column | str,
         last_day: Column | str,
         rows_per_task: int | None = None,
+        on_count: Callable[[int], None] = lambda count: None,
     ) -> DataFrame:
         """At least those changes that lie in the slot of one of ``rows``, within its days.
 
         Slots that reach back about equally far share a scan, so one late row does not make the
         old days of all the others be read. With ``rows_per_task``, the changes are counted first
-        and read in tasks of about that many, however well they are compressed.
+        and read in tasks of about that many, however well they are compressed. ``on_count`` is
+        then told their number, so that later steps can be sized without another scan.
         """
         reach = rows.groupBy(self._slot).agg(F.min(first_day), F.max(last_day)).collect()
         newest = max((first for _, first, _ in reach), default=0)
@@ -129,7 +131,9 @@ class ChangeLog:
             return functools.reduce(DataFrame.union, scans).drop("slot")
 
         if rows_per_task and reach:
-            return read_in_tasks(self._spark, read, rows_per_task)
+            count = read(self._spark).count()
+            on_count(count)
+            return read_in_tasks(self._spark, read, rows_per_task, count)
         return read(self._spark)
 
     def read(self, through: int | None = None) -> DataFrame:

@@ -40,11 +40,14 @@ class SpanStore:
         """The spans of all events merged up to a version, by default the latest."""
         return self.log.read(through).drop("sign", "closing_day")
 
-    def merge(self, version: int, timed: DataFrame) -> None:
-        """Upsert timed events as ``version``. Events that are merged already change nothing."""
+    def merge(self, version: int, timed: DataFrame, most_events: int | None = None) -> None:
+        """Upsert timed events as ``version``. Events that are merged already change nothing.
+
+        The events are counted to size the tasks, unless the caller knows a bound, ``most_events``.
+        """
         if not self.log.needs(version):
             return
-        events = timed.count()
+        events = timed.count() if most_events is None else most_events
         winners = minute_winners(with_tasks(timed, events / ROWS_PER_TASK), *self.state)
         if version == 0:
             self._append(version, link_spans(winners).withColumn("sign", F.lit(1)))
@@ -53,9 +56,9 @@ class SpanStore:
             bounds = winners.groupBy("mac").agg(
                 F.min("minute").alias("earliest"), F.max("minute").alias("latest")
             )
-            recent = self._history_in_reach(winners, bounds)
+            recent, stored = self._history_in_reach(winners, bounds)
             changes = self._relink(self._spans_around(bounds, recent), winners)
-            self._append(version, with_tasks(changes, (events + recent.count()) / ROWS_PER_TASK))
+            self._append(version, with_tasks(changes, (events + stored) / ROWS_PER_TASK))
 
     def _append(self, version: int, changes: DataFrame) -> None:
         ends_on = period_of("end_minute", MINUTES_PER_DAY)
@@ -66,20 +69,26 @@ class SpanStore:
         }
         self.log.append(version, changes.withColumns(columns))
 
-    def _history_in_reach(self, winners: DataFrame, bounds: DataFrame) -> DataFrame:
-        """At least those logged changes that ``winners`` within ``bounds`` can bear on."""
-        earliest, open_day = F.col("earliest"), F.lit(_STILL_OPEN)
-        still_open = self.log.history_near(winners, open_day, open_day, ROWS_PER_TASK)
+    def _history_in_reach(self, winners: DataFrame, bounds: DataFrame) -> tuple[DataFrame, int]:
+        """At least the changes that ``winners`` within ``bounds`` can bear on, and their number."""
+        earliest, open_day, counts = F.col("earliest"), F.lit(_STILL_OPEN), []
+        still_open = self.log.history_near(
+            winners, open_day, open_day, ROWS_PER_TASK, counts.append
+        )
         # A device's open span only ever moves forward, so those that it replaced do not mislead.
         late = join_on_values(bounds, still_open, ["mac"], "left_semi", earliest < F.col("minute"))
         first_day = period_of(earliest, MINUTES_PER_DAY)
-        return still_open.union(self.log.history_near(late, first_day, open_day - 1, ROWS_PER_TASK))
+        closed = self.log.history_near(late, first_day, open_day - 1, ROWS_PER_TASK, counts.append)
+        return still_open.union(closed), sum(counts)
 
     def _spans_around(self, bounds: DataFrame, recent: DataFrame) -> DataFrame:
         """Per device, the logged changes of the stretch that new winners fall in or next to."""
         not_before = (F.col("end_minute") > F.col("earliest")) | F.col("is_last")
         not_after = (F.col("minute") <= F.col("latest")) | F.col("is_first")
-        return join_on_values(recent, bounds, ["mac"], "left_semi", not_before & not_after)
+        # A device has one row of bounds, so this multiplies nothing. Spark would repeat a semi
+        # join, and compute the bounds again, for every scan that ``recent`` is a union of.
+        around = join_on_values(recent, bounds, ["mac"], "inner", not_before & not_after)
+        return around.select(recent.columns)
 
     def _relink(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
         """The signed changes that put ``winners`` in among the ``stored`` spans."""

@@ -77,11 +77,11 @@ class WarehouseLoad:
         parsed = ParsedFiles.of(files.where(F.col("file_date").isin(dates)))
         version = self._merged_files.next_version()
         timed, report = timed_events(parsed.events()), f"{self._reports}/load_{version}"
+        totals = parsed.log_totals()
         side_by_side(
             self._spark,
-            lambda: self._spans.merge(self._spans.log.next_version(), timed),
+            lambda: self._spans.merge(self._spans.log.next_version(), timed, totals.event_count),
             lambda: write_tsv(parsed.skipped_input(), report),
-            parsed.log_totals,
         )
         self._merged_files.append(version, parsed.table.select("file_name", "revision"))
 

@@ -23,6 +23,11 @@ _SESSION_SETTINGS = {
     # Events compress so well that half a megabyte of a file is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
 }
+# Only Spark's newer Parquet source can answer a count from the footers of the files.
+_COUNTING_SETTINGS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 def build_session(
@@ -72,16 +77,21 @@ def with_tasks(rows: DataFrame, tasks: float) -> DataFrame:
 
 
 def read_in_tasks(
-    spark: SparkSession, read: Callable[[SparkSession], DataFrame], rows_per_task: int
+    spark: SparkSession,
+    read: Callable[[SparkSession], DataFrame],
+    rows_per_task: int,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The Parquet table that ``read`` opens, in tasks of about ``rows_per_task`` or a row group.
 
     Files are split by the settings of the session that opens them, wherever their rows are used.
+    Without a ``row_count``, the rows are counted first; those of whole files by their footers.
     """
-    rows = read(spark)
-    tasks = math.ceil(rows.count() / rows_per_task)
+    if row_count is None:
+        row_count = read(_session_with(spark, _COUNTING_SETTINGS)).count()
+    tasks = math.ceil(row_count / rows_per_task)
     if tasks <= spark.sparkContext.defaultParallelism:
-        return rows
+        return read(spark)
     # With a cost for opening files, Spark packs one file more into a task than its share.
     settings = {
         "spark.sql.files.minPartitionNum": str(tasks),

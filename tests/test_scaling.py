@@ -21,7 +21,11 @@ from airtally.operators.spans import balanced_spans, event_spans
 from airtally.plans.batch import run_audience_batch_job
 from airtally.plans.deliveries import run_merge_daily_delivery, run_restate_daily_metrics
 from airtally.plans.warehouse_chain import run_warehouse_script_chain
-from airtally.plans.warehouse_load import run_daily_warehouse_load
+from airtally.plans.warehouse_load import (
+    WarehouseLoad,
+    device_day_coverage,
+    run_daily_warehouse_load,
+)
 from airtally.session import read_in_tasks, with_settings
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import SHARED_FOLDER_SETTING, cached, materialize, shared_folder
@@ -90,8 +94,8 @@ def test_balanced_spans_are_the_same_whichever_addresses_are_thinned_out(spark,
         assert rows_of(balanced_spans(events, events_per_task, *state)) == expected
 
 
-def sorts_in_minute_writes(spark, job) -> list[bool]:
-    """For each write of a minute table by ``job``, whether it sorts the rows of single minutes."""
+def executed_plans(spark, job) -> list[str]:
+    """The physical plans of all that ``job`` runs in a session of its own."""
     plain = spark.newSession()
     plain.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
     history = spark._jsparkSession.sharedState().statusStore()
@@ -103,7 +107,17 @@ def sorts_in_minute_writes(spark, job) -> list[bool]:
 
     before = max(executed(), default=-1)
     job(plain)
-    plans = [one.physicalPlanDescription() for number, one in executed().items() if number > before]
+    return [one.physicalPlanDescription() for number, one in executed().items() if number > before]
+
+
+def final_steps(plan: str) -> str:
+    """The tree of steps that ran, without the initial plan and the details of each step."""
+    return re.split("== Initial Plan ==|\n\n", plan)[0]
+
+
+def sorts_in_minute_writes(spark, job) -> list[bool]:
+    """For each write of a minute table by ``job``, whether it sorts the rows of single minutes."""
+    plans = executed_plans(spark, job)
     writes = [plan for plan in plans if re.search(r"Arguments: \S+/minute_level_viewership,", plan)]
     return ["Sort" in re.split("Generate|Scan", plan)[0] for plan in writes]
 
@@ -121,6 +135,40 @@ def test_neither_the_export_nor_the_load_of_the_warehouse_sorts_minutes(spark, t
     assert sorts == [False, False]
 
 
+@pytest.fixture(scope="module")
+def late_load(spark, tmp_path_factory) -> SimpleNamespace:
+    """Two daily loads; the second has events of several ages, repeats and odd ones."""
+    macs, folder = ("A", "B", "", None), tmp_path_factory.mktemp("late")
+    loaded = [event(mac, f"2024-03-0{day} 10:00:00", "One") for mac in macs for day in (1, 3, 4, 5)]
+    late = [event(mac, f"2024-03-0{day} 11:00:00", "Two") for mac, day in zip(macs, (6, 4, 3, 1))]
+    odd = [event("A", "no time"), event("new", "2024-03-06 10:00:00"), loaded[0], {}]
+    files = [
+        ("a.json", datetime.date(2024, 3, 5), json.dumps({"k": loaded})),
+        ("b.json", datetime.date(2024, 3, 6), json.dumps({"k": late + late + odd})),
+    ]
+    data_dir, output = write_tables(folder / "in", event_files=files), str(folder / "out")
+    plans = executed_plans(spark, lambda plain: run_daily_warehouse_load(plain, data_dir, output))
+    return SimpleNamespace(data_dir=data_dir, output=output, plans=plans)
+
+
+def test_the_daily_load_merges_late_repeated_and_odd_events(spark, late_load):
+    coverage = device_day_coverage(WarehouseLoad(spark, late_load.output).table.read())
+    assert rows_of(coverage) == defined_rows(late_load.data_dir, "daily_warehouse_load")
+
+
+def test_the_daily_load_counts_stored_spans_once_and_reads_no_other_rows_to_count(late_load):
+    counts = [plan for plan in late_load.plans if "Output [1]: [count#" in plan]
+    of_export = [plan for plan in counts if "bucket#" in plan]
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in of_export] == [True, True]
+    assert ["/state/spans/" in plan for plan in counts if plan not in of_export] == [True, True]
+
+
+def test_stored_spans_of_all_ages_meet_the_new_events_in_one_join(late_load):
+    (merge,) = (plan for plan in late_load.plans if re.search(r"/spans/versions=1_1, false", plan))
+    assert final_steps(merge).count("Scan parquet") > 2
+    assert final_steps(merge).count("Join") == 1
+
+
 @pytest.fixture
 def large_delivery(session, tmp_path, monkeypatch) -> str:
     """Twenty devices a core with one late event each, for a session of one shuffle partition."""
