Compute the spans of warehouse_script_chain once

Symptom: warehouse_script_chain took 4,529 CPU seconds a GB on 3 M events, and read 585 MB of shuffle for 403 MB written.
Evidence: Range partitioning by day and device samples its input. That ran both windows, the program lookup and the parsing of coordinates twice, in stages of 27 and 25 JVM seconds.
Fix: Rebalance the segments by day, which needs no sample and lets Spark split a large day by size, and shuffle only the columns that the minutes are made from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2646 -> 1662 s, shuffle 3.84 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 44 -> 92 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 14892 -> 7556 s, shuffle 22.09 -> 20.77 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 7.88 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2204 -> 1866 s, shuffle 3.45 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.30 GB, longest task 149 -> 111 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -16,7 +16,7 @@ from airtally.functions.viewing import span_minutes
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import balanced_spans, cut_spans, day_segments, each_minute
-from airtally.session import in_session
+from airtally.session import in_session, with_settings
 from airtally.sinks.tsv import tsv_fields, write_tsv, write_tsv_lines
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import materialize, output_folder
@@ -45,6 +45,8 @@ _DATETIME_ENDING = ":00.000Z"
 _MINUTES_PER_FILE = 10_000_000
 # So many events usually fill somewhat fewer minutes than one such file holds.
 _EVENTS_PER_TASK = 250_000
+# Spark sizes a task by its shuffled segments, which become some thirty times as many minutes.
+_SEGMENT_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
 def full_segments(events: DataFrame) -> DataFrame:
@@ -63,9 +65,13 @@ def minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
 
 
 def dated_minute_table(segments: DataFrame, programs: DataFrame) -> DataFrame:
-    """The minute table plus ``date``, arranged for writing one folder per date."""
-    by_day = _enriched(segments, programs).repartitionByRange("day", "mac")
-    arranged = by_day.sortWithinPartitions("day", "mac", "minute")
+    """The minute table plus ``date``, arranged for writing one folder per date.
+
+    Spark splits each day into as many tasks as its size needs. Ranges of days and devices would
+    have to be sampled first, which computes all segments twice.
+    """
+    by_day = with_settings(_enriched(segments, programs), _SEGMENT_TASKS).hint("rebalance", "day")
+    arranged = by_day.sortWithinPartitions("day", "MAC_ID", "start_minute")
     return _minutes(arranged).select(*MINUTE_COLUMNS, day_date().alias("date"))
 
 

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from airtally.incremental import span_store
 from airtally.incremental.change_log import ChangeLog
 from airtally.metrics import daily, switching
+from airtally.metrics.minute_table import (
+    MINUTE_KEY,
+    MINUTE_TABLE,
+    dated_minute_table,
+    full_segments,
+)
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import balanced_spans, event_spans
@@ -30,7 +36,16 @@ from airtally.session import read_in_tasks, with_settings
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import SHARED_FOLDER_SETTING, cached, materialize, shared_folder
 from tests.odd_data import odd_events
-from tests.support import data_files, defined_rows, event, frame, plan_of, rows_of, write_tables
+from tests.support import (
+    PROGRAMS,
+    data_files,
+    defined_rows,
+    event,
+    frame,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 
 ROWS = 180_000
 THREE_DAYS = [event("A", "2024-03-01 10:00:00", "One"), event("A", "2024-03-03 10:00:00", "Two")]
@@ -128,6 +143,33 @@ def test_the_warehouse_chain_sorts_no_minutes(spark, tmp_path):
     assert sorts == [False]
 
 
+def test_the_dated_minute_table_computes_each_segment_once(spark):
+    segments, seen = full_segments(frame(spark, THREE_DAYS)), spark.sparkContext.accumulator(0)
+    watched = segments.rdd.map(lambda row: seen.add(1) or row)
+    programs = frame(spark, [], PROGRAMS)
+    minutes = dated_minute_table(spark.createDataFrame(watched, segments.schema), programs)
+    assert len(rows_of(minutes)) == 2 * 1440 + 1
+    assert seen.value == segments.count()
+
+
+def test_the_minutes_of_one_large_day_are_spread_over_tasks(spark, monkeypatch):
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    monkeypatch.setattr("airtally.metrics.minute_table._SEGMENT_TASKS", small_tasks)
+    events = [event(f"box {number}", "2024-03-01 10:00:00", "One") for number in range(2_000)]
+    segments = full_segments(frame(spark, events)).repartition(10, "mac")
+    assert largest_task(dated_minute_table(segments, frame(spark, [], PROGRAMS))) < 500
+
+
+def test_the_warehouse_chain_stores_odd_and_repeated_rows_in_order(spark, odd_dir, tmp_path):
+    ranked = run_warehouse_script_chain(spark, odd_dir, str(tmp_path))
+    assert rows_of(ranked) == defined_rows(odd_dir, "warehouse_script_chain")
+    parts = data_files(tmp_path / MINUTE_TABLE)
+    files = [pq.read_table(part, columns=list(MINUTE_KEY)) for part in parts]
+    order = [(name, "ascending") for name in MINUTE_KEY]
+    assert any(keys["MAC_ID"].null_count for keys in files)
+    assert all(keys == keys.sort_by(order, null_placement="at_start") for keys in files)
+
+
 def test_neither_the_export_nor_the_load_of_the_warehouse_sorts_minutes(spark, tmp_path):
     files = [("a.json", datetime.date(2024, 3, 3), json.dumps({"events": THREE_DAYS}))]
     data_dir = write_tables(tmp_path, event_files=files)
