@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.plans.batch import publish_audience
-from airtally.plans.ingest import NoKeysError
+from airtally.plans.ingest import NoKeysError, ParsedFiles
 from airtally.sinks.parquet import no_rows
 from airtally.sinks.published import REACH_AND_TRP, TOTAL_HOURS, PublishedTable
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
@@ -28,12 +28,18 @@ def folder_of_run(output_dir: str, run_date: datetime.date) -> str:
 
 
 def replay_day(
-    event_files: DataFrame, program_files: DataFrame, output_dir: str, run_date: datetime.date
+    event_files: DataFrame | ParsedFiles,
+    program_files: DataFrame,
+    output_dir: str,
+    run_date: datetime.date,
 ) -> bool:
     """Do the run for one date, and tell whether it succeeded. It reads only its own files."""
     landed = F.col("file_date")
     first_date = run_date - datetime.timedelta(days=WINDOW_DAYS - 1)
-    week = event_files.where(landed.between(first_date, run_date))
+    if isinstance(event_files, ParsedFiles):
+        week = event_files.landed_between(first_date, run_date)
+    else:
+        week = event_files.where(landed.between(first_date, run_date))
     editions = program_files.where(landed <= run_date)
     try:
         publish_audience(week, editions, folder_of_run(output_dir, run_date))
@@ -70,13 +76,17 @@ def run_rolling_week_backfill(
 ) -> DataFrame:
     """Run the batch job for every landing date on its last seven days of files.
 
+    A file belongs to up to seven runs, and is parsed once for all of them.
     With a run date, only that run is repeated, and the others' folders stay as they are.
     """
     folder = output_folder(spark, output_dir)
     event_files = read_landed_files(spark, data_dir, EVENT_FILES)
     program_files = read_landed_files(spark, data_dir, PROGRAM_FILES)
-    landed = event_files.select("file_date").dropna().distinct()
-    dates = [run_date] if run_date else sorted(date for (date,) in landed.collect())
+    if run_date:
+        dates = [run_date]
+    else:
+        event_files = ParsedFiles.of(event_files.dropna(subset="file_date"), by_date=True)
+        dates = event_files.landing_dates()
     replay = functools.partial(replay_day, event_files, program_files, folder)
     runs = (functools.partial(replay, date) for date in dates)
     succeeded = side_by_side(spark, *runs, at_once=_RUNS_AT_ONCE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.metrics import daily
 from airtally.metrics.minute_table import materialized_segments, publish_minute_table
-from airtally.plans.ingest import ingest_event_files
+from airtally.plans.ingest import ParsedFiles, ingest_event_files
 from airtally.sinks.published import AVERAGE_DURATION, REACH_AND_TRP, TOP_CHANNELS, TOTAL_HOURS
 from airtally.sources.landing import EVENT_FILES, PROGRAM_FILES, read_landed_files
 from airtally.sources.program_files import newest_programs
@@ -46,9 +46,11 @@ def published_overview(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def publish_audience(event_files: DataFrame, program_files: DataFrame, output_dir: str) -> None:
+def publish_audience(
+    event_files: DataFrame | ParsedFiles, program_files: DataFrame, output_dir: str
+) -> None:
     """One run: write all six folders from the given event files and the newest program file."""
-    spark = event_files.sparkSession
+    spark = program_files.sparkSession
     events, programs = side_by_side(
         spark,
         lambda: ingest_event_files(event_files, output_dir),

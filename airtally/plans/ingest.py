@@ -1,11 +1,14 @@
 """Bringing landed event files into the raw event table."""
 
+import datetime
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.session import in_session, with_settings
+from airtally.sinks.parquet import store_table
 from airtally.sinks.tsv import write_tsv
 from airtally.sources.event_files import (
     describe_files,
@@ -15,10 +18,14 @@ from airtally.sources.event_files import (
 )
 from airtally.sources.landing import EVENT_FILES, read_landed_files, spread_files
 from airtally.steps import side_by_side
-from airtally.workspace import materialize_table, output_folder
+from airtally.workspace import materialize_table, output_folder, scratch_path
 
 log = logging.getLogger(__name__)
 
+_FILE_COUNTS = ("key_count", "event_count", "skipped_keys", "skipped_elements")
+# A task keeps the files of so many landing dates open instead of sorting its events by date.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+
 
 class NoKeysError(ValueError):
     """None of a run's event files has any key, so the input is taken to be broken."""
@@ -26,16 +33,37 @@ class NoKeysError(ValueError):
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """Files that were parsed once and stored in columns, so findings are read without events."""
+    """Files that were parsed once and stored in columns, so findings are read without events.
+
+    ``daily_totals`` holds the numbers of :meth:`log_totals`, in one row for each ``file_date``.
+    """
 
     table: DataFrame
+    daily_totals: list[Row]
 
     @classmethod
-    def of(cls, files: DataFrame) -> "ParsedFiles":
-        """Parse landed files."""
+    def of(cls, files: DataFrame, by_date: bool = False) -> "ParsedFiles":
+        """Parse landed files. If stored ``by_date``, some dates can be read without the others."""
         described = describe_files(parse_event_files(spread_files(files)))
         kept = {"events": file_events(), "skipped_key_names": skipped_key_names()}
-        return cls(materialize_table(described.withColumns(kept).drop("body", "content")))
+        parsed = described.withColumns(kept).drop("body", "content")
+        table = _materialize_by_date(parsed) if by_date else materialize_table(parsed)
+        totals = table.groupBy("file_date").agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("status") == "invalid").alias("invalid"),
+            *(F.sum(name).alias(name) for name in _FILE_COUNTS),
+        )
+        return cls(table, totals.collect())
+
+    def landing_dates(self) -> list[datetime.date]:
+        """The dates on which the files have landed, in order."""
+        return sorted(day.file_date for day in self.daily_totals if day.file_date)
+
+    def landed_between(self, first: datetime.date, last: datetime.date) -> "ParsedFiles":
+        """Only the files of the dates from ``first`` up to and including ``last``."""
+        dates = {date for date in self.landing_dates() if first <= date <= last}
+        days = [day for day in self.daily_totals if day.file_date in dates]
+        return ParsedFiles(self.table.where(F.col("file_date").between(first, last)), days)
 
     def events(self) -> DataFrame:
         """One row per event, with its ten fields as text."""
@@ -53,30 +81,31 @@ class ParsedFiles:
 
     def log_totals(self) -> Row:
         """Log what was read and what was skipped, and return those numbers."""
-        counts = ("key_count", "event_count", "skipped_keys", "skipped_elements")
-        totals = self.table.agg(
-            F.count("*").alias("files"),
-            F.count_if(F.col("status") == "invalid").alias("invalid"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-        ).first()
+        names = ("files", "invalid", *_FILE_COUNTS)
+        totals = Row(**{name: sum(day[name] for day in self.daily_totals) for name in names})
         log.info("read %d events from %d files", totals.event_count, totals.files)
         if any(skipped := (totals.invalid, totals.skipped_keys, totals.skipped_elements)):
             log.warning("skipped %d invalid files, %d keys and %d elements", *skipped)
         return totals
 
 
-def ingest_event_files(files: DataFrame, output_dir: str) -> DataFrame:
+def _materialize_by_date(parsed: DataFrame) -> DataFrame:
+    spark, unsorted = parsed.sparkSession, with_settings(parsed, _SEVERAL_OPEN_FILES)
+    return in_session(store_table(unsorted, scratch_path(spark, "table"), "file_date"), spark)
+
+
+def ingest_event_files(files: DataFrame | ParsedFiles, output_dir: str) -> DataFrame:
     """Flatten event files into gzip files in the folder ``raw_data``, and return the events.
 
     Files of which anything is skipped are listed in the folder ``skipped_input``. If no file has
     any key, the job fails before it overwrites anything.
     """
-    parsed = ParsedFiles.of(files)
+    parsed = files if isinstance(files, ParsedFiles) else ParsedFiles.of(files)
     totals = parsed.log_totals()
     if not totals.key_count:
         raise NoKeysError(f"none of the {totals.files} event files is a JSON object with a key")
     side_by_side(
-        files.sparkSession,
+        parsed.table.sparkSession,
         lambda: write_tsv(parsed.events(), f"{output_dir}/raw_data", gzipped=True),
         lambda: write_tsv(parsed.skipped_input(), f"{output_dir}/skipped_input"),
     )

@@ -24,6 +24,7 @@ from airtally.metrics.minute_table import (
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
 from airtally.operators.spans import balanced_spans, event_spans
+from airtally.plans.backfill import run_rolling_week_backfill
 from airtally.plans.batch import run_audience_batch_job
 from airtally.plans.deliveries import run_merge_daily_delivery, run_restate_daily_metrics
 from airtally.plans.warehouse_chain import run_warehouse_script_chain
@@ -45,6 +46,7 @@ from tests.support import (
     plan_of,
     rows_of,
     write_tables,
+    written_lines,
 )
 
 ROWS = 180_000
@@ -211,6 +213,56 @@ def test_stored_spans_of_all_ages_meet_the_new_events_in_one_join(late_load):
     assert final_steps(merge).count("Join") == 1
 
 
+@pytest.fixture(scope="module")
+def backfill(spark, tmp_path_factory) -> SimpleNamespace:
+    """Two runs that share files, and a third whose week has no key. The faults are made up."""
+    folder = tmp_path_factory.mktemp("backfill")
+    odd = [event(None, "2024-03-02 10:00:00", ""), event("B", "2024-03-02 10:00:00", "Two")] * 2
+    bodies = [
+        (1, json.dumps({"k": THREE_DAYS, "note": 1})),
+        (1, '{"cut": ['),
+        (2, json.dumps({"k": [*odd, {}, 7]})),
+        (9, ""),
+    ]
+    files = [(f"{n}.json", datetime.date(2024, 3, d), body) for n, (d, body) in enumerate(bodies)]
+    data_dir, output = write_tables(folder / "in", event_files=files), folder / "out"
+    rows = []
+
+    def job(plain) -> None:
+        rows.extend(rows_of(run_rolling_week_backfill(plain, data_dir, str(output))))
+
+    plans = executed_plans(spark, job)
+    return SimpleNamespace(files=files, output=output, plans=plans, rows=rows)
+
+
+def test_the_backfill_reads_and_totals_the_event_files_once(backfill):
+    assert sum("/event_files.parquet" in plan for plan in backfill.plans) == 1
+    assert sum("sum(key_count" in plan for plan in backfill.plans) == 1
+
+
+def test_the_backfill_counts_odd_and_repeated_events_as_separate_runs_do(backfill, tmp_path):
+    expected = []
+    for week in (backfill.files[:2], backfill.files[:3]):
+        rows = defined_rows(write_tables(tmp_path, event_files=week), "audience_batch_job")
+        expected += [(week[-1][1], *row[:3], *row[4:6]) for row in rows]
+    assert backfill.rows == expected
+
+
+def test_each_run_of_the_backfill_reads_and_reports_only_its_own_files(backfill):
+    raw_writes = [plan for plan in backfill.plans if re.search(r"Arguments: \S+/raw_data,", plan)]
+    pruned = [bool(re.search(r"PartitionFilters: .*file_date", plan)) for plan in raw_writes]
+    assert pruned == [True, True]
+
+    def skipped(run: Path) -> list[str]:
+        parts = written_lines(run / "skipped_input")
+        return sorted(line.split("\t")[0] for part in parts for line in part[1:])
+
+    assert {run.name: skipped(run) for run in backfill.output.iterdir()} == {
+        "run_2024-03-01": ["0.json", "1.json"],
+        "run_2024-03-02": ["0.json", "1.json", "2.json"],
+    }
+
+
 @pytest.fixture
 def large_delivery(session, tmp_path, monkeypatch) -> str:
     """Twenty devices a core with one late event each, for a session of one shuffle partition."""
