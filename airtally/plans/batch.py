@@ -13,10 +13,15 @@ from airtally.sources.program_files import newest_programs
 from airtally.steps import side_by_side
 from airtally.workspace import materialize, materialize_table, output_folder
 
+_CHANNEL_DAYS_PER_TASK = 50_000
+
 
 def publish_daily_metrics(segments: DataFrame, output_dir: str) -> None:
     """Write the four metric folders from one pass over day segments, so that they agree."""
     days = materialize(daily.channel_days(segments, daily.earnings(), *daily.audience_measures()))
+    # Rows that Spark knows to be in one task are ranked, summed and sorted without any shuffle.
+    if days.count() <= _CHANNEL_DAYS_PER_TASK:
+        days = days.coalesce(1)
     hours = daily.total_hours(days)
     side_by_side(
         segments.sparkSession,

@@ -23,9 +23,9 @@ from airtally.metrics.minute_table import (
 )
 from airtally.operators.events import STATE_COLUMNS
 from airtally.operators.programs import with_program
-from airtally.operators.spans import balanced_spans, event_spans
+from airtally.operators.spans import balanced_spans, day_segments, event_spans
 from airtally.plans.backfill import run_rolling_week_backfill
-from airtally.plans.batch import run_audience_batch_job
+from airtally.plans.batch import publish_daily_metrics, run_audience_batch_job
 from airtally.plans.deliveries import run_merge_daily_delivery, run_restate_daily_metrics
 from airtally.plans.warehouse_chain import run_warehouse_script_chain
 from airtally.plans.warehouse_load import (
@@ -34,6 +34,7 @@ from airtally.plans.warehouse_load import (
     run_daily_warehouse_load,
 )
 from airtally.session import read_in_tasks, with_settings
+from airtally.sinks.published import DAILY_TABLES
 from airtally.sources.tables import read_events, read_programs
 from airtally.workspace import SHARED_FOLDER_SETTING, cached, materialize, shared_folder
 from tests.odd_data import odd_events
@@ -263,6 +264,27 @@ def test_each_run_of_the_backfill_reads_and_reports_only_its_own_files(backfill)
     }
 
 
+def test_daily_tables_are_shuffled_only_if_they_are_large(spark, odd_dir, tmp_path, monkeypatch):
+    def shuffles(folder: Path) -> list[bool]:
+        def publish(plain) -> None:
+            spans = event_spans(read_events(plain, odd_dir), "channel", "code")
+            publish_daily_metrics(day_segments(spans), str(folder))
+
+        writes = [plan for plan in executed_plans(spark, publish) if str(folder) in plan]
+        return ["Exchange" in plan for plan in writes]
+
+    def lines(folder: Path) -> list[str]:
+        return [line for part in written_lines(folder) for line in part[1:]]
+
+    small, large = tmp_path / "small", tmp_path / "large"
+    assert shuffles(small) == [False] * 4
+    monkeypatch.setattr("airtally.plans.batch._CHANNEL_DAYS_PER_TASK", 1)
+    assert shuffles(large) == [True] * 4
+    for table in DAILY_TABLES:
+        assert lines(small / table.name) == lines(large / table.name)
+        assert rows_of(table.read(spark, str(small))) == defined_rows(odd_dir, table.name)
+
+
 @pytest.fixture
 def large_delivery(session, tmp_path, monkeypatch) -> str:
     """Twenty devices a core with one late event each, for a session of one shuffle partition."""
